@@ -48,5 +48,7 @@ def sum_if(condition: Column, number: ColumnOrName) -> Column:
 
 
 def most_frequent(value: ColumnOrName, count: ColumnOrName) -> Column:
-    """Over pre-counted rows, the value with the greatest count; ties go to the least value."""
-    return F.min(F.struct((-as_column(count)).alias("rarity"), as_column(value).alias("value")))["value"]
+    """Over pre-counted rows, the value with the greatest non-null count; ties go to the least value."""
+    count = as_column(count)
+    entry = F.struct((-count).alias("rarity"), as_column(value).alias("value"))
+    return F.min(F.when(count.isNotNull(), entry))["value"]

@@ -27,6 +27,15 @@ def distinct_complete(rows: DataFrame, *columns: str) -> DataFrame:
     return require(rows.select(*columns), *columns).distinct()
 
 
+def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """``distinct_complete`` for the lookup side of a join on ``columns``.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Grouping by a struct
+    keeps the join from reusing this aggregation's partitioning, and costs nothing if it is broadcast.
+    """
+    return require(rows, *columns).select(F.struct(*columns).alias("key")).distinct().select("key.*")
+
+
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, NaN counts as a value."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

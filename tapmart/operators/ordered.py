@@ -8,13 +8,14 @@ small table of per-run summaries carries over what the other runs contribute.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName, as_column, or_zero
+from tapmart.session import shuffle_partitions
 from tapmart.sources.scratch import materialize
 
 _SLOT, _RUN = "_slot", "_run"
@@ -99,10 +100,11 @@ class OrderedRows:
     straddlers: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    partitioned_by_run: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-        """Cut ``rows`` into runs. Range bounds differ from one execution to the next, so they are stored."""
+        """Cut ``rows`` into runs. Range bounds differ from one execution to the next, so the runs are stored."""
         ranged = rows.withColumn(_SLOT, F.xxhash64(*keys)).repartitionByRange(_SLOT, *keys, *order)
         runs = materialize(ranged.withColumn(_RUN, F.spark_partition_id()))
         ends = runs.groupBy(_RUN).agg(F.array(F.min(_SLOT), F.max(_SLOT)).alias("ends"))
@@ -110,27 +112,15 @@ class OrderedRows:
 
     def with_measures(self, **measures: Measure) -> OrderedRows:
         """Add one column per measure. A further call can build on these columns."""
-        group = [_SLOT, *self.keys]
-        # Both broadcasts hold about two rows per run, whatever the size of the data.
-        summaries = (
-            self.runs.join(F.broadcast(self.straddlers), _SLOT, "left_semi")
-            .groupBy(*group, _RUN)
-            .agg(*[m.summary(m.value, F.struct(*self.order)).alias(name) for name, m in measures.items()])
-        )
-        across = Window.partitionBy(*group).orderBy(_RUN)
-        carried = summaries.select(
-            *group, _RUN, *[m.over(F.col(name), across).alias(f"_carried_{name}") for name, m in measures.items()]
-        )
-        within = Window.partitionBy(*group, _RUN).orderBy(*self.order)
-        runs = (
-            self.runs.withColumns({f"_within_{name}": m.over(m.value, within) for name, m in measures.items()})
-            .join(F.broadcast(carried), [*group, _RUN], "left")
-            .select(
-                *self.runs.columns,
-                *[m.merge(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()],
-            )
-        )
-        return replace(self, runs=runs)
+        run = [_RUN, _SLOT, *self.keys]
+        window = Window.partitionBy(*run).orderBy(*self.order)
+        within = {f"_within_{name}": measure.over(measure.value, window) for name, measure in measures.items()}
+        merged = [
+            measure.merge(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
+            for name, measure in measures.items()
+        ]
+        joined = self._by_run().withColumns(within).join(F.broadcast(self._carried(measures)), run, "left")
+        return replace(self, runs=joined.select(*self.runs.columns, *merged), partitioned_by_run=True)
 
     def with_column(self, name: str, value: Column) -> OrderedRows:
         """Add a column computed from each row alone."""
@@ -143,3 +133,22 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.runs.drop(_SLOT, _RUN)
+
+    def _by_run(self) -> DataFrame:
+        """One task per run; hashing would give some tasks several runs of a large key."""
+        if self.partitioned_by_run:
+            return self.runs
+        return self.runs.repartitionById(shuffle_partitions(self.runs.sparkSession), _RUN)
+
+    def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
+        """What other runs add for each run's first and last key: two rows per run, so safe to broadcast."""
+        key = [_SLOT, *self.keys]
+        place = F.struct(*self.order)
+        summaries = (
+            self.runs.join(F.broadcast(self.straddlers), _SLOT, "left_semi")
+            .groupBy(*key, _RUN)
+            .agg(*[measure.summary(measure.value, place).alias(name) for name, measure in measures.items()])
+        )
+        window = Window.partitionBy(*key).orderBy(_RUN)
+        carried = [measure.over(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items()]
+        return summaries.select(*key, _RUN, *carried)

@@ -1,51 +1,60 @@
 """Filling a missing id from rows with the same name, and a missing name from rows with the same id.
 
-In SQL each fill is ``COALESCE(x, MAX(x) OVER (PARTITION BY other))``: a shuffle and a sort of the
-whole table per column, with all rows of a busy stop in one task. Here the peers are reduced to one
-small lookup table first, and the rows to be filled are not shuffled at all while it can be broadcast.
+As a SQL window, each fill is a shuffle and a sort of the whole table, with all rows of a busy stop in
+one task. Here the peers are first reduced to one lookup table, in a single pass. While that table is
+small enough to broadcast, the rows to be filled are not shuffled at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapmart.operators.dedup import require
 from tapmart.operators.reshape import unfold
 from tapmart.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
 class PeerFill:
-    """What ``peers`` know about pairs of text columns that describe the same thing.
+    """The greatest value of some text columns for each value of the column that they are paired with."""
 
-    ``partners`` maps each column to be filled to the column by which its peers are found. With
-    ``match_nulls``, all rows whose partner is null are peers of each other, as in a SQL window; a row
-    that lacks both sides then gets an id and a name that need not belong together.
-    """
+    partners: Mapping[str, str]
+    lookup: DataFrame
+
+    @classmethod
+    def learn(cls, peers: DataFrame, partners: Mapping[str, str], match_nulls: bool = True) -> PeerFill:
+        """``partners`` maps each column to be filled to the column by which its ``peers`` are found.
 
-    def __init__(self, peers: DataFrame, partners: Mapping[str, str], match_nulls: bool = True) -> None:
-        self.partners = dict(partners)
-        if self.partners:
-            self._lookup = materialize(self._greatest_by_partner(peers, match_nulls))
+        Different pairs must have no column in common. With ``match_nulls``, all rows whose partner is null
+        are peers of each other; a row that lacks both sides then gets two that need not belong together.
+        """
+        roles = [{"column": F.lit(column), "partner": partner, "value": column} for column, partner in partners.items()]
+        seen = unfold(_combinations(peers, partners), roles)
+        seen = require(seen, "value") if match_nulls else require(seen, "value", "partner")
+        return cls(partners, materialize(seen.groupBy("column", "partner").agg(F.max("value").alias("value"))))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their gaps filled. Every fill reads the original values, not another fill."""
-        filled = {}
-        for column, partner in self.partners.items():
-            key, value = f"_partner_of_{column}", f"_peer_{column}"
-            lookup = self._lookup.where(F.col("column") == column)
-            lookup = lookup.select(F.col("partner").alias(key), F.col("value").alias(value))
-            rows = rows.join(lookup, F.col(partner).eqNullSafe(F.col(key)), "left").drop(key)
-            filled[column] = F.coalesce(column, value)
-        return rows.withColumns(filled).drop(*[f"_peer_{column}" for column in self.partners])
-
-    def _greatest_by_partner(self, peers: DataFrame, match_nulls: bool) -> DataFrame:
-        roles = [
-            {"column": F.lit(column), "partner": partner, "value": column} for column, partner in self.partners.items()
-        ]
-        sightings = unfold(peers, roles).where(F.col("value").isNotNull())
-        if not match_nulls:
-            sightings = sightings.where(F.col("partner").isNotNull())
-        # Distinct is a hash aggregation; the maximum of a text column would sort every sighting.
-        return sightings.distinct().groupBy("column", "partner").agg(F.max("value").alias("value"))
+        """Fill the gaps in those paired columns that ``rows`` has. No fill sees the result of another."""
+        found = {column: f"_peer_{column}" for column in self.partners if column in rows.columns}
+        for column, value in found.items():
+            lookup = self.lookup.where(F.col("column") == column).drop("column").toDF("_partner", value)
+            rows = rows.join(lookup, F.col(self.partners[column]).eqNullSafe(F.col("_partner")), "left")
+            rows = rows.drop("_partner")
+        filled = {column: F.coalesce(column, value) for column, value in found.items()}
+        return rows.withColumns(filled).drop(*found.values())
+
+
+def _combinations(rows: DataFrame, partners: Mapping[str, str]) -> DataFrame:
+    """The distinct combinations within each pair, with the other pairs' columns null.
+
+    This is a hash aggregation; taking the maximum of a text column at once would sort every row.
+    """
+    pairs = sorted({tuple(sorted(pair)) for pair in partners.items()})
+    columns = [column for pair in pairs for column in pair]
+    if len(set(columns)) < len(columns):
+        raise ValueError(f"a column may belong to one pair only: {pairs}")
+    return rows.groupingSets(pairs, *columns).count()

@@ -22,7 +22,8 @@ def join_within(
     reach = radius_m + 0.01
     edge = 2 * reach
     for cell, axis in zip(_CELL, cartesian_m(place_at)):
-        places = places.withColumn(cell, F.explode(F.sequence(F.floor((axis - reach) / edge), F.floor((axis + reach) / edge))))
+        touched = F.sequence(F.floor((axis - reach) / edge), F.floor((axis + reach) / edge))
+        places = places.withColumn(cell, F.explode(touched))
     same_cell = [F.col(cell) == F.floor(axis / edge) for cell, axis in zip(_CELL, cartesian_m(at))]
     distance = distance_m(at, place_at)
     return points.join(places, [*same_cell, distance <= radius_m], how).withColumn("distance_m", distance).drop(*_CELL)

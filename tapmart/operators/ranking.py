@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,3 +16,9 @@ def top_k(rows: DataFrame, by: str, tie: str, k: int) -> DataFrame:
     order = [F.desc(by), F.asc(tie)]
     best = rows.orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
+
+
+def top_k_per(rows: DataFrame, keys: Sequence[str], by: str, tie: str, k: int) -> DataFrame:
+    """``top_k`` within each key. Spark cuts each input partition to ``k`` rows per key before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(by), F.asc(tie)))
+    return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= k)

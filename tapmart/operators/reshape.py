@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ def unfold(rows: DataFrame, roles: Iterable[Mapping[str, ColumnOrName]], keep: S
     return rows.select(*keep, F.inline(F.array(*structs)))
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of at least one DataFrame, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def conform(rows: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """A dimension: one row per non-null key, with the greatest value of each attribute on its own.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -13,7 +14,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, INT, LONG, DOUBLE, TIME = StringType(), IntegerType(), LongType(), DoubleType(), TimestampNTZType()
+TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+DATE, TIME = DateType(), TimestampNTZType()
 
 # The fare system's export, in file order: its column name, the type, and the name in silver.
 TRIP_COLUMNS = (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = fresh_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    unsettled: Callable[[DataFrame], DataFrame],
+    steps_per_write: int,
+) -> DataFrame:
+    """Apply ``step`` until ``unsettled`` finds no rows, storing the state after every few steps."""
+    while True:
+        for _ in range(steps_per_write):
+            state = step(state)
+        state = materialize(state)
+        if unsettled(state).isEmpty():
+            return state

@@ -1,20 +1,21 @@
 """Stored tables whose changes appear whole or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new one, so a failure in between leaves
-nothing. Here each write goes to a new folder under the table's path and counts only once Spark has
-put its ``_SUCCESS`` marker there. A table has one writer at a time, and nothing is ever deleted.
+nothing. Here each write goes to a new, numbered folder under the table's path and counts only once
+Spark has put its ``_SUCCESS`` marker there. A table has one writer at a time; nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from tapmart.functions.columns import all_of
 from tapmart.operators.dedup import keep_first
@@ -22,138 +23,129 @@ from tapmart.sources.catalog import no_rows, register_view
 from tapmart.sources.scratch import fresh_folder
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_DELETED, _VERSION = "_deleted", "_version"
+_WRITE, _DELETED = "_write", "_deleted"
 
 
 class _Write(NamedTuple):
-    version: int
-    attempt: int
+    number: int
     kind: str
-    path: str
+    batch: str
+    folder: str
 
 
+@dataclass
 class Table:
-    """A table made of numbered writes: a full one, then any appends or upserts.
-
-    Writing a version again supersedes the earlier attempt, and ``read(before=version)`` shows the
-    table as that write found it. A job that numbers its writes by micro-batch can therefore repeat a
-    batch after a failure without counting anything twice.
+    """A table made of its last full write and the appends or upserts after it.
 
-    ``keys`` is needed for upserts. With a ``schema``, a table that was never written reads as empty.
+    A change may carry the name of its ``batch``. Only the first completed write of a batch counts, so
+    a job can repeat one after a failure without adding anything twice. Upserts need ``keys``. With a
+    ``schema``, a table that was never written reads as empty.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        schema: StructType | None = None,
-        fmt: str = "parquet",
-        max_upserts: int = 16,
-    ) -> None:
-        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
-        self.schema, self.fmt, self.max_upserts = schema, fmt, max_upserts
+    spark: SparkSession
+    path: str
+    keys: Sequence[str] = ()
+    schema: StructType | None = None
+    partition_by: Sequence[str] = ()
+    fmt: str = "parquet"
+    max_upserts: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return bool(self._completed())
 
-    def next_version(self) -> int:
-        """The number after that of the last completed write."""
-        return max((write.version for write in self._writes()), default=-1) + 1
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        self.schema = rows.schema
-        return self._load([self._write(rows, _FULL, version)], self.schema)
+        self._write(rows, _FULL)
+        return self.read()
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows`` to a table without keys, and return them as stored."""
+    def append(self, rows: DataFrame, batch: str = "") -> None:
+        """Add ``rows`` to a table without keys."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
-        self.schema = rows.schema
-        return self._load([self._write(rows, _APPEND, version)], self.schema)
+        self._write(rows, _APPEND, batch)
 
-    def upsert(self, rows: DataFrame, version: int | None = None, delete_where: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: str = "", delete_where: Column | None = None) -> None:
         """Insert or replace one row per key; rows that match ``delete_where`` remove their key instead.
 
-        Only ``rows`` are written. Every ``max_upserts`` calls, the table is rewritten to keep reads cheap.
+        Only ``rows`` are written. After ``max_upserts`` calls the table is rewritten, to keep reads cheap.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append")
-        self.schema = rows.schema
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._write(rows.withColumn(_DELETED, deleted), _UPSERT, version)
-        if sum(write.kind == _UPSERT for write in self._live()) >= self.max_upserts:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current content as one full write, under the current version."""
-        self.replace(self.read(), self.next_version() - 1)
+        self._write(rows.withColumn(_DELETED, deleted), _UPSERT, batch)
+        if sum(write.kind == _UPSERT for write in self._current()) >= self.max_upserts:
+            self.replace(self.read())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before version ``before``. Later writes do not affect them."""
-        live = self._live(before)
+    def read(self) -> DataFrame:
+        """The rows as they are now; later writes do not affect the DataFrame."""
+        writes = self._current()
         if self.schema is None:
-            if not live:
+            if not writes:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            self.schema = self.spark.read.format(self.fmt).load(live[-1].path).drop(_DELETED).schema
-        base = self._load([write.path for write in live if write.kind != _UPSERT], self.schema)
-        upserts = [write for write in live if write.kind == _UPSERT]
+            self.schema = self.spark.read.format(self.fmt).load(writes[-1].folder).drop(_DELETED).schema
+        base = self._load([write for write in writes if write.kind != _UPSERT]).drop(_WRITE, _DELETED)
+        upserts = [write for write in writes if write.kind == _UPSERT]
         return self._overlay(base, upserts) if upserts else base
 
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, oldest first."""
+        return [write.folder for write in self._current()]
+
     def superseded(self) -> list[str]:
-        """Folders that neither the current version nor a repeat of it needs, for a retention job."""
-        needed = {*self._live(), *self._live(before=self.next_version() - 1)}
-        return [write.path for write in self._writes() if write not in needed]
+        """Folders that a retention job may expire. Those of the last batch stay, in case it is repeated."""
+        writes, current = self._completed(), set(self._current())
+        last_batch = next((write.batch for write in reversed(writes) if write.batch), None)
+        return [write.folder for write in writes if write not in current and write.batch != last_batch]
 
     def _overlay(self, base: DataFrame, upserts: list[_Write]) -> DataFrame:
-        """Lay upserts over ``base``, which is not shuffled as long as their keys can be broadcast."""
-        flagged = StructType([*self.schema, StructField(_DELETED, BooleanType())])
-        changes = reduce(
-            DataFrame.union,
-            (self._load([write.path], flagged).withColumn(_VERSION, F.lit(write.version)) for write in upserts),
-        )
-        same_key = all_of(base[key].eqNullSafe(changes[key]) for key in self.keys)
-        latest = keep_first(changes, self.keys, [F.desc(_VERSION)]) if len(upserts) > 1 else changes
-        return base.join(changes, same_key, "left_anti").union(latest.where(~F.col(_DELETED)).select(base.columns))
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
+        """Lay upserts over ``base``, which is not shuffled while they are small enough to broadcast."""
+        if not self.keys:
+            raise ValueError(f"{self.path} holds upserts; open it with its keys")
+        changes = self._load(upserts)
+        same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
+        untouched = base.alias("base").join(changes.alias("change"), same_key, "left_anti")
+        latest = keep_first(changes, self.keys, [F.desc(_WRITE)]) if len(upserts) > 1 else changes
+        return untouched.unionByName(latest.where(~F.col(_DELETED)).drop(_WRITE, _DELETED))
+
+    def _load(self, writes: list[_Write]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_DELETED, BooleanType()).add(_WRITE, StringType())
+        if not writes:
             return no_rows(self.spark, schema)
-        return self.spark.read.format(self.fmt).schema(schema).load(paths)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:
-        version = self.next_version() if version is None else version
-        attempt = max((write.attempt for write in self._writes() if write.version == version), default=-1) + 1
-        path = f"{self.path}/{version:08d}-{attempt}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.format(self.fmt).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(path)
-        return path
-
-    def _live(self, before: int | None = None) -> list[_Write]:
-        """The last attempt at each version, from the last full write on."""
-        last_attempts = {write.version: write for write in self._writes() if before is None or write.version < before}
-        start = max((version for version, write in last_attempts.items() if write.kind == _FULL), default=0)
-        return [write for version, write in last_attempts.items() if version >= start]
-
-    def _writes(self) -> list[_Write]:
-        """All completed writes, oldest first."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
+        return self.spark.read.load([write.folder for write in writes], self.fmt, schema, basePath=self.path)
+
+    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> None:
+        if not re.fullmatch(r"[\w-]*", batch):
+            raise ValueError(f"a batch name may hold only letters, digits, '_' and '-', unlike {batch!r}")
+        number = max((write.number for write in self._completed()), default=0) + 1
+        folder = f"{self.path}/{_WRITE}={number:010d}.{kind}.{batch}.{uuid.uuid4().hex[:12]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(folder, self.fmt, partitionBy=list(self.partition_by))
+        self.schema = rows.drop(_DELETED).schema
+
+    def _current(self) -> list[_Write]:
+        """The last full write and the changes after it, without repeated batches."""
+        first_of_batch: dict[str, _Write] = {}
+        for write in self._completed():
+            first_of_batch.setdefault(write.batch or write.folder, write)
+        start = max((write.number for write in first_of_batch.values() if write.kind == _FULL), default=0)
+        return [write for write in first_of_batch.values() if write.number >= start]
+
+    def _completed(self) -> list[_Write]:
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_WRITE}=*/_SUCCESS")
         markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
         writes = []
         for marker in markers:
-            folder = marker.getPath().getParent().getName()
-            version, attempt, kind, _ = folder.split("-")
-            writes.append(_Write(int(version), int(attempt), kind, f"{self.path}/{folder}"))
+            name = marker.getPath().getParent().getName()
+            number, kind, batch, _ = name.removeprefix(f"{_WRITE}=").split(".")
+            writes.append(_Write(int(number), kind, batch, f"{self.path}/{name}"))
         return sorted(writes)
 
 
 class Warehouse:
-    """The tables and stream checkpoints under one location.
+    """The tables under one location; without one, under a new folder in ``spark.checkpoint.dir``.
 
-    Without a ``location`` the warehouse is a new, empty folder under ``spark.checkpoint.dir``.
-    Published tables get a view in the catalog schema ``database``, or else in the session.
+    Published tables get a view in the session and, with a ``database``, a lasting one in the catalog.
     """
 
     def __init__(
@@ -162,20 +154,22 @@ class Warehouse:
         self.spark, self.database, self.fmt = spark, database, fmt
         self.location = (location or fresh_folder(spark, "warehouse")).rstrip("/")
 
-    def table(self, name: str, keys: Sequence[str] = (), schema: StructType | None = None) -> Table:
+    def table(
+        self, name: str, keys: Sequence[str] = (), schema: StructType | None = None, partition_by: Sequence[str] = ()
+    ) -> Table:
         """The table ``name``, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.location}/{name}", keys, schema, self.fmt)
+        return Table(self.spark, f"{self.location}/{name}", keys, schema, partition_by, self.fmt)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows``, point its view at them, and return them as stored."""
         table = self.table(name)
-        stored = table.replace(rows)
-        if self.database is None:
-            return register_view(stored, name)
-        folder = table._live()[-1].path
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM {self.fmt}.`{folder}`")
-        return stored
-
-    def checkpoint(self, stream: str) -> str:
-        """Where the stream of that name records its progress."""
-        return f"{self.location}/_checkpoints/{stream}"
+        return self.expose(name, table.replace(rows), table)
+
+    def expose(self, name: str, stored: DataFrame, table: Table, where: str = "true") -> DataFrame:
+        """Name ``stored``, which is some columns of the rows that match ``where`` in a just replaced ``table``."""
+        if self.database is not None:
+            (folder,) = table.folders()
+            columns = ", ".join(f"`{column}`" for column in stored.columns)
+            query = f"SELECT {columns} FROM {self.fmt}.`{folder}` WHERE {where}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
+        return register_view(stored, name)
