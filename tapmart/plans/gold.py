@@ -8,6 +8,7 @@ dimension of its own and stations are purely geographic.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tapmart.operators.dedup import require
 from tapmart.operators.reshape import conform, conform_repeated, join_dimension, unfold
 from tapmart.plans.silver import load_silver
 from tapmart.schemas import TAP_ROLES, UNKNOWN_ID, UNKNOWN_STATION
+from tapmart.session import concurrently
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
 
@@ -31,6 +33,7 @@ FACT_COLUMNS = (
     "transaction_id", "card_id", "customer_gender", "payment_amount", "tap_in_timestamp", "tap_in_id", "tap_out_id",
 )
 TRIP_FACT_COLUMNS = (*FACT_COLUMNS, "corridor_id")
+STAR_COLUMNS = tuple(dict.fromkeys(FACT_COLUMNS + CARD_COLUMNS + CORRIDOR_COLUMNS + STATION_COLUMNS + TIME_COLUMNS))
 
 
 def card_dimension(silver: DataFrame) -> DataFrame:
@@ -75,21 +78,22 @@ def date_dimension(silver: DataFrame) -> DataFrame:
 
 def transaction_fact(silver: DataFrame) -> DataFrame:
     """Silver's rows that have a transaction id, with their fare, tap-in date and two station keys."""
-    return _dated(silver).select(
+    return with_date_key(require(silver, "transaction_id")).select(
         "transaction_id", "card_id", "customer_gender", "payment_amount", "date_key", "tap_in_id", "tap_out_id"
     )
 
 
 def trip_fact(silver: DataFrame) -> DataFrame:
     """The transaction fact with a corridor key."""
-    return _dated(silver).select(
+    return with_date_key(require(silver, "transaction_id")).select(
         "transaction_id", "card_id", "date_key", "corridor_id", "tap_in_id", "tap_out_id",
         "customer_gender", "payment_amount",
     )
 
 
-def _dated(silver: DataFrame) -> DataFrame:
-    return require(silver, "transaction_id").withColumn("date_key", date_of("tap_in_timestamp"))
+def with_date_key(trips: DataFrame) -> DataFrame:
+    """Add the date under which a trip counts: that of its tap-in."""
+    return trips.withColumn("date_key", date_of("tap_in_timestamp"))
 
 
 CARD_STAR: Mapping[str, Model] = {
@@ -107,6 +111,12 @@ TRIP_STAR: Mapping[str, Model] = {
 }
 
 
+def publish_models(models: Mapping[str, Model], silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace each model's table, side by side, from a stored ``silver``; returns the tables as stored."""
+    writes = [partial(warehouse.publish, name, model(silver)) for name, model in models.items()]
+    return dict(zip(models, concurrently(warehouse.spark, writes), strict=True))
+
+
 def wide_trips(fact: DataFrame, dates: DataFrame, corridors: DataFrame, stations: DataFrame) -> DataFrame:
     """The trip fact with its calendar, its corridor, and the station dimension in both roles."""
     wide = join_dimension(fact, dates, "date_key", "date_key", {"is_weekend": "is_weekend"})
@@ -169,7 +179,7 @@ def fct_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 def trips_with_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per trip, for analysts who would rather not join."""
-    columns = list(dict.fromkeys(TRIP_FACT_COLUMNS + CORRIDOR_COLUMNS + STATION_COLUMNS + TIME_COLUMNS))
-    silver = materialize(load_silver(spark, data_dir, "transaction", columns))
-    dimensions = [materialize(model(silver)) for model in (date_dimension, corridor_dimension, station_dimension)]
+    silver = materialize(load_silver(spark, data_dir, "transaction", STAR_COLUMNS))
+    models = (date_dimension, corridor_dimension, station_dimension)
+    dimensions = concurrently(spark, [partial(materialize, model(silver)) for model in models])
     return wide_trips(trip_fact(silver), *dimensions)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tapmart.functions.fares import whole_fare
 from tapmart.operators.dedup import keep_first, require
 from tapmart.operators.peer_fill import PeerFill
-from tapmart.schemas import STAGED_NAMES, UNKNOWN_CORRIDOR, UNKNOWN_ID, UNKNOWN_TAP_IN, UNKNOWN_TAP_OUT
+from tapmart.operators.reshape import unfold
+from tapmart.schemas import STAGED_NAMES, TAP_ROLES, UNKNOWN_CORRIDOR, UNKNOWN_ID, UNKNOWN_TAP_IN, UNKNOWN_TAP_OUT
 from tapmart.sources.catalog import read_source, register_source, register_view
 
 Grain = Literal["card", "transaction"]
@@ -58,6 +59,12 @@ def with_whole_fare(records: DataFrame) -> DataFrame:
     return records.withColumn("payment_amount", whole_fare("payment_amount"))
 
 
+def taps_of(rows: DataFrame, *parts: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Two rows per trip: its ``tap_role`` and that end's ``parts``, such as 'id' or 'latitude'."""
+    roles = [{"tap_role": F.lit(role), **{part: f"{role}_{part}" for part in parts}} for role in TAP_ROLES]
+    return unfold(rows, roles, keep)
+
+
 def one_record_per(records: DataFrame, grain: Grain, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """``columns`` of the earliest record with a card for each card or transaction.
 
@@ -72,7 +79,7 @@ def one_record_per(records: DataFrame, grain: Grain, columns: Sequence[str] = SI
 def learn_peers(records: DataFrame, columns: Sequence[str] = SILVER_COLUMNS, match_nulls: bool = True) -> PeerFill:
     """The peer values for the id and name columns among ``columns``, from all records with a card."""
     partners = {column: PARTNERS[column] for column in columns if column in PARTNERS}
-    return PeerFill(require(records, "card_id"), partners, match_nulls)
+    return PeerFill.learn(require(records, "card_id"), partners, match_nulls)
 
 
 def fill_gaps(rows: DataFrame, peers: PeerFill) -> DataFrame:
@@ -89,6 +96,8 @@ def build_silver(
     Peers are learned from all records, but only the surviving rows need filling.
     """
     records = to_records(bronze)
+    if PARTNERS.keys().isdisjoint(columns):
+        return one_record_per(records, grain, columns)
     peers = learn_peers(records, columns, match_nulls)
     needed = list(dict.fromkeys([*columns, *peers.partners.values()]))
     return fill_gaps(one_record_per(records, grain, needed), peers).select(*columns)
