@@ -19,33 +19,32 @@ _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++\.[0-9]++\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?+\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Every number of up to this many digits fits a double.
+_DOUBLE_DIGITS = 308
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a line, still in their quotes. Only lines with a quote need the full pattern."""
+    """The fields of a line, without their quotes. Only lines with a quote need the full pattern."""
     line = as_column(line)
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
 
 
-def field_text(field: ColumnOrName) -> Column:
-    """A field without its quotes and with inner quotes undoubled; null if that leaves nothing."""
-    field = as_column(field)
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-    return F.nullif(text, F.lit(""))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def read_value(text: ColumnOrName, kind: DataType) -> Column:
-    """``text`` as a value of type ``kind``, or null if it does not spell one."""
+    """``text`` as a value of type ``kind``; null if it is empty or does not spell one."""
     text = as_column(text)
     if isinstance(kind, StringType):
-        return text
+        return F.when(text != "", text)
     if isinstance(kind, IntegralType):
         return F.when(text.rlike(_INTEGER), text.try_cast(kind))
     if isinstance(kind, DoubleType):
         number = text.try_cast(kind)
-        return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+        return F.when(text.rlike(_NUMBER) & ((F.octet_length(text) <= _DOUBLE_DIGITS) | is_finite(number)), number)
     if isinstance(kind, TimestampNTZType):
         return F.when(text.rlike(_TIME), text.try_cast(kind))
     raise ValueError(f"CSV fields cannot be read as {kind.simpleString()}")
@@ -54,14 +53,13 @@ def read_value(text: ColumnOrName, kind: DataType) -> Column:
 def value_kind(text: ColumnOrName) -> Column:
     """The narrowest of 'empty', 'int', 'bigint', 'decimal', 'time' and 'text' that describes a field."""
     text = as_column(text)
-    whole = (
-        F.when(text.try_cast("int").isNotNull(), "int")
-        .when(text.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("text")
-    )
+    whole = text.try_cast("bigint")
+    whole_kind = F.when(whole.between(-(2**31), 2**31 - 1), "int").when(whole.isNotNull(), "bigint").otherwise("text")
     return (
-        F.when(text.isNull(), "empty")
-        .when(text.rlike(_INTEGER), whole)
+        F.when(text == "", "empty")
+        # Numbers and times start with a minus or a digit, and both sort before the colon.
+        .when(text >= ":", "text")
+        .when(text.rlike(_INTEGER), whole_kind)
         .when(text.rlike(_DECIMAL), "decimal")
         .when(read_value(text, TimestampNTZType()).isNotNull(), "time")
         .otherwise("text")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName, as_column
 
+MICROS_PER_SECOND = 1_000_000
+
 _SATURDAY = 5
 
 
@@ -58,9 +60,14 @@ def hour_start(moment: ColumnOrName) -> Column:
     return floor_to_minutes(moment, 60)
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The microseconds from ``start`` to ``end``."""
+    return F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The seconds from ``start`` to ``end`` as a double, fractions included."""
-    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
+    return micros_between(start, end) / MICROS_PER_SECOND
 
 
 def to_the_second(moment: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ Job = Callable[..., DataFrame]
 
 _PACKAGES = ("plans", "quality", "analytics", "network", "learning", "streaming")
 # Functions with these prefixes share the jobs' signature, but only open their input.
-_READERS = ("_", "load_", "live_", "read_", "register_")
+_READERS = ("_", "load_", "read_", "register_")
 
 
 def all_jobs() -> dict[str, Job]:

@@ -2,7 +2,7 @@
 
 Each *context*, such as "this card at this stop" or "anyone on this corridor", proposes the stop at which
 its past trips most often ended. Its confidence is that stop's share, discounted if there were few
-trips. The network's most specific proposal stands unless one of the card's own is more confident.
+trips. The network's most specific proposal stands unless the card's own is more confident.
 """
 
 from __future__ import annotations
@@ -24,44 +24,36 @@ from tapmart.sources.scratch import materialize
 
 PREDICT_FROM = date(2025, 5, 18)
 
-_CARD_CONTEXTS = (
-    ("card_id", "corridor_id", "direction", "tap_in_id"),
-    ("card_id", "corridor_id", "direction"),
-)
+_CARD_CONTEXT = ("card_id", "corridor_id", "direction", "tap_in_id")
 # From the most specific to the least.
-_NETWORK_CONTEXTS = (
-    ("corridor_id", "direction", "tap_in_id"),
-    ("corridor_id", "direction", "tap_in_sequence"),
-    ("corridor_id", "direction"),
-    ("tap_in_id",),
-)
+_NETWORK_CONTEXTS = (("corridor_id", "direction", "tap_in_id"), ("corridor_id", "direction"), ("tap_in_id",))
 # Confidence is computed as if a context had this many more trips, all to other stops.
 _DOUBT = 1
 
 
 def predict_destinations(trips: DataFrame, start: date) -> DataFrame:
     """For each trip from ``start`` on, its actual stop and the one predicted from completed trips before."""
-    contexts = (*_CARD_CONTEXTS, *_NETWORK_CONTEXTS)
-    features = dict.fromkeys(column for context in contexts for column in context)
     stop = F.nullif("tap_out_id", F.lit(UNKNOWN_ID)).alias("actual_stop_id")
-    is_new = (F.col("tap_in_timestamp") >= midnight(start)).alias("is_new")
-    trips = materialize(require(trips, "tap_in_timestamp").select("transaction_id", *features, stop, is_new))
-    training = require(trips.where("NOT is_new"), "actual_stop_id")
+    is_new = F.col("tap_in_timestamp") >= midnight(start)
+    # Only the trips to be predicted keep their id, so the earlier ones collapse into counts.
+    identity = F.when(is_new, F.col("transaction_id")).alias("transaction_id")
+    counted = materialize(require(trips, "tap_in_timestamp").groupBy(identity, *_CARD_CONTEXT, stop).count())
+    training = require(counted, "actual_stop_id").where(F.isnull("transaction_id"))
 
-    # Stored, so that each table is broadcast only if its size allows it.
-    tables = concurrently(trips.sparkSession, [partial(materialize, _proposals(training, context)) for context in contexts])
-    predicted, names = trips.where("is_new"), [f"proposal_{number}" for number in range(len(contexts))]
-    for context, table, name in zip(contexts, tables, names, strict=True):
+    contexts = (_CARD_CONTEXT, *_NETWORK_CONTEXTS)
+    writes = [partial(materialize, _proposals(training, context)) for context in contexts]
+    predicted, names = require(counted, "transaction_id"), ["_".join(("by", *context)) for context in contexts]
+    for context, name, table in zip(contexts, names, concurrently(trips.sparkSession, writes), strict=True):
         predicted = predicted.join(table.withColumnRenamed("proposal", name), list(context), "left")
 
-    own, network = names[: len(_CARD_CONTEXTS)], names[len(_CARD_CONTEXTS) :]
-    best = F.greatest(*own, F.coalesce(*network))["stop_id"]
+    best = F.greatest(names[0], F.coalesce(*names[1:]))["stop_id"]
     commonest = _proposals(training, ()).select("proposal.stop_id").scalar()
     return predicted.select("transaction_id", "actual_stop_id", F.coalesce(best, commonest).alias("predicted_stop_id"))
 
 
 def _proposals(training: DataFrame, context: Sequence[str]) -> DataFrame:
-    counts = require(training, *context, "actual_stop_id").groupBy(*context, "actual_stop_id").count()
+    outcomes = [*context, "actual_stop_id"]
+    counts = require(training, *outcomes).groupBy(*outcomes).agg(F.sum("count").alias("count"))
     confidence = F.max("count") / (F.sum("count") + _DOUBT)
     proposal = F.struct(confidence.alias("confidence"), most_frequent("actual_stop_id", "count").alias("stop_id"))
     return counts.groupBy(*context).agg(proposal.alias("proposal"))
@@ -69,4 +61,5 @@ def _proposals(training: DataFrame, context: Sequence[str]) -> DataFrame:
 
 def tap_out_stop_prediction(spark: SparkSession, data_dir: str, start: date = PREDICT_FROM) -> DataFrame:
     """Predict the tap-out stop of every trip from ``start`` on, including those that never tapped out."""
-    return predict_destinations(load_trips(spark, data_dir), start)
+    columns = ("transaction_id", *_CARD_CONTEXT, "tap_in_timestamp", "tap_out_id")
+    return predict_destinations(load_trips(spark, data_dir, columns), start)

@@ -34,22 +34,33 @@ _STEPS_PER_UNIT = 200
 def predict_durations(trips: DataFrame, start: date) -> DataFrame:
     """For each plausible trip from ``start`` on, its actual seconds and those predicted from the trips before."""
     rides = materialize(_usable_rides(trips, start))
-    usual_pace = rides.where("NOT is_new").agg(F.median("pace")).first()[0]
+    usual_pace = _residuals(rides.withColumn("fitted", F.lit(0)), []).first().median
     rides = rides.withColumn("fitted", F.lit(usual_pace).cast("long"))
     for columns, prior in _EFFECTS:
-        shrunk = F.median(F.col("pace") - F.col("fitted")) * F.count("*") / (F.count("*") + prior)
-        effects = materialize(rides.where("NOT is_new").groupBy(*columns).agg(F.rint(shrunk).cast("long").alias("effect")))
-        rides = rides.join(effects, columns, "left").withColumn("fitted", F.col("fitted") + or_zero("effect")).drop("effect")
+        effect = F.rint(F.col("median") * F.col("rides") / (F.col("rides") + prior)).cast("long")
+        effects = materialize(_residuals(rides, columns).select(*columns, effect.alias("effect")))
+        fitted = F.col("fitted") + or_zero("effect")
+        rides = rides.join(effects, columns, "left").withColumn("fitted", fitted).drop("effect")
     predicted = F.col("stops") * F.exp(F.col("fitted") / _STEPS_PER_UNIT)
     return rides.where("is_new").select("transaction_id", "actual_seconds", predicted.alias("predicted_seconds"))
 
 
+def _residuals(rides: DataFrame, columns: list[str]) -> DataFrame:
+    """For each group of training ``rides``, the ``median`` of the pace that is not yet fitted."""
+    residual = (F.col("pace") - F.col("fitted")).alias("residual")
+    tally = rides.where("NOT is_new").groupBy(*columns, residual).count()
+    middle = F.percentile("residual", 0.5, F.col("count"))
+    return tally.groupBy(*columns).agg(middle.alias("median"), F.sum("count").alias("rides"))
+
+
 def _usable_rides(trips: DataFrame, start: date) -> DataFrame:
+    is_new = F.col("tap_in_timestamp") >= midnight(start)
     rides = require(trips, "corridor_id").select(
-        "transaction_id", "corridor_id", "direction", "tap_in_sequence", "tap_out_sequence",
+        F.when(is_new, F.col("transaction_id")).alias("transaction_id"),
+        "corridor_id", "direction", "tap_in_sequence", "tap_out_sequence",
         is_weekend("tap_in_timestamp").alias("is_weekend"),
         F.hour("tap_in_timestamp").alias("hour"),
-        (F.col("tap_in_timestamp") >= midnight(start)).alias("is_new"),
+        is_new.alias("is_new"),
         (F.col("tap_out_sequence").cast("long") - F.col("tap_in_sequence")).alias("stops"),
         ride_seconds().alias("actual_seconds"),
     )

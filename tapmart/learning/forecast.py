@@ -1,8 +1,8 @@
 """Forecasting each corridor's daily boardings.
 
 A forecast is the whole network's boardings on that date times the corridor's share of them. The network
-follows a weekly pattern and a trend, fitted without holidays and outages. A corridor's share is mostly
-its recent one, and departs from that on a weekday only as far as its counts bear out.
+follows its weekly pattern and trend, taken as medians so that holidays and outages do not count. A
+corridor departs from its overall share, on some days or of late, only as far as its counts bear out.
 """
 
 from __future__ import annotations
@@ -15,64 +15,72 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapmart.analytics.demand import daily_boardings
-from tapmart.functions.columns import or_zero, sum_if
+from tapmart.functions.columns import or_zero
+from tapmart.functions.times import is_weekend
 from tapmart.plans.silver import load_records
 from tapmart.sources.scratch import materialize
 
 FORECAST_FROM = date(2025, 5, 18)
 
+_WEEK = timedelta(7)
 _HISTORY_DAYS = 56
 _HALF_LIFE_DAYS = 10
+_MAX_WEEKLY_CHANGE = 0.03
 # How many expected boardings it takes before a corridor's own pattern counts half.
-_DAY_TYPE_PRIOR, _WEEKDAY_PRIOR = 100, 2000
+_DAY_TYPE_PRIOR, _WEEKDAY_PRIOR, _RECENT_PRIOR = 100, 2000, 50
 
 
 def forecast_boardings(daily: DataFrame, start: date, days: int = 14) -> DataFrame:
-    """The ``forecast`` and ``actual`` boardings from ``start`` on, for each corridor that had some before.
+    """The ``actual`` and ``forecast`` boardings from ``start`` on, for each corridor that had some before.
 
     ``daily`` holds the boardings per corridor and date, and should be stored. Only dates before ``start``
     affect the forecast.
     """
     past = [start - timedelta(age) for age in range(_HISTORY_DAYS, 0, -1)]
-    future = [start + timedelta(ahead) for ahead in range(days)]
     totals = daily.where(F.col("date_key").between(past[0], past[-1])).groupBy("date_key").sum("boardings")
     network = dict.fromkeys(past, 0) | dict(totals.collect())
-    network |= network_forecast(network, future)
-
-    corridors = daily.where(F.col("date_key") < start).select("corridor_id").distinct()
-    calendar = corridors.select("*", F.posexplode(F.lit([float(total) for total in network.values()])))
-    calendar = calendar.select("corridor_id", F.date_add(F.lit(past[0]), "pos").alias("date_key"), F.col("col").alias("network"))
-    series = calendar.join(daily, ["corridor_id", "date_key"], "left").withColumn("actual", or_zero("boardings"))
-
-    is_past, weekday = F.col("date_key") < start, F.weekday("date_key")
-    recency = F.pow(0.5, F.datediff(F.lit(start), "date_key") / _HALF_LIFE_DAYS)
-
-    def corrected(groups: Sequence[Column], prior: float, weight: Column | int = 1) -> Column:
-        """The forecast, scaled by how the past days of the same corridor and groups compare with theirs."""
-        peers = Window.partitionBy("corridor_id", *groups)
-        seen, expected = (F.sum(F.when(is_past, F.col(name) * weight)).over(peers) for name in ("actual", "forecast"))
-        return or_zero(F.col("forecast") * F.try_divide(seen + prior, expected + prior))
-
-    series = series.withColumn("forecast", F.col("network"))
-    for step in (corrected([], 0), corrected([weekday >= 5], _DAY_TYPE_PRIOR), corrected([weekday], _WEEKDAY_PRIOR), corrected([], _DAY_TYPE_PRIOR / 10, recency)):
-        series = series.withColumn("forecast", step)
-    return series.where(~is_past).select("corridor_id", "date_key", "actual", "forecast")
+    network |= network_forecast(network, [start + timedelta(ahead) for ahead in range(days)])
+
+    # Every corridor starts out with the network's figures, which the steps below scale down to its own.
+    series = (
+        daily.where(F.col("date_key") < start)
+        .select("corridor_id")
+        .distinct()
+        .select("*", F.posexplode(F.lit([float(total) for total in network.values()])).alias("day", "forecast"))
+        .withColumn("date_key", F.date_add(F.lit(past[0]), "day"))
+        .join(daily, ["corridor_id", "date_key"], "left")
+        .withColumn("actual", or_zero("boardings"))
+    )
+    age = F.datediff(F.lit(start), "date_key")
+    evenly, by_recency = F.when(age > 0, 1), F.when(age > 0, F.pow(0.5, age / _HALF_LIFE_DAYS))
+    series = _rescaled(series, [], evenly, prior=0)
+    series = _rescaled(series, [is_weekend("date_key")], evenly, _DAY_TYPE_PRIOR)
+    series = _rescaled(series, [F.weekday("date_key")], evenly, _WEEKDAY_PRIOR)
+    series = _rescaled(series, [], by_recency, _RECENT_PRIOR)
+    return series.where(age <= 0).select("corridor_id", "date_key", "actual", "forecast")
 
 
 def network_forecast(totals: Mapping[date, int], future: Sequence[date]) -> dict[date, float]:
-    """Each future date's median of the last four totals on its weekday, carried forward by the median weekly growth."""
-    week = timedelta(7)
-    growths = [
-        (totals[day] / totals[day - 4 * week]) ** 0.25 for day in totals if totals[day] and totals.get(day - 4 * week)
-    ]
-    growth = min(max(median(growths), 0.97), 1.03) if len(growths) >= 14 else 1.0
+    """For each future date, the median of the last four ``totals`` on its weekday, carried along the trend."""
+    comparable = [day for day in totals if totals[day] and totals.get(day - 4 * _WEEK)]
+    growth = 1.0
+    if len(comparable) >= 2 * _WEEK.days:
+        growth = median(totals[day] / totals[day - 4 * _WEEK] for day in comparable) ** (1 / 4)
+        growth = min(max(growth, 1 - _MAX_WEEKLY_CHANGE), 1 + _MAX_WEEKLY_CHANGE)
     forecast = {}
     for day in future:
-        same_weekday = [past for past in totals if past.weekday() == day.weekday()][-4:]
-        forecast[day] = median(totals[past] * growth ** ((day - past) / week) for past in same_weekday)
+        same_weekday = sorted(past for past in totals if past.weekday() == day.weekday())[-4:]
+        forecast[day] = median(totals[past] * growth ** ((day - past) / _WEEK) for past in same_weekday)
     return forecast
 
 
+def _rescaled(series: DataFrame, groups: Sequence[Column], weight: Column, prior: float) -> DataFrame:
+    """Scale the forecast by how actual and forecast compare on the weighted days of the same corridor and groups."""
+    peers = Window.partitionBy("corridor_id", *groups)
+    seen, expected = (F.sum(F.col(name) * weight).over(peers) for name in ("actual", "forecast"))
+    return series.withColumn("forecast", or_zero(F.col("forecast") * F.try_divide(seen + prior, expected + prior)))
+
+
 def corridor_ridership_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
     """Forecast each corridor's boardings for the two weeks from ``start``, to plan bus capacity."""
     return forecast_boardings(materialize(daily_boardings(load_records(spark, data_dir))), start)

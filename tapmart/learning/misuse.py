@@ -1,8 +1,8 @@
 """Scoring cards for unusual use, so that inspectors know where to look.
 
-Readers are faulty, so every card shows a warning sign now and then. What counts is a rate well above that
-of the typical card. A card's rate is first drawn toward the typical one, so a single odd trip weighs
-little and a long habit weighs much. The score is a lead for an inspector, not a finding.
+Readers are faulty, so every card shows a warning sign now and then. What counts is showing it
+more often than the typical card would in as many trips. The comparison is damped, so a single odd trip
+weighs little and a long habit weighs much. The score is a lead for an inspector, not a finding.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapmart.analytics.journeys import in_card_order
+from tapmart.analytics.ride_times import MAX_SPEED_KMH
 from tapmart.functions.columns import all_of, sum_if
 from tapmart.functions.geo import distance_m, has_fix
 from tapmart.functions.times import seconds_between
-from tapmart.analytics.ride_times import MAX_SPEED_KMH
 from tapmart.operators.dedup import distinct_keys
 from tapmart.operators.ordered import previous
 from tapmart.plans.silver import load_records, load_trips
 from tapmart.sources.scratch import materialize
 
-# The warning signs of a trip, and how much each doubling of the typical rate weighs.
+# The warning signs of a trip, and how much each doubling of their expected count weighs.
 SIGN_WEIGHTS = {
     "impossible_moves": 1.5,
     "overlapping_trips": 1.0,
@@ -34,8 +34,8 @@ UNREGISTERED_WEIGHT = 1.0
 _USUAL_FARE_SHARE = 0.05
 # How far off a position may be before a move counts as impossible.
 _POSITION_SLACK_M = 500
-# A card's rates are computed as if it had this many more trips, at the typical rate.
-_PRIOR_TRIPS = 20
+# This many signs are added to both the seen and the expected count before they are compared.
+_DAMPING = 2
 # The evidence at which the score is one half.
 _HALF_SCORE_EVIDENCE = 3.0
 
@@ -96,11 +96,9 @@ def _usual_fares(trips: DataFrame) -> DataFrame:
 
 
 def _doublings(sign: str, typical_rate: float | None) -> Column:
-    """How many times a card's rate of ``sign`` has doubled beyond the typical rate; 0 if it is no higher."""
-    if not typical_rate:
-        return F.lit(0.0)
-    rate = (F.col(sign) + _PRIOR_TRIPS * typical_rate) / (F.col("trips") + _PRIOR_TRIPS)
-    return F.greatest(F.log2(rate / typical_rate), F.lit(0.0))
+    """How many times a card's count of ``sign`` has doubled beyond the expected one; 0 if it is no higher."""
+    expected = F.col("trips") * (typical_rate or 0.0)
+    return F.greatest(F.log2((F.col(sign) + _DAMPING) / (expected + _DAMPING)), F.lit(0.0))
 
 
 def card_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:

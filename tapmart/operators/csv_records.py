@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tapmart.functions.csv_text import field_text, read_value, split_fields
+from tapmart.functions.csv_text import read_value, split_fields
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -24,17 +21,20 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Also adds ``n_fields``, the number of unreadable ``bad_fields``, and a ``reason`` to reject the line:
     'field_count', 'bad_value' with the first ``bad_column``, or null for a sound line.
     """
-    texts = [field_text(F.get("fields", place)).alias(name) for place, name in enumerate(schema.names)]
-    split = with_fields(lines).select(*lines.columns, F.size("fields").alias("n_fields"), *texts)
-
-    typed = {field.name: read_value(field.name, field.dataType) for field in schema if field.dataType != StringType()}
-    given = {f"_has_{name}": F.col(name).isNotNull() for name in typed}
-    unreadable = {name: F.col(f"_has_{name}") & F.col(name).isNull() for name in typed}
-    complete = F.col("n_fields") == len(schema)
-    first_bad = F.coalesce(*[F.when(bad, name) for name, bad in unreadable.items()], F.lit(None).cast("string"))
+    values, unreadable = [], []
+    for place, column in enumerate(schema):
+        text = F.get("fields", place)
+        value = read_value(text, column.dataType)
+        values.append(value.alias(column.name))
+        if column.dataType != StringType():
+            unreadable.append(F.when(value.isNull() & (text != ""), column.name))
+    bad_columns = F.array_compact(F.array(*unreadable).cast("array<string>")).alias("bad_columns")
+    parsed = with_fields(lines).select(*lines.columns, F.size("fields").alias("n_fields"), *values, bad_columns)
+
+    complete, n_bad = F.col("n_fields") == len(schema), F.size("bad_columns")
     verdict = {
-        "bad_fields": reduce(add, (bad.cast("int") for bad in unreadable.values()), F.lit(0)),
-        "reason": F.when(~complete, "field_count").when(first_bad.isNotNull(), "bad_value"),
-        "bad_column": F.when(complete, first_bad),
+        "bad_fields": n_bad,
+        "reason": F.when(~complete, "field_count").when(n_bad > 0, "bad_value"),
+        "bad_column": F.when(complete, F.get("bad_columns", 0)),
     }
-    return split.withColumns(given | typed).withColumns(verdict).drop(*given)
+    return parsed.withColumns(verdict).drop("bad_columns")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import most_frequent, or_zero
-from tapmart.functions.times import hour_start, minutes, seconds_between
+from tapmart.functions.times import MICROS_PER_SECOND, hour_start, micros_between, midnight
 from tapmart.operators.reshape import unfold
 
-_MICROS_PER_SECOND = 1_000_000
+_MINUTE = 60 * MICROS_PER_SECOND
+_HOUR = 60 * _MINUTE
 
 
 def hourly_overlap_peaks(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -18,14 +21,17 @@ def hourly_overlap_peaks(spans: DataFrame, key: str, start: str, end: str) -> Da
     One row per key and ``hour`` in which some start: the number of ``starts``, the ``peak`` number open
     at one of those moments, and the first moment ``peak_at`` that reaches it.
     """
-    edges = [{"at": start, "starts": F.lit(1), "change": F.lit(1)}, {"at": end, "starts": F.lit(0), "change": F.lit(-1)}]
+    edges = [
+        {"at": start, "starts": F.lit(1), "change": F.lit(1)},
+        {"at": end, "starts": F.lit(0), "change": F.lit(-1)},
+    ]
     sums = [F.sum("starts").alias("starts"), F.sum("change").alias("change")]
     moments = unfold(spans, edges, keep=[key]).groupBy(key, "at").agg(*sums).withColumn("hour", hour_start("at"))
 
-    since_full_hour = F.sum("change").over(Window.partitionBy(key, "hour").orderBy("at"))
+    since_full_hour = F.sum("change").over(Window.partitionBy("hour", key).orderBy("at"))
     hours = (
         moments.withColumn("rise", F.when(F.col("starts") > 0, since_full_hour))
-        .groupBy(key, "hour")
+        .groupBy("hour", key)
         .agg(*sums, F.max("rise").alias("rise"), most_frequent("at", "rise").alias("peak_at"))
     )
     earlier_hours = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,17 +47,17 @@ def counts_ahead(events: DataFrame, key: str, time: str, span_minutes: int) -> D
     """
     if not 0 < span_minutes <= 60:
         raise ValueError(f"the span must be 1 to 60 minutes, not {span_minutes}")
-    moments = events.groupBy(key, time).agg(F.count("*").alias("events")).withColumn("own_hour", hour_start(time))
-    own = F.col("own_hour")
-    hours = F.when(F.minute(time) < span_minutes, F.array(own, own - minutes(60))).otherwise(F.array(own))
-    offset = F.rint(seconds_between("hour", time) * _MICROS_PER_SECOND).cast("long")
-    placed = moments.withColumn("hour", F.explode(hours)).withColumn("offset", offset)
+    span = span_minutes * _MINUTE
+    moments = events.groupBy(key, time).agg(F.count("*").alias("events"))
+    clock, into_hour = F.col("clock"), F.pmod("clock", _HOUR)
+    own_hour = clock - into_hour
+    hours = F.when(into_hour < span, F.array(own_hour, own_hour - _HOUR)).otherwise(F.array(own_hour))
+    placed = moments.withColumn("clock", micros_between(midnight(date.min), time)).withColumn("hour", F.explode(hours))
 
     # Spark re-adds a sliding frame for every row, but extends a growing one: subtract two of those.
-    in_hour = Window.partitionBy(key, "hour").orderBy("offset")
-    span = span_minutes * 60 * _MICROS_PER_SECOND
+    in_hour = Window.partitionBy("hour", key).orderBy("clock")
     before_end, before_start = (
         or_zero(F.sum("events").over(in_hour.rangeBetween(Window.unboundedPreceding, reach - 1))) for reach in (span, 0)
     )
     counted = placed.withColumn("ahead", before_end - before_start)
-    return counted.where(F.col("hour") == own).select(key, time, "events", "ahead")
+    return counted.where(F.col("hour") == own_hour).select(key, time, "events", "ahead")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import sum_if
-from tapmart.functions.csv_text import field_text, value_kind
+from tapmart.functions.csv_text import value_kind
 from tapmart.functions.times import date_of
 from tapmart.operators.csv_records import parse_lines, with_fields
 from tapmart.operators.dedup import require
@@ -29,7 +29,7 @@ def record_lines(landed: DataFrame) -> DataFrame:
 def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each of the CSV columns ``names``, the narrowest type that fits every complete line, with the evidence."""
     complete = with_fields(lines).where(F.size("fields") == len(names))
-    texts = complete.select(F.posexplode("fields").alias("place", "field")).withColumn("text", field_text("field"))
+    texts = complete.select(F.posexplode("fields").alias("place", "text"))
     counts = texts.groupBy("place", value_kind("text").alias("kind")).count()
     columns = literal_rows(lines.sparkSession, list(enumerate(names)), struct_of(place=INT, column_name=TEXT))
 

@@ -1,53 +1,47 @@
 """Column profiles of any table, exact or estimated, and the drift between two tables.
 
-All of them turn the table into one row per cell first. The plan then stays the same size however many
-columns there are, and no column's values have to meet in one task.
+Exact figures come from counting equal values first. Columns of one type are stacked and counted
+together, so each column is read once per count and no column's values have to meet in one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, FractionalType, IntegralType, NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from tapmart.functions.columns import any_of, is_finite, or_zero, quoted, sum_if
+from tapmart.functions.columns import is_finite, or_zero, quoted, sum_if
 from tapmart.functions.times import to_the_second
 from tapmart.operators.quantiles import distribution, median
-from tapmart.operators.reshape import unfold, union_all
-from tapmart.schemas import DOUBLE, INT, LONG, TEXT, TIME, struct_of
+from tapmart.operators.reshape import union_all
+from tapmart.schemas import DOUBLE, TEXT, struct_of
 from tapmart.sources.catalog import literal_rows, no_rows, read_source
 
-# A cell keeps its value in the slot for its type; the other slots are null.
-_SLOTS = {"whole": LONG, "real": DOUBLE, "time": TIME, "text": TEXT}
-
 # Sketch sizes for a standard error of 0.8% in distinct counts, and a median within 0.2% of the middle.
 _HLL_BITS, _KLL_SIZE = 14, 2000
 _TASKS_PER_MERGE = 256
 
 DRIFT_COLUMNS = (
-    "payCardBank", "payCardSex", "payCardBirthdate", "corridorID", "direction", "tapInStops", "tapOutStops", "payAmount",
+    "payCardBank", "payCardSex", "payCardBirthdate", "corridorID", "direction", "tapInStops", "tapOutStops",
+    "payAmount",
 )
 
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per column: completeness, exact distinct values, range, and for numbers their centre and spread."""
-    values = _cells(table).groupBy("place", *_SLOTS).count()
-    counts = values.groupBy("place").agg(
-        F.sum("count").alias("n_rows"),
-        sum_if(_has_value(), "count").alias("n_values"),
-        F.count_if(_has_value()).alias("n_distinct"),
-        F.coalesce(F.min("text"), to_the_second(F.min("time"))).alias("min_text"),
-        F.coalesce(F.max("text"), to_the_second(F.max("time"))).alias("max_text"),
-    )
-    numbers = _cells(table, NumericType).select("place", _finite_number().alias("number"))
-    moments = numbers.groupBy("place").agg(
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
-        F.avg("number").alias("mean_number"),
-        F.stddev_pop("number").alias("std_dev_population"),
-        F.stddev_samp("number").alias("std_dev_sample"),
+    counts = union_all(_value_summary(cells, kind) for kind, cells in _cells_by_type(table, table.schema.fields))
+    numbers = _numbers(table)
+    moments = numbers.groupBy("column_name").agg(
+        F.min("value").alias("min_number"),
+        F.max("value").alias("max_number"),
+        F.avg("value").alias("mean_number"),
+        F.stddev_pop("value").alias("std_dev_population"),
+        F.stddev_samp("value").alias("std_dev_sample"),
     )
-    medians = distribution(numbers, ["place"], "number").groupBy("place").agg(median("number").alias("median_number"))
+    spread = distribution(numbers, ["column_name"], "value")
+    medians = spread.groupBy("column_name").agg(median("value").alias("median_number"))
 
     n_rows, n_distinct = or_zero("n_rows"), or_zero("n_distinct")
     return _by_column(table, counts, moments, medians).select(
@@ -68,22 +62,10 @@ def estimated_profile(table: DataFrame) -> DataFrame:
 
     The sketches are merged in two steps, so that no task receives one from every task of the scan.
     """
-    cells = _cells(table).select(
-        "place",
-        F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("tasks"),
-        F.when(_has_value(), F.xxhash64(*_SLOTS)).alias("digest"),
-        _finite_number().alias("number"),
-    )
-    partial = cells.groupBy("place", "tasks").agg(
-        F.count("*").alias("n_rows"),
-        F.count("digest").alias("n_values"),
-        F.hll_sketch_agg("digest", _HLL_BITS).alias("values"),
-        F.min("number").alias("least"),
-        F.max("number").alias("greatest"),
-        F.kll_sketch_agg_double("number", _KLL_SIZE).alias("numbers"),
-    )
+    by_tasks = table.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    sketches = by_tasks.agg(F.array(*map(_sketches, table.schema)).alias("columns")).select(F.inline("columns"))
     middle = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("numbers", _KLL_SIZE), F.lit(0.5))
-    merged = partial.groupBy("place").agg(
+    merged = sketches.groupBy("column_name").agg(
         F.sum("n_rows").alias("row_count"),
         (F.sum("n_rows") - F.sum("n_values")).alias("null_count"),
         F.least(F.hll_sketch_estimate(F.hll_union_agg("values")), F.sum("n_values")).alias("distinct_estimate"),
@@ -100,19 +82,20 @@ def drift(base: DataFrame, new: DataFrame) -> DataFrame:
     ``distance`` is the total variation distance, with null as a value: 0 for equal mixes, 1 for disjoint ones.
     """
     sides = {"base": base, "new": new.select(*map(quoted, base.columns))}
-    cells = union_all(_cells(rows).withColumn("is_new", F.lit(side == "new")) for side, rows in sides.items())
-    values = cells.groupBy("place", *_SLOTS).agg(
-        F.count_if(~F.col("is_new")).alias("base"), F.count_if("is_new").alias("new")
-    )
-    shares = values.withColumns(
-        {f"{side}_share": F.try_divide(side, rows.select(F.count("*")).scalar()) for side, rows in sides.items()}
+    both = union_all(rows.withColumn("_is_new", F.lit(side == "new")) for side, rows in sides.items())
+    values = union_all(
+        cells.groupBy("column_name", "value")
+        .agg(F.count_if(~F.col("_is_new")).alias("base"), F.count_if("_is_new").alias("new"))
+        .select("column_name", F.isnull("value").alias("is_null"), *sides)
+        for _, cells in _cells_by_type(both, base.schema.fields, keep=["_is_new"])
     )
-    is_null = (~_has_value()).cast("int")
-    measures = shares.groupBy("place").agg(
-        *[F.sum(is_null * F.col(f"{side}_share")).alias(f"{side}_null_share") for side in sides],
-        F.count_if(_has_value() & (F.col("base") == 0)).alias("new_values"),
-        F.count_if(_has_value() & (F.col("new") == 0)).alias("lost_values"),
-        (F.sum(F.abs(F.col("base_share") - F.col("new_share"))) / 2).alias("distance"),
+    share = {side: F.try_divide(side, F.lit(rows.count())) for side, rows in sides.items()}
+    is_null = F.col("is_null")
+    measures = values.groupBy("column_name").agg(
+        *[F.sum(is_null.cast("int") * share[side]).alias(f"{side}_null_share") for side in sides],
+        F.count_if(~is_null & (F.col("base") == 0)).alias("new_values"),
+        F.count_if(~is_null & (F.col("new") == 0)).alias("lost_values"),
+        (F.sum(F.abs(share["base"] - share["new"])) / 2).alias("distance"),
     )
     return _by_column(base, measures).drop("data_type").fillna(0, ["new_values", "lost_values"])
 
@@ -133,44 +116,63 @@ def feed_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(read_source(spark, data_dir, "trips_raw").select(*DRIFT_COLUMNS), delivered)
 
 
-def _cells(table: DataFrame, of_type: type = object) -> DataFrame:
-    """One row per cell, with the ``place`` of its column and its value in the slots."""
-    roles = [
-        {"place": F.lit(place), **_slots(field)}
-        for place, field in enumerate(table.schema)
-        if isinstance(field.dataType, of_type)
-    ]
-    return unfold(table, roles) if roles else no_rows(table.sparkSession, struct_of(place=INT, **_SLOTS))
+def _cells_by_type(
+    table: DataFrame, fields: Sequence[StructField], keep: Sequence[str] = ()
+) -> Iterator[tuple[DataType, DataFrame]]:
+    """For each type among ``fields``, one row per cell of that type, with its ``column_name`` and ``value``."""
+    for kind in dict.fromkeys(field.dataType for field in fields):
+        columns = [quoted(field.name) for field in fields if field.dataType == kind]
+        yield kind, table.unpivot(list(keep), columns, "column_name", "value")
 
 
-def _slots(field: StructField) -> dict[str, Column]:
-    match field.dataType:
-        case IntegralType():
-            used = {"whole"}
-        case DecimalType():
-            # As text too, since a double cannot tell all decimals apart.
-            used = {"real", "text"}
-        case FractionalType():
-            used = {"real"}
-        case TimestampNTZType():
-            used = {"time"}
-        case _:
-            used = {"text"}
-    return {slot: (quoted(field.name) if slot in used else F.lit(None)).cast(kind) for slot, kind in _SLOTS.items()}
+def _value_summary(cells: DataFrame, kind: DataType) -> DataFrame:
+    def as_text(value: Column) -> Column:
+        if isinstance(kind, TimestampNTZType | TimestampType):
+            return to_the_second(value)
+        return (F.lit(None) if isinstance(kind, NumericType) else value).cast("string")
 
+    values = cells.groupBy("column_name", "value").count()
+    return values.groupBy("column_name").agg(
+        F.sum("count").alias("n_rows"),
+        sum_if(F.isnotnull("value"), "count").alias("n_values"),
+        F.count("value").alias("n_distinct"),
+        as_text(F.min("value")).alias("min_text"),
+        as_text(F.max("value")).alias("max_text"),
+    )
+
+
+def _numbers(table: DataFrame) -> DataFrame:
+    """One row per numeric cell, with its ``value`` as a double if that is finite."""
+    columns = [_finite(field).alias(field.name) for field in table.schema if isinstance(field.dataType, NumericType)]
+    if not columns:
+        return no_rows(table.sparkSession, struct_of(column_name=TEXT, value=DOUBLE))
+    return table.select(*columns).unpivot([], None, "column_name", "value")
 
-def _has_value() -> Column:
-    return any_of(F.col(slot).isNotNull() for slot in _SLOTS)
 
+def _finite(field: StructField) -> Column:
+    number = quoted(field.name).cast("double")
+    return F.when(is_finite(number), number)
 
-def _finite_number() -> Column:
-    return F.coalesce(F.col("whole").cast("double"), F.when(is_finite("real"), F.col("real")))
+
+def _sketches(field: StructField) -> Column:
+    """A column's mergeable summary, as an aggregate."""
+    value = quoted(field.name)
+    numeric = [F.lit(None).cast(kind) for kind in ("double", "double", "binary")]
+    if isinstance(field.dataType, NumericType):
+        numeric = [F.min(_finite(field)), F.max(_finite(field)), F.kll_sketch_agg_double(_finite(field), _KLL_SIZE)]
+    return F.struct(
+        F.lit(field.name).alias("column_name"),
+        F.count("*").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        # Hashed first, because the sketch takes few types and ignores empty text.
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS).alias("values"),
+        *[measure.alias(name) for measure, name in zip(numeric, ("least", "greatest", "numbers"), strict=True)],
+    )
 
 
 def _by_column(table: DataFrame, *measures: DataFrame) -> DataFrame:
-    """Each column's name and type with the ``measures`` of its place, which an empty table lacks."""
-    described = [(place, field.name, field.dataType.simpleString()) for place, field in enumerate(table.schema)]
-    columns = literal_rows(table.sparkSession, described, struct_of(place=INT, column_name=TEXT, data_type=TEXT))
+    """Each column's name and type with its ``measures``, which an empty table lacks."""
+    columns = literal_rows(table.sparkSession, table.dtypes, struct_of(column_name=TEXT, data_type=TEXT))
     for part in measures:
-        columns = columns.join(part, "place", "left")
-    return columns.drop("place")
+        columns = columns.join(part, "column_name", "left")
+    return columns

@@ -9,9 +9,8 @@ from tapmart.operators.dedup import require
 from tapmart.plans.bronze import Bronze
 from tapmart.plans.silver import PARTNERS, fill_gaps, learn_peers, load_records, with_whole_fare
 from tapmart.sources.landing import drop_headers, stream_landing
-from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
-from tapmart.streaming.live import LiveTable, live_records
+from tapmart.streaming.live import LiveTable, cached, load_live_records
 
 
 def live_bronze(landing: str, warehouse: Warehouse, file_name: Column | None = None) -> LiveTable:
@@ -38,16 +37,16 @@ def live_silver(feed: DataFrame, known: DataFrame, warehouse: Warehouse) -> Live
     quarantine = warehouse.table("silver_live_quarantine")
 
     def write(records: DataFrame, batch: str) -> None:
-        records = materialize(records)
-        silver.append(clean(records), batch)
-        quarantine.append(records.where(F.col("card_id").isNull()), batch)
+        with cached(records):
+            silver.append(clean(records), batch)
+            quarantine.append(records.where(F.col("card_id").isNull()), batch)
 
     return LiveTable(silver, feed.dropDuplicates(["feed_id"]), write)
 
 
 def stream_silver_cleaning(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean feed records as they arrive, filling ids and names from what bronze already knows."""
-    silver = live_silver(live_records(spark, data_dir), load_records(spark, data_dir), Warehouse(spark, target))
+    silver = live_silver(load_live_records(spark, data_dir), load_records(spark, data_dir), Warehouse(spark, target))
     return silver.catch_up().select(
         "feed_id", "transaction_id", "card_id", "payment_amount", *PARTNERS, "tap_in_timestamp", "tap_out_timestamp"
     )

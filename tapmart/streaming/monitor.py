@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.columns import any_of
 from tapmart.functions.times import hour_start, minutes
-from tapmart.operators.dedup import distinct_keys
+from tapmart.operators.dedup import distinct_keys, require
 from tapmart.operators.merge import added_to_stored
 from tapmart.operators.reshape import union_all
 from tapmart.schemas import GENDERS, LONG, TAP_ROLES, TEXT, TIME, struct_of
 from tapmart.sources.catalog import read_source
-from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
-from tapmart.streaming.live import LiveTable, live_records
+from tapmart.streaming.live import LiveTable, cached, load_live_records
 
 LATE_AFTER_MINUTES = 24 * 60
 
@@ -44,24 +43,25 @@ def live_quality_report(feed: DataFrame, stop_register: DataFrame, warehouse: Wa
     """The hourly report. Each record that fails a test is also kept, once, in ``feed_check_failures``."""
     report = warehouse.table("feed_quality_live", ["hour_start"], _REPORT)
     failures = warehouse.table("feed_check_failures")
-    # A batch holds each new record, and besides that a bare tick for every delivery, new or not.
-    first_copies = feed.dropDuplicates(["feed_id"]).withColumn("is_record", F.lit(True))
-    ticks = feed.select("received_at", F.lit(False).alias("is_record"))
+    failure = F.when(any_of(map(F.col, _ERRORS + _WARNINGS)), F.struct("*")).alias("failure")
+    verdicts = flag_faults(feed, stop_register).select("feed_id", "received_at", *_FLAGS, failure)
 
     def write(rows: DataFrame, batch: str) -> None:
-        rows = materialize(rows)
-        records = flag_faults(rows.where("is_record").drop("is_record"), stop_register)
-        failures.append(records.where(any_of(map(F.col, _ERRORS + _WARNINGS))), batch)
-        counts = union_all(
-            [
-                records.selectExpr("received_at", "1 AS records", "-1 AS redeliveries", *map("int({0}) AS {0}".format, _FLAGS)),
-                rows.where("NOT is_record").selectExpr("received_at", "1 AS redeliveries"),
-            ]
-        )
-        hourly = counts.fillna(0).withColumn("hour_start", hour_start("received_at")).drop("received_at")
-        report.upsert(_with_status(added_to_stored(hourly, report.read(), ["hour_start"])), batch)
+        with cached(rows):
+            failures.append(require(rows, "failure").select("failure.*"), batch)
+            report.upsert(_with_status(added_to_stored(_hourly(rows), report.read(), ["hour_start"])), batch)
 
-    return LiveTable(report, union_all([first_copies, ticks]), write)
+    # A batch holds a verdict for each new record, and a row without a feed id for every delivery, new or not.
+    return LiveTable(report, union_all([verdicts.dropDuplicates(["feed_id"]), feed.select("received_at")]), write)
+
+
+def _hourly(rows: DataFrame) -> DataFrame:
+    records, deliveries = F.count("feed_id"), F.count_if(F.isnull("feed_id"))
+    return rows.groupBy(hour_start("received_at").alias("hour_start")).agg(
+        records.alias("records"),
+        (deliveries - records).alias("redeliveries"),
+        *[F.count_if(flag).alias(flag) for flag in _FLAGS],
+    )
 
 
 def _with_status(hours: DataFrame) -> DataFrame:
@@ -72,4 +72,4 @@ def _with_status(hours: DataFrame) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Report the feed's failures, redeliveries and late records for each hour of arrival."""
     stop_register = read_source(spark, data_dir, "stop_register")
-    return live_quality_report(live_records(spark, data_dir), stop_register, Warehouse(spark, target)).catch_up()
+    return live_quality_report(load_live_records(spark, data_dir), stop_register, Warehouse(spark, target)).catch_up()

@@ -11,7 +11,7 @@ from tapmart.operators.reshape import unfold, union_all
 from tapmart.schemas import LONG, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
-from tapmart.streaming.live import LiveTable, live_records
+from tapmart.streaming.live import LiveTable, load_live_records
 
 _SESSIONS = struct_of(card_id=LONG, first_tap=TIME, last_tap=TIME, taps=LONG)
 
@@ -79,9 +79,9 @@ def session_changes(taps: DataFrame, sessions: DataFrame, gap_minutes: int) -> D
 
 def stream_stop_crowding(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count boardings per stop live, over sliding quarter hours, so that staff can react to crowds."""
-    return live_crowding(live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_crowding(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Group each card's live tap-ins into travel sessions, joining sessions when a late tap bridges them."""
-    return live_sessions(live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_sessions(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()

@@ -16,7 +16,7 @@ from tapmart.plans.silver import with_whole_fare
 from tapmart.schemas import DATE, LONG, TEXT, struct_of
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
-from tapmart.streaming.live import LiveTable, live_records
+from tapmart.streaming.live import LiveTable, load_live_records
 
 _TRIP_STATE = ("card_id", "tap_in_id", "tap_out_id", "tap_in_timestamp", "tap_out_timestamp", "payment_amount")
 _REVENUE_KEY = ("date_key", "corridor_id")
@@ -77,14 +77,14 @@ def live_revenue(feed: DataFrame, warehouse: Warehouse) -> LiveTable:
 
 def stream_trip_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep a live table of trips, in which a delayed early record never overwrites the completed trip."""
-    return live_trips(live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_trips(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
 
 
 def stream_unclosed_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Report trips whose tap-out does not arrive within two hours of their first open record."""
-    return live_unclosed_trips(live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_unclosed_trips(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep daily revenue per corridor live, counting each trip once and following its corrections."""
-    return live_revenue(live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_revenue(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
