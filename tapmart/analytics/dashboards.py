@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tapmart.functions.times import is_weekend
 from tapmart.operators.dedup import require
 from tapmart.operators.ranking import top_k
-from tapmart.operators.reshape import join_dimension, union_all
-from tapmart.plans.gold import CORRIDOR_COLUMNS, STATION_COLUMNS, corridor_dimension, station_dimension, with_date_key
+from tapmart.operators.reshape import union_all
+from tapmart.plans.gold import CORRIDOR_COLUMNS, with_date_key
 from tapmart.plans.silver import load_silver, load_trips, taps_of
 from tapmart.schemas import TAP_ROLES, UNKNOWN_ID
-from tapmart.sources.scratch import materialize
 
 APRIL = 4
 
@@ -50,9 +49,7 @@ def top_stations(fact: DataFrame, k: int = 10) -> DataFrame:
 
 def station_taps(fact: DataFrame, *keys: str) -> DataFrame:
     """The ``tap_ins``, ``tap_outs`` and all ``taps`` for each known station and combination of ``keys``."""
-    by_role = [F.count_if(F.col("tap_role") == role).alias(f"{role}s") for role in TAP_ROLES]
-    taps = taps_of(fact, "id", keep=keys).where(F.col("id") != UNKNOWN_ID)
-    return taps.groupBy(F.col("id").alias("station_id"), *keys).agg(*by_role, F.count("*").alias("taps"))
+    return _count_taps(taps_of(fact, "id", keep=keys), *keys)
 
 
 def dashboard_data(fact: DataFrame) -> DataFrame:
@@ -78,16 +75,27 @@ def income_weekend_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_corridors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The corridors with the most trips, to see which need more buses."""
-    silver = materialize(load_silver(spark, data_dir, "transaction", CORRIDOR_COLUMNS))
-    names = {"corridor_name": "corridor_name"}
-    named = join_dimension(top_corridors(silver, k), corridor_dimension(silver), "corridor_id", "corridor_id", names)
-    return named.select("rank_no", "corridor_id", "corridor_name", "trips")
+    """The corridors with the most trips, to see which need more buses; names are those of the dimension."""
+    silver = load_silver(spark, data_dir, "transaction", CORRIDOR_COLUMNS)
+    spellings = silver.where(F.col("corridor_id") != UNKNOWN_ID).groupBy(*CORRIDOR_COLUMNS)
+    corridors = _named_totals(spellings.agg(F.count("*").alias("trips")), *CORRIDOR_COLUMNS)
+    return top_k(corridors, "trips", "corridor_id", k)
 
 
 def busiest_stops(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The stops with the most taps, to see where crowds need attention."""
-    silver = materialize(load_silver(spark, data_dir, "transaction", STATION_COLUMNS))
-    names = {"station_name": "station_name"}
-    named = join_dimension(top_stations(silver, k), station_dimension(silver), "station_id", "station_id", names)
-    return named.select("rank_no", "station_id", "station_name", "tap_ins", "tap_outs", "taps")
+    """The stops with the most taps, to see where crowds need attention; names are those of the dimension."""
+    silver = load_silver(spark, data_dir, "transaction", ("tap_in_id", "tap_in_name", "tap_out_id", "tap_out_name"))
+    spellings = _count_taps(taps_of(silver, "id", "name").withColumnRenamed("name", "station_name"), "station_name")
+    return top_k(_named_totals(spellings, "station_id", "station_name"), "taps", "station_id", k)
+
+
+def _count_taps(taps: DataFrame, *keys: str) -> DataFrame:
+    by_role = [F.count_if(F.col("tap_role") == role).alias(f"{role}s") for role in TAP_ROLES]
+    known = taps.where(F.col("id") != UNKNOWN_ID)
+    return known.groupBy(F.col("id").alias("station_id"), *keys).agg(*by_role, F.count("*").alias("taps"))
+
+
+def _named_totals(spellings: DataFrame, key: str, name: str) -> DataFrame:
+    """From counts per key and name to each key's greatest name and totals, which saves building its dimension."""
+    totals = [F.sum(column).alias(column) for column in spellings.columns if column not in (key, name)]
+    return spellings.groupBy(key).agg(F.max(name).alias(name), *totals)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tapmart.operators.dedup import require
 from tapmart.plans.gold import with_date_key
 from tapmart.plans.silver import load_records
+from tapmart.session import shuffle_partitions
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
 
@@ -46,14 +47,16 @@ def shared_cards(records: DataFrame) -> DataFrame:
     sketches = materialize(taps.groupBy("corridor_id").agg(F.theta_sketch_agg("card_id", _SKETCH_BITS).alias("cards")))
     own_band = F.pmod(F.hash("corridor_id"), F.lit(_TILES_PER_SIDE))
     every_band = F.explode(F.sequence(F.lit(0), F.lit(_TILES_PER_SIDE - 1)))
-    rows = sketches.select("corridor_id", "cards", own_band, every_band).toDF("corridor_a", "a", "band_a", "band_b")
-    columns = sketches.select("corridor_id", "cards", every_band, own_band).toDF("corridor_b", "b", "band_a", "band_b")
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    sized, tile = ["corridor_id", "cards", F.theta_sketch_estimate("cards")], ["band_a", "band_b"]
+    rows = sketches.select(*sized, own_band, every_band).toDF("corridor_a", "a", "a_cards", *tile)
+    columns = sketches.select(*sized, every_band, own_band).toDF("corridor_b", "b", "b_cards", *tile)
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), "a_cards", "b_cards")
     return (
-        rows.join(columns, ["band_a", "band_b"])
+        rows.repartition(shuffle_partitions(records.sparkSession), *tile)
+        .join(columns, tile)
         .where("corridor_a < corridor_b")
-        .select("corridor_a", "corridor_b", either.alias("either_cards"), F.least(both, either).alias("shared_cards"))
+        .withColumn("shared_cards", both)
+        .selectExpr("corridor_a", "corridor_b", "a_cards + b_cards - shared_cards AS either_cards", "shared_cards")
     )
 
 

@@ -17,9 +17,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def quoted(name: str) -> Column:
-    """The top-level column ``name``, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def sql_name(name: str) -> str:
+    """A column name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """A text constant as SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

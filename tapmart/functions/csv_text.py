@@ -35,24 +35,26 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def read_value(text: ColumnOrName, kind: DataType) -> Column:
-    """``text`` as a value of type ``kind``; null if it is empty or does not spell one."""
-    text = as_column(text)
+def value_sql(text: str, kind: DataType) -> str:
+    """SQL for the SQL expression ``text`` as a value of type ``kind``; null if it is empty or spells none."""
     if isinstance(kind, StringType):
-        return F.when(text != "", text)
+        return f"CASE WHEN {text} <> '' THEN {text} END"
+    value = f"try_cast({text} AS {kind.simpleString()})"
     if isinstance(kind, IntegralType):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
-    if isinstance(kind, DoubleType):
-        number = text.try_cast(kind)
-        return F.when(text.rlike(_NUMBER) & ((F.octet_length(text) <= _DOUBLE_DIGITS) | is_finite(number)), number)
-    if isinstance(kind, TimestampNTZType):
-        return F.when(text.rlike(_TIME), text.try_cast(kind))
-    raise ValueError(f"CSV fields cannot be read as {kind.simpleString()}")
+        readable = f"{text} RLIKE r'{_INTEGER}'"
+    elif isinstance(kind, DoubleType):
+        in_range = f"octet_length({text}) <= {_DOUBLE_DIGITS} OR abs({value}) < double('Infinity')"
+        readable = f"{text} RLIKE r'{_NUMBER}' AND ({in_range})"
+    elif isinstance(kind, TimestampNTZType):
+        readable = f"{text} RLIKE r'{_TIME}'"
+    else:
+        raise ValueError(f"CSV fields cannot be read as {kind.simpleString()}")
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
-def value_kind(text: ColumnOrName) -> Column:
+def value_kind(column: str) -> Column:
     """The narrowest of 'empty', 'int', 'bigint', 'decimal', 'time' and 'text' that describes a field."""
-    text = as_column(text)
+    text = F.col(column)
     whole = text.try_cast("bigint")
     whole_kind = F.when(whole.between(-(2**31), 2**31 - 1), "int").when(whole.isNotNull(), "bigint").otherwise("text")
     return (
@@ -61,6 +63,6 @@ def value_kind(text: ColumnOrName) -> Column:
         .when(text >= ":", "text")
         .when(text.rlike(_INTEGER), whole_kind)
         .when(text.rlike(_DECIMAL), "decimal")
-        .when(read_value(text, TimestampNTZType()).isNotNull(), "time")
+        .when(F.expr(value_sql(column, TimestampNTZType())).isNotNull(), "time")
         .otherwise("text")
     )

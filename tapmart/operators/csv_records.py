@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tapmart.functions.csv_text import read_value, split_fields
+from tapmart.functions.columns import sql_name, sql_text
+from tapmart.functions.csv_text import split_fields, value_sql
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -21,20 +22,19 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Also adds ``n_fields``, the number of unreadable ``bad_fields``, and a ``reason`` to reject the line:
     'field_count', 'bad_value' with the first ``bad_column``, or null for a sound line.
     """
-    values, unreadable = [], []
+    values, unreadable = [], {}
     for place, column in enumerate(schema):
-        text = F.get("fields", place)
-        value = read_value(text, column.dataType)
-        values.append(value.alias(column.name))
+        text, name = f"get(fields, {place})", sql_name(column.name)
+        values.append(f"{value_sql(text, column.dataType)} AS {name}")
         if column.dataType != StringType():
-            unreadable.append(F.when(value.isNull() & (text != ""), column.name))
-    bad_columns = F.array_compact(F.array(*unreadable).cast("array<string>")).alias("bad_columns")
-    parsed = with_fields(lines).select(*lines.columns, F.size("fields").alias("n_fields"), *values, bad_columns)
-
-    complete, n_bad = F.col("n_fields") == len(schema), F.size("bad_columns")
-    verdict = {
-        "bad_fields": n_bad,
-        "reason": F.when(~complete, "field_count").when(n_bad > 0, "bad_value"),
-        "bad_column": F.when(complete, F.get("bad_columns", 0)),
-    }
-    return parsed.withColumns(verdict).drop("bad_columns")
+            unreadable[column.name] = f"({name} IS NULL AND {text} <> '') IS TRUE"
+    n_bad = " + ".join(["0", *[f"int({is_bad})" for is_bad in unreadable.values()]])
+    first_bad = " ".join(f"WHEN {is_bad} THEN {sql_text(name)}" for name, is_bad in unreadable.items())
+    miscounted = f"n_fields <> {len(schema)}"
+    return (
+        with_fields(lines)
+        .selectExpr("*", "size(fields) AS n_fields", *values)
+        .selectExpr("*", f"{n_bad} AS bad_fields", f"CASE WHEN {miscounted} THEN string(NULL) {first_bad} END AS bad_column")
+        .withColumn("reason", F.when(F.expr(miscounted), "field_count").when(F.isnotnull("bad_column"), "bad_value"))
+        .drop("fields")
+    )

@@ -1,9 +1,9 @@
 """Window functions over the ordered rows of a key, for keys of any size.
 
 A plain window puts all rows of a key in one task, and the house card alone holds a large share of
-all trips. ``OrderedRows`` cuts the rows by range into *runs* of equal size, wherever keys begin and
-end. Windows work within a run. At most two keys per run reach across its borders, and for those a
-small table of per-run summaries carries over what the other runs contribute.
+all trips. ``OrderedRows`` cuts such a key into *runs* of consecutive rows and leaves ordinary keys
+whole. Windows work within a run, after a single shuffle, and a small table with one summary per run
+carries over what the key's other runs contribute.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from tapmart.functions.columns import ColumnOrName, as_column, or_zero
 from tapmart.session import shuffle_partitions
 from tapmart.sources.scratch import materialize
 
-_SLOT, _RUN = "_slot", "_run"
+_RUN = "_run"
+# Runs are hashed to partitions, so several smaller ones per partition even out the load.
+_RUNS_PER_PARTITION = 8
+_PROBES_PER_RUN = 16
 
 
 @dataclass(frozen=True)
@@ -97,30 +100,30 @@ class OrderedRows:
     """Rows in ascending ``order`` within each of their non-null ``keys``; the order must have no ties."""
 
     runs: DataFrame
-    straddlers: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    partitioned_by_run: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-        """Cut ``rows`` into runs. Range bounds differ from one execution to the next, so the runs are stored."""
-        ranged = rows.withColumn(_SLOT, F.xxhash64(*keys)).repartitionByRange(_SLOT, *keys, *order)
-        runs = materialize(ranged.withColumn(_RUN, F.spark_partition_id()))
-        ends = runs.groupBy(_RUN).agg(F.array(F.min(_SLOT), F.max(_SLOT)).alias("ends"))
-        return cls(runs, ends.select(F.explode("ends").alias(_SLOT)), tuple(keys), tuple(order))
+        """Store ``rows`` and number the runs of their large keys. The run of every other key is null."""
+        stored = materialize(rows)
+        max_runs = _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        place = F.struct(*order)
+        placed = stored.join(F.broadcast(_cuts(stored, keys, place, max_runs)), list(keys), "left")
+        run = F.when(F.isnotnull("_cuts"), _count_up_to(F.col("_cuts"), place, 2 * max_runs))
+        return cls(placed.withColumn(_RUN, run).drop("_cuts"), tuple(keys), tuple(order))
 
     def with_measures(self, **measures: Measure) -> OrderedRows:
         """Add one column per measure. A further call can build on these columns."""
-        run = [_RUN, _SLOT, *self.keys]
+        run = [*self.keys, _RUN]
         window = Window.partitionBy(*run).orderBy(*self.order)
         within = {f"_within_{name}": measure.over(measure.value, window) for name, measure in measures.items()}
         merged = [
             measure.merge(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
             for name, measure in measures.items()
         ]
-        joined = self._by_run().withColumns(within).join(F.broadcast(self._carried(measures)), run, "left")
-        return replace(self, runs=joined.select(*self.runs.columns, *merged), partitioned_by_run=True)
+        joined = self.runs.withColumns(within).join(F.broadcast(self._carried(measures)), run, "left")
+        return replace(self, runs=joined.select(*self.runs.columns, *merged))
 
     def with_column(self, name: str, value: Column) -> OrderedRows:
         """Add a column computed from each row alone."""
@@ -132,23 +135,36 @@ class OrderedRows:
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.runs.drop(_SLOT, _RUN)
-
-    def _by_run(self) -> DataFrame:
-        """One task per run; hashing would give some tasks several runs of a large key."""
-        if self.partitioned_by_run:
-            return self.runs
-        return self.runs.repartitionById(shuffle_partitions(self.runs.sparkSession), _RUN)
+        return self.runs.drop(_RUN)
 
     def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
-        """What other runs add for each run's first and last key: two rows per run, so safe to broadcast."""
-        key = [_SLOT, *self.keys]
+        """What the other runs of its key add to each run. One row per run, so it is safe to broadcast."""
         place = F.struct(*self.order)
         summaries = (
-            self.runs.join(F.broadcast(self.straddlers), _SLOT, "left_semi")
-            .groupBy(*key, _RUN)
+            self.runs.where(F.isnotnull(_RUN))
+            .groupBy(*self.keys, _RUN)
             .agg(*[measure.summary(measure.value, place).alias(name) for name, measure in measures.items()])
         )
-        window = Window.partitionBy(*key).orderBy(_RUN)
+        window = Window.partitionBy(*self.keys).orderBy(_RUN)
         carried = [measure.over(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items()]
-        return summaries.select(*key, _RUN, *carried)
+        return summaries.select(*self.keys, _RUN, *carried)
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], place: Column, max_runs: int) -> DataFrame:
+    """For each key too large for one run, the sorted places at which its further runs begin.
+
+    There are about ``max_runs`` cuts at most, however many rows there are, so they are safe to broadcast.
+    The rows probed for them are picked by hash, so a recomputation finds the same cuts. Cuts decide only
+    how the work is divided, never the result.
+    """
+    spacing = rows.count() // (max_runs * _PROBES_PER_RUN) + 1
+    probes = rows.where(F.xxhash64(*keys, place) < -(2**63) + (2**64 - 1) // spacing)
+    places = F.sort_array(F.collect_set(place))
+    cuts = F.filter(places, lambda _, index: (index + 1) % _PROBES_PER_RUN == 0)
+    return probes.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
+
+
+def _count_up_to(values: Column, limit: Column, max_size: int) -> Column:
+    """How many of the sorted ``values`` do not exceed ``limit``, by binary search."""
+    steps = F.lit([2**bit for bit in reversed(range(max_size.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) <= limit, n + step).otherwise(n))

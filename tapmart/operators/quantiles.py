@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.operators.ordered import OrderedRows, sum_before, total
+from tapmart.operators.ordered import Measure, OrderedRows, sum_before, total
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -20,8 +20,13 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Group the result by ``keys`` and aggregate it with ``percentile`` or ``median``.
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
+    return accumulated(counts, keys, value)
+
+
+def accumulated(counts: DataFrame, keys: Sequence[str], value: str, **measures: Measure) -> DataFrame:
+    """``distribution`` from values that are already counted in ``n_equal``, with any further ``measures``."""
     ordered = OrderedRows.of(counts, keys, [value])
-    return ordered.with_measures(n_below=sum_before("n_equal"), n_total=total("n_equal")).rows()
+    return ordered.with_measures(n_below=sum_before("n_equal"), n_total=total("n_equal"), **measures).rows()
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -119,7 +119,8 @@ def publish_models(models: Mapping[str, Model], silver: DataFrame, warehouse: Wa
 
 def wide_trips(fact: DataFrame, dates: DataFrame, corridors: DataFrame, stations: DataFrame) -> DataFrame:
     """The trip fact with its calendar, its corridor, and the station dimension in both roles."""
-    wide = join_dimension(fact, dates, "date_key", "date_key", {"is_weekend": "is_weekend"})
+    wide = fact.select("transaction_id", "date_key", "payment_amount", "corridor_id", "tap_in_id", "tap_out_id")
+    wide = join_dimension(wide, dates, "date_key", "date_key", {"is_weekend": "is_weekend"})
     wide = join_dimension(wide, corridors, "corridor_id", "corridor_id", {"corridor_name": "corridor_name"})
     for end in ("in", "out"):
         attributes = {
@@ -179,7 +180,8 @@ def fct_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 def trips_with_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per trip, for analysts who would rather not join."""
-    silver = materialize(load_silver(spark, data_dir, "transaction", STAR_COLUMNS))
+    columns = ("transaction_id", "payment_amount", *CORRIDOR_COLUMNS, *STATION_COLUMNS, *TIME_COLUMNS)
+    silver = materialize(load_silver(spark, data_dir, "transaction", columns))
     models = (date_dimension, corridor_dimension, station_dimension)
     dimensions = concurrently(spark, [partial(materialize, model(silver)) for model in models])
-    return wide_trips(trip_fact(silver), *dimensions)
+    return wide_trips(with_date_key(silver), *dimensions)

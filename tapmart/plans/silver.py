@@ -10,16 +10,18 @@ Three shapes of the data are used throughout the library:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapmart.functions.fares import whole_fare
-from tapmart.operators.dedup import keep_first, require
+from tapmart.operators.dedup import keep_first, keep_first_of_few, require
 from tapmart.operators.peer_fill import PeerFill
 from tapmart.operators.reshape import unfold
 from tapmart.schemas import STAGED_NAMES, TAP_ROLES, UNKNOWN_CORRIDOR, UNKNOWN_ID, UNKNOWN_TAP_IN, UNKNOWN_TAP_OUT
+from tapmart.session import concurrently
 from tapmart.sources.catalog import read_source, register_source, register_view
 
 Grain = Literal["card", "transaction"]
@@ -72,8 +74,8 @@ def one_record_per(records: DataFrame, grain: Grain, columns: Sequence[str] = SI
     """
     key = _GRAIN_KEYS[grain]
     order = _RECORD_ORDER[: max(map(_RECORD_ORDER.index, columns)) + 1]
-    first = keep_first(require(records, "card_id", key), [key], order)
-    return with_whole_fare(first.select(*columns))
+    keep = keep_first_of_few if grain == "transaction" else keep_first
+    return with_whole_fare(keep(require(records, "card_id", key), [key], order).selectExpr(*columns))
 
 
 def learn_peers(records: DataFrame, columns: Sequence[str] = SILVER_COLUMNS, match_nulls: bool = True) -> PeerFill:
@@ -98,9 +100,10 @@ def build_silver(
     records = to_records(bronze)
     if PARTNERS.keys().isdisjoint(columns):
         return one_record_per(records, grain, columns)
-    peers = learn_peers(records, columns, match_nulls)
-    needed = list(dict.fromkeys([*columns, *peers.partners.values()]))
-    return fill_gaps(one_record_per(records, grain, needed), peers).select(*columns)
+    needed = list(dict.fromkeys([*columns, *[PARTNERS[column] for column in columns if column in PARTNERS]]))
+    steps = [partial(one_record_per, records, grain, needed), partial(learn_peers, records, columns, match_nulls)]
+    survivors, peers = concurrently(bronze.sparkSession, steps)
+    return fill_gaps(survivors, peers).selectExpr(*columns)
 
 
 def load_records(spark: SparkSession, data_dir: str, table: str = "trips_raw") -> DataFrame:

@@ -1,20 +1,21 @@
 """Column profiles of any table, exact or estimated, and the drift between two tables.
 
 Exact figures come from counting equal values first. Columns of one type are stacked and counted
-together, so each column is read once per count and no column's values have to meet in one task.
+together, so each column is read once and no column's values have to meet in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructField, TimestampNTZType, TimestampType
 
-from tapmart.functions.columns import is_finite, or_zero, quoted, sum_if
+from tapmart.functions.columns import sql_name
 from tapmart.functions.times import to_the_second
-from tapmart.operators.quantiles import distribution, median
+from tapmart.operators.ordered import total
+from tapmart.operators.quantiles import accumulated, median
 from tapmart.operators.reshape import union_all
 from tapmart.schemas import DOUBLE, TEXT, struct_of
 from tapmart.sources.catalog import literal_rows, no_rows, read_source
@@ -28,32 +29,35 @@ DRIFT_COLUMNS = (
     "payAmount",
 )
 
+_NUMBER_MEASURES = ("min_number", "max_number", "mean_number", "median_number", "std_dev_population", "std_dev_sample")
+_MEASURES = struct_of(**dict.fromkeys(_NUMBER_MEASURES, DOUBLE), min_text=TEXT, max_text=TEXT)
+_COMPLETENESS = ("sum(count) AS n_rows", "sum(if(is_value, count, 0)) AS n_values", "count_if(is_value) AS n_distinct")
+
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per column: completeness, exact distinct values, range, and for numbers their centre and spread."""
-    counts = union_all(_value_summary(cells, kind) for kind, cells in _cells_by_type(table, table.schema.fields))
-    numbers = _numbers(table)
-    moments = numbers.groupBy("column_name").agg(
-        F.min("value").alias("min_number"),
-        F.max("value").alias("max_number"),
-        F.avg("value").alias("mean_number"),
-        F.stddev_pop("value").alias("std_dev_population"),
-        F.stddev_samp("value").alias("std_dev_sample"),
-    )
-    spread = distribution(numbers, ["column_name"], "value")
-    medians = spread.groupBy("column_name").agg(median("value").alias("median_number"))
-
-    n_rows, n_distinct = or_zero("n_rows"), or_zero("n_distinct")
-    return _by_column(table, counts, moments, medians).select(
-        "column_name",
-        "data_type",
-        n_rows.alias("row_count"),
-        F.try_divide("n_values", n_rows).alias("not_null_proportion"),
-        F.try_divide(n_distinct, n_rows).alias("distinct_proportion"),
-        n_distinct.alias("distinct_count"),
-        (n_distinct == n_rows).alias("is_unique"),
-        "min_number", "max_number", "mean_number", "median_number", "std_dev_population", "std_dev_sample",
-        "min_text", "max_text",
+    summaries, numbers = [no_rows(table.sparkSession, _MEASURES)], []
+    for kind, cells in _cells_by_type(_by_place(table)).items():
+        values = cells.groupBy("place", "value").count().selectExpr("*", "value IS NOT NULL AS is_value")
+        if isinstance(kind, NumericType):
+            numbers.append(values.withColumn("value", F.expr(_finite("value"))))
+        else:
+            summaries.append(_text_summary(values, kind))
+    if numbers:
+        summaries.append(_number_summary(union_all(numbers)))
+    return (
+        _by_column(table, union_all(summaries))
+        .fillna(0, ["n_rows", "n_distinct"])
+        .selectExpr(
+            "column_name",
+            "data_type",
+            "n_rows AS row_count",
+            "try_divide(n_values, n_rows) AS not_null_proportion",
+            "try_divide(n_distinct, n_rows) AS distinct_proportion",
+            "n_distinct AS distinct_count",
+            "n_distinct = n_rows AS is_unique",
+            *_MEASURES.names,
+        )
     )
 
 
@@ -62,16 +66,21 @@ def estimated_profile(table: DataFrame) -> DataFrame:
 
     The sketches are merged in two steps, so that no task receives one from every task of the scan.
     """
-    by_tasks = table.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    sketches = by_tasks.agg(F.array(*map(_sketches, table.schema)).alias("columns")).select(F.inline("columns"))
+    columns = _by_place(table)
+    by_tasks = columns.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    sketches = by_tasks.agg(F.expr(f"array({', '.join(map(_sketches, columns.schema))}) AS columns"))
     middle = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("numbers", _KLL_SIZE), F.lit(0.5))
-    merged = sketches.groupBy("column_name").agg(
-        F.sum("n_rows").alias("row_count"),
-        (F.sum("n_rows") - F.sum("n_values")).alias("null_count"),
-        F.least(F.hll_sketch_estimate(F.hll_union_agg("values")), F.sum("n_values")).alias("distinct_estimate"),
-        F.min("least").alias("min_number"),
-        F.max("greatest").alias("max_number"),
-        F.when(F.count("least") > 0, middle).alias("median_estimate"),
+    merged = (
+        sketches.select(F.inline("columns"))
+        .groupBy("place")
+        .agg(
+            F.sum("n_rows").alias("row_count"),
+            (F.sum("n_rows") - F.sum("n_values")).alias("null_count"),
+            F.least(F.hll_sketch_estimate(F.hll_union_agg("hashes")), F.sum("n_values")).alias("distinct_estimate"),
+            F.min("least").alias("min_number"),
+            F.max("greatest").alias("max_number"),
+            F.when(F.count("least") > 0, middle).alias("median_estimate"),
+        )
     )
     return _by_column(table, merged).drop("data_type").fillna(0, ["row_count", "null_count", "distinct_estimate"])
 
@@ -81,17 +90,17 @@ def drift(base: DataFrame, new: DataFrame) -> DataFrame:
 
     ``distance`` is the total variation distance, with null as a value: 0 for equal mixes, 1 for disjoint ones.
     """
-    sides = {"base": base, "new": new.select(*map(quoted, base.columns))}
-    both = union_all(rows.withColumn("_is_new", F.lit(side == "new")) for side, rows in sides.items())
+    sides = {"base": base, "new": new.selectExpr(*map(sql_name, base.columns))}
+    both = union_all(_by_place(rows).withColumn("is_new", F.lit(side == "new")) for side, rows in sides.items())
     values = union_all(
-        cells.groupBy("column_name", "value")
-        .agg(F.count_if(~F.col("_is_new")).alias("base"), F.count_if("_is_new").alias("new"))
-        .select("column_name", F.isnull("value").alias("is_null"), *sides)
-        for _, cells in _cells_by_type(both, base.schema.fields, keep=["_is_new"])
+        cells.groupBy("place", "value")
+        .agg(F.expr("count_if(NOT is_new) AS base"), F.expr("count_if(is_new) AS new"))
+        .selectExpr("place", "value IS NULL AS is_null", *sides)
+        for cells in _cells_by_type(both, keep=["is_new"]).values()
     )
     share = {side: F.try_divide(side, F.lit(rows.count())) for side, rows in sides.items()}
     is_null = F.col("is_null")
-    measures = values.groupBy("column_name").agg(
+    measures = values.groupBy("place").agg(
         *[F.sum(is_null.cast("int") * share[side]).alias(f"{side}_null_share") for side in sides],
         F.count_if(~is_null & (F.col("base") == 0)).alias("new_values"),
         F.count_if(~is_null & (F.col("new") == 0)).alias("lost_values"),
@@ -116,63 +125,63 @@ def feed_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(read_source(spark, data_dir, "trips_raw").select(*DRIFT_COLUMNS), delivered)
 
 
-def _cells_by_type(
-    table: DataFrame, fields: Sequence[StructField], keep: Sequence[str] = ()
-) -> Iterator[tuple[DataType, DataFrame]]:
-    """For each type among ``fields``, one row per cell of that type, with its ``column_name`` and ``value``."""
-    for kind in dict.fromkeys(field.dataType for field in fields):
-        columns = [quoted(field.name) for field in fields if field.dataType == kind]
-        yield kind, table.unpivot(list(keep), columns, "column_name", "value")
-
-
-def _value_summary(cells: DataFrame, kind: DataType) -> DataFrame:
-    def as_text(value: Column) -> Column:
-        if isinstance(kind, TimestampNTZType | TimestampType):
-            return to_the_second(value)
-        return (F.lit(None) if isinstance(kind, NumericType) else value).cast("string")
-
-    values = cells.groupBy("column_name", "value").count()
-    return values.groupBy("column_name").agg(
-        F.sum("count").alias("n_rows"),
-        sum_if(F.isnotnull("value"), "count").alias("n_values"),
-        F.count("value").alias("n_distinct"),
-        as_text(F.min("value")).alias("min_text"),
-        as_text(F.max("value")).alias("max_text"),
-    )
+def _by_place(table: DataFrame) -> DataFrame:
+    """The table with its columns named by place, which is short to group by and safe to write in SQL."""
+    return table.toDF(*[f"c{place}" for place in range(len(table.columns))])
 
 
-def _numbers(table: DataFrame) -> DataFrame:
-    """One row per numeric cell, with its ``value`` as a double if that is finite."""
-    columns = [_finite(field).alias(field.name) for field in table.schema if isinstance(field.dataType, NumericType)]
-    if not columns:
-        return no_rows(table.sparkSession, struct_of(column_name=TEXT, value=DOUBLE))
-    return table.select(*columns).unpivot([], None, "column_name", "value")
+def _by_column(table: DataFrame, measures: DataFrame) -> DataFrame:
+    """Each column's name and type with the ``measures`` of its ``place``, which an empty table lacks."""
+    columns = [(place, *column) for place, column in zip(_by_place(table).columns, table.dtypes, strict=True)]
+    named = literal_rows(table.sparkSession, columns, struct_of(place=TEXT, column_name=TEXT, data_type=TEXT))
+    return named.join(measures, "place", "left").drop("place")
 
 
-def _finite(field: StructField) -> Column:
-    number = quoted(field.name).cast("double")
-    return F.when(is_finite(number), number)
+def _cells_by_type(columns: DataFrame, keep: Sequence[str] = ()) -> dict[DataType, DataFrame]:
+    """For each type of column, one row per cell with its ``place`` and ``value``; ``keep`` is repeated."""
+    places: dict[DataType, list[str]] = {}
+    for field in columns.drop(*keep).schema:
+        places.setdefault(field.dataType, []).append(field.name)
+    return {kind: columns.unpivot(list(keep), names, "place", "value") for kind, names in places.items()}
 
 
-def _sketches(field: StructField) -> Column:
-    """A column's mergeable summary, as an aggregate."""
-    value = quoted(field.name)
-    numeric = [F.lit(None).cast(kind) for kind in ("double", "double", "binary")]
-    if isinstance(field.dataType, NumericType):
-        numeric = [F.min(_finite(field)), F.max(_finite(field)), F.kll_sketch_agg_double(_finite(field), _KLL_SIZE)]
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("n_values"),
-        # Hashed first, because the sketch takes few types and ignores empty text.
-        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _HLL_BITS).alias("values"),
-        *[measure.alias(name) for measure, name in zip(numeric, ("least", "greatest", "numbers"), strict=True)],
+def _text_summary(values: DataFrame, kind: DataType) -> DataFrame:
+    ends = {"min_text": F.min("value"), "max_text": F.max("value")}
+    is_time = isinstance(kind, TimestampNTZType | TimestampType)
+    texts = [(to_the_second(end) if is_time else end.cast("string")).alias(name) for name, end in ends.items()]
+    return values.groupBy("place").agg(*map(F.expr, _COMPLETENESS), *texts)
+
+
+def _number_summary(values: DataFrame) -> DataFrame:
+    """Centre and spread from counted values. Squaring deviations, not values, keeps the digits of large numbers."""
+    finite = values.selectExpr("*", "if(value IS NULL, 0, count) AS n_equal")
+    ranked = accumulated(finite, ["place"], "value", amount=total(F.expr("value * n_equal")))
+    deviations = ranked.selectExpr("*", "try_divide(amount, n_total) AS mean", "value - mean AS deviation")
+    squares = "abs(sum(n_equal * pow(deviation, 2)) - try_divide(pow(sum(n_equal * deviation), 2), sum(n_equal)))"
+    return deviations.groupBy("place").agg(
+        *map(F.expr, _COMPLETENESS),
+        F.min("value").alias("min_number"),
+        F.max("value").alias("max_number"),
+        F.max("mean").alias("mean_number"),
+        median("value").alias("median_number"),
+        F.expr(f"sqrt(try_divide({squares}, sum(n_equal))) AS std_dev_population"),
+        F.expr(f"sqrt(try_divide({squares}, sum(n_equal) - 1)) AS std_dev_sample"),
     )
 
 
-def _by_column(table: DataFrame, *measures: DataFrame) -> DataFrame:
-    """Each column's name and type with its ``measures``, which an empty table lacks."""
-    columns = literal_rows(table.sparkSession, table.dtypes, struct_of(column_name=TEXT, data_type=TEXT))
-    for part in measures:
-        columns = columns.join(part, "column_name", "left")
-    return columns
+def _finite(column: str) -> str:
+    """SQL for a number as a double; null for NaN and the infinities."""
+    return f"CASE WHEN abs(double({column})) < double('Infinity') THEN double({column}) END"
+
+
+def _sketches(field: StructField) -> str:
+    """SQL for a column's mergeable summary. Values are hashed, as the sketch takes few types and ignores empty text."""
+    name, least, greatest, numbers = field.name, "double(NULL)", "double(NULL)", "binary(NULL)"
+    if isinstance(field.dataType, NumericType):
+        least, greatest = f"min({_finite(name)})", f"max({_finite(name)})"
+        numbers = f"kll_sketch_agg_double({_finite(name)}, {_KLL_SIZE})"
+    return f"""struct(
+        '{name}' AS place, count(*) AS n_rows, count({name}) AS n_values,
+        hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_HLL_BITS}) AS hashes,
+        {least} AS least, {greatest} AS greatest, {numbers} AS numbers
+    )"""

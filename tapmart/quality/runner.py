@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.functions.columns import any_of
+from tapmart.functions.columns import any_of, sql_text
 from tapmart.operators.reshape import unfold, union_all
 from tapmart.quality.checks import ROW_TESTS, TABLE_TESTS, Check
 from tapmart.schemas import LONG, TEXT, struct_of
@@ -75,22 +75,22 @@ def coverage(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFr
     """One row per check with its ``rows_checked``: those in scope that it has something to judge in."""
     parts = []
     for table, its_checks in _by_table(checks).items():
-        counts = [F.struct(*_tags(check), F.count(_judged(check)).alias("rows_checked")) for check in its_checks]
+        counts = [F.struct(_tag(check), F.count(_judged(check)).alias("rows_checked")) for check in its_checks]
         parts.append(tables[table].agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
-    return union_all(parts).drop("severity")
+    return union_all(parts).select("_check.*", "rows_checked").drop("severity")
 
 
 def failed_row_tests(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Each row once for every row test that it fails, named in the struct ``_check``; from a single scan."""
-    failing = rows.where(any_of(~_judged(check) for check in checks))
-    verdicts = [{"_check": F.struct(*_tags(check)), "_passed": _judged(check)} for check in checks]
-    return unfold(failing, verdicts, keep=["*"]).where(~F.col("_passed")).drop("_passed")
+    verdicts = [{"_check": _tag(check), "_failed": ~_judged(check)} for check in checks]
+    failing = rows.where(any_of(verdict["_failed"] for verdict in verdicts))
+    return unfold(failing, verdicts, keep=["*"]).where("_failed").drop("_failed")
 
 
 def _failed_table_test(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     parent = {} if check.parent is None else {"parent": tables[check.parent]}
-    failures = TABLE_TESTS[check.test](tables[check.table].where(check.where), check.column, **parent, **check.arguments)
-    return failures.withColumn("_check", F.struct(*_tags(check)))
+    in_scope = tables[check.table].where(check.where)
+    return TABLE_TESTS[check.test](in_scope, check.column, **parent, **check.arguments).withColumn("_check", _tag(check))
 
 
 def _judged(check: Check) -> Column:
@@ -99,14 +99,14 @@ def _judged(check: Check) -> Column:
     return F.when(F.expr(check.where), test(check.column, **check.arguments) if test else F.col(check.column))
 
 
-def _tags(check: Check) -> list[Column]:
+def _tag(check: Check) -> Column:
     values = dict(zip(IDENTITY, check.identity, strict=True), severity=check.severity)
-    return [F.lit(value).alias(name) for name, value in values.items()]
+    fields = ", ".join(f"{sql_text(value)} AS {name}" for name, value in values.items())
+    return F.expr(f"struct({fields}) AS _check")
 
 
 def _as_json(failures: DataFrame) -> DataFrame:
-    content = F.struct(*[column for column in failures.columns if column != "_check"])
-    return failures.select("_check.*", F.to_json(content, {"ignoreNullFields": "false"}).alias("failure"))
+    return failures.selectExpr("_check.*", "to_json(struct(* EXCEPT (_check)), map('ignoreNullFields', 'false')) AS failure")
 
 
 def _by_table(checks: Sequence[Check]) -> dict[str, list[Check]]:

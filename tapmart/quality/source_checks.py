@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapmart.functions.columns import sql_name, sql_text
 from tapmart.operators.dedup import require
 from tapmart.quality.checks import Check, accepted_values, relationships, row_test, unique
 from tapmart.quality.runner import IDENTITY, Result, coverage, failed_row_tests, run_checks, summary
@@ -56,21 +57,22 @@ def duplicate_versions(rows: DataFrame, key: str) -> DataFrame:
     """For each repeated key: its records, how many of them are distinct, and the columns in which they differ."""
     repeated = rows.join(materialize(unique(rows, key).select(key)), key, "left_semi")
     # Grouping by a struct shuffles by the whole row, so the versions of one key spread over the cluster.
-    versions = repeated.groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias("_copies"))
-    differing = [F.when(_varies(column), column) for column in rows.columns if column != key]
+    versions = repeated.selectExpr("struct(*) AS row").groupBy("row").agg(F.count("*").alias("_copies"))
+    differing = ", ".join(_named_if_it_varies(column) for column in rows.columns)
     return (
         versions.select("row.*", "_copies")
         .groupBy(key)
         .agg(
             F.sum("_copies").alias("n_records"),
             F.count("*").alias("n_versions"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
+            F.expr(f"concat_ws(',', {differing})").alias("differing_columns"),
         )
     )
 
 
-def _varies(column: str) -> Column:
-    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+def _named_if_it_varies(column: str) -> str:
+    name = sql_name(column)
+    return f"if(min({name}) <> max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, {sql_text(column)}, NULL)"
 
 
 def check_unique_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
