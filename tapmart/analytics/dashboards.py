@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tapmart.functions.times import is_weekend
 from tapmart.operators.dedup import require
 from tapmart.operators.ranking import top_k
-from tapmart.operators.reshape import union_all
-from tapmart.plans.gold import CORRIDOR_COLUMNS, with_date_key
+from tapmart.operators.reshape import join_dimension, union_all
+from tapmart.plans.gold import CARD_STAR, CORRIDOR_COLUMNS, STAR_COLUMNS, publish_models, with_date_key
 from tapmart.plans.silver import load_silver, load_trips, taps_of
 from tapmart.schemas import TAP_ROLES, UNKNOWN_ID
+from tapmart.sources.scratch import materialize
+from tapmart.sources.storage import Warehouse
 
 APRIL = 4
 
@@ -52,16 +54,25 @@ def station_taps(fact: DataFrame, *keys: str) -> DataFrame:
     return _count_taps(taps_of(fact, "id", keep=keys), *keys)
 
 
-def dashboard_data(fact: DataFrame) -> DataFrame:
-    """All four dashboards in one long table of ``dashboard``, ``item`` and ``amount``."""
+def dashboard_data(fact: DataFrame, dates: DataFrame) -> DataFrame:
+    """All four dashboards in one long table of ``dashboard``, ``item`` and ``amount``, from a stored star."""
+    days = daily_revenue(fact).join(dates, "date_key")
     day_type = F.when(F.col("is_weekend"), "weekend").otherwise("weekday")
     dashboards = {
-        "daily_revenue_april": daily_revenue(fact, APRIL).select(F.col("date_key").cast("string"), "revenue"),
-        "income_weekend_weekday": income_by_day_type(require(fact, "date_key")).select(day_type, "revenue"),
+        "daily_revenue_april": days.where(F.col("month") == APRIL).select(F.col("date_key").cast("string"), "revenue"),
+        "income_weekend_weekday": days.groupBy(day_type).sum("revenue"),
         "busiest_corridors": top_corridors(fact).select("corridor_id", "trips"),
         "busiest_stops": top_stations(fact).select("station_id", "taps"),
     }
-    return union_all(rows.select(F.lit(name), "*").toDF("dashboard", "item", "amount") for name, rows in dashboards.items())
+    return union_all(
+        rows.select(F.lit(name), "*").toDF("dashboard", "item", "amount") for name, rows in dashboards.items()
+    )
+
+
+def with_station_corridor(fact: DataFrame, stations: DataFrame) -> DataFrame:
+    """Give a fact without corridors the one that the station dimension names for each known tap-in station."""
+    known = stations.where(F.col("station_id") != UNKNOWN_ID)
+    return join_dimension(fact, known, "tap_in_id", "station_id", {"corridor_id": "corridor_id"})
 
 
 def daily_revenue_april(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +100,13 @@ def busiest_stops(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_k(_named_totals(spellings, "station_id", "station_name"), "taps", "station_id", k)
 
 
+def card_star_dashboards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the card star and answer the four dashboards from it, which then describe each card's first trip."""
+    silver = materialize(load_silver(spark, data_dir, "card", STAR_COLUMNS))
+    star = publish_models(CARD_STAR, silver, Warehouse(spark, target))
+    return dashboard_data(with_station_corridor(star["fct_transaction"], star["dim_station"]), star["dim_date"])
+
+
 def _count_taps(taps: DataFrame, *keys: str) -> DataFrame:
     by_role = [F.count_if(F.col("tap_role") == role).alias(f"{role}s") for role in TAP_ROLES]
     known = taps.where(F.col("id") != UNKNOWN_ID)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tapmart.functions.columns import ColumnOrName
 from tapmart.sources.scratch import materialize
 
-# This many 64-bit hashes take about 200 MB on an executor.
-MAX_BROADCAST_HASHES = 3_000_000
+# The hashes of this many keys take about 200 MB on an executor.
+MAX_BROADCAST_KEYS = 3_000_000
 # The rows of one key that a task can take on top of its share.
 MAX_KEY_ROWS = 1_000_000
 
@@ -28,7 +28,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
     return rows.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
-def keep_first_of_few(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+def keep_first_of_few(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+    max_key_rows: int = MAX_KEY_ROWS,
+) -> DataFrame:
     """``keep_first`` for a wide, stored table in which most keys occur once.
 
     A first pass shuffles only a hash of each key, to find those that repeat. If they are few enough to
@@ -39,8 +45,8 @@ def keep_first_of_few(rows: DataFrame, keys: Sequence[str], order_by: Sequence[C
     key_hash = F.xxhash64(*keys)
     repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1"))
     n_repeated, most_rows = repeated.selectExpr("count(*)", "max(count)").first()
-    if n_repeated > MAX_BROADCAST_HASHES:
-        return keep_first(rows if most_rows > MAX_KEY_ROWS else rows.repartition(*keys), keys, order_by)
+    if n_repeated > max_broadcast_keys:
+        return keep_first(rows if most_rows > max_key_rows else rows.repartition(*keys), keys, order_by)
     hashes, listed = F.broadcast(repeated.select("_hash")), key_hash == F.col("_hash")
     winners = keep_first(rows.join(hashes, listed, "left_semi"), keys, order_by)
     return rows.join(hashes, listed, "left_anti").union(winners)

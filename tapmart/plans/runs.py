@@ -22,7 +22,7 @@ from tapmart.plans.silver import Grain, build_silver
 from tapmart.quality.checks import Check
 from tapmart.quality.runner import Result, has_error, run_checks
 from tapmart.quality.suites import CARD_STAR_CHECKS, GOLD_FAILURES, SILVER_CHECKS, SILVER_FAILURES, TRIP_STAR_CHECKS
-from tapmart.schemas import INT, TEXT, struct_of
+from tapmart.schemas import BOOLEAN, INT, LONG, TEXT, struct_of
 from tapmart.sources.catalog import literal_rows, read_source
 from tapmart.sources.storage import Warehouse
 
@@ -32,7 +32,10 @@ _STARS: Mapping[Grain, tuple[Mapping[str, Model], Sequence[Check]]] = {
     "card": (CARD_STAR, CARD_STAR_CHECKS),
     "transaction": (TRIP_STAR, TRIP_STAR_CHECKS),
 }
-_MODEL_STATES = struct_of(model_name=TEXT, state=TEXT, checks_run=INT, checks_warned=INT, checks_failed=INT)
+_MODEL_STATES = struct_of(
+    model_name=TEXT, state=TEXT, row_count=LONG, checks_run=INT, checks_warned=INT, checks_failed=INT
+)
+_MART_STATES = struct_of(table_name=TEXT, rebuilt=BOOLEAN, row_count=LONG, blocking_failures=LONG)
 
 
 @dataclass(frozen=True)
@@ -51,28 +54,23 @@ class Run:
 
     def report(self) -> DataFrame:
         """One row per model: whether it was built, its rows, and how its checks went."""
-        states = [(name, *self._state(name)) for name in ("silver", *self.marts)]
-        models = _with_row_counts(literal_rows(self.warehouse.spark, states, _MODEL_STATES), "model_name", self.written)
-        return models.select("model_name", "state", "row_count", "checks_run", "checks_warned", "checks_failed")
+        counts, rows = _row_counts(self.written), []
+        for name in ("silver", *self.marts):
+            statuses = [result.status for result in self.results if result.check.table == name]
+            if name in counts:
+                rows.append((name, "built", counts[name], len(statuses), *map(statuses.count, ("warn", "error"))))
+            else:
+                rows.append((name, "skipped", None, None, None, None))
+        return literal_rows(self.warehouse.spark, rows, _MODEL_STATES)
 
     def mart_status(self) -> DataFrame:
         """One row per mart: whether this run replaced it, the rows readable now, and the failures that blocked it."""
         tables = {name: self.warehouse.table(name) for name in self.marts}
-        readable = {name: table.read() for name, table in tables.items() if table.exists()}
-        silver_errors = [result for result in self.results if result.check.table == "silver" and result.status == "error"]
-        names = literal_rows(self.warehouse.spark, [[name] for name in self.marts], struct_of(table_name=TEXT))
-        return _with_row_counts(names, "table_name", readable).select(
-            "table_name",
-            F.col("table_name").isin(*self.written).alias("rebuilt"),
-            "row_count",
-            F.lit(sum(result.failures for result in silver_errors)).cast("long").alias("blocking_failures"),
-        )
-
-    def _state(self, model: str) -> tuple:
-        if model not in self.written:
-            return "skipped", None, None, None
-        statuses = [result.status for result in self.results if result.check.table == model]
-        return "built", len(statuses), statuses.count("warn"), statuses.count("error")
+        counts = _row_counts({name: table.read() for name, table in tables.items() if table.exists()})
+        errors = [result for result in self.results if result.status == "error"]
+        blocking = sum(result.failures for result in errors if result.check.table == "silver")
+        rows = [(name, name in self.written, counts.get(name), blocking) for name in self.marts]
+        return literal_rows(self.warehouse.spark, rows, _MART_STATES)
 
 
 def rebuild(bronze: DataFrame, warehouse: Warehouse, grain: Grain = "card") -> Run:
@@ -98,7 +96,8 @@ def refresh_dashboards(landing: str, warehouse: Warehouse, file_name: Column | N
     run = rebuild(ingest_csv(landing, warehouse, file_name), warehouse, "transaction")
     written = dict(run.written)
     if "fct_trip" in written:
-        written["dashboards"] = warehouse.publish("dashboards", dashboard_data(written["fct_trip"]))
+        data = dashboard_data(written["fct_trip"], written["dim_date"])
+        written["dashboards"] = warehouse.publish("dashboards", data)
     return Run(warehouse, [*run.marts, "dashboards"], written, run.results)
 
 
@@ -107,9 +106,9 @@ def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = Non
     return rebuild(read_source(spark, data_dir, "trips_raw"), Warehouse(spark, target)).report()
 
 
-def _with_row_counts(names: DataFrame, column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the ``row_count`` of the table named in ``column``; null if it is not among ``tables``."""
+def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each table, from a single job."""
     if not tables:
-        return names.withColumn("row_count", F.lit(None).cast("long"))
-    counts = [rows.agg(F.lit(name).alias(column), F.count("*").alias("row_count")) for name, rows in tables.items()]
-    return names.join(union_all(counts), column, "left")
+        return {}
+    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())

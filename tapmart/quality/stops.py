@@ -1,12 +1,12 @@
-"""Checking taps against the planned routes, and proposing stops for taps that lack one."""
+"""Checking taps against the planned routes and the stop list, and proposing repairs to either side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.functions.columns import any_of, sum_if
-from tapmart.functions.geo import on_globe
+from tapmart.functions.columns import any_of, most_frequent, sum_if
+from tapmart.functions.geo import Position, distance_m, has_fix, on_globe
 from tapmart.operators.dedup import keep_first, require
 from tapmart.operators.proximity import join_within
 from tapmart.plans.silver import load_records, load_trips, taps_of
@@ -14,12 +14,12 @@ from tapmart.schemas import UNKNOWN_ID
 from tapmart.sources.catalog import read_source
 
 _PLACE = ["corridor_id", "direction", "sequence"]
+_TAP_AT, _STOP_AT = ("latitude", "longitude"), ("stop_lat", "stop_lon")
 
 
 def route_faults(records: DataFrame, route_stops: DataFrame) -> DataFrame:
     """For each corridor and tap role, how many taps are incomplete, unplanned, matched or at a wrong stop."""
     taps = taps_of(require(records, "corridor_id"), "id", "sequence", keep=["corridor_id", "direction"])
-    planned = route_stops.selectExpr("corridor_id", "direction", "stop_seq AS sequence", "stop_id").distinct()
     verdict = (
         F.when(any_of(F.col(part).isNull() for part in ("id", "sequence", "direction")), "incomplete")
         .when(F.col("stop_id").isNull(), "unplanned")
@@ -30,30 +30,86 @@ def route_faults(records: DataFrame, route_stops: DataFrame) -> DataFrame:
     return (
         taps.groupBy(*_PLACE, "tap_role", "id")
         .count()
-        .join(planned, _PLACE, "left")
+        .join(_planned(route_stops), _PLACE, "left")
         .groupBy("corridor_id", "tap_role")
         .agg(F.sum("count").alias("taps"), *[sum_if(verdict == name, "count").alias(name) for name in verdicts])
     )
 
 
+def plan_amendments(records: DataFrame, route_stops: DataFrame, min_taps: int = 3) -> DataFrame:
+    """The places along routes where most taps, and at least ``min_taps``, agree on a stop that the plan lacks there."""
+    taps = require(taps_of(records, "id", "sequence", keep=["corridor_id", "direction"]), *_PLACE)
+    votes = taps.where(~F.col("id").isin("", UNKNOWN_ID)).groupBy(*_PLACE, "id").count()
+    observed = votes.groupBy(*_PLACE).agg(
+        most_frequent("id", "count").alias("observed_stop_id"),
+        F.max("count").alias("taps"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+    return (
+        observed.where((F.col("taps") >= min_taps) & (F.col("share") > 0.5))
+        .join(_planned(route_stops), _PLACE, "left")
+        .where(~F.col("stop_id").eqNullSafe(F.col("observed_stop_id")))
+        .withColumn("amendment", F.when(F.isnull("stop_id"), "add").otherwise("replace"))
+        .withColumnsRenamed({"sequence": "stop_seq", "stop_id": "planned_stop_id"})
+    )
+
+
+def position_faults(records: DataFrame, stop_register: DataFrame, radius_m: float = 100) -> DataFrame:
+    """For each stop with a listed position, its taps by the position that they report.
+
+    That is none, the stop's own, the stop's with latitude and longitude swapped, or one elsewhere. A stop
+    that is listed twice may be at either place.
+    """
+    readings = taps_of(records, "id", *_TAP_AT).groupBy("id", *_TAP_AT).count()
+    listed = stop_register.where(has_fix(_STOP_AT)).selectExpr("stop_id AS id", *_STOP_AT).distinct()
+
+    def is_near(position: Position) -> Column:
+        return F.bool_or(on_globe(position) & (distance_m(position, _STOP_AT) <= radius_m))
+
+    verdict = (
+        F.when(F.expr("latitude IS NULL OR longitude IS NULL OR (latitude = 0 AND longitude = 0)"), "no_fix")
+        .when(is_near(_TAP_AT), "at_stop")
+        .when(is_near(_TAP_AT[::-1]), "swapped")
+        .otherwise("elsewhere")
+    )
+    judged = readings.join(listed, "id").groupBy(*readings.columns).agg(verdict.alias("verdict"))
+    verdicts = ("no_fix", "at_stop", "swapped", "elsewhere")
+    return judged.groupBy(F.col("id").alias("station_id")).agg(
+        F.sum("count").alias("taps"), *[sum_if(F.col("verdict") == name, "count").alias(name) for name in verdicts]
+    )
+
+
 def nearest_stops(trips: DataFrame, stop_register: DataFrame, radius_m: float = 250) -> DataFrame:
     """For each tap with a position but no usable stop id, the nearest listed stop within the radius, if any."""
-    tap_at, stop_at = ("latitude", "longitude"), ("stop_lat", "stop_lon")
-    taps = taps_of(trips, "id", *tap_at, keep=["transaction_id"])
-    lost = taps.where((F.coalesce("id", F.lit(UNKNOWN_ID)) == UNKNOWN_ID) & on_globe(tap_at))
+    taps = taps_of(trips, "id", *_TAP_AT, keep=["transaction_id"])
+    lost = taps.where((F.coalesce("id", F.lit(UNKNOWN_ID)) == UNKNOWN_ID) & on_globe(_TAP_AT))
     # Of the stops at one position only the least id can win.
-    listed = require(stop_register, "stop_id").where(on_globe(stop_at))
-    stops = listed.groupBy(*stop_at).agg(F.min("stop_id").alias("stop_id"))
-    candidates = join_within(lost, tap_at, stops, stop_at, radius_m, "left")
+    listed = require(stop_register, "stop_id").where(on_globe(_STOP_AT))
+    stops = listed.groupBy(*_STOP_AT).agg(F.min("stop_id").alias("stop_id"))
+    candidates = join_within(lost, _TAP_AT, stops, _STOP_AT, radius_m, "left")
     candidates = candidates.select("transaction_id", "tap_role", "stop_id", "distance_m")
     return keep_first(candidates, ["transaction_id", "tap_role"], ["distance_m", "stop_id"])
 
 
+def _planned(route_stops: DataFrame) -> DataFrame:
+    return route_stops.selectExpr("corridor_id", "direction", "stop_seq AS sequence", "stop_id").distinct()
+
+
 def route_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every tap's corridor, direction, sequence number and stop against the planned route."""
     return route_faults(load_records(spark, data_dir), read_source(spark, data_dir, "route_stops"))
 
 
+def route_plan_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the stops to add to the route plan or replace in it, from where passengers really tap."""
+    return plan_amendments(load_records(spark, data_dir), read_source(spark, data_dir, "route_stops"))
+
+
+def reader_position_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stops whose taps report wrong positions, which the station dimension would take as they are."""
+    return position_faults(load_records(spark, data_dir), read_source(spark, data_dir, "stop_register"))
+
+
 def nearest_stop_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a listed stop for each tap whose stop id is missing or a glitch."""
     return nearest_stops(load_trips(spark, data_dir), read_source(spark, data_dir, "stop_register"))

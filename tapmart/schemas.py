@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-DATE, TIME = DateType(), TimestampNTZType()
+BOOLEAN, DATE, TIME = BooleanType(), DateType(), TimestampNTZType()
 
 # The fare system's export, in file order: its column name, the type, and the name in silver.
 TRIP_COLUMNS = (

@@ -132,16 +132,21 @@ class Table:
         return [write for write in first_of_batch.values() if write.number >= start]
 
     def _completed(self) -> list[_Write]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_WRITE}=*/_SUCCESS")
-        markers = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
         writes = []
-        for marker in markers:
-            name = marker.getPath().getParent().getName()
+        for marker in _glob(self.spark, f"{self.path}/{_WRITE}=*/_SUCCESS"):
+            name = marker.split("/")[-2]
             number, kind, batch, _ = name.removeprefix(f"{_WRITE}=").split(".")
             writes.append(_Write(int(number), kind, batch, f"{self.path}/{name}"))
         return sorted(writes)
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching paths on any file system that Spark can read."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [status.getPath().toString() for status in found]
+
+
 class Warehouse:
     """The tables under one location; without one, under a new folder in ``spark.checkpoint.dir``.
 

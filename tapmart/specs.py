@@ -13,6 +13,11 @@ _USES = "-- uses:"
 _PACKAGE = Path(__file__).parent
 
 
+def has_spec(name: str) -> bool:
+    """Whether a statement is stored as ``name.sql``."""
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
+
+
 def spec_sql(name: str) -> str:
     """The statement stored as ``name.sql``, ready to run."""
     return with_specs(_read(name))
