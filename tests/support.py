@@ -30,6 +30,13 @@ def at(moment: str) -> datetime:
     return datetime.fromisoformat(moment if "-" in moment else f"2025-04-07 {moment}")
 
 
+def trip(transaction_id: str | None, **values: object) -> dict:
+    """An ordinary record under staged names, except for ``values``."""
+    places = {"corridor_id": "1", "tap_in_id": "S1", "tap_out_id": "S2"}
+    times = {"tap_in_timestamp": at("08:00"), "tap_out_timestamp": at("08:30")}
+    return {"transaction_id": transaction_id, "card_id": 1, "payment_amount": 4000.0} | places | times | values
+
+
 def source_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A source table from rows given under staged names; what a row does not mention is null."""
     schema = SOURCES[name]
@@ -38,11 +45,12 @@ def source_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(renamed, to_arrow_schema(schema))
 
 
-def write_sources(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write all source tables to ``folder``; those not given are empty."""
+def write_sources(folder: Path, **tables: Iterable[Mapping] | None) -> str:
+    """Write the source tables to ``folder``; those not given are empty, and those given as None are left out."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SOURCES:
-        pq.write_table(source_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    for name, rows in (dict.fromkeys(SOURCES, ()) | tables).items():
+        if rows is not None:
+            pq.write_table(source_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -78,6 +86,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the source tables as views."""
     connection = duckdb.connect()
@@ -86,6 +99,11 @@ def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def distinct_rows(data_dir: str, *columns: str, table: str = "trips_raw") -> set[tuple]:
+    """The combinations of a source table's ``columns`` in which none is null."""
+    return {row for row in sql_over(data_dir).table(table).select(*columns).fetchall() if None not in row}
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """``result`` has the columns and rows that ``sql`` gives, in any order; doubles may differ in late digits."""
     connection = sql_over(data_dir)
