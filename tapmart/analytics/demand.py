@@ -88,7 +88,8 @@ def open_trip_rates(records: DataFrame) -> DataFrame:
         F.count("*").alias("trips"), F.count_if("is_open").alias("open_trips")
     )
     network = weeks.groupBy("week_start").agg((F.sum("open_trips") / F.sum("trips")).alias("network_rate"))
-    return weeks.join(network, "week_start").selectExpr(*weeks.columns, "open_trips / trips AS open_rate", "network_rate")
+    compared = weeks.join(network, "week_start")
+    return compared.selectExpr(*weeks.columns, "open_trips / trips AS open_rate", "network_rate")
 
 
 def corridor_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,11 @@ def age_bands(trips: DataFrame) -> DataFrame:
     return (
         require(aged, "year")
         .groupBy(band.alias("age_band"), "is_weekend")
-        .agg(F.sum("trips").alias("trips"), F.count_distinct("card_id").alias("cards"), F.sum("revenue").alias("revenue"))
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.count_distinct("card_id").alias("cards"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
 
 

@@ -56,7 +56,8 @@ def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> Run:
     bronze = Bronze(warehouse)
     if not arguments.source and not bronze.table.exists():
         raise SystemExit(f"{warehouse.location} holds no bronze table; ingest one, or name a --source")
-    return rebuild(open_table(spark, arguments.source) if arguments.source else bronze.records(), warehouse, arguments.grain)
+    source = open_table(spark, arguments.source) if arguments.source else bronze.records()
+    return rebuild(source, warehouse, arguments.grain)
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> Run:
@@ -102,11 +103,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("ingest", parents=[warehouse], help="load landed CSV files into bronze")
     command.add_argument("landing", help="the folder of the files")
-    command.add_argument("--new-files", action="store_true", help="append the files that this option has not yet loaded")
+    command.add_argument("--new-files", action="store_true", help="append each file once instead of reloading all")
     command.set_defaults(action=_ingest)
 
     command = commands.add_parser("rebuild", parents=[warehouse], help="rebuild and check silver and a star schema")
-    command.add_argument("--source", help="bronze as a catalog table or Parquet path, if not the warehouse's own")
+    command.add_argument("--source", help="bronze as a catalog table or path, if not the warehouse's own")
     command.add_argument("--grain", choices=("card", "transaction"), default="card")
     command.set_defaults(action=_rebuild)
 
@@ -115,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(action=_refresh)
 
     command = commands.add_parser("profile", parents=[output], help="profile every column of a table")
-    command.add_argument("table", help="a catalog table or Parquet path")
+    command.add_argument("table", help="a catalog table, or the path of Parquet or .csv files")
     command.add_argument("--estimate", action="store_true", help="estimate distinct counts and medians in one scan")
     command.set_defaults(action=_profile)
     return parser

@@ -62,7 +62,7 @@ def _fit(examples: DataFrame) -> Column:
     """The probability of lapsing, as an expression over ``features``."""
     if min(examples.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()) < _MIN_EXAMPLES:
         return F.col("days_idle") / (PERIOD_DAYS + 1)
-    labelled = examples.select(array_to_vector("features").alias("features"), F.col("lapsed").cast("double").alias("label"))
+    labelled = examples.select(array_to_vector("features"), F.col("lapsed").cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
     terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -50,8 +50,9 @@ def warning_signs(trips: DataFrame, register: DataFrame) -> DataFrame:
     priced = paired.join(materialize(_usual_fares(ordered.rows())), ["corridor_id", "payment_amount"], "left")
 
     reach_m = _POSITION_SLACK_M + seconds_between("last.tap_in_timestamp", "tap_in_timestamp") * MAX_SPEED_KMH / 3.6
+    moved_m = F.when(has_fix(position) & has_fix(last_position), distance_m(last_position, position))
     signs = {
-        "impossible_moves": has_fix(position) & has_fix(last_position) & (distance_m(last_position, position) > reach_m),
+        "impossible_moves": moved_m > reach_m,
         "overlapping_trips": F.col("tap_in_timestamp") < F.col("last.tap_out_timestamp"),
         "missing_tap_outs": F.col("is_open"),
         "odd_fares": (F.col("payment_amount") < 0) | (F.isnotnull("corridor_id") & F.isnull("is_usual")),
@@ -70,7 +71,7 @@ def warning_signs(trips: DataFrame, register: DataFrame) -> DataFrame:
     )
     registered = distinct_keys(register, "card_id").withColumn("is_registered", F.lit(True))
     cards = cards.join(registered, "card_id", "left").fillna({"is_registered": False})
-    return cards.withColumn("foreign_bank_trips", F.when(F.col("is_registered"), F.col("foreign_bank_trips")).otherwise(0))
+    return cards.withColumn("foreign_bank_trips", F.expr("if(is_registered, foreign_bank_trips, 0)"))
 
 
 def score_misuse(trips: DataFrame, register: DataFrame) -> DataFrame:
@@ -82,9 +83,11 @@ def score_misuse(trips: DataFrame, register: DataFrame) -> DataFrame:
     evidence["unregistered"] = F.when(F.col("is_registered"), 0.0).otherwise(UNREGISTERED_WEIGHT)
 
     total = sum(evidence.values())
-    strongest = F.greatest(*[F.struct(weight.alias("weight"), F.lit(sign).alias("sign")) for sign, weight in evidence.items()])
-    return cards.withColumns(
-        {"misuse_score": F.round(total / (total + _HALF_SCORE_EVIDENCE), 6), "main_sign": F.when(total > 0, strongest["sign"])}
+    named = [F.struct(weight.alias("weight"), F.lit(sign).alias("sign")) for sign, weight in evidence.items()]
+    return cards.select(
+        "*",
+        F.round(total / (total + _HALF_SCORE_EVIDENCE), 6).alias("misuse_score"),
+        F.when(total > 0, F.greatest(*named)["sign"]).alias("main_sign"),
     )
 
 

@@ -46,9 +46,8 @@ def segment_cards(records: DataFrame, k: int = 5) -> DataFrame:
 def _standardised(rows: DataFrame, features: list[Column]) -> Column:
     """The features as an array, each with mean 0 and variance 1 over ``rows``, or 0 if it is constant."""
     moments = rows.agg(*[F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features]).first()
-    return F.array(
-        *[(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments, strict=True)]
-    )
+    described = zip(features, moments, strict=True)
+    return F.array(*[(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in described])
 
 
 def _centres(points: DataFrame, k: int) -> list[list[float]]:

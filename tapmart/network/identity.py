@@ -163,7 +163,9 @@ def _best_match(rows: DataFrame, keys: list[str], stops: DataFrame) -> DataFrame
 
 def _matches(rows: DataFrame, stops: DataFrame) -> DataFrame:
     """Each row with every stop that could be the same place. Names are compared only between neighbours."""
-    others = require(stops, "position").selectExpr("stop_id", "plain AS stop_plain", "position AS stop_position")
+    # The least id stands for all with its name and position, so a crowd of them is not paired off.
+    alike = require(stops, "position").groupBy("plain", "position").agg(F.min("stop_id"))
+    others = alike.toDF("stop_plain", "stop_position", "stop_id")
     at, stop_at = ((f"{column}.latitude", f"{column}.longitude") for column in ("position", "stop_position"))
     near = join_within(require(rows, "position"), at, others, stop_at, NEARBY_M)
     compared = near.withColumn("similarity", similarity("plain", "stop_plain"))

@@ -27,7 +27,10 @@ def buses_from_hub(records: DataFrame, route_stops: DataFrame) -> DataFrame:
     stops = route_stops.select("stop_id").distinct().join(boardings, "stop_id", "left")
     stop, corridor = F.concat(F.lit("stop "), "stop_id"), F.concat(F.lit("corridor "), "corridor_id")
     stops = materialize(stops.select("stop_id", stop.alias("node"), or_zero("transactions").alias("boardings")))
-    moves = [{"source": stop, "target": corridor, "cost": F.lit(1)}, {"source": corridor, "target": stop, "cost": F.lit(0)}]
+    moves = [
+        {"source": stop, "target": corridor, "cost": F.lit(1)},
+        {"source": corridor, "target": stop, "cost": F.lit(0)},
+    ]
     edges = unfold(route_stops.select("corridor_id", "stop_id").distinct(), moves)
     reached = cheapest_paths(edges, top_k(stops, "boardings", "stop_id", 1))
     return stops.join(reached, "node", "left").selectExpr("stop_id AS station_id", "boardings", "int(cost) AS buses")

@@ -29,7 +29,8 @@ def travel_zones(records: DataFrame, resolution: float = 1.0) -> DataFrame:
     for end in ("source", "target"):
         edges = edges.join(zones.toDF(end, f"{end}_zone"), end)
     edges = edges.withColumn("stays", F.col("source_zone") == F.col("target_zone"))
-    ends = unfold(edges, [{"station_id": end, "zone": f"{end}_zone"} for end in ("source", "target")], ["weight", "stays"])
+    roles = [{"station_id": end, "zone": f"{end}_zone"} for end in ("source", "target")]
+    ends = unfold(edges, roles, keep=["weight", "stays"])
     stops = ends.groupBy("station_id", "zone").agg(
         F.sum("weight").alias("rides"), sum_if(F.col("stays"), "weight").alias("rides_in_zone")
     )

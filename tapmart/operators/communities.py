@@ -47,7 +47,8 @@ def _merge(links: DataFrame, chance: float, members: DataFrame) -> DataFrame:
     )
     pair = [F.least("guest", "host"), F.greatest("guest", "host")]
     closest_first = [F.expr("guest_volume * host_volume / weight"), F.xxhash64(*pair), *pair]
-    choices = keep_first(ties, ["guest"], closest_first).withColumn("mutual", F.count("*").over(Window.partitionBy(*pair)) == 2)
+    is_mutual = F.count("*").over(Window.partitionBy(*pair)) == 2
+    choices = keep_first(ties, ["guest"], closest_first).withColumn("mutual", is_mutual)
 
     queue = Window.partitionBy("host").orderBy(*closest_first)
     is_host = F.first(F.expr("mutual AND (guest_volume, guest) < (host_volume, host)")).over(queue)

@@ -31,10 +31,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     n_bad = " + ".join(["0", *[f"int({is_bad})" for is_bad in unreadable.values()]])
     first_bad = " ".join(f"WHEN {is_bad} THEN {sql_text(name)}" for name, is_bad in unreadable.items())
     miscounted = f"n_fields <> {len(schema)}"
+    bad_column = f"CASE WHEN {miscounted} THEN string(NULL) {first_bad} END"
     return (
         with_fields(lines)
         .selectExpr("*", "size(fields) AS n_fields", *values)
-        .selectExpr("*", f"{n_bad} AS bad_fields", f"CASE WHEN {miscounted} THEN string(NULL) {first_bad} END AS bad_column")
+        .selectExpr("*", f"{n_bad} AS bad_fields", f"{bad_column} AS bad_column")
         .withColumn("reason", F.when(F.expr(miscounted), "field_count").when(F.isnotnull("bad_column"), "bad_value"))
         .drop("fields")
     )

@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName
+from tapmart.session import hot_key_rows, limit
 from tapmart.sources.scratch import materialize
 
-# The hashes of this many keys take about 200 MB on an executor.
-MAX_BROADCAST_KEYS = 3_000_000
-# The rows of one key that a task can take on top of its share.
-MAX_KEY_ROWS = 1_000_000
-
 _PLACE = "_place"
 
 
@@ -28,13 +24,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
     return rows.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
-def keep_first_of_few(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[ColumnOrName],
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
-    max_key_rows: int = MAX_KEY_ROWS,
-) -> DataFrame:
+def keep_first_of_few(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """``keep_first`` for a wide, stored table in which most keys occur once.
 
     A first pass shuffles only a hash of each key, to find those that repeat. If they are few enough to
@@ -42,11 +32,12 @@ def keep_first_of_few(
     filters and column choice reach the scan. If not, the table is shuffled once, and sorted beforehand
     only if a hot key makes that worthwhile. Keys that share a hash merely take the longer way.
     """
-    key_hash = F.xxhash64(*keys)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
     repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1"))
     n_repeated, most_rows = repeated.selectExpr("count(*)", "max(count)").first()
-    if n_repeated > max_broadcast_keys:
-        return keep_first(rows if most_rows > max_key_rows else rows.repartition(*keys), keys, order_by)
+    if n_repeated > limit(spark, "maxBroadcastKeys"):
+        has_hot_key = most_rows >= hot_key_rows(spark, rows.count())
+        return keep_first(rows if has_hot_key else rows.repartition(*keys), keys, order_by)
     hashes, listed = F.broadcast(repeated.select("_hash")), key_hash == F.col("_hash")
     winners = keep_first(rows.join(hashes, listed, "left_semi"), keys, order_by)
     return rows.join(hashes, listed, "left_anti").union(winners)

@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 
 from tapmart.operators.dedup import keep_first
 from tapmart.sources.scratch import materialize
+from tapmart.sources.storage import Table
 
 
-def with_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``incoming`` with the struct ``stored``: the stored row of the same non-null keys, or null.
-
-    Both sides have one row per key. The stored table is first cut down to the incoming keys, so it is
-    only scanned, not shuffled, as long as the batch is small enough to broadcast.
-    """
-    incoming, keys = materialize(incoming), list(keys)
-    matches = stored.join(incoming, keys, "left_semi").select(*keys, F.struct(*stored.columns).alias("stored"))
-    return incoming.join(matches, keys, "left")
+def with_stored(incoming: DataFrame, table: Table) -> DataFrame:
+    """``incoming``, which has one row per non-null key of ``table``, with that key's ``stored`` row or null."""
+    incoming, keys = materialize(incoming), list(table.keys)
+    return incoming.join(table.lookup(incoming, keys).selectExpr(*keys, "struct(*) AS stored"), keys, "left")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -27,19 +23,19 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return keep_first(rows, keys, [F.desc(column) for column in version])
 
 
-def newer_than_stored(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def newer_than_stored(incoming: DataFrame, table: Table, version: Sequence[str]) -> DataFrame:
     """Each key's latest incoming row, if it is new or beats the stored one, with that one as ``stored``.
 
     Upserting these rows gives the same table however the batches are cut, ordered or repeated.
     """
     stored_version = F.struct(*[f"stored.{column}" for column in version])
-    paired = with_stored(latest(incoming, keys, version), stored, keys)
+    paired = with_stored(latest(incoming, table.keys, version), table)
     return paired.where(F.col("stored").isNull() | (F.struct(*version) > stored_version))
 
 
-def added_to_stored(deltas: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def added_to_stored(deltas: DataFrame, table: Table) -> DataFrame:
     """The new totals of the keys in ``deltas``: each of its other columns summed and added to the stored one."""
-    measures = [column for column in deltas.columns if column not in keys]
-    sums = deltas.groupBy(*keys).agg(*[F.sum(measure).alias(measure) for measure in measures])
+    measures = [column for column in deltas.columns if column not in table.keys]
+    sums = deltas.groupBy(*table.keys).agg(*[F.sum(measure).alias(measure) for measure in measures])
     totals = [(F.col(measure) + F.coalesce(f"stored.{measure}", F.lit(0))).alias(measure) for measure in measures]
-    return with_stored(sums, stored, keys).select(*keys, *totals)
+    return with_stored(sums, table).select(*table.keys, *totals)

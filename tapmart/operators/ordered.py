@@ -1,27 +1,32 @@
 """Window functions over the ordered rows of a key, for keys of any size.
 
 A plain window puts all rows of a key in one task, and the house card alone holds a large share of
-all trips. ``OrderedRows`` cuts such a key into *runs* of consecutive rows and leaves ordinary keys
-whole. Windows work within a run, after a single shuffle, and a small table with one summary per run
-carries over what the key's other runs contribute.
+all trips. ``OrderedRows`` cuts such *hot* keys by range into *runs* of consecutive rows and leaves the
+others whole. Windows work within a run, and a small table with one summary per run carries over what
+the key's other runs contribute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName, as_column, or_zero
-from tapmart.session import shuffle_partitions
+from tapmart.operators.reshape import union_all
+from tapmart.schemas import LONG, struct_of
+from tapmart.session import hot_key_rows, shuffle_partitions
+from tapmart.sources.catalog import literal_rows
 from tapmart.sources.scratch import materialize
 
 _RUN = "_run"
 # Runs are hashed to partitions, so several smaller ones per partition even out the load.
-_RUNS_PER_PARTITION = 8
-_PROBES_PER_RUN = 16
+_RUNS_PER_PARTITION = 4
+# How many rows of a key that is just hot are looked at to estimate its size.
+_PROBES = 100
 
 
 @dataclass(frozen=True)
@@ -105,25 +110,33 @@ class OrderedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-        """Store ``rows`` and number the runs of their large keys. The run of every other key is null."""
-        stored = materialize(rows)
-        max_runs = _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        place = F.struct(*order)
-        placed = stored.join(F.broadcast(_cuts(stored, keys, place, max_runs)), list(keys), "left")
-        run = F.when(F.isnotnull("_cuts"), _count_up_to(F.col("_cuts"), place, 2 * max_runs))
-        return cls(placed.withColumn(_RUN, run).drop("_cuts"), tuple(keys), tuple(order))
+        """Store ``rows`` and number the runs of the hot keys, of which there are at most two per partition."""
+        spark, runs = rows.sparkSession, materialize(rows)
+        key_hash, n_rows = F.xxhash64(*keys), runs.count()
+        hot_rows = hot_key_rows(spark, n_rows)
+        hot = _large_groups(runs, key_hash, hot_rows) if n_rows > hot_rows else {}
+        if hot:
+            hashes = F.broadcast(literal_rows(spark, list(zip(hot)), struct_of(_hash=LONG)))
+            large, small = (runs.join(hashes, key_hash == F.col("_hash"), how) for how in ("left_semi", "left_anti"))
+            n_runs = ceil(sum(hot.values()) / n_rows * shuffle_partitions(spark) * _RUNS_PER_PARTITION)
+            # Range bounds differ from one execution to the next, so the runs are stored too.
+            cut = materialize(large.repartitionByRange(n_runs, *keys, *order).withColumn(_RUN, F.spark_partition_id()))
+            runs = union_all([small, cut])
+        return cls(runs, tuple(keys), tuple(order))
 
     def with_measures(self, **measures: Measure) -> OrderedRows:
         """Add one column per measure. A further call can build on these columns."""
-        run = [*self.keys, _RUN]
+        is_cut = _RUN in self.runs.columns
+        run = [*self.keys, _RUN] if is_cut else self.keys
         window = Window.partitionBy(*run).orderBy(*self.order)
-        within = {f"_within_{name}": measure.over(measure.value, window) for name, measure in measures.items()}
+        rows = self.runs.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
+        if is_cut:
+            rows = rows.join(F.broadcast(self._carried(measures)), run, "left")
         merged = [
-            measure.merge(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
+            measure.merge(F.col(name), F.col(f"_carried_{name}") if is_cut else F.lit(None)).alias(name)
             for name, measure in measures.items()
         ]
-        joined = self.runs.withColumns(within).join(F.broadcast(self._carried(measures)), run, "left")
-        return replace(self, runs=joined.select(*self.runs.columns, *merged))
+        return replace(self, runs=rows.select(*self.runs.columns, *merged))
 
     def with_column(self, name: str, value: Column) -> OrderedRows:
         """Add a column computed from each row alone."""
@@ -138,7 +151,7 @@ class OrderedRows:
         return self.runs.drop(_RUN)
 
     def _carried(self, measures: Mapping[str, Measure]) -> DataFrame:
-        """What the other runs of its key add to each run. One row per run, so it is safe to broadcast."""
+        """What the other runs of a hot key add to each of its runs: a few rows per partition, so safe to broadcast."""
         place = F.struct(*self.order)
         summaries = (
             self.runs.where(F.isnotnull(_RUN))
@@ -150,21 +163,11 @@ class OrderedRows:
         return summaries.select(*self.keys, _RUN, *carried)
 
 
-def _cuts(rows: DataFrame, keys: Sequence[str], place: Column, max_runs: int) -> DataFrame:
-    """For each key too large for one run, the sorted places at which its further runs begin.
+def _large_groups(rows: DataFrame, group: Column, min_rows: float) -> dict[int, float]:
+    """The estimated sizes of the groups with at least ``min_rows``; the table has room for only so many.
 
-    There are about ``max_runs`` cuts at most, however many rows there are, so they are safe to broadcast.
-    The rows probed for them are picked by hash, so a recomputation finds the same cuts. Cuts decide only
-    how the work is divided, never the result.
+    An estimate will do, as it decides only how the work is divided and never the result.
     """
-    spacing = rows.count() // (max_runs * _PROBES_PER_RUN) + 1
-    probes = rows.where(F.xxhash64(*keys, place) < -(2**63) + (2**64 - 1) // spacing)
-    places = F.sort_array(F.collect_set(place))
-    cuts = F.filter(places, lambda _, index: (index + 1) % _PROBES_PER_RUN == 0)
-    return probes.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)
-
-
-def _count_up_to(values: Column, limit: Column, max_size: int) -> Column:
-    """How many of the sorted ``values`` do not exceed ``limit``, by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(max_size.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) <= limit, n + step).otherwise(n))
+    share = min(_PROBES / min_rows, 1.0)
+    sizes = rows.select(group.alias("group")).sample(share, seed=0).groupBy("group").count()
+    return {group: count / share for group, count in sizes.where(F.col("count") >= min_rows * share).collect()}

@@ -51,7 +51,7 @@ def _facts(trips: DataFrame) -> DataFrame:
 
 def merge_facts(fact: Table, feed: DataFrame) -> None:
     """Merge one batch of feed records into the stored fact. Batches may come in any order, or twice."""
-    fact.upsert(newer_than_stored(delivered_facts(feed), fact.read(), TRIP_KEY, DELIVERY).drop("stored"))
+    fact.upsert(newer_than_stored(delivered_facts(feed), fact, DELIVERY).drop("stored"))
 
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -70,7 +70,7 @@ def merge_cards(cards: Table, feed: DataFrame) -> DataFrame:
     merged = {name: F.greatest(name, f"stored.{name}") for name in _CARD_ATTRIBUTES}
     differs = F.struct(*_CARD_ATTRIBUTES) != F.struct(*[f"stored.{name}" for name in _CARD_ATTRIBUTES])
     action = F.when(F.col("stored").isNull(), "inserted").when(differs, "updated")
-    paired = with_stored(card_dimension(feed), cards.read(), ["card_id"]).withColumns(merged)
+    paired = with_stored(card_dimension(feed), cards).withColumns(merged)
     changes = materialize(require(paired.withColumn("merge_action", action).drop("stored"), "merge_action"))
     cards.upsert(changes.drop("merge_action"))
     return changes

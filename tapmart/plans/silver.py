@@ -20,7 +20,15 @@ from tapmart.functions.fares import whole_fare
 from tapmart.operators.dedup import keep_first, keep_first_of_few, require
 from tapmart.operators.peer_fill import PeerFill
 from tapmart.operators.reshape import unfold
-from tapmart.schemas import STAGED_NAMES, TAP_ROLES, UNKNOWN_CORRIDOR, UNKNOWN_ID, UNKNOWN_TAP_IN, UNKNOWN_TAP_OUT
+from tapmart.schemas import (
+    STAGED_NAMES,
+    TAP_ROLES,
+    TRIPS,
+    UNKNOWN_CORRIDOR,
+    UNKNOWN_ID,
+    UNKNOWN_TAP_IN,
+    UNKNOWN_TAP_OUT,
+)
 from tapmart.session import concurrently
 from tapmart.sources.catalog import read_source, register_source, register_view
 
@@ -50,7 +58,14 @@ _GRAIN_KEYS = {"card": "card_id", "transaction": "transaction_id"}
 
 
 def to_records(bronze: DataFrame) -> DataFrame:
-    """Give the export's columns their staged names; other columns pass."""
+    """Give the export's columns their staged names; other columns pass.
+
+    A column that was loaded as text or with an inferred type is cast to its declared one, or else to null.
+    """
+    declared = {field.name: field.dataType for field in TRIPS}
+    mistyped = [field.name for field in bronze.schema if declared.get(field.name, field.dataType) != field.dataType]
+    if mistyped:
+        bronze = bronze.withColumns({name: F.col(name).try_cast(declared[name]) for name in mistyped})
     return bronze.toDF(*[STAGED_NAMES.get(name, name) for name in bronze.columns])
 
 
@@ -122,7 +137,7 @@ def load_silver(spark: SparkSession, data_dir: str, grain: Grain, columns: Seque
 
 
 def publish_silver_view(spark: SparkSession, source: str, view: str, grain: Grain) -> DataFrame:
-    """Publish silver over the bronze table named ``source`` as the view ``view``."""
+    """Publish silver over the bronze table named ``source`` as the view ``view``; repeat it after each load."""
     return register_view(build_silver(spark.table(source), grain), view)
 
 

@@ -17,7 +17,8 @@ SELECT place, transID transaction_id, payCardID card_id, payCardBank card_bank_n
        tapInStopsLat tap_in_latitude, tapInStopsLon tap_in_longitude, stopStartSeq tap_in_sequence,
        tapInTime tap_in_timestamp,
        coalesce(tapOutStops, (
-           SELECT max(p.tapOutStops) FROM carded_records p WHERE p.tapOutStopsName IS NOT DISTINCT FROM r.tapOutStopsName
+           SELECT max(p.tapOutStops) FROM carded_records p
+           WHERE p.tapOutStopsName IS NOT DISTINCT FROM r.tapOutStopsName
        ), '-1') tap_out_id,
        coalesce(tapOutStopsName, (
            SELECT max(p.tapOutStopsName) FROM carded_records p WHERE p.tapOutStops IS NOT DISTINCT FROM r.tapOutStops

@@ -75,7 +75,10 @@ def ambiguous_pairs(records: DataFrame) -> DataFrame:
         for thing in NAMED_THINGS
     ]
     pairs = require(unfold(require(records, "card_id"), things), "id", "name").groupBy("entity", "id", "name").count()
-    sides = [{"side": F.lit(side), "side_value": side, "partner": other} for side, other in (("id", "name"), ("name", "id"))]
+    sides = [
+        {"side": F.lit("id"), "side_value": "id", "partner": "name"},
+        {"side": F.lit("name"), "side_value": "name", "partner": "id"},
+    ]
     return (
         unfold(pairs, sides, keep=["entity", "count"])
         .groupBy("entity", "side", "side_value")

@@ -90,7 +90,8 @@ def failed_row_tests(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def _failed_table_test(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     parent = {} if check.parent is None else {"parent": tables[check.parent]}
     in_scope = tables[check.table].where(check.where)
-    return TABLE_TESTS[check.test](in_scope, check.column, **parent, **check.arguments).withColumn("_check", _tag(check))
+    failures = TABLE_TESTS[check.test](in_scope, check.column, **parent, **check.arguments)
+    return failures.withColumn("_check", _tag(check))
 
 
 def _judged(check: Check) -> Column:
@@ -106,7 +107,8 @@ def _tag(check: Check) -> Column:
 
 
 def _as_json(failures: DataFrame) -> DataFrame:
-    return failures.selectExpr("_check.*", "to_json(struct(* EXCEPT (_check)), map('ignoreNullFields', 'false')) AS failure")
+    content = "to_json(struct(* EXCEPT (_check)), map('ignoreNullFields', 'false'))"
+    return failures.selectExpr("_check.*", f"{content} AS failure")
 
 
 def _by_table(checks: Sequence[Check]) -> dict[str, list[Check]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.columns import sql_name, sql_text
 from tapmart.operators.dedup import require
-from tapmart.quality.checks import Check, accepted_values, relationships, row_test, unique
+from tapmart.quality.checks import Check, Severity, accepted_values, relationships, row_test, unique
 from tapmart.quality.runner import IDENTITY, Result, coverage, failed_row_tests, run_checks, summary
 from tapmart.schemas import GENDERS
 from tapmart.sources.catalog import read_source
@@ -24,6 +24,10 @@ def comes_before(column: str, later: str) -> Column:
     return F.col(column) < F.col(later)
 
 
+def _in_order(label: str, table: str, column: str, later: str, severity: Severity, where: str = "true") -> Check:
+    return Check(table, "comes_before", column, severity, where, {"later": later}, label=label)
+
+
 REQUIRED_VALUES = (
     *[
         Check("trips_raw", "not_null", column)
@@ -32,24 +36,9 @@ REQUIRED_VALUES = (
     Check("trips_raw", "not_null", "payCardBank", "warn"),
 )
 ORDER_RULES = (
-    Check(
-        "trips_raw",
-        "comes_before",
-        "tapInTime",
-        where="payCardID IS NOT NULL",
-        arguments={"later": "tapOutTime"},
-        label="trip_times",
-    ),
-    Check(
-        "trips_raw",
-        "comes_before",
-        "stopStartSeq",
-        "warn",
-        where="direction IN (0, 1)",
-        arguments={"later": "stopEndSeq"},
-        label="stop_order",
-    ),
-    Check("trip_feed", "comes_before", "tapInTime", "warn", arguments={"later": "received_at"}, label="received_after_tap"),
+    _in_order("trip_times", "trips_raw", "tapInTime", "tapOutTime", "error", where="payCardID IS NOT NULL"),
+    _in_order("stop_order", "trips_raw", "stopStartSeq", "stopEndSeq", "warn", where="direction IN (0, 1)"),
+    _in_order("received_after_tap", "trip_feed", "tapInTime", "received_at", "warn"),
 )
 
 

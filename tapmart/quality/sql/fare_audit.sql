@@ -1,5 +1,6 @@
 WITH fares AS (
-    SELECT coalesce(corridorID, '-1') AS corridor_id, payAmount AS amount, try_cast(trunc(payAmount) AS INTEGER) AS whole
+    SELECT coalesce(corridorID, '-1') AS corridor_id, payAmount AS amount,
+           try_cast(trunc(payAmount) AS INTEGER) AS whole
     FROM trips_raw
 )
 SELECT corridor_id, count(*) AS records,

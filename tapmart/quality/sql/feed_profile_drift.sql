@@ -6,7 +6,8 @@ counted AS (
            base / nullif((SELECT count(*) FROM sides WHERE NOT is_new), 0) AS base_share,
            new / nullif((SELECT count(*) FROM sides WHERE is_new), 0) AS new_share
     FROM (
-        SELECT is_new, COLUMNS(* EXCLUDE (is_new))::VARCHAR FROM (SELECT * REPLACE (payAmount + 0 AS payAmount) FROM sides)
+        SELECT is_new, COLUMNS(* EXCLUDE (is_new))::VARCHAR
+        FROM (SELECT * REPLACE (payAmount + 0 AS payAmount) FROM sides)
     ) UNPIVOT INCLUDE NULLS (content FOR column_name IN (COLUMNS(* EXCLUDE (is_new))))
     GROUP BY column_name, content
 )

@@ -5,7 +5,8 @@ WITH taps AS (
 ),
 listed AS (FROM stop_register WHERE abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat, stop_lon) <> (0, 0)),
 readings AS (
-    SELECT DISTINCT station_id, lat, lon, unnest([lat, lon]) AS y, unnest([lon, lat]) AS x, unnest([false, true]) AS swapped
+    SELECT DISTINCT station_id, lat, lon, unnest([lat, lon]) AS y, unnest([lon, lat]) AS x,
+           unnest([false, true]) AS swapped
     FROM taps
     WHERE isfinite(lat) AND isfinite(lon)
 ),

@@ -5,7 +5,8 @@ WITH votes AS (
                unnest([tapInStops, tapOutStops]) AS observed_stop_id
         FROM trips_raw
     )
-    WHERE corridor_id IS NOT NULL AND direction IS NOT NULL AND stop_seq IS NOT NULL AND observed_stop_id NOT IN ('', '-1')
+    WHERE corridor_id IS NOT NULL AND direction IS NOT NULL AND stop_seq IS NOT NULL
+      AND observed_stop_id NOT IN ('', '-1')
     GROUP BY ALL
 )
 SELECT corridor_id, direction, stop_seq, stop_id AS planned_stop_id, observed_stop_id, taps, share,

@@ -61,6 +61,7 @@ TRIP_STAR_CHECKS = (
     *primary_key("dim_date", "date_key"),
     *_fact_checks("fct_trip", "dim_station_geographic", "relationships"),
     *foreign_key("fct_trip", "corridor_id", "dim_corridor", "corridor_id"),
+    *foreign_key("fct_trip", "card_id", "dim_cards", "card_id"),
 )
 
 

@@ -25,6 +25,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The sizes at which operators change their plan, unless the session sets ``spark.tapmart.<name>``.
+LIMITS = {
+    # The hashes of this many keys take about 200 MB on an executor.
+    "maxBroadcastKeys": 3_000_000,
+    # Spreading a key with fewer rows than this over several tasks costs more time than it saves.
+    "minHotRows": 20_000,
+}
+
 
 def build_session(
     name: str = "tapmart", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +48,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit(spark: SparkSession, name: str) -> int:
+    """The session's value for one of the ``LIMITS``."""
+    return int(spark.conf.get(f"spark.tapmart.{name}", str(LIMITS[name])))
+
+
+def hot_key_rows(spark: SparkSession, table_rows: int) -> float:
+    """The rows from which a key counts as hot: enough to fill half an average shuffle partition."""
+    return max(table_rows / shuffle_partitions(spark) / 2, limit(spark, "minHotRows"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapmart.schemas import SOURCES
+from tapmart.schemas import SOURCES, TEXT
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -31,8 +31,22 @@ def register_source(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def open_table(spark: SparkSession, table: str) -> DataFrame:
-    """The Parquet table at a path, or else the view or ``catalog.schema.table`` of that name."""
-    return spark.read.parquet(table) if "/" in table else spark.table(table)
+    """The ``.csv`` files or the Parquet table at a path, or else the view or ``catalog.schema.table`` of that name."""
+    if "/" not in table:
+        return spark.table(table)
+    return read_csv(spark, table) if table.endswith(".csv") else spark.read.parquet(table)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Any CSV files with headers, read leniently; a line that does not fit ``schema`` is kept in ``_corrupt_record``.
+
+    Without a schema Spark infers the types. That takes a second pass and turns ids such as '007' into
+    numbers, so it is for exploring; bronze is loaded strictly, by ``plans.bronze``.
+    """
+    reader = spark.read.options(header=True, escape='"', columnNameOfCorruptRecord="_corrupt_record")
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    return reader.csv(path, StructType(list(schema)).add("_corrupt_record", TEXT))
 
 
 def register_view(rows: DataFrame, name: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +37,11 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        previous = None
+        last = None
         for batch in batches:
-            values = batch.to_numpy()
-            yield pa.array(np.append(previous is None or values[0] != previous, values[1:] != values[:-1]))
-            previous = values[-1]
+            last = pc.bit_wise_not(batch[:1]) if last is None else last
+            yield pc.not_equal(batch, pa.concat_arrays([last, batch[:-1]]))
+            last = batch[-1:]
 
     marked = lines.withColumn("opens_piece", differs_from_previous.asNondeterministic()("piece"))
     return marked.where(~(F.col("opens_piece") & F.col("piece_opens_file"))).select("file_name", "line")

@@ -24,6 +24,8 @@ from tapmart.sources.scratch import fresh_folder
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _WRITE, _DELETED = "_write", "_deleted"
+# A table is rewritten when its upserts reach this share of its rows, or this number.
+_REWRITE_SHARE, _MAX_UPSERTS = 0.1, 1000
 
 
 class _Write(NamedTuple):
@@ -48,7 +50,7 @@ class Table:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     fmt: str = "parquet"
-    max_upserts: int = 16
+    upserts_per_review: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -68,25 +70,32 @@ class Table:
     def upsert(self, rows: DataFrame, batch: str = "", delete_where: Column | None = None) -> None:
         """Insert or replace one row per key; rows that match ``delete_where`` remove their key instead.
 
-        Only ``rows`` are written. After ``max_upserts`` calls the table is rewritten, to keep reads cheap.
+        Only ``rows`` are written. To keep reads cheap, the table is rewritten once enough changes have piled up.
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         self._write(rows.withColumn(_DELETED, deleted), _UPSERT, batch)
-        if sum(write.kind == _UPSERT for write in self._current()) >= self.max_upserts:
+        if self._is_worth_rewriting():
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not affect the DataFrame."""
+        base, upserts = self._layers()
+        if not upserts:
+            return self._load(base).drop(_WRITE, _DELETED)
+        changes = self._load(upserts)
+        same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
+        untouched = self._load(base).alias("base").join(changes.alias("change"), same_key, "left_anti")
+        return untouched.drop(_WRITE, _DELETED).unionByName(self._latest(changes, len(upserts)))
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose values in ``keys``, which are some or all of the table's, occur in ``wanted``.
+
+        The table is only scanned, not shuffled, as long as ``wanted`` is small enough to broadcast.
+        """
         writes = self._current()
-        if self.schema is None:
-            if not writes:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            self.schema = self.spark.read.format(self.fmt).load(writes[-1].folder).drop(_DELETED).schema
-        base = self._load([write for write in writes if write.kind != _UPSERT]).drop(_WRITE, _DELETED)
-        upserts = [write for write in writes if write.kind == _UPSERT]
-        return self._overlay(base, upserts) if upserts else base
+        return self._latest(self._load(writes).join(wanted, list(keys), "left_semi"), len(writes))
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -98,17 +107,30 @@ class Table:
         last_batch = next((write.batch for write in reversed(writes) if write.batch), None)
         return [write.folder for write in writes if write not in current and write.batch != last_batch]
 
-    def _overlay(self, base: DataFrame, upserts: list[_Write]) -> DataFrame:
-        """Lay upserts over ``base``, which is not shuffled while they are small enough to broadcast."""
-        if not self.keys:
+    def _layers(self) -> tuple[list[_Write], list[_Write]]:
+        """The writes of whole rows, and the upserts that lie over them."""
+        writes = self._current()
+        upserts = [write for write in writes if write.kind == _UPSERT]
+        if upserts and not self.keys:
             raise ValueError(f"{self.path} holds upserts; open it with its keys")
-        changes = self._load(upserts)
-        same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
-        untouched = base.alias("base").join(changes.alias("change"), same_key, "left_anti")
-        latest = keep_first(changes, self.keys, [F.desc(_WRITE)]) if len(upserts) > 1 else changes
-        return untouched.unionByName(latest.where(~F.col(_DELETED)).drop(_WRITE, _DELETED))
+        return [write for write in writes if write.kind != _UPSERT], upserts
+
+    def _latest(self, versions: DataFrame, n_writes: int) -> DataFrame:
+        latest = keep_first(versions, self.keys, [F.desc(_WRITE)]) if n_writes > 1 else versions
+        return latest.where(f"{_DELETED} IS NOT TRUE").drop(_WRITE, _DELETED)
+
+    def _is_worth_rewriting(self) -> bool:
+        """Waiting for a share of the rows to change keeps the cost of rewrites in proportion to the changes."""
+        base, upserts = self._layers()
+        if not upserts or len(upserts) % self.upserts_per_review:
+            return False
+        return len(upserts) >= _MAX_UPSERTS or self._load(upserts).count() >= _REWRITE_SHARE * self._load(base).count()
 
     def _load(self, writes: list[_Write]) -> DataFrame:
+        if self.schema is None:
+            if not self.exists():
+                raise FileNotFoundError(f"no table has been written to {self.path}")
+            self.schema = self.spark.read.load(self.folders()[-1], self.fmt).drop(_DELETED).schema
         schema = StructType(list(self.schema)).add(_DELETED, BooleanType()).add(_WRITE, StringType())
         if not writes:
             return no_rows(self.spark, schema)

@@ -49,7 +49,7 @@ def live_quality_report(feed: DataFrame, stop_register: DataFrame, warehouse: Wa
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             failures.append(require(rows, "failure").select("failure.*"), batch)
-            report.upsert(_with_status(added_to_stored(_hourly(rows), report.read(), ["hour_start"])), batch)
+            report.upsert(_with_status(added_to_stored(_hourly(rows), report)), batch)
 
     # A batch holds a verdict for each new record, and a row without a feed id for every delivery, new or not.
     return LiveTable(report, union_all([verdicts.dropDuplicates(["feed_id"]), feed.select("received_at")]), write)

@@ -10,13 +10,15 @@ from tapmart.operators.dedup import distinct_complete
 from tapmart.operators.reshape import unfold, union_all
 from tapmart.schemas import LONG, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Table, Warehouse
 from tapmart.streaming.live import LiveTable, load_live_records
 
 _SESSIONS = struct_of(card_id=LONG, first_tap=TIME, last_tap=TIME, taps=LONG)
 
 
-def live_crowding(feed: DataFrame, warehouse: Warehouse, span: str = "15 minutes", step: str = "5 minutes") -> LiveTable:
+def live_crowding(
+    feed: DataFrame, warehouse: Warehouse, span: str = "15 minutes", step: str = "5 minutes"
+) -> LiveTable:
     """Boardings per known stop in sliding windows; a trip's repeated, early and full records count once."""
     known = feed.where(F.col("tap_in_id") != UNKNOWN_ID)
     counts = (
@@ -38,12 +40,12 @@ def live_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = 60)
     sessions = warehouse.table("card_sessions_live", ["card_id", "first_tap"], _SESSIONS)
 
     def write(taps: DataFrame, batch: str) -> None:
-        sessions.upsert(session_changes(taps, sessions.read(), gap_minutes), batch, delete_where=F.col("taps") == 0)
+        sessions.upsert(session_changes(taps, sessions, gap_minutes), batch, delete_where=F.col("taps") == 0)
 
     return LiveTable(sessions, distinct_complete(feed, "card_id", "transaction_id", "tap_in_timestamp"), write)
 
 
-def session_changes(taps: DataFrame, sessions: DataFrame, gap_minutes: int) -> DataFrame:
+def session_changes(taps: DataFrame, sessions: Table, gap_minutes: int) -> DataFrame:
     """The sessions that new ``taps`` start or extend, and with 0 taps the stored ``sessions`` that these absorb.
 
     Taps in the same slot of ``gap_minutes`` always share a session and are totalled first, so the
@@ -54,7 +56,7 @@ def session_changes(taps: DataFrame, sessions: DataFrame, gap_minutes: int) -> D
         F.min(time).alias("first_tap"), F.max(time).alias("last_tap"), F.count("*").alias("taps")
     )
     arrived = materialize(slots.drop("slot"))
-    stored = sessions.join(arrived, "card_id", "left_semi")
+    stored = sessions.lookup(arrived, ["card_id"])
     pieces = union_all([arrived.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
 
     in_order = Window.partitionBy("card_id").orderBy("first_tap")

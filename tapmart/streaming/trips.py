@@ -39,7 +39,10 @@ def live_unclosed_trips(feed: DataFrame, warehouse: Warehouse, grace_minutes: in
     arrivals = (
         require(feed, "transaction_id")
         .groupBy(*TRIP_KEY)
-        .agg(F.min(F.when(is_open, received_at)).alias("opened_at"), F.min(F.when(~is_open, received_at)).alias("closed_at"))
+        .agg(
+            F.min(F.when(is_open, received_at)).alias("opened_at"),
+            F.min(F.when(~is_open, received_at)).alias("closed_at"),
+        )
     )
     is_late = F.col("closed_at") > F.col("opened_at") + minutes(grace_minutes)
     status = F.when(F.col("closed_at").isNull(), "never_closed").when(is_late, "closed_late")
@@ -66,8 +69,8 @@ def live_revenue(feed: DataFrame, warehouse: Warehouse) -> LiveTable:
     ]
 
     def write(records: DataFrame, batch: str) -> None:
-        changes = materialize(newer_than_stored(records, counted.read(), TRIP_KEY, DELIVERY))
-        totals = added_to_stored(require(unfold(changes, bookings), "date_key"), revenue.read(), _REVENUE_KEY)
+        changes = materialize(newer_than_stored(records, counted, DELIVERY))
+        totals = added_to_stored(require(unfold(changes, bookings), "date_key"), revenue)
         # In this order, a batch that is repeated after a failure in between still finds the same changes.
         revenue.upsert(totals, batch, delete_where=F.col("trips") == 0)
         counted.upsert(changes.drop("stored"), batch)

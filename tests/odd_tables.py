@@ -125,8 +125,12 @@ class _Draw(Random):
 
     def landed_lines(self, count: int) -> list[dict]:
         bad_values = [
-            {"card_id": "n/a"}, {"card_id": 2**63}, {"direction": 2**31}, {"payment_amount": "free"},
-            {"tap_in_timestamp": "2025-02-30 08:00:00"}, {"tap_out_timestamp": "2025-04-07 24:00:00", "direction": "up"},
+            {"card_id": "n/a"},
+            {"card_id": 2**63},
+            {"direction": 2**31},
+            {"payment_amount": "free"},
+            {"tap_in_timestamp": "2025-02-30 08:00:00"},
+            {"tap_out_timestamp": "2025-04-07 24:00:00", "direction": "up"},
         ]
         lines = [csv_line(record) for record in self.records(count)]
         lines += [csv_line(self.record() | values) for values in bad_values]
@@ -143,8 +147,8 @@ class _Draw(Random):
         return self.holder() | {"record_id": record_id, "updated_at": self.moment()}
 
     def listed_stop(self) -> dict:
-        latitude, longitude = self.pick(_POSITIONS) or (None, None)
-        return {"stop_id": self.pick(_STOPS), "stop_name": self.pick(_NAMES), "stop_lat": latitude, "stop_lon": longitude}
+        lat, lon = self.pick(_POSITIONS) or (None, None)
+        return {"stop_id": self.pick(_STOPS), "stop_name": self.pick(_NAMES), "stop_lat": lat, "stop_lon": lon}
 
     def plan(self) -> list[dict]:
         routes = {"1": ["S1", "S2", "S3"], "T1": ["S3", "S4", ""], "007": ["S4", "S5"], "island": ["S8", "S9"]}

@@ -104,6 +104,16 @@ def distinct_rows(data_dir: str, *columns: str, table: str = "trips_raw") -> set
     return {row for row in sql_over(data_dir).table(table).select(*columns).fetchall() if None not in row}
 
 
+def ride_seconds(data_dir: str) -> dict[tuple[str, str], list[float]]:
+    """For each pair of known stops, the seconds of its distinct rides that end after they start."""
+    rides = distinct_rows(data_dir, "transID", "tapInStops", "tapOutStops", "tapInTime", "tapOutTime")
+    seconds: dict[tuple[str, str], list[float]] = {}
+    for _, origin, destination, start, end in rides:
+        if start < end and "-1" not in (origin, destination):
+            seconds.setdefault((origin, destination), []).append((end - start).total_seconds())
+    return seconds
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """``result`` has the columns and rows that ``sql`` gives, in any order; doubles may differ in late digits."""
     connection = sql_over(data_dir)

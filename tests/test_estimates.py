@@ -6,7 +6,7 @@ from itertools import combinations
 
 from tapmart.analytics.reach import corridor_shared_cards_approx, rolling_unique_cards_approx
 from tapmart.analytics.ride_times import ride_time_quantiles_approx
-from tests.support import distinct_rows, rows_of
+from tests.support import distinct_rows, ride_seconds, rows_of
 
 
 def assert_close(errors_and_sizes):
@@ -46,10 +46,7 @@ def test_cards_shared_between_corridors(spark, data_dir):
 
 
 def test_ride_time_quantiles_per_pair_of_stops(spark, data_dir):
-    times = defaultdict(list)
-    for _, *pair, start, end in distinct_rows(data_dir, "transID", "tapInStops", "tapOutStops", "tapInTime", "tapOutTime"):
-        if start < end and "-1" not in pair:
-            times[tuple(pair)].append((end - start).total_seconds())
+    times = ride_seconds(data_dir)
     rows = rows_of(ride_time_quantiles_approx(spark, data_dir))
     assert [row[:3] for row in rows] == sorted((*pair, len(seconds)) for pair, seconds in times.items())
     for origin, destination, rides, p50, p95 in rows:

@@ -129,7 +129,8 @@ def test_segments_are_stable_and_tighter_than_bands_of_rides(spark, data_dir):
     for card, time in distinct_rows(data_dir, "payCardID", "tapInTime"):
         times[card].append((5 <= time.hour < 9, 16 <= time.hour < 20, time.weekday() >= 5))
     rows = sorted(rows_of(rider_segments(spark, data_dir)), key=lambda row: (row[1], row[0]))
-    assert {row[0]: row[1:5] for row in rows} == {card: (len(its), *np.mean(its, axis=0)) for card, its in times.items()}
+    habits = {card: (len(rides), *np.mean(rides, axis=0)) for card, rides in times.items()}
+    assert {row[0]: row[1:5] for row in rows} == habits
 
     points, segments = np.array([(np.log(row[1]), *row[2:5]) for row in rows]), np.array([row[5] for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -142,8 +143,8 @@ def test_segments_are_stable_and_tighter_than_bands_of_rides(spark, data_dir):
 
 def test_cards_that_ride_alike_share_a_segment(spark, sources):
     rows = [trip("T1"), trip("T2", card_id=2), trip("T3", card_id=3, tap_in_timestamp=at("17:00"))]
-    first, second, third = (row[1] for row in rows_of(rider_segments(spark, sources(trips_raw=rows)), "card_id", "segment_no"))
-    assert first == second != third
+    segment = dict(rows_of(rider_segments(spark, sources(trips_raw=rows)), "card_id", "segment_no"))
+    assert segment[1] == segment[2] != segment[3]
 
 
 def test_planted_misuse_outscores_honest_cards_and_is_named(spark, sources):
@@ -163,6 +164,7 @@ def test_planted_misuse_outscores_honest_cards_and_is_named(spark, sources):
     entry = {"card_bank_name": "north", "updated_at": at("00:00")}
     register = [{"record_id": card, "card_id": card, **entry} for card in range(29)]
 
-    scores = rows_of(card_misuse_scores(spark, sources(trips_raw=rows, card_register=register)), "card_id", "main_sign", "misuse_score")
+    scored = card_misuse_scores(spark, sources(trips_raw=rows, card_register=register))
+    scores = rows_of(scored, "card_id", "main_sign", "misuse_score")
     assert [row[1] for row in scores] == [*habits, *[None] * 24, "unregistered"]
     assert all((0.2 < score < 1) if sign else score == 0 for _, sign, score in scores)

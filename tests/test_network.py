@@ -14,7 +14,7 @@ from tapmart.network.identity import station_master_matching
 from tapmart.network.routing import fastest_times_from_hub, fewest_buses_from_hub
 from tapmart.network.zones import stop_travel_zones
 from tapmart.operators.graph import cheapest_paths, connected_components
-from tests.support import at, distinct_rows, frame, rows_of, trip
+from tests.support import at, distinct_rows, frame, ride_seconds, rows_of, trip
 
 
 def ride_counts(data_dir):
@@ -53,7 +53,8 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
 
 def test_balancing_is_ten_passes_of_proportional_fitting(spark, data_dir):
     observed = ride_counts(data_dir)
-    targets = [Counter(row[1] for row in distinct_rows(data_dir, "transID", stop)) for stop in ("tapInStops", "tapOutStops")]
+    taps = [distinct_rows(data_dir, "transID", column) for column in ("tapInStops", "tapOutStops")]
+    targets = [Counter(stop for _, stop in of_end) for of_end in taps]
     cells = dict(observed)
     for end in (1, 0) * 10:
         totals = Counter()
@@ -79,20 +80,19 @@ def test_fewest_buses_equal_a_search_over_all_pairs_of_a_corridor(spark, data_di
 
 
 def test_fastest_times_equal_dijkstra(spark, data_dir):
-    times, departures = defaultdict(list), Counter()
-    for _, *pair, start, end in distinct_rows(data_dir, "transID", "tapInStops", "tapOutStops", "tapInTime", "tapOutTime"):
-        if start < end and "-1" not in pair and pair[0] != pair[1]:
-            times[tuple(pair)].append(int((end - start).total_seconds()))
-            departures[pair[0]] += 1
+    times = {pair: seconds for pair, seconds in ride_seconds(data_dir).items() if pair[0] != pair[1]}
+    departures = Counter(origin for (origin, _), seconds in times.items() for _ in seconds)
     stops = sorted({stop for pair in times for stop in pair})
-    costs = {pair: median_low(seconds) + 300 for pair, seconds in times.items()}
+    costs = {pair: int(median_low(seconds)) + 300 for pair, seconds in times.items()}
     best = dijkstra(costs, max(stops, key=departures.__getitem__))
     expected = {stop: (max(cost - 300, 0), hops) for stop, (cost, hops) in best.items()}
-    assert rows_of(fastest_times_from_hub(spark, data_dir)) == [(stop, *expected.get(stop, (None, None))) for stop in stops]
+    rows = rows_of(fastest_times_from_hub(spark, data_dir))
+    assert rows == [(stop, *expected.get(stop, (None, None))) for stop in stops]
 
 
 def test_paths_may_be_long_and_ties_go_to_fewer_hops(spark):
-    edges = frame(spark, "source int, target int, cost int", [*[(n, n + 1, 1) for n in range(15)], (0, 2, 2), (0, 15, 16)])
+    chain = [(node, node + 1, 1) for node in range(15)]
+    edges = frame(spark, "source int, target int, cost int", [*chain, (0, 2, 2), (0, 15, 16)])
     reached = rows_of(cheapest_paths(edges, frame(spark, "node int", [[0]])))
     assert reached == [(0, 0, 0), (1, 1, 1), *[(node, node, node - 1) for node in range(2, 16)]]
 

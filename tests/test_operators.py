@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapmart.operators import dedup
 from tapmart.operators.as_of import join_as_of
 from tapmart.operators.csv_records import parse_lines
+from tapmart.operators.dedup import keep_first_of_few
 from tapmart.operators.ordered import OrderedRows, following, greatest_before, least_before, previous, sum_before, total
 from tapmart.operators.peer_fill import PeerFill
 from tapmart.operators.proximity import join_within
@@ -20,7 +20,7 @@ from tapmart.operators.ranking import top_k
 from tapmart.operators.reshape import conform, conform_repeated
 from tapmart.operators.timeline import counts_ahead, hourly_overlap_peaks
 from tapmart.schemas import INT, TEXT, TIME, struct_of
-from tests.support import at, frame, in_order, rows_of, settings
+from tests.support import at, frame, in_order, plan_of, rows_of, settings
 
 PAIRED = {"id": "name", "name": "id"}
 
@@ -33,17 +33,26 @@ def skewed(spark):
     return frame(spark, "key int, place int, value int", rows)
 
 
+@pytest.fixture(autouse=True)
+def small_keys_can_be_hot(spark):
+    with settings(spark, {"spark.tapmart.minHotRows": 1}):
+        yield
+
+
 @pytest.mark.parametrize(
-    "limits",
-    [{}, {"max_broadcast_keys": 0}, {"max_broadcast_keys": 0, "max_key_rows": 10}],
+    ("max_broadcast_keys", "min_hot_rows"),
+    [(1000, 1), (0, 5000), (0, 1)],
     ids=["few repeats", "many repeats", "many repeats and a hot key"],
 )
-def test_every_way_of_keeping_the_first_row_agrees(skewed, limits):
+def test_every_way_of_keeping_the_first_row_agrees(spark, skewed, max_broadcast_keys, min_hot_rows):
     first = {}
     for key, value, place in rows_of(skewed, "key", "value", "place"):
         first.setdefault(key, (key, place, value))
-    kept = dedup.keep_first_of_few(skewed.union(skewed.where("key = 7")), ["key"], ["value", "place"], **limits)
+    limits = {"spark.tapmart.maxBroadcastKeys": max_broadcast_keys, "spark.tapmart.minHotRows": min_hot_rows}
+    with settings(spark, limits):
+        kept = keep_first_of_few(skewed.union(skewed.where("key = 7")), ["key"], ["value", "place"])
     assert rows_of(kept) == in_order(first.values())
+    assert ("BroadcastExchange" in plan_of(kept)) == (max_broadcast_keys > 0)
 
 
 def test_measures_over_runs_equal_plain_windows(skewed):
@@ -85,7 +94,8 @@ def test_quantiles_are_exact(skewed):
 
 def test_an_event_sees_the_last_change_at_or_before_it(spark):
     events = frame(spark, "key int, at int, serial int", [(1, 4, 0), (1, 5, 0), (1, 8, 0), (1, 9, 0), (2, 9, 0)])
-    changes = frame(spark, "key int, at int, serial int, bank string", [(1, 5, 2, "b"), (1, 5, 1, "z"), (1, 9, 3, None)])
+    banks = [(1, 5, 2, "b"), (1, 5, 1, "z"), (1, 9, 3, None)]
+    changes = frame(spark, "key int, at int, serial int, bank string", banks)
     joined = join_as_of(events, changes, "key", "at", "serial")
     assert rows_of(joined, "key", "at", "bank") == [(1, 4, None), (1, 5, "b"), (1, 8, "b"), (1, 9, None), (2, 9, None)]
 

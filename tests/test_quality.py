@@ -76,9 +76,9 @@ def test_mistakes_in_declarations_are_refused(tables, warehouse):
 
 
 def test_the_trip_star_fails_only_where_its_trips_are_faulty(spark, sources):
-    rows = [trip("T1"), trip("T1"), trip("T2", tap_in_timestamp=None), trip("T3", customer_gender="x", corridor_id=None)]
-    report = trip_star_check_suite(spark, sources(trips_raw=rows))
-    assert report.count() == 20
+    faulty = [trip("T2", tap_in_timestamp=None), trip("T3", customer_gender="x", corridor_id=None)]
+    report = trip_star_check_suite(spark, sources(trips_raw=[trip("T1"), trip("T1"), *faulty]))
+    assert report.count() == 22
     assert rows_of(report.where("failures > 0")) == [
         ("fct_trip", "accepted_values", "customer_gender", "warn", 1, "warn"),
         ("fct_trip", "not_null", "date_key", "error", 1, "error"),

@@ -83,8 +83,8 @@ def test_a_restart_neither_loses_nor_repeats_records(restarted, data_dirs, name)
 
 def test_records_without_a_card_are_quarantined_once(restarted, data_dirs):
     _, warehouse = restarted["stream_silver_cleaning"].result()
-    expected = sql_over(data_dirs["odd"]).sql("SELECT DISTINCT feed_id FROM trip_feed WHERE payCardID IS NULL ORDER BY 1")
-    assert rows_of(warehouse.table("silver_live_quarantine").read(), "feed_id") == expected.fetchall()
+    cardless = sql_over(data_dirs["odd"]).sql("SELECT DISTINCT feed_id FROM trip_feed WHERE payCardID IS NULL")
+    assert rows_of(warehouse.table("silver_live_quarantine").read(), "feed_id") == sorted(cardless.fetchall())
 
 
 def test_failing_records_are_stored_once(restarted, data_dirs):

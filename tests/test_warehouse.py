@@ -10,7 +10,8 @@ from tapmart.plans import gold, incremental
 from tapmart.plans.bronze import Bronze, ingest_csv
 from tapmart.plans.runs import rebuild, refresh_dashboards
 from tapmart.plans.silver import build_silver, load_silver, load_trips, silver_by_card
-from tapmart.sources.catalog import read_source
+from tapmart.schemas import INT, TEXT, struct_of
+from tapmart.sources.catalog import open_table, read_csv, read_source
 from tests.odd_tables import HEADER, csv_line
 from tests.support import at, bronze_of, plan_of, records_of, rows_of, settings, trip
 
@@ -38,6 +39,22 @@ def test_bronze_accounts_for_every_line_even_if_files_are_read_in_pieces(spark,
     assert ledger == [("a.csv", 60, 4), ("b.csv.gz", 1, 0)]
 
 
+def test_silver_casts_a_bronze_table_that_was_loaded_with_inferred_types(spark, tmp_path):
+    rows = [trip("R1", tap_in_name='The "Gate"', payment_amount=2500.9), trip("R2", corridor_id=None)]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join([HEADER, *map(csv_line, rows)]), encoding="utf-8")
+    inferred = open_table(spark, str(path))
+    assert dict(inferred.dtypes)["corridorID"] == "int"
+    declared = bronze_of(spark, rows)
+    assert rows_of(build_silver(inferred, "transaction")) == rows_of(build_silver(declared, "transaction"))
+
+
+def test_the_lenient_reader_keeps_lines_that_do_not_fit(spark, tmp_path):
+    (tmp_path / "stops.csv").write_text("id,n\nT1,1\n007,many\n", encoding="utf-8")
+    rows = read_csv(spark, str(tmp_path), struct_of(id=TEXT, n=INT))
+    assert rows_of(rows) == [("007", None, "007,many"), ("T1", 1, None)]
+
+
 def test_silver_learns_from_dropped_rows_but_not_from_rows_without_a_card(spark):
     rows = [
         trip("T1", corridor_id="3F"),
