@@ -1,4 +1,4 @@
-"""The command line, for schedulers and for a look at a report. A run whose error checks fail exits with 1."""
+"""The command line, for schedulers and for a look at a report. A failed rebuild or check exits with 1."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.jobs import JOBS
 from tapmart.plans.bronze import Bronze, ingest_csv
-from tapmart.plans.runs import Run, rebuild, refresh_dashboards
+from tapmart.plans.runs import rebuild, refresh_dashboards
+from tapmart.quality.checks import parse_checks
 from tapmart.quality.profile import estimated_profile, profile
+from tapmart.quality.runner import has_error, run_checks, summary
 from tapmart.session import build_session
 from tapmart.sources.catalog import open_table, write_table
 from tapmart.sources.storage import Warehouse
@@ -21,6 +25,11 @@ from tapmart.streaming.layers import ingest_new_files
 _PREVIEW_ROWS = 40
 
 
+class _Outcome(NamedTuple):
+    result: DataFrame
+    failed: bool = False
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
@@ -30,42 +39,50 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
     outcome = arguments.action(spark or build_session(f"tapmart {arguments.command}"), arguments)
-    if isinstance(outcome, Run):
-        _deliver(outcome.report(), arguments)
-        return int(outcome.failed)
-    _deliver(outcome, arguments)
-    return 0
+    _deliver(outcome.result, arguments)
+    return int(outcome.failed)
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
     job = JOBS[arguments.job]
     stores_tables = "target" in inspect.signature(job).parameters
-    return job(spark, arguments.data_dir, **({"target": arguments.target} if stores_tables else {}))
+    return _Outcome(job(spark, arguments.data_dir, **({"target": arguments.target} if stores_tables else {})))
 
 
-def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
     warehouse = _warehouse(spark, arguments)
-    if arguments.new_files:
-        return ingest_new_files(arguments.landing, warehouse)
-    ingest_csv(arguments.landing, warehouse)
-    return Bronze(warehouse).ledger()
+    (ingest_new_files if arguments.new_files else ingest_csv)(arguments.landing, warehouse)
+    return _Outcome(Bronze(warehouse).ledger())
 
 
-def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> Run:
+def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
     warehouse = _warehouse(spark, arguments)
     bronze = Bronze(warehouse)
     if not arguments.source and not bronze.table.exists():
         raise SystemExit(f"{warehouse.location} holds no bronze table; ingest one, or name a --source")
     source = open_table(spark, arguments.source) if arguments.source else bronze.records()
-    return rebuild(source, warehouse, arguments.grain)
+    run = rebuild(source, warehouse, arguments.grain)
+    return _Outcome(run.report(), run.failed)
+
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
+    run = refresh_dashboards(arguments.landing, _warehouse(spark, arguments))
+    return _Outcome(run.report(), run.failed)
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> Run:
-    return refresh_dashboards(arguments.landing, _warehouse(spark, arguments))
+
+def _check(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
+    warehouse = _warehouse(spark, arguments)
+    places, checks = parse_checks(arguments.file.read_text(encoding="utf-8"))
+    tables = {}
+    for name, place in places.items():
+        own = warehouse.table(name)
+        tables[name] = own.read() if place == name and own.exists() else open_table(spark, place)
+    results = run_checks(checks, tables, warehouse.table(f"{arguments.file.stem}_failures"))
+    return _Outcome(summary(spark, results), has_error(results))
 
 
-def _profile(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return (estimated_profile if arguments.estimate else profile)(open_table(spark, arguments.table))
+def _profile(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
+    return _Outcome((estimated_profile if arguments.estimate else profile)(open_table(spark, arguments.table)))
 
 
 def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
@@ -115,6 +132,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("landing", help="the folder of the files")
     command.set_defaults(action=_refresh)
 
+    command = commands.add_parser("check", parents=[warehouse], help="run the checks that a TOML file declares")
+    command.add_argument("file", type=Path, help="its name also names the table of failures")
+    command.set_defaults(action=_check)
+
     command = commands.add_parser("profile", parents=[output], help="profile every column of a table")
     command.add_argument("table", help="a catalog table, or the path of Parquet or .csv files")
     command.add_argument("--estimate", action="store_true", help="estimate distinct counts and medians in one scan")

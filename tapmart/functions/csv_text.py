@@ -13,8 +13,9 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, Ti
 
 from tapmart.functions.columns import ColumnOrName, as_column, is_finite
 
-# One field and the comma before it. A quote that is never closed runs to the end of the line.
-_FIELD = r',((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
+# A comma and its field: either the inside of its quotes, or all of it. A quote never closed runs to the line's end.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD = rf',(?:"({_IN_QUOTES})"(?![^,])|((?:"{_IN_QUOTES}"?+)?+[^,]*+))'
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++\.[0-9]++\z"
 _NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?+\z"
@@ -24,21 +25,17 @@ _DOUBLE_DIGITS = 308
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The fields of a line, without their quotes. Only lines with a quote need the full pattern."""
+    """The fields of a line, without their quotes. Where there are any, line breaks stand in for the separators."""
     line = as_column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    unquoted = F.substr(F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1$2"), F.lit(2))
+    quoted_fields = F.split(F.replace(unquoted, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
 def value_sql(text: str, kind: DataType) -> str:
-    """SQL for the SQL expression ``text`` as a value of type ``kind``; null if it is empty or spells none."""
+    """SQL for the column ``text`` as a value of type ``kind``; null if it does not spell one."""
     if isinstance(kind, StringType):
-        return f"CASE WHEN {text} <> '' THEN {text} END"
+        return text
     value = f"try_cast({text} AS {kind.simpleString()})"
     if isinstance(kind, IntegralType):
         readable = f"{text} RLIKE r'{_INTEGER}'"

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName
 
-# The lower-case accented Latin letters, each with its bare letter.
-_BARE_LETTERS = {
-    letter: unicodedata.normalize("NFD", letter)[0]
-    for letter in map(chr, range(0xC0, 0x250))
-    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
-}
+# The code points of Latin, Greek and Cyrillic letters, further accented Latin ones, and full-width forms.
+_SCRIPTS = (range(0x41, 0x530), range(0x1E00, 0x1F00), range(0xFF10, 0xFF5B))
+_ACCENTS = r"[\u0300-\u036f]"
+
+
+def _bare_letters() -> dict[str, str]:
+    """Each letter's lower-case form without accents, where that is one other letter."""
+    letters = filter(str.isalnum, map(chr, chain(*_SCRIPTS)))
+    forms = {letter: re.sub(_ACCENTS, "", unicodedata.normalize("NFKD", letter.lower())) for letter in letters}
+    return {letter: bare for letter, bare in forms.items() if len(bare) == 1 and bare != letter}
 
 
 def plain_name(name: ColumnOrName) -> Column:
     """A name in lower case, without accents, its words separated by single spaces; null if it has no words."""
-    bare = F.translate(F.lower(name), "".join(_BARE_LETTERS), "".join(_BARE_LETTERS.values()))
-    words = F.regexp_replace(F.regexp_replace(bare, r"[̀-ͯ]", ""), r"[^\p{L}\p{M}\p{N}]+", " ")
-    return F.nullif(F.trim(words), F.lit(""))
+    letters = _bare_letters()
+    bare = F.regexp_replace(F.translate(name, "".join(letters), "".join(letters.values())), _ACCENTS, "")
+    return F.nullif(F.trim(F.regexp_replace(bare, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))
 
 
 def similarity(one: ColumnOrName, other: ColumnOrName) -> Column:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tapmart.functions.columns import sql_name, sql_text
+from tapmart.functions.columns import sql_name
 from tapmart.functions.csv_text import split_fields, value_sql
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the array ``fields`` to rows that have a ``line``."""
-    # Spark copies a projection into every filter that uses it, but never a generator.
-    return lines.select("*", F.explode(F.array(split_fields("line"))).alias("fields"))
+    return lines.select("*", _computed_once(split_fields("line")).alias("fields"))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -22,20 +21,29 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Also adds ``n_fields``, the number of unreadable ``bad_fields``, and a ``reason`` to reject the line:
     'field_count', 'bad_value' with the first ``bad_column``, or null for a sound line.
     """
-    values, unreadable = [], {}
-    for place, column in enumerate(schema):
-        text, name = f"get(fields, {place})", sql_name(column.name)
-        values.append(f"{value_sql(text, column.dataType)} AS {name}")
-        if column.dataType != StringType():
-            unreadable[column.name] = f"({name} IS NULL AND {text} <> '') IS TRUE"
-    n_bad = " + ".join(["0", *[f"int({is_bad})" for is_bad in unreadable.values()]])
-    first_bad = " ".join(f"WHEN {is_bad} THEN {sql_text(name)}" for name, is_bad in unreadable.items())
-    miscounted = f"n_fields <> {len(schema)}"
-    bad_column = f"CASE WHEN {miscounted} THEN string(NULL) {first_bad} END"
-    return (
+    columns = {f"_text_{place}": column for place, column in enumerate(schema)}
+    texts = [f"nullif(get(fields, {place}), '') AS {text}" for place, text in enumerate(columns)]
+    values = [f"{value_sql(text, column.dataType)} AS {sql_name(column.name)}" for text, column in columns.items()]
+    # One letter per field: 'x' if it cannot be read.
+    marks = [
+        "'.'" if column.dataType == StringType() else f"if(isnull({sql_name(column.name)}) > isnull({text}), 'x', '.')"
+        for text, column in columns.items()
+    ]
+    parsed = (
         with_fields(lines)
-        .selectExpr("*", "size(fields) AS n_fields", *values)
-        .selectExpr("*", f"{n_bad} AS bad_fields", f"{bad_column} AS bad_column")
-        .withColumn("reason", F.when(F.expr(miscounted), "field_count").when(F.isnotnull("bad_column"), "bad_value"))
-        .drop("fields")
+        .selectExpr("*", "size(fields) AS n_fields", *texts)
+        .selectExpr("*", *values)
+        .withColumn("_marks", _computed_once(F.expr(f"concat({', '.join(marks)})")))
     )
+    complete, has_bad = F.col("n_fields") == len(schema), F.col("_marks").contains("x")
+    verdict = {
+        "bad_fields": F.when(has_bad, F.regexp_count("_marks", F.lit("x"))).otherwise(0),
+        "reason": F.when(~complete, "field_count").when(has_bad, "bad_value"),
+        "bad_column": F.when(complete & has_bad, F.get(F.lit(schema.names), F.instr("_marks", "x") - 1)),
+    }
+    return parsed.withColumns(verdict).drop("fields", "_marks", *columns)
+
+
+def _computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row: Spark copies a plain expression into every filter that uses it."""
+    return F.explode(F.array(value))

@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from tapmart.functions.columns import ColumnOrName, as_column, or_zero
 from tapmart.operators.reshape import union_all
 from tapmart.schemas import LONG, struct_of
-from tapmart.session import hot_key_rows, shuffle_partitions
+from tapmart.session import hot_key_rows
 from tapmart.sources.catalog import literal_rows
 from tapmart.sources.scratch import materialize
 
 _RUN = "_run"
-# Runs are hashed to partitions, so several smaller ones per partition even out the load.
-_RUNS_PER_PARTITION = 4
 # How many rows of a key that is just hot are looked at to estimate its size.
 _PROBES = 100
 
@@ -118,7 +116,8 @@ class OrderedRows:
         if hot:
             hashes = F.broadcast(literal_rows(spark, list(zip(hot)), struct_of(_hash=LONG)))
             large, small = (runs.join(hashes, key_hash == F.col("_hash"), how) for how in ("left_semi", "left_anti"))
-            n_runs = ceil(sum(hot.values()) / n_rows * shuffle_partitions(spark) * _RUNS_PER_PARTITION)
+            # Runs are hashed to partitions, so they are made small enough for several to meet in one.
+            n_runs = ceil(2 * sum(hot.values()) / hot_rows)
             # Range bounds differ from one execution to the next, so the runs are stored too.
             cut = materialize(large.repartitionByRange(n_runs, *keys, *order).withColumn(_RUN, F.spark_partition_id()))
             runs = union_all([small, cut])

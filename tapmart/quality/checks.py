@@ -7,6 +7,7 @@ whole table and returns what fails. Register further tests with ``row_test`` and
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Literal, get_args
@@ -51,6 +52,14 @@ class Check:
         return self.table, self.label or self.test, self.column
 
 
+def parse_checks(text: str) -> tuple[dict[str, str], list[Check]]:
+    """Where each table lies and the checks on them, from TOML with ``[tables]`` and one ``[[check]]`` per check."""
+    declared = tomllib.loads(text)
+    checks = [Check(**fields) for fields in declared.get("check", [])]
+    used = {name for check in checks for name in (check.table, check.parent) if name is not None}
+    return {name: declared.get("tables", {}).get(name, name) for name in sorted(used)}, checks
+
+
 def row_test(name: str) -> Callable:
     """Register a function ``(column, **arguments) -> condition`` as the test ``name``."""
     return _registrar(ROW_TESTS, name)

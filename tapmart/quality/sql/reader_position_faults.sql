@@ -3,7 +3,12 @@ WITH taps AS (
            unnest([tapInStopsLon, tapOutStopsLon]) AS lon
     FROM trips_raw
 ),
-listed AS (FROM stop_register WHERE abs(stop_lat) <= 90 AND abs(stop_lon) <= 180 AND (stop_lat, stop_lon) <> (0, 0)),
+-- Parquet statistics leave out NaN, so DuckDB may skip a range test that NaN would fail.
+listed AS (
+    FROM stop_register
+    WHERE isfinite(stop_lat + stop_lon) AND abs(stop_lat) <= 90 AND abs(stop_lon) <= 180
+      AND (stop_lat, stop_lon) <> (0, 0)
+),
 readings AS (
     SELECT DISTINCT station_id, lat, lon, unnest([lat, lon]) AS y, unnest([lon, lat]) AS x,
            unnest([false, true]) AS swapped

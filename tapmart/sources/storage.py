@@ -50,7 +50,7 @@ class Table:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     fmt: str = "parquet"
-    upserts_per_review: int = 16
+    upserts_per_check: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -122,7 +122,7 @@ class Table:
     def _is_worth_rewriting(self) -> bool:
         """Waiting for a share of the rows to change keeps the cost of rewrites in proportion to the changes."""
         base, upserts = self._layers()
-        if not upserts or len(upserts) % self.upserts_per_review:
+        if not upserts or len(upserts) % self.upserts_per_check:
             return False
         return len(upserts) >= _MAX_UPSERTS or self._load(upserts).count() >= _REWRITE_SHARE * self._load(base).count()
 

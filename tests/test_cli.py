@@ -5,7 +5,7 @@ import pytest
 from tapmart.cli import main
 from tapmart.jobs import JOBS
 from tests.odd_tables import HEADER, csv_line
-from tests.support import rows_of, trip
+from tests.support import frame, rows_of, trip
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -34,3 +34,24 @@ def test_any_table_can_be_profiled(spark, data_dirs, tmp_path):
     table, output = f"{data_dirs['odd']}/route_stops.parquet", str(tmp_path / "profile")
     assert main(["profile", table, "--estimate", "--save-to", output], spark) == 0
     assert ("direction", 2) in rows_of(spark.read.parquet(output), "column_name", "distinct_estimate")
+
+
+@pytest.mark.parametrize(("severity", "exit_status"), [("warn", 0), ("error", 1)])
+def test_checks_can_be_declared_in_a_file(spark, warehouse, sources, tmp_path, severity, exit_status):
+    data_dir = sources(trips_raw=[trip("T1"), trip("T2", tap_in_id="S9")])
+    warehouse.table("stops").replace(frame(spark, "stop_id string", [["S1"]]))
+    declared = f"""
+        [tables]
+        bronze = "{data_dir}/trips_raw.parquet"
+
+        [[check]]
+        table = "bronze"
+        test = "relationships"
+        column = "tapInStops"
+        severity = "{severity}"
+        parent = "stops"
+        arguments.key = "stop_id"
+    """
+    (tmp_path / "nightly.toml").write_text(declared, encoding="utf-8")
+    assert main(["check", str(tmp_path / "nightly.toml"), "--target", warehouse.location], spark) == exit_status
+    assert rows_of(warehouse.table("nightly_failures").read(), "severity") == [(severity,)]

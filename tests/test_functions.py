@@ -67,8 +67,8 @@ def test_only_plain_spellings_count_as_numbers_or_times(spark):
 
 
 def test_spellings_of_a_name_have_one_plain_form(spark):
-    names = ["Évry  Gate", "ÉVRY-gate ", "?!", None]
-    assert values_of(spark, "name string", zip(names), plain_name("name")) == ["evry gate", "evry gate", None, None]
+    names = ["Évry  Gate", "E\u0301VRY-gate ", "Ｅｖｒｙ\u00a0Gate", "?!", None]
+    assert values_of(spark, "name string", zip(names), plain_name("name")) == [*["evry gate"] * 3, None, None]
     pairs = [("gate", "gate"), ("gate", "late"), ("gate", None)]
     assert values_of(spark, "a string, b string", pairs, similarity("a", "b")) == [1.0, 0.75, 0.0]
 

@@ -40,20 +40,20 @@ def test_a_repeated_batch_is_appended_once(spark, warehouse):
     assert rows_of(table.read()) == [("first", 1), ("second", 1)]
 
 
-@pytest.mark.parametrize("review", [2, 16])
-def test_upserts_insert_replace_and_delete_whether_or_not_the_table_is_rewritten(spark, tmp_path, review):
-    table = Table(spark, str(tmp_path), keys=["key"], upserts_per_review=review)
+@pytest.mark.parametrize("interval", [2, 16])
+def test_upserts_insert_replace_and_delete_whether_or_not_the_table_is_rewritten(spark, tmp_path, interval):
+    table = Table(spark, str(tmp_path), keys=["key"], upserts_per_check=interval)
     table.replace(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     table.upsert(pairs(spark, ("b", 2), ("c", 2), (None, 2)), "one")
     table.upsert(pairs(spark, ("a", 0), ("c", 3)), "two", delete_where=F.col("value") == 0)
     table.upsert(pairs(spark, ("c", 99)), "two")
     assert rows_of(table.read()) == [(None, 2), ("b", 2), ("c", 3)]
     assert rows_of(table.lookup(pairs(spark, ("a", 7), ("c", 7), ("z", 7)), ["key"])) == [("c", 3)]
-    assert len(table.folders()) == (1 if review == 2 else 3)
+    assert len(table.folders()) == (1 if interval == 2 else 3)
 
 
 def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), keys=["key"], upserts_per_review=1)
+    table = Table(spark, str(tmp_path), keys=["key"], upserts_per_check=1)
     table.replace(pairs(spark, *[(str(number), 0) for number in range(100)]))
     (base,) = table.folders()
     table.upsert(pairs(spark, ("7", 1)))
