@@ -28,27 +28,37 @@ def in_card_order(trips: DataFrame, columns: Sequence[str], within: Sequence[str
 
 
 def link_journeys(trips: DataFrame, max_wait_minutes: int = TRANSFER_MINUTES) -> DataFrame:
-    """One row per journey: a run of a card's trips, each starting soon after the one before has ended."""
+    """One row per journey: a series of a card's trips, each starting soon after the one before has ended.
+
+    A journey's totals are the card's running totals at its last trip less those at its first, so the
+    trips need no second shuffle to be grouped.
+    """
     ended = trips.withColumn("ended_at", F.greatest("tap_in_timestamp", "tap_out_timestamp"))
-    continues = F.col("tap_in_timestamp") <= F.col("previous_end") + minutes(max_wait_minutes)
-    legs = (
+    wait = minutes(max_wait_minutes)
+    opening = F.struct("tap_in_timestamp", "tap_in_id", "legs_before", "fares_before")
+    outer_legs = (
         in_card_order(ended, ["ended_at", "tap_in_id", "tap_out_id", "payment_amount"])
-        .with_measures(previous_end=previous("ended_at"))
-        .with_column("starts", F.when(continues, 0).otherwise(1))
-        .with_measures(earlier_starts=sum_before("starts"))
-    )
-    place = F.struct(*_TRIP_ORDER)
-    return (
-        legs.rows()
-        .groupBy("card_id", (F.col("earlier_starts") + F.col("starts")).alias("journey_no"))
-        .agg(
-            F.count("*").alias("legs"),
-            F.min("tap_in_timestamp").alias("started_at"),
-            F.max_by("ended_at", place).alias("ended_at"),
-            F.min_by("tap_in_id", place).alias("origin_id"),
-            F.max_by("tap_out_id", place).alias("destination_id"),
-            F.sum("payment_amount").alias("fare_total"),
+        .with_measures(
+            previous_end=previous("ended_at"),
+            next_start=following("tap_in_timestamp"),
+            legs_before=sum_before(F.lit(1)),
+            fares_before=sum_before("payment_amount"),
         )
+        .with_column("is_first", ~(F.col("tap_in_timestamp") <= F.col("previous_end") + wait).eqNullSafe(True))
+        .with_column("is_last", ~(F.col("next_start") <= F.col("ended_at") + wait).eqNullSafe(True))
+        .where(F.col("is_first") | F.col("is_last"))
+        .with_measures(last_opening=previous(opening), journeys_before=sum_before(F.col("is_last").cast("int")))
+        .with_column("first", F.when(F.col("is_first"), opening).otherwise(F.col("last_opening")))
+    )
+    return outer_legs.rows().where("is_last").selectExpr(
+        "card_id",
+        "journeys_before + 1 AS journey_no",
+        "legs_before + 1 - first.legs_before AS legs",
+        "first.tap_in_timestamp AS started_at",
+        "ended_at",
+        "first.tap_in_id AS origin_id",
+        "tap_out_id AS destination_id",
+        "fares_before + payment_amount - first.fares_before AS fare_total",
     )
 
 

@@ -28,8 +28,10 @@ _JOBS = (
     runs.warehouse_build,
     incremental.fact_merge_upsert,
     incremental.dim_cards_merge,
+    incremental.dim_station_merge,
     incremental.daily_revenue_restatement,
     history.card_history,
+    history.corridor_name_history,
     history.bank_settlement_daily,
     suites.silver_check_suite,
     suites.gold_check_suite,
@@ -84,6 +86,7 @@ _JOBS = (
     reach.rolling_unique_cards_approx,
     reach.corridor_shared_cards_approx,
     flows.origin_destination_matrix,
+    flows.journey_demand,
     flows.origin_destination_balancing,
     flows.stop_flow_rank,
     flows.station_corridor_bridge,

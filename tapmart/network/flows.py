@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapmart.analytics.dashboards import station_taps
+from tapmart.analytics.journeys import link_journeys
 from tapmart.analytics.ride_times import between_known_stops
 from tapmart.functions.columns import most_frequent
-from tapmart.functions.times import is_weekend
+from tapmart.functions.times import is_weekend, seconds_between
 from tapmart.operators.dedup import distinct_complete
 from tapmart.operators.fitting import fit_to_margins
 from tapmart.operators.graph import page_rank
 from tapmart.operators.reshape import unfold
-from tapmart.plans.silver import load_records, load_silver
+from tapmart.plans.silver import load_records, load_silver, load_trips
 from tapmart.schemas import UNKNOWN_ID
+from tapmart.sources.catalog import read_source
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
 
@@ -49,6 +51,25 @@ def demand_matrix(silver: DataFrame) -> DataFrame:
     return pairs.withColumn("reverse_trips", both_ways - outbound)
 
 
+def journey_matrix(journeys: DataFrame, route_stops: DataFrame) -> DataFrame:
+    """Whole journeys from each known stop to each other one, and whether any one corridor serves both."""
+    pairs = (
+        journeys.where((F.col("origin_id") != F.col("destination_id")) & ~F.lit(UNKNOWN_ID).isin(*map(F.col, PAIR)))
+        .groupBy(*PAIR)
+        .agg(
+            F.count("*").alias("journeys"),
+            F.count_if(F.col("legs") > 1).alias("journeys_with_change"),
+            F.avg(seconds_between("started_at", "ended_at")).alias("mean_seconds"),
+        )
+    )
+    served = route_stops.groupBy("stop_id").agg(F.collect_set("corridor_id"))
+    planned = pairs
+    for end in PAIR:
+        planned = planned.join(served.toDF(end, f"{end}_corridors"), end, "left")
+    has_direct_bus = F.arrays_overlap(*[f"{end}_corridors" for end in PAIR]).eqNullSafe(True)
+    return planned.select(*pairs.columns, has_direct_bus.alias("has_direct_bus"))
+
+
 def balanced_matrix(records: DataFrame, passes: int = 10) -> DataFrame:
     """The observed rides between stops, scaled to all tap-outs at the destination and all tap-ins at the origin."""
     cells = ride_counts(records).toDF("row", "column", "seed")
@@ -87,6 +108,11 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_matrix(load_silver(spark, data_dir, "transaction", columns))
 
 
+def journey_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop-to-stop demand across changes of bus, to find the pairs that deserve a direct route."""
+    return journey_matrix(link_journeys(load_trips(spark, data_dir)), read_source(spark, data_dir, "route_stops"))
+
+
 def origin_destination_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-to-stop table scaled up to all boardings, so that trips without a tap-out are accounted for."""
     return balanced_matrix(load_records(spark, data_dir))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapmart.functions.columns import ColumnOrName
-from tapmart.session import hot_key_rows, limit
+from tapmart.functions.columns import ColumnOrName, sql_name
+from tapmart.session import fits_broadcast, hot_key_rows
 from tapmart.sources.scratch import materialize
 
 _PLACE = "_place"
@@ -34,9 +34,10 @@ def keep_first_of_few(rows: DataFrame, keys: Sequence[str], order_by: Sequence[C
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
     repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1"))
-    n_repeated, most_rows = repeated.selectExpr("count(*)", "max(count)").first()
-    if n_repeated > limit(spark, "maxBroadcastKeys"):
-        has_hot_key = most_rows >= hot_key_rows(spark, rows.count())
+    sizes = repeated.selectExpr("count(*)", "zeroifnull(sum(count))", "zeroifnull(max(count))")
+    n_repeated, repeated_rows, most_rows = sizes.first()
+    if not fits_broadcast(spark, n_repeated):
+        has_hot_key = most_rows >= hot_key_rows(spark, repeated_rows)
         return keep_first(rows if has_hot_key else rows.repartition(*keys), keys, order_by)
     hashes, listed = F.broadcast(repeated.select("_hash")), key_hash == F.col("_hash")
     winners = keep_first(rows.join(hashes, listed, "left_semi"), keys, order_by)
@@ -59,4 +60,4 @@ def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:
 
 def require(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, NaN counts as a value."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return rows.where(" AND ".join(f"{sql_name(column)} IS NOT NULL" for column in columns))

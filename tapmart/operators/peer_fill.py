@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapmart.functions.columns import sql_name, sql_text
 from tapmart.operators.dedup import require
 from tapmart.operators.reshape import unfold
+from tapmart.session import fits_broadcast
 from tapmart.sources.scratch import materialize
 
 
@@ -24,6 +26,7 @@ class PeerFill:
 
     partners: Mapping[str, str]
     lookup: DataFrame
+    is_small: bool
 
     @classmethod
     def learn(cls, peers: DataFrame, partners: Mapping[str, str], match_nulls: bool = True) -> PeerFill:
@@ -32,22 +35,34 @@ class PeerFill:
         Different pairs must have no column in common. With ``match_nulls``, all rows whose partner is null
         are peers of each other; a row that lacks both sides then gets two that need not belong together.
         """
-        roles = [{"column": F.lit(column), "partner": partner, "value": column} for column, partner in partners.items()]
+        roles = [
+            {"_gap": F.expr(_gap_sql(column, partner)), "partner": partner, "value": column}
+            for column, partner in partners.items()
+        ]
         seen = unfold(_combinations(peers, partners), roles)
         seen = require(seen, "value") if match_nulls else require(seen, "value", "partner")
-        return cls(partners, materialize(seen.groupBy("column", "partner").agg(F.max("value").alias("value"))))
+        lookup = materialize(seen.groupBy("_gap").agg(F.max("value").alias("value")))
+        size = lookup.selectExpr("count(*)", "zeroifnull(sum(octet_length(_gap || value)))").first()
+        return cls(partners, lookup, fits_broadcast(peers.sparkSession, *size))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Fill the gaps in those paired columns that ``rows`` has. No fill sees the result of another."""
-        found = {column: f"_peer_{column}" for column in self.partners if column in rows.columns}
-        for column, value in found.items():
-            lookup = self.lookup.where(F.col("column") == column).drop("column").toDF("_partner", value)
-            rows = rows.join(lookup, F.col(self.partners[column]).eqNullSafe(F.col("_partner")), "left")
-            rows = rows.drop("_partner")
+        """Fill the gaps in the paired columns of ``rows``. No fill sees the result of another."""
+        found = {column: f"_peer_{column}" for column in self.partners}
+        for column, partner in self.partners.items():
+            gap, lookup = _gap_sql(column, partner), self.lookup.withColumnRenamed("value", found[column])
+            if self.is_small:
+                # A null key spares complete rows the search; in a shuffle it would send them all to one task.
+                gap, lookup = f"if({sql_name(column)} IS NULL, {gap}, NULL)", F.broadcast(lookup)
+            rows = rows.join(lookup, F.expr(f"_gap = {gap}"), "left").drop("_gap")
         filled = {column: F.coalesce(column, value) for column, value in found.items()}
         return rows.withColumns(filled).drop(*found.values())
 
 
+def _gap_sql(column: str, partner: str) -> str:
+    """SQL for one key that names the column to fill and the partner's value, so all fills share one broadcast."""
+    return f"concat_ws('=', {sql_text(sql_name(column))}, {sql_name(partner)})"
+
+
 def _combinations(rows: DataFrame, partners: Mapping[str, str]) -> DataFrame:
     """The distinct combinations within each pair, with the other pairs' columns null.
 

@@ -1,11 +1,14 @@
-"""The card office's change log as a dimension with history, and fares settled by that history."""
+"""Dimensions with history, for cards and corridors, and fares settled by the history of the cards."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.functions.times import date_of
+from tapmart.functions.columns import most_frequent
+from tapmart.functions.times import date_of, week_start
 from tapmart.operators.as_of import join_as_of
 from tapmart.operators.dedup import require
 from tapmart.operators.merge import latest
@@ -16,27 +19,39 @@ from tapmart.sources.storage import Warehouse
 TRACKED = ("card_bank_name", "customer_gender", "customer_birthdate")
 
 
-def card_versions(register: DataFrame) -> DataFrame:
-    """One row per card and period in which its tracked attributes did not change."""
-    entries = require(register, "card_id").select("card_id", "updated_at", "record_id", *TRACKED)
-    entries = latest(entries, ["card_id", "updated_at"], ["record_id"]).drop("record_id")
-    attributes = F.struct(*TRACKED)
-    versions = (
-        OrderedRows.of(entries, ["card_id"], ["updated_at"])
+def versions(states: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
+    """From one row per key and ``time`` to one per period in which the ``tracked`` attributes did not change."""
+    attributes = F.struct(*tracked)
+    periods = (
+        OrderedRows.of(states.select(key, time, *tracked), [key], [time])
         .with_measures(before=previous(attributes))
         .where(~attributes.eqNullSafe(F.col("before")))
-        .with_measures(earlier_versions=sum_before(F.lit(1)), valid_to=following("updated_at"))
+        .with_measures(earlier_versions=sum_before(F.lit(1)), valid_to=following(time))
     )
-    return versions.rows().select(
-        "card_id",
+    return periods.rows().select(
+        key,
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
-        *TRACKED,
-        F.col("updated_at").alias("valid_from"),
+        *tracked,
+        F.col(time).alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
 
 
+def card_versions(register: DataFrame) -> DataFrame:
+    """Each card's periods of unchanged bank, gender and birth year; of simultaneous records the last counts."""
+    entries = latest(require(register, "card_id"), ["card_id", "updated_at"], ["record_id"])
+    return versions(entries, "card_id", "updated_at", TRACKED)
+
+
+def corridor_versions(records: DataFrame) -> DataFrame:
+    """Each corridor's periods under one name. A week goes by its commonest name, which outvotes misspellings."""
+    named = require(records, "card_id", "corridor_id", "corridor_name", "tap_in_timestamp")
+    votes = named.groupBy("corridor_id", week_start("tap_in_timestamp").alias("week"), "corridor_name").count()
+    weeks = votes.groupBy("corridor_id", "week").agg(most_frequent("corridor_name", "count").alias("corridor_name"))
+    return versions(weeks, "corridor_id", "week", ["corridor_name"])
+
+
 def settlement(trips: DataFrame, register: DataFrame) -> DataFrame:
     """Trips and fares by date and by the bank that the register gives for the card at tap-in.
 
@@ -65,8 +80,13 @@ def settlement(trips: DataFrame, register: DataFrame) -> DataFrame:
 
 def card_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the card dimension with history from the change log."""
-    versions = card_versions(load_records(spark, data_dir, "card_register"))
-    return Warehouse(spark, target).publish("dim_card_history", versions)
+    register = load_records(spark, data_dir, "card_register")
+    return Warehouse(spark, target).publish("dim_card_history", card_versions(register))
+
+
+def corridor_name_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the corridor dimension with history, which shows renamings and each corridor's current name."""
+    return Warehouse(spark, target).publish("dim_corridor_history", corridor_versions(load_records(spark, data_dir)))
 
 
 def bank_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tapmart.functions.columns import or_zero
 from tapmart.operators.dedup import require
 from tapmart.operators.merge import latest, newer_than_stored, with_stored
 from tapmart.operators.reshape import union_all
-from tapmart.plans.gold import card_dimension, with_date_key
+from tapmart.plans.gold import Model, card_dimension, station_dimension, with_date_key
 from tapmart.plans.silver import load_records, load_trips, with_whole_fare
 from tapmart.schemas import DATE, INT, LONG, TEXT, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
@@ -30,7 +30,6 @@ MERGED_FACT = struct_of(
     feed_id=LONG,
     received_at=TIME,
 )
-_CARD_ATTRIBUTES = ("card_bank_name", "customer_birthdate")
 
 
 def exported_facts(trips: DataFrame) -> DataFrame:
@@ -62,20 +61,26 @@ def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
     return [feed.where(arrival.between(start, start + span - 1)) for start in range(first, last + 1, span)]
 
 
-def merge_cards(cards: Table, feed: DataFrame) -> DataFrame:
-    """Upsert the feed's cards so that the stored dimension equals a rebuild; returns the rows written.
+def merge_dimension(dimension: Table, members: DataFrame) -> DataFrame:
+    """Upsert ``members`` so that each attribute stays the greatest ever seen, as in a rebuild over all records.
 
-    Their ``merge_action`` is 'inserted' or 'updated'.
+    Returns the rows written, whose ``merge_action`` is 'inserted' or 'updated'.
     """
-    merged = {name: F.greatest(name, f"stored.{name}") for name in _CARD_ATTRIBUTES}
-    differs = F.struct(*_CARD_ATTRIBUTES) != F.struct(*[f"stored.{name}" for name in _CARD_ATTRIBUTES])
+    attributes = [column for column in members.columns if column not in dimension.keys]
+    merged = {name: F.greatest(name, f"stored.{name}") for name in attributes}
+    differs = F.struct(*attributes) != F.struct(*[f"stored.{name}" for name in attributes])
     action = F.when(F.col("stored").isNull(), "inserted").when(differs, "updated")
-    paired = with_stored(card_dimension(feed), cards).withColumns(merged)
+    paired = with_stored(members, dimension).withColumns(merged)
     changes = materialize(require(paired.withColumn("merge_action", action).drop("stored"), "merge_action"))
-    cards.upsert(changes.drop("merge_action"))
+    dimension.upsert(changes.drop("merge_action"))
     return changes
 
 
+def recorded_stations(records: DataFrame) -> DataFrame:
+    """The stations that the merged fact points at: those of all records with a card, without peer fill."""
+    return station_dimension(require(records, "card_id").fillna(UNKNOWN_ID, ["tap_in_id", "tap_out_id"]))
+
+
 def restate_revenue(revenue: Table, published_trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Bring stored daily revenue in line with ``published_trips`` as corrected by ``feed``.
 
@@ -107,10 +112,13 @@ def fact_merge_upsert(spark: SparkSession, data_dir: str, target: str | None = N
 
 def dim_cards_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the export's cards, upsert those of the feed, and say for each card what the merge did."""
-    cards = Warehouse(spark, target).table("dim_cards_merged", ["card_id"])
-    cards.replace(card_dimension(load_records(spark, data_dir)))
-    actions = merge_cards(cards, load_records(spark, data_dir, "trip_feed")).select("card_id", "merge_action")
-    return cards.read().join(actions, "card_id", "left").fillna({"merge_action": "unchanged"})
+    return _build_and_merge(Warehouse(spark, target).table("dim_cards_merged", ["card_id"]), card_dimension, data_dir)
+
+
+def dim_station_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the export's stations and upsert those of the feed, so that every merged trip finds its stations."""
+    stations = Warehouse(spark, target).table("dim_station_merged", ["station_id"])
+    return _build_and_merge(stations, recorded_stations, data_dir)
 
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -120,3 +128,11 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str, target: str |
     revenue = Warehouse(spark, target).table("daily_revenue", ["date_key"])
     revenue.replace(daily_revenue(trips))
     return restate_revenue(revenue, trips, load_records(spark, data_dir, "trip_feed"))
+
+
+def _build_and_merge(dimension: Table, model: Model, data_dir: str) -> DataFrame:
+    spark, keys = dimension.spark, list(dimension.keys)
+    dimension.replace(model(load_records(spark, data_dir)))
+    changes = merge_dimension(dimension, model(load_records(spark, data_dir, "trip_feed")))
+    actions = changes.select(*keys, "merge_action")
+    return dimension.read().join(actions, keys, "left").fillna({"merge_action": "unchanged"})

@@ -66,9 +66,12 @@ def estimated_profile(table: DataFrame) -> DataFrame:
 
     The sketches are merged in two steps, so that no task receives one from every task of the scan.
     """
-    columns = _by_place(table)
-    by_tasks = columns.groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    sketches = by_tasks.agg(F.expr(f"array({', '.join(map(_sketches, columns.schema))}) AS columns"))
+    fields = _by_place(table).schema.fields
+    # Values are hashed because the sketch takes few types and ignores empty text.
+    hashes = [f"if({field.name} IS NULL, NULL, xxhash64({field.name})) AS {field.name}_hash" for field in fields]
+    numbers = [f"{_finite(field.name)} AS {field.name}" for field in fields if isinstance(field.dataType, NumericType)]
+    prepared = _by_place(table).selectExpr(f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS tasks", *hashes, *numbers)
+    sketches = prepared.groupBy("tasks").agg(F.expr(f"array({', '.join(map(_sketches, fields))}) AS columns"))
     middle = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("numbers", _KLL_SIZE), F.lit(0.5))
     merged = (
         sketches.select(F.inline("columns"))
@@ -175,13 +178,13 @@ def _finite(column: str) -> str:
 
 
 def _sketches(field: StructField) -> str:
-    """SQL for a column's mergeable summary. Values are hashed, as the sketch takes few types and ignores empty text."""
-    name, least, greatest, numbers = field.name, "double(NULL)", "double(NULL)", "binary(NULL)"
+    """SQL for a column's mergeable summary."""
+    name, numeric = field.name, ("double(NULL)", "double(NULL)", "binary(NULL)")
     if isinstance(field.dataType, NumericType):
-        least, greatest = f"min({_finite(name)})", f"max({_finite(name)})"
-        numbers = f"kll_sketch_agg_double({_finite(name)}, {_KLL_SIZE})"
+        numeric = (f"min({name})", f"max({name})", f"kll_sketch_agg_double({name}, {_KLL_SIZE})")
+    least, greatest, numbers = numeric
     return f"""struct(
-        '{name}' AS place, count(*) AS n_rows, count({name}) AS n_values,
-        hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_HLL_BITS}) AS hashes,
+        '{name}' AS place, count(*) AS n_rows, count({name}_hash) AS n_values,
+        hll_sketch_agg({name}_hash, {_HLL_BITS}) AS hashes,
         {least} AS least, {greatest} AS greatest, {numbers} AS numbers
     )"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
-from tapmart.functions.columns import all_of
+from tapmart.functions.columns import all_of, sql_name
 from tapmart.operators.dedup import keep_first
 from tapmart.sources.catalog import no_rows, register_view
 from tapmart.sources.scratch import fresh_folder
@@ -56,6 +56,10 @@ class Table:
         """Whether any write has completed."""
         return bool(self._completed())
 
+    def was_replaced(self) -> bool:
+        """Whether the table starts from a full write rather than from nothing."""
+        return any(write.kind == _FULL for write in self._completed())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         self._write(rows, _FULL)
@@ -156,9 +160,9 @@ class Table:
     def _completed(self) -> list[_Write]:
         writes = []
         for marker in _glob(self.spark, f"{self.path}/{_WRITE}=*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            number, kind, batch, _ = name.removeprefix(f"{_WRITE}=").split(".")
-            writes.append(_Write(int(number), kind, batch, f"{self.path}/{name}"))
+            folder = marker.removesuffix("/_SUCCESS")
+            number, kind, batch, _ = folder.rpartition("=")[2].split(".")
+            writes.append(_Write(int(number), kind, batch, folder))
         return sorted(writes)
 
 
@@ -196,7 +200,8 @@ class Warehouse:
         """Name ``stored``, which is some columns of the rows that match ``where`` in a just replaced ``table``."""
         if self.database is not None:
             (folder,) = table.folders()
-            columns = ", ".join(f"`{column}`" for column in stored.columns)
+            columns = ", ".join(map(sql_name, stored.columns))
             query = f"SELECT {columns} FROM {self.fmt}.`{folder}` WHERE {where}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
         return register_view(stored, name)

@@ -16,6 +16,8 @@ from tapmart.streaming.live import LiveTable, cached, load_live_records
 def live_bronze(landing: str, warehouse: Warehouse, file_name: Column | None = None) -> LiveTable:
     """Append each CSV file that lands under ``landing`` to bronze and its quarantine, exactly once."""
     bronze = Bronze(warehouse)
+    if bronze.table.was_replaced():
+        raise ValueError(f"{bronze.table.path} was loaded in full; a stream would add the same files again")
     lines = stream_landing(warehouse.spark, landing, file_name)
     return LiveTable(bronze.table, lines, lambda batch_lines, batch: bronze.append(drop_headers(batch_lines), batch))
 

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tapmart.cli import main
@@ -12,6 +15,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["jobs"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(JOBS)
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"\[`(\w+)`\]", documented) == list(JOBS)
 
 
 def test_a_jobs_result_can_be_saved_as_a_table(spark, sources):

@@ -40,19 +40,19 @@ def small_keys_can_be_hot(spark):
 
 
 @pytest.mark.parametrize(
-    ("max_broadcast_keys", "min_hot_rows"),
-    [(1000, 1), (0, 5000), (0, 1)],
+    ("broadcast_limit", "min_hot_rows"),
+    [(10**6, 1), (0, 5000), (0, 1)],
     ids=["few repeats", "many repeats", "many repeats and a hot key"],
 )
-def test_every_way_of_keeping_the_first_row_agrees(spark, skewed, max_broadcast_keys, min_hot_rows):
+def test_every_way_of_keeping_the_first_row_agrees(spark, skewed, broadcast_limit, min_hot_rows):
     first = {}
     for key, value, place in rows_of(skewed, "key", "value", "place"):
         first.setdefault(key, (key, place, value))
-    limits = {"spark.tapmart.maxBroadcastKeys": max_broadcast_keys, "spark.tapmart.minHotRows": min_hot_rows}
+    limits = {"spark.tapmart.maxBroadcastBytes": broadcast_limit, "spark.tapmart.minHotRows": min_hot_rows}
     with settings(spark, limits):
         kept = keep_first_of_few(skewed.union(skewed.where("key = 7")), ["key"], ["value", "place"])
     assert rows_of(kept) == in_order(first.values())
-    assert ("BroadcastExchange" in plan_of(kept)) == (max_broadcast_keys > 0)
+    assert ("BroadcastExchange" in plan_of(kept)) == (broadcast_limit > 0)
 
 
 def test_measures_over_runs_equal_plain_windows(skewed):
@@ -108,12 +108,15 @@ def test_peer_fill_guesses_for_a_row_without_either_side_only_if_nulls_match(spa
     assert filled == [*[("R1", "One")] * 3, lacking_both, *[("R2", "Two")] * 2]
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+@pytest.mark.parametrize("broadcast_limit", [10**6, -1])
 def test_peer_fill_equals_the_greatest_value_in_a_window(spark, skewed, broadcast_limit):
     rows = skewed.selectExpr("place", "string(nullif(key, 1)) AS id", "string(value) AS name")
     greatest = [F.coalesce(column, F.max(column).over(Window.partitionBy(other))) for column, other in PAIRED.items()]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert rows_of(PeerFill.learn(rows, PAIRED).apply(rows)) == rows_of(rows.select("place", *greatest))
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.tapmart.maxBroadcastBytes")
+    with settings(spark, dict.fromkeys(limits, broadcast_limit)):
+        filled = PeerFill.learn(rows, PAIRED).apply(rows)
+        assert rows_of(filled) == rows_of(rows.select("place", *greatest))
+        assert ("BroadcastExchange" in plan_of(filled)) == (broadcast_limit > 0)
 
 
 @pytest.mark.parametrize("build", [conform, conform_repeated])

@@ -68,7 +68,6 @@ def test_a_table_that_was_never_written_is_missing_unless_its_schema_is_known(sp
 
 
 def test_published_tables_can_be_queried_through_the_catalog(spark, tmp_path):
-    spark.sql("CREATE DATABASE published")
     warehouse = Warehouse(spark, str(tmp_path), database="spark_catalog.published", fmt="orc")
     for value in (1, 2):
         warehouse.publish("numbers", pairs(spark, ("a", value)))

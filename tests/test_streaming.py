@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tapmart.jobs import JOBS
+from tapmart.plans.bronze import ingest_csv
 from tapmart.plans.silver import load_records
 from tapmart.sources.catalog import read_source
 from tapmart.sources.storage import Warehouse
@@ -114,3 +115,10 @@ def test_each_landed_file_is_loaded_once_across_a_failure(warehouse, tmp_path):
     for _ in range(2):
         ledger = layers.ingest_new_files(str(landing), warehouse)
         assert rows_of(ledger) == [(name, 2, 1, at("08:00"), at("08:00")) for name in ("a.csv", "b.csv")]
+
+
+def test_files_are_not_streamed_onto_a_full_load(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER, encoding="utf-8")
+    ingest_csv(str(tmp_path / "a.csv"), warehouse)
+    with pytest.raises(ValueError, match="loaded in full"):
+        layers.ingest_new_files(str(tmp_path), warehouse)

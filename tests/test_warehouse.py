@@ -12,6 +12,7 @@ from tapmart.plans.runs import rebuild, refresh_dashboards
 from tapmart.plans.silver import build_silver, load_silver, load_trips, silver_by_card
 from tapmart.schemas import INT, TEXT, struct_of
 from tapmart.sources.catalog import open_table, read_csv, read_source
+from tapmart.sources.storage import Warehouse
 from tests.odd_tables import HEADER, csv_line
 from tests.support import at, bronze_of, plan_of, records_of, rows_of, settings, trip
 
@@ -114,13 +115,15 @@ def test_a_blocked_run_keeps_the_marts_and_the_next_good_one_replaces_them(spark
     assert ("fct_transaction", True, 2, 0) in rows_of(undated.mart_status())
 
 
-def test_a_refresh_leads_from_files_to_the_dashboards(warehouse, tmp_path):
+def test_a_refresh_leads_from_files_to_the_dashboards(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "trip star"), database="refreshed")
     saturday = trip("T2", tap_in_timestamp=at("2025-05-03 10:00"), tap_out_id=None, payment_amount=2500.9)
     lines = [HEADER, csv_line(trip("T1")), csv_line(trip("T1")), csv_line(saturday), "T3,noise"]
     (tmp_path / "trips.csv").write_text("\n".join(lines), encoding="utf-8")
     run = refresh_dashboards(str(tmp_path / "trips.csv"), warehouse)
     assert not run.failed
-    assert rows_of(warehouse.table("dashboards").read()) == [
+    assert rows_of(spark.table("refreshed.bronze_quarantine"), "line") == [("T3,noise",)]
+    assert rows_of(spark.table("refreshed.dashboards")) == rows_of(warehouse.table("dashboards").read()) == [
         ("busiest_corridors", "1", 2),
         ("busiest_stops", "S1", 2),
         ("busiest_stops", "S2", 2),
@@ -145,9 +148,10 @@ def test_merging_does_not_depend_on_the_order_of_batches_or_their_repeats(spark,
 def test_merging_cards_again_changes_nothing(spark, warehouse):
     cards = warehouse.table("cards", ["card_id"])
     cards.replace(gold.card_dimension(records_of(spark, [{"card_id": 1, "card_bank_name": "north"}])))
-    feed = records_of(spark, [{"card_id": 1, "customer_birthdate": 1990}, {"card_id": 2}])
-    assert rows_of(incremental.merge_cards(cards, feed)) == [(1, "north", 1990, "updated"), (2, None, None, "inserted")]
-    assert rows_of(incremental.merge_cards(cards, feed)) == []
+    delivered = gold.card_dimension(records_of(spark, [{"card_id": 1, "customer_birthdate": 1990}, {"card_id": 2}]))
+    changes = incremental.merge_dimension(cards, delivered)
+    assert rows_of(changes) == [(1, "north", 1990, "updated"), (2, None, None, "inserted")]
+    assert rows_of(incremental.merge_dimension(cards, delivered)) == []
 
 
 def test_a_restatement_removes_an_emptied_date_and_can_be_repeated(spark, warehouse, sources):
