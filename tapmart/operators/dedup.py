@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName, sql_name
-from tapmart.session import fits_broadcast, hot_key_rows
+from tapmart.operators.sizing import dwarfs_broadcast, fits_broadcast, hot_keys
 from tapmart.sources.scratch import materialize
 
 _PLACE = "_place"
@@ -27,21 +27,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
 def keep_first_of_few(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """``keep_first`` for a wide, stored table in which most keys occur once.
 
-    A first pass shuffles only a hash of each key, to find those that repeat. If they are few enough to
-    broadcast, only their rows are shuffled and sorted; all others pass straight through, so the caller's
-    filters and column choice reach the scan. If not, the table is shuffled once, and sorted beforehand
-    only if a hot key makes that worthwhile. Keys that share a hash merely take the longer way.
+    If the keys that repeat are few enough to broadcast, only their rows are shuffled and sorted. All others
+    pass straight through, so the caller's filters and choice of columns reach the scan. If not, the table
+    is shuffled once; limiting it beforehand takes a sort, which is worthwhile only if some key is hot.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1"))
-    sizes = repeated.selectExpr("count(*)", "zeroifnull(sum(count))", "zeroifnull(max(count))")
-    n_repeated, repeated_rows, most_rows = sizes.first()
-    if not fits_broadcast(spark, n_repeated):
-        has_hot_key = most_rows >= hot_key_rows(spark, repeated_rows)
-        return keep_first(rows if has_hot_key else rows.repartition(*keys), keys, order_by)
-    hashes, listed = F.broadcast(repeated.select("_hash")), key_hash == F.col("_hash")
-    winners = keep_first(rows.join(hashes, listed, "left_semi"), keys, order_by)
-    return rows.join(hashes, listed, "left_anti").union(winners)
+    key_hash = F.xxhash64(*keys)
+    repeated = None if dwarfs_broadcast(rows) else _few_repeated(rows, key_hash)
+    if repeated is None:
+        return keep_first(rows if hot_keys(rows, keys) else rows.repartition(*keys), keys, order_by)
+    listed = key_hash == F.col("_hash")
+    winners = keep_first(rows.join(repeated, listed, "left_semi"), keys, order_by)
+    return rows.join(repeated, listed, "left_anti").union(winners)
+
+
+def _few_repeated(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The hashes that occur more than once, if they fit a broadcast. Keys that share one just take the longer way."""
+    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where("count > 1").drop("count"))
+    return F.broadcast(repeated) if fits_broadcast(rows.sparkSession, repeated.count()) else None
 
 
 def distinct_complete(rows: DataFrame, *columns: str) -> DataFrame:

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName, as_column, or_zero
 from tapmart.operators.reshape import union_all
+from tapmart.operators.sizing import hot_keys
 from tapmart.schemas import LONG, struct_of
-from tapmart.session import hot_key_rows
 from tapmart.sources.catalog import literal_rows
 from tapmart.sources.scratch import materialize
 
 _RUN = "_run"
-# How many rows of a key that is just hot are looked at to estimate its size.
-_PROBES = 100
 
 
 @dataclass(frozen=True)
@@ -100,7 +98,7 @@ def _neighbour(value: ColumnOrName, shift: Callable, outermost: Callable) -> Mea
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in ascending ``order`` within each of their non-null ``keys``; the order must have no ties."""
+    """Rows in ascending ``order`` within each of their non-null ``keys``; rows that tie come in any order."""
 
     runs: DataFrame
     keys: tuple[str, ...]
@@ -109,18 +107,16 @@ class OrderedRows:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Store ``rows`` and number the runs of the hot keys, of which there are at most two per partition."""
-        spark, runs = rows.sparkSession, materialize(rows)
-        key_hash, n_rows = F.xxhash64(*keys), runs.count()
-        hot_rows = hot_key_rows(spark, n_rows)
-        hot = _large_groups(runs, key_hash, hot_rows) if n_rows > hot_rows else {}
-        if hot:
-            hashes = F.broadcast(literal_rows(spark, list(zip(hot)), struct_of(_hash=LONG)))
-            large, small = (runs.join(hashes, key_hash == F.col("_hash"), how) for how in ("left_semi", "left_anti"))
+        runs = materialize(rows)
+        if hot := hot_keys(runs, keys):
+            hashes = F.broadcast(literal_rows(rows.sparkSession, list(zip(hot)), struct_of(_hash=LONG)))
+            is_hot = F.xxhash64(*keys) == F.col("_hash")
             # Runs are hashed to partitions, so they are made small enough for several to meet in one.
-            n_runs = ceil(2 * sum(hot.values()) / hot_rows)
+            n_runs = ceil(2 * sum(hot.values()))
+            ranged = runs.join(hashes, is_hot, "left_semi").repartitionByRange(n_runs, *keys, *order)
             # Range bounds differ from one execution to the next, so the runs are stored too.
-            cut = materialize(large.repartitionByRange(n_runs, *keys, *order).withColumn(_RUN, F.spark_partition_id()))
-            runs = union_all([small, cut])
+            cut = materialize(ranged.withColumn(_RUN, F.spark_partition_id()))
+            runs = union_all([runs.join(hashes, is_hot, "left_anti"), cut])
         return cls(runs, tuple(keys), tuple(order))
 
     def with_measures(self, **measures: Measure) -> OrderedRows:
@@ -160,13 +156,3 @@ class OrderedRows:
         window = Window.partitionBy(*self.keys).orderBy(_RUN)
         carried = [measure.over(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items()]
         return summaries.select(*self.keys, _RUN, *carried)
-
-
-def _large_groups(rows: DataFrame, group: Column, min_rows: float) -> dict[int, float]:
-    """The estimated sizes of the groups with at least ``min_rows``; the table has room for only so many.
-
-    An estimate will do, as it decides only how the work is divided and never the result.
-    """
-    share = min(_PROBES / min_rows, 1.0)
-    sizes = rows.select(group.alias("group")).sample(share, seed=0).groupBy("group").count()
-    return {group: count / share for group, count in sizes.where(F.col("count") >= min_rows * share).collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapmart.functions.columns import sql_name, sql_text
 from tapmart.operators.dedup import require
 from tapmart.operators.reshape import unfold
-from tapmart.session import fits_broadcast
+from tapmart.operators.sizing import fits_broadcast
 from tapmart.sources.scratch import materialize
 
 

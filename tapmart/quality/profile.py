@@ -18,7 +18,7 @@ from tapmart.operators.ordered import total
 from tapmart.operators.quantiles import accumulated, median
 from tapmart.operators.reshape import union_all
 from tapmart.schemas import DOUBLE, TEXT, struct_of
-from tapmart.sources.catalog import literal_rows, no_rows, read_source
+from tapmart.sources.catalog import literal_rows, no_rows, open_table, read_source, source_path
 
 # Sketch sizes for a standard error of 0.8% in distinct counts, and a median within 0.2% of the middle.
 _HLL_BITS, _KLL_SIZE = 14, 2000
@@ -113,13 +113,13 @@ def drift(base: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def bronze_profile(spark: SparkSession, data_dir: str, table: str = "trips_raw") -> DataFrame:
-    """The exact profile of the bronze table, or of another source table."""
-    return profile(read_source(spark, data_dir, table))
+    """The exact profile of the bronze table, or of any other table in the folder, under its own schema."""
+    return profile(open_table(spark, source_path(data_dir, table)))
 
 
 def bronze_profile_approx(spark: SparkSession, data_dir: str, table: str = "trips_raw") -> DataFrame:
     """A profile of the bronze table that is cheap enough to take after every load."""
-    return estimated_profile(read_source(spark, data_dir, table))
+    return estimated_profile(open_table(spark, source_path(data_dir, table)))
 
 
 def feed_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:

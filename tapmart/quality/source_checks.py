@@ -74,7 +74,11 @@ def check_not_null_bronze(spark: SparkSession, data_dir: str, target: str | None
     """Each bronze row once for every required value that it lacks."""
     failures = failed_row_tests(read_source(spark, data_dir, "trips_raw"), REQUIRED_VALUES)
     failures = failures.select("_check.column_name", "_check.severity", "transID", "payCardID", "tapInTime")
-    return Warehouse(spark, target).publish("required_values_failures", failures)
+    stored = Warehouse(spark, target).publish("required_values_failures", failures)
+    counts = dict(stored.groupBy("column_name").count().collect())
+    for check in REQUIRED_VALUES:
+        Result(check, counts.get(check.column, 0)).announce()
+    return stored
 
 
 def check_accepted_gender(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

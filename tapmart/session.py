@@ -25,15 +25,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# The sizes at which operators change their plan, unless the session sets ``spark.tapmart.<name>``.
-LIMITS = {
-    # The memory that a lookup table of measured size may take on each executor.
-    "maxBroadcastBytes": 200_000_000,
-    # Spreading a key with fewer rows than this over several tasks costs more time than it saves.
-    "minHotRows": 20_000,
-}
-_HASH_TABLE_ROW_BYTES = 64
-
 
 def build_session(
     name: str = "tapmart", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -49,23 +40,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int = 0) -> bool:
-    """Whether a narrow table with this many rows and this much text may be sent to every executor."""
-    return rows * _HASH_TABLE_ROW_BYTES + text_bytes <= _limit(spark, "maxBroadcastBytes")
-
-
-def hot_key_rows(spark: SparkSession, table_rows: int) -> float:
-    """The rows from which a key counts as hot: enough to fill half an average shuffle partition."""
-    return max(table_rows / shuffle_partitions(spark) / 2, _limit(spark, "minHotRows"))
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
-
-
-def _limit(spark: SparkSession, name: str) -> int:
-    """The session's value for one of the ``LIMITS``."""
-    return int(spark.conf.get(f"spark.tapmart.{name}", str(LIMITS[name])))

@@ -41,8 +41,8 @@ def small_keys_can_be_hot(spark):
 
 @pytest.mark.parametrize(
     ("broadcast_limit", "min_hot_rows"),
-    [(10**6, 1), (0, 5000), (0, 1)],
-    ids=["few repeats", "many repeats", "many repeats and a hot key"],
+    [(10**6, 1), (5000, 1), (0, 5000), (0, 1)],
+    ids=["few repeats", "many repeats", "a huge table", "a huge table with a hot key"],
 )
 def test_every_way_of_keeping_the_first_row_agrees(spark, skewed, broadcast_limit, min_hot_rows):
     first = {}
@@ -52,7 +52,8 @@ def test_every_way_of_keeping_the_first_row_agrees(spark, skewed, broadcast_limi
     with settings(spark, limits):
         kept = keep_first_of_few(skewed.union(skewed.where("key = 7")), ["key"], ["value", "place"])
     assert rows_of(kept) == in_order(first.values())
-    assert ("BroadcastExchange" in plan_of(kept)) == (broadcast_limit > 0)
+    assert ("BroadcastExchange" in plan_of(kept)) == (broadcast_limit == 10**6)
+    assert ("REPARTITION_BY_COL" in plan_of(kept)) == (min_hot_rows == 5000)
 
 
 def test_measures_over_runs_equal_plain_windows(skewed):
