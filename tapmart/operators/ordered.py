@@ -112,7 +112,7 @@ class OrderedRows:
             hashes = F.broadcast(literal_rows(rows.sparkSession, list(zip(hot)), struct_of(_hash=LONG)))
             is_hot = F.xxhash64(*keys) == F.col("_hash")
             # Runs are hashed to partitions, so they are made small enough for several to meet in one.
-            n_runs = ceil(2 * sum(hot.values()))
+            n_runs = ceil(4 * sum(hot.values()))
             ranged = runs.join(hashes, is_hot, "left_semi").repartitionByRange(n_runs, *keys, *order)
             # Range bounds differ from one execution to the next, so the runs are stored too.
             cut = materialize(ranged.withColumn(_RUN, F.spark_partition_id()))

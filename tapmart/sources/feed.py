@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapmart.schemas import FEED
 
-# A backlog is worked off in batches of at most this size, which also bounds what one key sends to a task.
+# A backlog is worked off in batches of at most this size, so that a failure repeats little.
 MAX_BATCH_BYTES = 8 * 2**30
 
 

@@ -9,8 +9,10 @@ from tapmart.operators.dedup import require
 from tapmart.plans.bronze import Bronze
 from tapmart.plans.silver import PARTNERS, fill_gaps, learn_peers, load_records, with_whole_fare
 from tapmart.sources.landing import drop_headers, stream_landing
+from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
-from tapmart.streaming.live import LiveTable, cached, load_live_records
+from tapmart.streaming.live import LiveTable, load_live_records
+from tapmart.streaming.repeats import tally, with_new_ids
 
 
 def live_bronze(landing: str, warehouse: Warehouse, file_name: Column | None = None) -> LiveTable:
@@ -38,12 +40,12 @@ def live_silver(feed: DataFrame, known: DataFrame, warehouse: Warehouse) -> Live
     silver = warehouse.table("silver_live", schema=clean(feed).schema)
     quarantine = warehouse.table("silver_live_quarantine")
 
-    def write(records: DataFrame, batch: str) -> None:
-        with cached(records):
-            silver.append(clean(records), batch)
-            quarantine.append(records.where(F.col("card_id").isNull()), batch)
+    def write(rows: DataFrame, batch: str) -> None:
+        records = materialize(tally(rows, "feed_id").where("is_new").drop("copies", "is_new"))
+        silver.append(clean(records), batch)
+        quarantine.append(records.where(F.col("card_id").isNull()), batch)
 
-    return LiveTable(silver, feed.dropDuplicates(["feed_id"]), write)
+    return LiveTable(silver, with_new_ids(feed, "feed_id"), write, "update")
 
 
 def stream_silver_cleaning(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -57,16 +57,6 @@ def load_live_records(spark: SparkSession, data_dir: str, files_per_batch: int |
     return to_records(stream_feed(spark, source_path(data_dir, "trip_feed"), files_per_batch))
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch while it is written to several tables; a lost part is computed again."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open; a stream copies them as it starts."""

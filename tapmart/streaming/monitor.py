@@ -9,11 +9,12 @@ from tapmart.functions.columns import any_of
 from tapmart.functions.times import hour_start, minutes
 from tapmart.operators.dedup import distinct_keys, require
 from tapmart.operators.merge import added_to_stored
-from tapmart.operators.reshape import union_all
 from tapmart.schemas import GENDERS, LONG, TAP_ROLES, TEXT, TIME, struct_of
 from tapmart.sources.catalog import read_source
+from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Warehouse
-from tapmart.streaming.live import LiveTable, cached, load_live_records
+from tapmart.streaming.live import LiveTable, load_live_records
+from tapmart.streaming.repeats import tally, with_new_ids
 
 LATE_AFTER_MINUTES = 24 * 60
 
@@ -43,24 +44,24 @@ def live_quality_report(feed: DataFrame, stop_register: DataFrame, warehouse: Wa
     """The hourly report. Each record that fails a test is also kept, once, in ``feed_check_failures``."""
     report = warehouse.table("feed_quality_live", ["hour_start"], _REPORT)
     failures = warehouse.table("feed_check_failures")
-    failure = F.when(any_of(map(F.col, _ERRORS + _WARNINGS)), F.struct("*")).alias("failure")
-    verdicts = flag_faults(feed, stop_register).select("feed_id", "received_at", *_FLAGS, failure)
+    fails = F.col("is_new") & any_of(map(F.col, _ERRORS + _WARNINGS))
 
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            failures.append(require(rows, "failure").select("failure.*"), batch)
-            report.upsert(_with_status(added_to_stored(_hourly(rows), report)), batch)
+        judged = flag_faults(tally(rows, "feed_id"), stop_register)
+        failure = F.when(fails, F.expr("struct(* EXCEPT (copies, is_new))")).alias("failure")
+        verdicts = materialize(judged.select("received_at", "copies", "is_new", *_FLAGS, failure))
+        failures.append(require(verdicts, "failure").select("failure.*"), batch)
+        report.upsert(_with_status(added_to_stored(_hourly(verdicts), report)), batch)
 
-    # A batch holds a verdict for each new record, and a row without a feed id for every delivery, new or not.
-    return LiveTable(report, union_all([verdicts.dropDuplicates(["feed_id"]), feed.select("received_at")]), write)
+    return LiveTable(report, with_new_ids(feed, "feed_id"), write, "update")
 
 
-def _hourly(rows: DataFrame) -> DataFrame:
-    records, deliveries = F.count("feed_id"), F.count_if(F.isnull("feed_id"))
-    return rows.groupBy(hour_start("received_at").alias("hour_start")).agg(
+def _hourly(verdicts: DataFrame) -> DataFrame:
+    records = F.count_if("is_new")
+    return verdicts.groupBy(hour_start("received_at").alias("hour_start")).agg(
         records.alias("records"),
-        (deliveries - records).alias("redeliveries"),
-        *[F.count_if(flag).alias(flag) for flag in _FLAGS],
+        (F.sum("copies") - records).alias("redeliveries"),
+        *[F.count_if(F.col("is_new") & F.col(flag)).alias(flag) for flag in _FLAGS],
     )
 
 

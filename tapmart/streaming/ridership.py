@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapmart.functions.times import floor_to_minutes, minutes
-from tapmart.operators.dedup import distinct_complete
+from tapmart.operators.merge import added_to_stored
 from tapmart.operators.reshape import unfold, union_all
-from tapmart.schemas import LONG, TIME, UNKNOWN_ID, struct_of
+from tapmart.schemas import LONG, TEXT, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Table, Warehouse
 from tapmart.streaming.live import LiveTable, load_live_records
+from tapmart.streaming.repeats import first_seen
 
+_CROWDING = struct_of(station_id=TEXT, window_start=TIME, boardings=LONG)
 _SESSIONS = struct_of(card_id=LONG, first_tap=TIME, last_tap=TIME, taps=LONG)
 
 
@@ -20,15 +22,15 @@ def live_crowding(
     feed: DataFrame, warehouse: Warehouse, span: str = "15 minutes", step: str = "5 minutes"
 ) -> LiveTable:
     """Boardings per known stop in sliding windows; a trip's repeated, early and full records count once."""
+    counts = warehouse.table("stop_crowding_live", ["station_id", "window_start"], _CROWDING)
+
+    def write(boardings: DataFrame, batch: str) -> None:
+        windows = boardings.select("tap_in_id", F.window("tap_in_timestamp", span, step))
+        arrived = windows.selectExpr("tap_in_id AS station_id", "window.start AS window_start", "1L AS boardings")
+        counts.upsert(added_to_stored(arrived, counts), batch)
+
     known = feed.where(F.col("tap_in_id") != UNKNOWN_ID)
-    counts = (
-        distinct_complete(known, "transaction_id", "tap_in_id", "tap_in_timestamp")
-        .groupBy("tap_in_id", F.window("tap_in_timestamp", span, step))
-        .count()
-        .selectExpr("tap_in_id AS station_id", "window.start AS window_start", "count AS boardings")
-    )
-    table = warehouse.table("stop_crowding_live", ["station_id", "window_start"], counts.schema)
-    return LiveTable(table, counts, table.upsert, "update")
+    return LiveTable(counts, first_seen(known, "transaction_id", "tap_in_id", "tap_in_timestamp"), write, "update")
 
 
 def live_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = 60) -> LiveTable:
@@ -42,7 +44,7 @@ def live_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = 60)
     def write(taps: DataFrame, batch: str) -> None:
         sessions.upsert(session_changes(taps, sessions, gap_minutes), batch, delete_where=F.col("taps") == 0)
 
-    return LiveTable(sessions, distinct_complete(feed, "card_id", "transaction_id", "tap_in_timestamp"), write)
+    return LiveTable(sessions, first_seen(feed, "card_id", "transaction_id", "tap_in_timestamp"), write, "update")
 
 
 def session_changes(taps: DataFrame, sessions: Table, gap_minutes: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tapmart.jobs import JOBS
 from tapmart.plans.bronze import ingest_csv
 from tapmart.plans.silver import load_records
 from tapmart.sources.catalog import read_source
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Table, Warehouse
 from tapmart.specs import spec_sql
 from tapmart.streaming import layers, monitor, ridership, trips
 from tapmart.streaming.live import load_live_records
@@ -97,6 +97,25 @@ def test_failing_records_are_stored_once(restarted, data_dirs):
         assert sum(row[test] for row in failures) == sum(count for (count,) in rows_of(report, test)) > 0
 
 
+def test_a_correction_counts_once_if_its_batch_fails_between_two_tables(spark, warehouse, tmp_path, monkeypatch):
+    def catch_up():
+        return trips.live_revenue(load_live_records(spark, str(tmp_path)), warehouse).catch_up()
+
+    def upsert_only_totals(table, *arguments, **options):
+        if not table.path.endswith("revenue_live"):
+            raise OSError("connection lost")
+        upsert(table, *arguments, **options)
+
+    upsert = Table.upsert
+    deliver(tmp_path, "first", [trip("T1", feed_id=1, received_at=at("09:00"))])
+    catch_up()
+    deliver(tmp_path, "second", [trip("T1", feed_id=2, received_at=at("10:00"), corridor_id="3F")])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="connection lost"):
+        broken.setattr(Table, "upsert", upsert_only_totals)
+        catch_up()
+    assert rows_of(catch_up(), "corridor_id", "trips", "revenue") == [("3F", 1, 4000)]
+
+
 def test_a_late_tap_joins_two_stored_sessions(spark, warehouse, tmp_path):
     for number, times in enumerate([("08:00", "10:00", "11:00:01"), ("09:00",)]):
         deliver(tmp_path, number, [trip(time, tap_in_timestamp=at(time)) for time in times])
