@@ -37,11 +37,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def is_finite(number: ColumnOrName) -> Column:
-    """False for NaN and the infinities; Spark orders NaN above infinity."""
-    return F.abs(number) < float("inf")
-
-
 def or_zero(number: ColumnOrName) -> Column:
     """Zero in place of null."""
     return F.coalesce(number, F.lit(0))

@@ -27,12 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = ("source", "target")
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(links.distinct())
-    stars = iterate(links.where("node <> parent"), _contract, _outside_stars, steps_per_write=1)
+    stars = iterate(links.where("node <> parent"), _toward_stars, _outside_stars, steps_per_write=1)
     everyone = unfold(links, [{"node": end, "parent": end} for end in ("node", "parent")])
     return everyone.union(stars).groupBy("node").agg(F.min("parent").alias("component"))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _toward_stars(links: DataFrame) -> DataFrame:
+    """Move each link up to its parent's lowest parent, then tie each node's parents to the lowest of them."""
+
     def lowest(of: DataFrame) -> DataFrame:
         return of.groupBy("node").agg(F.min("parent").alias("lowest"))
 

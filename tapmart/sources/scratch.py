@@ -1,6 +1,6 @@
 """Intermediate results, kept in the folder that all executors share.
 
-Nothing here lives on an executor, so losing one costs only the tasks that it was running. The
+Nothing here lives on an executor, so a job carries on from its last stored step if one is lost. The
 folders are never reused or removed; expire them with the rest of ``spark.checkpoint.dir``.
 """
 

@@ -79,17 +79,27 @@ def test_predicted_ride_times_beat_the_corridors_seconds_per_stop(spark, sample)
     assert sum(abs(row[2] - row[1]) for row in rows) < sum(abs(row[2] - row[1]) for row in held_out)
 
 
-def test_lapse_scores_rank_cards_at_least_as_well_as_idle_time(spark, sample):
+def checked_lapse_scores(spark, data_dir):
+    """The job's rows, once their cards, idle days and outcomes have been compared with brute force."""
     ages = defaultdict(set)
-    for card, time in distinct_rows(sample, "payCardID", "tapInTime"):
+    for card, time in distinct_rows(data_dir, "payCardID", "tapInTime"):
         ages[card].add((LAPSE_SPLIT - time.date()).days)
     before, after = set(range(1, 29)), set(range(-27, 1))
-    rows = rows_of(card_lapse_prediction(spark, sample))
+    rows = rows_of(card_lapse_prediction(spark, data_dir))
     assert [row[:3] for row in rows] == sorted(
         (card, min(its & before), its.isdisjoint(after)) for card, its in ages.items() if its & before
     )
-    _, idle, lapsed, scores = zip(*rows, strict=True)
-    assert 0 <= min(scores) <= max(scores) <= 1
+    assert rows and all(0 <= row[3] <= 1 for row in rows)
+    return rows
+
+
+def test_with_few_examples_lapse_scores_follow_idle_time(spark, data_dirs):
+    by_idle_time = sorted((idle, score) for _, idle, _, score in checked_lapse_scores(spark, data_dirs["odd"]))
+    assert by_idle_time == sorted(by_idle_time, key=lambda pair: pair[1])
+
+
+def test_lapse_scores_rank_cards_at_least_as_well_as_idle_time(spark, sample):
+    _, idle, lapsed, scores = zip(*checked_lapse_scores(spark, sample), strict=True)
     assert area_under_roc(scores, lapsed) >= area_under_roc(idle, lapsed)
 
     earlier = load_records(spark, sample).where(F.col("tap_in_timestamp").cast("date") < LAPSE_SPLIT)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tapmart.network.flows import origin_destination_balancing, stop_flow_rank
-from tapmart.network.identity import station_master_matching
+from tapmart.network.identity import station_crosswalk, station_master_matching
 from tapmart.network.routing import fastest_times_from_hub, fewest_buses_from_hub
 from tapmart.network.zones import stop_travel_zones
 from tapmart.operators.graph import cheapest_paths, connected_components
@@ -132,7 +132,9 @@ def test_matching_joins_recoded_and_misspelt_stops_but_keeps_twins_apart(spark,
         tap("X1", "Depot", 13.0),
         tap("X2", "Depot", 13.0004),
     ]
-    master = station_master_matching(spark, sources(trips_raw=taps, stop_register=[*register, {}]))
+    data_dir = sources(trips_raw=taps, stop_register=[*register, {}])
+    master = station_master_matching(spark, data_dir)
+    assert rows_of(station_crosswalk(spark, data_dir)) == rows_of(spark.table("station_crosswalk"))
     assert rows_of(master, "stop_id", "is_listed", "n_ids", "latest_id", "taps") == [
         ("S1", True, 2, "N1", 2), ("S2", True, 1, None, 1), ("S3", True, 1, None, 1), ("X1", False, 2, "X2", 2),
     ]
