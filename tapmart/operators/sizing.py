@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapmart.session import shuffle_partitions
+from tapmart.sources.scratch import materialize
 
 # The sizes at which plans change, unless the session sets ``spark.tapmart.<name>``.
 LIMITS = {
@@ -27,10 +28,26 @@ def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int = 0) -> bool:
     return rows * _HASH_TABLE_ROW_BYTES + text_bytes <= _limit(spark, "maxBroadcastBytes")
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Store the narrow side of a join and measure it; it is broadcast only if it fits.
+
+    If it does not, both sides of the join are plain shuffles, whose skewed partitions Spark splits.
+    """
+    stored = materialize(rows)
+    texts = [F.octet_length(name) for name, kind in stored.dtypes if kind == "string"]
+    arrays = [8 * F.array_size(name) for name, kind in stored.dtypes if kind.startswith("array")]
+    n_rows, *sizes = stored.agg(F.count("*"), *map(F.sum, texts + arrays)).first()
+    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, n_rows, sum(filter(None, sizes))) else stored
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """About how large a stored table is, going by its files; runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def dwarfs_broadcast(rows: DataFrame) -> bool:
-    """Whether even a hundredth of a stored table is too large to broadcast, going by its files; runs no job."""
-    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(stored_bytes)) > 100 * _limit(rows.sparkSession, "maxBroadcastBytes")
+    """Whether even a hundredth of a stored table is too large to broadcast."""
+    return stored_bytes(rows) > 100 * _limit(rows.sparkSession, "maxBroadcastBytes")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
