@@ -57,9 +57,9 @@ class Cells:
     high: np.ndarray
     offsets: np.ndarray
 
-    def nearest_shard(self, point: np.ndarray) -> int:
-        """The first shard of the nearest cell; 0 in an empty index."""
-        return self.offsets[box_distances(point, self.low, self.high).argmin()] if len(self.low) else 0
+    def nearest_shard(self, point: np.ndarray) -> int | None:
+        """The first shard of the nearest cell, if the index has any."""
+        return self.offsets[box_distances(point, self.low, self.high).argmin()] if len(self.low) else None
 
     def shards_within(self, point: np.ndarray, squared_radius: float) -> np.ndarray:
         """The shards of all cells that may hold a point that close."""
