@@ -23,8 +23,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 _WINDOW_WORDS = 5
 # Quantiles are exact up to this many documents, and within about 0.3% in rank beyond.
 _SKETCH_SIZE = 1024
-# A group with this many documents trusts its own quartiles as much as those of the next larger group.
-_PRIOR_DOCUMENTS = 100
+# A group with this many documents trusts its own quartiles as much as those of the next larger group, and one
+# with three times as many trusts them nine times as much.
+_PRIOR_DOCUMENTS = 30
 
 
 @dataclass(frozen=True)
@@ -184,7 +185,7 @@ def _quartiles(sketches: DataFrame, keys: Sequence[Column | str], signals: Seque
 
 def _leaning(signals: Sequence[Signal]) -> Column:
     """The quartiles in ``own``, drawn toward those in ``parent``."""
-    trust = F.col("own.documents") / (F.col("own.documents") + _PRIOR_DOCUMENTS)
+    trust = 1 / (1 + F.pow(_PRIOR_DOCUMENTS / F.col("own.documents"), 2))
 
     def blend(own: Column, parent: Column) -> Column:
         return trust * own + (1 - trust) * parent
