@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +22,10 @@ from tapmart.sources.scratch import materialize
 
 FORECAST_FROM = date(2025, 5, 18)
 
-_WEEK = timedelta(7)
-_HISTORY_DAYS = 56
-_HALF_LIFE_DAYS = 10
-_MAX_WEEKLY_CHANGE = 0.03
+# The ages at which a day counts half, for lasting levels and patterns and for a corridor's recent drift.
+_LEVEL_HALF_LIFE_DAYS, _DRIFT_HALF_LIFE_DAYS = 42, 10
+# The trend compares days this many weeks apart. It counts half with so many such days, and never passes the limit.
+_TREND_WEEKS, _TREND_PRIOR_DAYS, _MAX_WEEKLY_CHANGE = 4, 7, 0.03
 # How many expected boardings it takes before a corridor's own pattern counts half.
 _DAY_TYPE_PRIOR, _WEEKDAY_PRIOR, _RECENT_PRIOR = 100, 2000, 50
 
@@ -33,45 +33,63 @@ _DAY_TYPE_PRIOR, _WEEKDAY_PRIOR, _RECENT_PRIOR = 100, 2000, 50
 def forecast_boardings(daily: DataFrame, start: date, days: int = 14) -> DataFrame:
     """The ``actual`` and ``forecast`` boardings from ``start`` on, for each corridor that had some before.
 
-    ``daily`` holds the boardings per corridor and date, and should be stored. Only dates before ``start``
-    affect the forecast.
+    ``daily`` holds the boardings per corridor and date, and should be stored. All dates before ``start``,
+    and no others, affect the forecast.
     """
-    past = [start - timedelta(age) for age in range(_HISTORY_DAYS, 0, -1)]
-    totals = daily.where(F.col("date_key").between(past[0], past[-1])).groupBy("date_key").sum("boardings")
-    network = dict.fromkeys(past, 0) | dict(totals.collect())
+    network = dict(daily.where(F.col("date_key") < start).groupBy("date_key").sum("boardings").collect())
     network |= network_forecast(network, [start + timedelta(ahead) for ahead in range(days)])
 
     # Every corridor starts out with the network's figures, which the steps below scale down to its own.
+    figures = ", ".join(f"struct(DATE '{day}', double({total}))" for day, total in sorted(network.items()))
     series = (
         daily.where(F.col("date_key") < start)
         .select("corridor_id")
         .distinct()
-        .select("*", F.posexplode(F.lit([float(total) for total in network.values()])).alias("day", "forecast"))
-        .withColumn("date_key", F.date_add(F.lit(past[0]), "day"))
+        .selectExpr("corridor_id", f"inline(array({figures})) AS (date_key, forecast)")
         .join(daily, ["corridor_id", "date_key"], "left")
         .withColumn("actual", or_zero("boardings"))
     )
     age = F.datediff(F.lit(start), "date_key")
-    evenly, by_recency = F.when(age > 0, 1), F.when(age > 0, F.pow(0.5, age / _HALF_LIFE_DAYS))
-    series = _rescaled(series, [], evenly, prior=0)
-    series = _rescaled(series, [is_weekend("date_key")], evenly, _DAY_TYPE_PRIOR)
-    series = _rescaled(series, [F.weekday("date_key")], evenly, _WEEKDAY_PRIOR)
-    series = _rescaled(series, [], by_recency, _RECENT_PRIOR)
+    lasting = F.when(age > 0, F.pow(0.5, age / _LEVEL_HALF_LIFE_DAYS))
+    recent = F.when(age > 0, F.pow(0.5, age / _DRIFT_HALF_LIFE_DAYS))
+    series = _rescaled(series, [], lasting, prior=0)
+    series = _rescaled(series, [is_weekend("date_key")], lasting, _DAY_TYPE_PRIOR)
+    series = _rescaled(series, [F.weekday("date_key")], lasting, _WEEKDAY_PRIOR)
+    series = _rescaled(series, [], recent, _RECENT_PRIOR)
     return series.where(age <= 0).select("corridor_id", "date_key", "actual", "forecast")
 
 
 def network_forecast(totals: Mapping[date, int], future: Sequence[date]) -> dict[date, float]:
-    """For each future date, the median of the last four ``totals`` on its weekday, carried along the trend."""
-    comparable = [day for day in totals if totals[day] and totals.get(day - 4 * _WEEK)]
-    growth = 1.0
-    if len(comparable) >= 2 * _WEEK.days:
-        growth = median(totals[day] / totals[day - 4 * _WEEK] for day in comparable) ** (1 / 4)
-        growth = min(max(growth, 1 - _MAX_WEEKLY_CHANGE), 1 + _MAX_WEEKLY_CHANGE)
-    forecast = {}
-    for day in future:
-        same_weekday = sorted(past for past in totals if past.weekday() == day.weekday())[-4:]
-        forecast[day] = median(totals[past] * growth ** ((day - past) / _WEEK) for past in same_weekday)
-    return forecast
+    """For each future date, a weighted median of all earlier ``totals`` on its weekday, carried along the trend.
+
+    A day weighs less the older it is. It also weighs only as much as the share of all boardings that had
+    been made by then, so that a stray clock years back does not turn the time before the service into zeros.
+    """
+    if not totals:
+        return dict.fromkeys(future, 0.0)
+    ages = np.arange((future[0] - min(totals)).days, 0, -1)
+    counts = np.array([totals.get(future[0] - timedelta(age), 0) for age in ages.tolist()], float)
+    weights = 0.5 ** (ages / _LEVEL_HALF_LIFE_DAYS) * counts.cumsum() / counts.sum()
+
+    lag = _TREND_WEEKS * 7
+    comparable = lag + np.flatnonzero(counts[lag:] * counts[:-lag])
+    changes = np.log(counts[comparable] / counts[comparable - lag]) / _TREND_WEEKS
+    trust = len(changes) / (len(changes) + _TREND_PRIOR_DAYS)
+    growth = _MAX_WEEKLY_CHANGE * np.tanh(trust * _weighted_median(changes, weights[comparable]) / _MAX_WEEKLY_CHANGE)
+
+    def level(day: date) -> float:
+        weeks_since, days_off = np.divmod(ages + (day - future[0]).days, 7)
+        carried = counts * np.maximum(1 + growth * weeks_since, 0)
+        return _weighted_median(carried[days_off == 0], weights[days_off == 0])
+
+    return {day: level(day) for day in future}
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    """Interpolated between neighbouring values, so that every weight has some effect; 0 without values."""
+    order = np.argsort(values, kind="stable")
+    midpoints = weights[order].cumsum() - weights[order] / 2
+    return float(np.interp(weights.sum() / 2, midpoints, values[order])) if len(values) else 0.0
 
 
 def _rescaled(series: DataFrame, groups: Sequence[Column], weight: Column, prior: float) -> DataFrame:

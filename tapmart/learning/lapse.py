@@ -1,21 +1,22 @@
 """Which active cards will stop riding.
 
-The model goes back one period: it describes the cards that were active then, sees which of them have not
-ridden since, and fits a logistic regression to that. The same description of today's cards gives the score.
+The model goes back week by week through the whole history: it describes the cards that were active then,
+sees which of them did not ride in the period after, and fits one logistic regression to all those
+snapshots, the recent ones weighing most. The same description of today's cards gives the score.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.functions.columns import sum_if
-from tapmart.operators.dedup import distinct_complete
-from tapmart.plans.gold import with_date_key
+from tapmart.functions.times import date_of
+from tapmart.operators.dedup import require
 from tapmart.plans.silver import load_records
 from tapmart.sources.scratch import materialize
 
@@ -24,46 +25,58 @@ SCORE_ON = date(2025, 5, 4)
 # A card is active if it rode in the last period, and lapses if it does not ride in the next.
 PERIOD_DAYS = 28
 
-# With fewer examples of either outcome than this, idle time alone is the safer guide.
-_MIN_EXAMPLES = 10
+# How much the coefficients are shrunk with plenty of examples, and the number of examples at which that doubles.
+_RIDGE, _PRIOR_EXAMPLES = 0.01, 100
 
 
 def score_lapses(records: DataFrame, today: date) -> DataFrame:
     """Each card active before ``today``, with a ``lapse_score`` from earlier tap-ins only and whether it ``lapsed``."""
-    days = materialize(distinct_complete(with_date_key(records), "card_id", "date_key"))
-    examples = materialize(_active_cards(days.where(F.col("date_key") < today), today - timedelta(PERIOD_DAYS)))
-    score = F.round(_fit(examples), 6).alias("lapse_score")
-    return _active_cards(days, today).select("card_id", "days_idle", "lapsed", score)
-
-
-def _active_cards(days: DataFrame, today: date) -> DataFrame:
-    """The cards active on ``today``, with ``features`` from the days before it and the outcome from it on."""
-    age = F.datediff(F.lit(today), "date_key")
-    in_period = age.between(1, PERIOD_DAYS)
-    days_idle = F.min(F.when(in_period, age))
-    frequency = F.log1p(F.count_if(in_period))
-    features = [
+    age = F.datediff(F.lit(today), date_of("tap_in_timestamp"))
+    # The calendar bounds each card's set, however many trips the card has.
+    histories = require(records, "card_id").groupBy("card_id").agg(F.sort_array(F.collect_set(age)).alias("ages"))
+    histories = materialize(histories)
+    score = F.round(_fit(materialize(_snapshots(histories))), 6).alias("lapse_score")
+    return _described(histories).select("card_id", "days_idle", "lapsed", score)
+
+
+def _snapshots(histories: DataFrame) -> DataFrame:
+    """Each card as it was at every whole week back at which it was active and its outcome is known by today."""
+    weeks_after = F.transform("ages", lambda age: F.sequence(F.ceil((age - PERIOD_DAYS) / 7), F.floor((age - 1) / 7)))
+    then = histories.withColumn("weeks_back", F.explode(F.array_distinct(F.flatten(weeks_after))))
+    days_back = 7 * F.col("weeks_back")
+    known = then.where(days_back >= PERIOD_DAYS).withColumn("ages", F.transform("ages", lambda age: age - days_back))
+    return _described(known).select("features", "lapsed", F.pow(PERIOD_DAYS / days_back, 4).alias("weight"))
+
+
+def _described(histories: DataFrame) -> DataFrame:
+    """The active cards, with ``features`` from all their rides of positive age and the outcome from the others."""
+
+    def total(of_age: Callable[[Column], Column]) -> Column:
+        return F.aggregate(past, F.lit(0.0), lambda so_far, age: so_far + of_age(age).cast("double"))
+
+    past = F.filter("ages", lambda age: age > 0)
+    days_idle, frequency = F.array_min(past), F.log1p(total(lambda age: age <= PERIOD_DAYS))
+    features = F.array(
         F.log(days_idle),
         frequency,
         # A regular who has been away is a worse sign than an occasional rider who has.
         frequency * days_idle,
-        sum_if(in_period, F.exp(-age / 7)),
-        F.log1p(F.count_if(age.between(PERIOD_DAYS + 1, PERIOD_DAYS + 7))),
-    ]
-    cards = days.groupBy("card_id").agg(
-        days_idle.alias("days_idle"),
-        (~F.bool_or(age.between(1 - PERIOD_DAYS, 0))).alias("lapsed"),
-        F.array(*features).alias("features"),
+        total(lambda age: F.exp(-age / 7)),
+        F.log1p(total(lambda age: F.when(age > PERIOD_DAYS, F.pow(PERIOD_DAYS / age, 3)).otherwise(0))),
     )
-    return cards.where(F.isnotnull("days_idle"))
+    lapsed = ~F.exists("ages", lambda age: age.between(1 - PERIOD_DAYS, 0))
+    described = histories.withColumns({"days_idle": days_idle, "lapsed": lapsed, "features": features})
+    return described.where(F.col("days_idle") <= PERIOD_DAYS)
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The probability of lapsing, as an expression over ``features``."""
-    if min(examples.agg(F.count_if("lapsed"), F.count_if(~F.col("lapsed"))).first()) < _MIN_EXAMPLES:
+    """The probability of lapsing, as an expression over ``features``; without both outcomes, by idle time alone."""
+    n_outcomes, total_weight = examples.agg(F.count_distinct("lapsed"), F.sum("weight")).first()
+    if n_outcomes < 2:
         return F.col("days_idle") / (PERIOD_DAYS + 1)
-    labelled = examples.select(array_to_vector("features"), F.col("lapsed").cast("double")).toDF("features", "label")
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
+    labelled = examples.withColumns({"features": array_to_vector("features"), "label": F.col("lapsed").cast("double")})
+    ridge = _RIDGE * (1 + _PRIOR_EXAMPLES / total_weight)
+    model = LogisticRegression(regParam=ridge, weightCol="weight", tol=1e-4).fit(labelled)
     terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapmart.functions.columns import most_frequent, or_zero, sum_if
 from tapmart.operators.dedup import keep_first
 from tapmart.operators.reshape import unfold
 from tapmart.sources.scratch import iterate, materialize
 
-_REFINING_SWEEPS = 2
+# A gain below this share of the modularity may be a rounding error.
+_NEGLIGIBLE = 1e-9
+# If even the nodes with more than this share of the top gain spoil each other's moves, one moves alone.
+_MAX_SHARE = 0.5
 
 
 def communities(edges: DataFrame, seeds: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Each ``node`` of ``edges`` (``source``, ``target``, positive ``weight``) with its ``community``.
 
     ``seeds`` gives every node a first community. Communities are merged for as long as that raises the
-    modularity; then single nodes cross to the neighbouring community that suits them best. A higher
+    modularity; then nodes cross to the neighbouring community that suits them best, likewise. A higher
     ``resolution`` gives smaller communities. Direction is ignored, and the result is repeatable.
     """
     both_ways = [{"source": "source", "target": "target"}, {"source": "target", "target": "source"}]
@@ -29,9 +34,7 @@ def communities(edges: DataFrame, seeds: DataFrame, resolution: float = 1.0) ->
     chance = resolution / (members.agg(F.sum("degree")).first()[0] or 1)
 
     members = iterate(members, partial(_merge, links, chance), lambda nodes: nodes.where("moved"), steps_per_write=1)
-    for _ in range(_REFINING_SWEEPS):
-        members = materialize(_reassign(links, chance, members))
-    return members.select("node", "community")
+    return _refine(links, chance, members).select("node", "community")
 
 
 def _merge(links: DataFrame, chance: float, members: DataFrame) -> DataFrame:
@@ -60,14 +63,53 @@ def _merge(links: DataFrame, chance: float, members: DataFrame) -> DataFrame:
     )
 
 
-def _reassign(links: DataFrame, chance: float, members: DataFrame) -> DataFrame:
-    """Move every node to the neighbouring community with which it shares the most weight beyond chance."""
-    neighbours = _with_volumes(members).selectExpr("node AS target", "community AS option", "volume")
-    ties = links.join(neighbours, "target").groupBy(F.col("source").alias("node"), "option", "volume")
-    options = ties.agg(F.sum("weight").alias("weight")).join(members, "node")
-    others = F.col("volume") - F.when(F.col("option") == F.col("community"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - chance * F.col("degree") * others
-    return keep_first(options, ["node"], [gain.desc(), "option"]).selectExpr("node", "degree", "option AS community")
+def _refine(links: DataFrame, chance: float, members: DataFrame) -> DataFrame:
+    """Move nodes until no move of a single node would raise the modularity.
+
+    Nodes that move at once can undo each other's gains. A sweep that does not raise the modularity is
+    discarded and tried again with only the nodes that gain most; the one that gains most always succeeds.
+    """
+    state, share = _Sweep.of(links, chance, members), 0.0
+    while state.top_gain > _NEGLIGIBLE * abs(state.modularity):
+        moves = F.col("node") == state.top_node if share > _MAX_SHARE else F.col("gain") > share * state.top_gain
+        moved = state.nodes.withColumn("community", F.when(moves, F.col("option")).otherwise(F.col("community")))
+        trial = _Sweep.of(links, chance, moved)
+        if trial.modularity > state.modularity:
+            state, share = trial, 0.0 if share > _MAX_SHARE else share
+        elif share > _MAX_SHARE:
+            break
+        else:
+            share = (1 + share) / 2
+    return state.nodes
+
+
+class _Sweep(NamedTuple):
+    """Stored ``nodes`` with the best ``option`` of each and its ``gain``; the modularity is in units of weight."""
+
+    nodes: DataFrame
+    modularity: float
+    top_gain: float
+    top_node: object
+
+    @classmethod
+    def of(cls, links: DataFrame, chance: float, members: DataFrame) -> _Sweep:
+        sized = _with_volumes(members.select("node", "degree", "community"))
+        neighbours = links.join(sized.withColumnRenamed("node", "target"), "target")
+        offers = neighbours.selectExpr("source AS node", "community AS option", "volume", "weight")
+        offers = offers.union(sized.select("node", "community", "volume", F.lit(0)))
+        options = offers.groupBy("node", "option", "volume").agg(F.sum("weight").alias("weight"))
+        options = options.join(members.select("node", "degree", "community"), "node")
+
+        stays = F.col("option") == F.col("community")
+        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+        fit = F.col("weight") - chance * F.col("degree") * others
+        own_fit = sum_if(stays, fit)
+        nodes = options.groupBy("node", "degree", "community").agg(
+            most_frequent("option", fit).alias("option"), own_fit.alias("fit"), (F.max(fit) - own_fit).alias("gain")
+        )
+        nodes = materialize(nodes)
+        totals = nodes.agg(or_zero(F.sum("fit")), or_zero(F.max("gain")), most_frequent("node", "gain"))
+        return cls(nodes, *totals.first())
 
 
 def _with_volumes(members: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tapmart.learning.segments import rider_segments
 from tapmart.plans.silver import load_records, load_trips
 from tapmart.sources.scratch import materialize
 from tapmart.specs import spec_sql
-from tests.support import at, distinct_rows, rows_of, sql_over, trip
+from tests.support import at, distinct_rows, frame, rows_of, sql_over, trip
 
 SPLIT, LAPSE_SPLIT = datetime(2025, 5, 18), date(2025, 5, 4)
 IS_HELD_OUT = "tap_in_timestamp >= TIMESTAMP_NTZ '2025-05-18 00:00:00'"
@@ -93,9 +93,40 @@ def checked_lapse_scores(spark, data_dir):
     return rows
 
 
-def test_with_few_examples_lapse_scores_follow_idle_time(spark, data_dirs):
-    by_idle_time = sorted((idle, score) for _, idle, _, score in checked_lapse_scores(spark, data_dirs["odd"]))
-    assert by_idle_time == sorted(by_idle_time, key=lambda pair: pair[1])
+def test_odd_rows_get_valid_lapse_scores(spark, data_dirs):
+    checked_lapse_scores(spark, data_dirs["odd"])
+
+
+def lapse_scores(spark, *histories):
+    """The score of each card that is active, given the days before the split on which each card rode."""
+    midnight = datetime.combine(LAPSE_SPLIT, datetime.min.time())
+    rides = [(card, midnight - timedelta(age)) for card, ages in enumerate(histories) for age in ages]
+    scored = score_lapses(frame(spark, "card_id long, tap_in_timestamp timestamp_ntz", rides), LAPSE_SPLIT)
+    return dict(rows_of(scored, "card_id", "lapse_score"))
+
+
+def test_one_lapse_model_serves_few_and_many_examples_and_remembers_old_rides(spark):
+    regular, newcomer, returning, gone = range(3, 120, 2), [3], [3, 200], [31]
+    few, many = (lapse_scores(spark, newcomer, returning, *[regular] * n, *[gone] * n) for n in (2, 15))
+    for scores in (few, many):
+        assert scores[0] > scores[2] and scores[0] != scores[1]
+    assert lapse_scores(spark, newcomer, returning, *[regular] * 2, *[gone] * 2, range(70, 100)) != few
+
+
+def test_without_both_outcomes_lapse_scores_follow_idle_time(spark):
+    assert lapse_scores(spark, [1], [20]) == pytest.approx({0: 1 / 29, 1: 20 / 29}, abs=1e-6)
+
+
+def test_boardings_of_months_ago_still_shape_the_forecast_and_a_stray_clock_hardly_does(spark):
+    def forecast(*extra):
+        days = [(corridor, age, 100) for corridor in "AB" for age in range(1, 15)] + list(extra)
+        rows = [(corridor, SPLIT.date() - timedelta(age), boardings) for corridor, age, boardings in days]
+        daily = frame(spark, "corridor_id string, date_key date, boardings long", rows)
+        return fmean(row[3] for row in rows_of(forecast_boardings(daily, SPLIT.date())) if row[0] == "A")
+
+    assert forecast() == pytest.approx(100)
+    assert forecast(("B", 9000, 1)) == pytest.approx(100, rel=0.001)
+    assert forecast(*[("B", age, 200) for age in range(15, 90)]) < forecast(*[("B", age, 200) for age in range(15, 60)])
 
 
 def test_lapse_scores_rank_cards_at_least_as_well_as_idle_time(spark, sample):

@@ -13,6 +13,7 @@ from tapmart.network.flows import origin_destination_balancing, stop_flow_rank
 from tapmart.network.identity import station_crosswalk, station_master_matching
 from tapmart.network.routing import fastest_times_from_hub, fewest_buses_from_hub
 from tapmart.network.zones import stop_travel_zones
+from tapmart.operators.communities import communities
 from tapmart.operators.graph import cheapest_paths, connected_components
 from tests.support import at, distinct_rows, frame, ride_seconds, rows_of, trip
 
@@ -116,6 +117,24 @@ def test_zones_find_planted_districts_whatever_the_corridors(spark, sources):
     assert min(row.zone_containment for row in zones) == pytest.approx(80 / 82)
 
 
+def test_zones_end_only_when_no_stop_can_raise_the_modularity_by_moving(spark):
+    draw, weights = np.random.default_rng(3), np.zeros((24, 24))
+    edges = [(one, (one + step) % 24, int(draw.integers(1, 9))) for one in range(24) for step in (1, 2, 7)]
+    for one, other, weight in edges:
+        weights[one, other] = weights[other, one] = weight
+    surplus = weights - np.outer(weights.sum(axis=0), weights.sum(axis=0)) / weights.sum()
+
+    def modularity(zones):
+        return surplus[zones[:, None] == zones].sum()
+
+    seeds = frame(spark, "node int, community int", [(node, node % 5) for node in range(24)])
+    found = communities(frame(spark, "source int, target int, weight int", edges), seeds)
+    zones = np.array([zone for _, zone in rows_of(found)])
+    moves = [np.where(np.arange(24) == one, zones[other], zones) for one, other in np.argwhere(weights)]
+    assert max(map(modularity, moves)) <= modularity(zones) + 1e-9
+    assert modularity(zones) > modularity(np.arange(24) % 5)
+
+
 def test_matching_joins_recoded_and_misspelt_stops_but_keeps_twins_apart(spark, sources):
     def tap(stop, name, latitude, time="08:00"):
         position = {"tap_in_latitude": latitude, "tap_in_longitude": latitude and 78.0}
