@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tapmart.functions.times import is_weekend
 from tapmart.operators.dedup import require
 from tapmart.operators.ranking import top_k
-from tapmart.operators.reshape import join_dimension, union_all
-from tapmart.plans.gold import CARD_STAR, CORRIDOR_COLUMNS, STAR_COLUMNS, publish_models, with_date_key
-from tapmart.plans.silver import load_silver, load_trips, taps_of
+from tapmart.operators.reshape import union_all
+from tapmart.plans.gold import CARD_STAR, CORRIDOR_COLUMNS, STAR_COLUMNS, load_fares, publish_models, trip_fact
+from tapmart.plans.silver import load_silver, taps_of
 from tapmart.schemas import TAP_ROLES, UNKNOWN_ID
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 APRIL = 4
 
@@ -23,10 +23,9 @@ def revenue_by(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(F.count("*").alias("trips"), F.sum("payment_amount").alias("revenue"))
 
 
-def daily_revenue(fact: DataFrame, month: int | None = None) -> DataFrame:
-    """Trips and revenue for each date that has some; with ``month``, only in that month of any year."""
-    days = revenue_by(require(fact, "date_key"), "date_key")
-    return days if month is None else days.where(F.month("date_key") == month)
+def daily_revenue(fact: DataFrame) -> DataFrame:
+    """Trips and revenue for each date that has some."""
+    return revenue_by(require(fact, "date_key"), "date_key")
 
 
 def income_by_day_type(fact: DataFrame) -> DataFrame:
@@ -54,14 +53,17 @@ def station_taps(fact: DataFrame, *keys: str) -> DataFrame:
     return _count_taps(taps_of(fact, "id", keep=keys), *keys)
 
 
-def dashboard_data(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """All four dashboards in one long table of ``dashboard``, ``item`` and ``amount``, from a stored star."""
+def dashboard_data(fact: DataFrame, dates: DataFrame, routed: DataFrame | None = None) -> DataFrame:
+    """All four dashboards in one long table of ``dashboard``, ``item`` and ``amount``, from a stored star.
+
+    If the fact has no corridors, ``routed`` holds the same trips with the corridor that each one rode.
+    """
     days = daily_revenue(fact).join(dates, "date_key")
     day_type = F.when(F.col("is_weekend"), "weekend").otherwise("weekday")
     dashboards = {
         "daily_revenue_april": days.where(F.col("month") == APRIL).select(F.col("date_key").cast("string"), "revenue"),
         "income_weekend_weekday": days.groupBy(day_type).sum("revenue"),
-        "busiest_corridors": top_corridors(fact).select("corridor_id", "trips"),
+        "busiest_corridors": top_corridors(routed or fact).select("corridor_id", "trips"),
         "busiest_stops": top_stations(fact).select("station_id", "taps"),
     }
     return union_all(
@@ -69,20 +71,14 @@ def dashboard_data(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def with_station_corridor(fact: DataFrame, stations: DataFrame) -> DataFrame:
-    """Give a fact without corridors the one that the station dimension names for each known tap-in station."""
-    known = stations.where(F.col("station_id") != UNKNOWN_ID)
-    return join_dimension(fact, known, "tap_in_id", "station_id", {"corridor_id": "corridor_id"})
-
-
 def daily_revenue_april(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue for each day in April."""
-    return daily_revenue(with_date_key(load_trips(spark, data_dir)), APRIL)
+    return daily_revenue(load_fares(spark, data_dir, APRIL))
 
 
 def income_weekend_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total income on weekends against weekdays."""
-    return income_by_day_type(with_date_key(load_trips(spark, data_dir)))
+    return income_by_day_type(load_fares(spark, data_dir))
 
 
 def busiest_corridors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -100,11 +96,11 @@ def busiest_stops(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_k(_named_totals(spellings, "station_id", "station_name"), "taps", "station_id", k)
 
 
-def card_star_dashboards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def card_star_dashboards(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Build the card star and answer the four dashboards from it, which then describe each card's first trip."""
     silver = materialize(load_silver(spark, data_dir, "card", STAR_COLUMNS))
-    star = publish_models(CARD_STAR, silver, Warehouse(spark, target))
-    return dashboard_data(with_station_corridor(star["fct_transaction"], star["dim_station"]), star["dim_date"])
+    star = publish_models(CARD_STAR, silver, Warehouse.at(spark, target))
+    return dashboard_data(star["fct_transaction"], star["dim_date"], routed=trip_fact(silver))
 
 
 def _count_taps(taps: DataFrame, *keys: str) -> DataFrame:

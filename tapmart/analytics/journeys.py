@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapmart.analytics.shared_cards import mark_shared
 from tapmart.functions.columns import sum_if
 from tapmart.functions.times import minutes, seconds_between
 from tapmart.operators.dedup import distinct_keys, require
@@ -14,6 +15,7 @@ from tapmart.operators.ordered import OrderedRows, following, greatest_before, l
 from tapmart.plans.gold import with_date_key
 from tapmart.plans.silver import load_trips
 from tapmart.sources.catalog import read_source
+from tapmart.sources.scratch import materialize
 
 # The longest wait that still counts as a change of bus.
 TRANSFER_MINUTES = 30
@@ -62,6 +64,23 @@ def link_journeys(trips: DataFrame, max_wait_minutes: int = TRANSFER_MINUTES) ->
     )
 
 
+def personal_journeys(trips: DataFrame) -> DataFrame:
+    """``link_journeys``, unnumbered, except that each trip on a shared card is some stranger's own journey."""
+    columns = ("card_id", *_TRIP_ORDER, "tap_in_id", "tap_out_id", "tap_out_timestamp", "payment_amount")
+    timed = materialize(require(trips, "tap_in_timestamp").select(*columns))
+    marked = mark_shared(timed, timed)
+    single = marked.where("is_shared").selectExpr(
+        "card_id",
+        "1L AS legs",
+        "tap_in_timestamp AS started_at",
+        "greatest(tap_in_timestamp, tap_out_timestamp) AS ended_at",
+        "tap_in_id AS origin_id",
+        "tap_out_id AS destination_id",
+        "payment_amount AS fare_total",
+    )
+    return link_journeys(marked.where("NOT is_shared")).drop("journey_no").unionByName(single)
+
+
 def transfers(trips: DataFrame, max_wait_minutes: int = TRANSFER_MINUTES) -> DataFrame:
     """For each ordered pair of corridors, the changes from one straight to the other and the mean wait."""
     arrival = ["corridor_id", "tap_out_id", "tap_out_timestamp"]

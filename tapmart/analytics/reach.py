@@ -13,7 +13,7 @@ from tapmart.plans.gold import with_date_key
 from tapmart.plans.silver import load_records
 from tapmart.session import shuffle_partitions
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 # Sketches of 2 ** 14 entries have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -60,10 +60,10 @@ def shared_cards(records: DataFrame) -> DataFrame:
     )
 
 
-def rolling_unique_cards_approx(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def rolling_unique_cards_approx(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Store a daily sketch per corridor, and estimate its distinct cards over 1, 7 and 28 days from those."""
     sketches = daily_card_sketches(load_records(spark, data_dir))
-    return rolling_cards(Warehouse(spark, target).publish("daily_card_sketches", sketches))
+    return rolling_cards(Warehouse.at(spark, target).publish("daily_card_sketches", sketches))
 
 
 def corridor_shared_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:

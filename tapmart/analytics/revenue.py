@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tapmart.analytics.dashboards import daily_revenue, revenue_by
 from tapmart.functions.columns import sum_if
 from tapmart.functions.times import month_start
-from tapmart.plans.gold import with_date_key
-from tapmart.plans.silver import load_silver, load_trips
+from tapmart.plans.gold import load_fares
+from tapmart.plans.silver import load_silver
 
 # The attributes of the cube, each with the flag that marks its subtotals.
 _CUBE = {"month_start": "all_months", "corridor_id": "all_corridors", "card_bank_name": "all_banks"}
@@ -57,7 +57,7 @@ def cube(silver: DataFrame) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue as an unbroken series, with a seven-day mean, the weekly change and the month to date."""
-    return trend(daily_revenue(with_date_key(load_trips(spark, data_dir))))
+    return trend(daily_revenue(load_fares(spark, data_dir)))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: fct_transaction, dim_date, dim_station
+-- uses: fct_transaction, dim_date, silver_by_card
 SELECT 'daily_revenue_april' AS dashboard, date_key::VARCHAR AS item, sum(payment_amount)::BIGINT AS amount
 FROM fct_transaction JOIN dim_date USING (date_key)
 WHERE month = 4
@@ -9,8 +9,8 @@ FROM fct_transaction JOIN dim_date USING (date_key)
 GROUP BY is_weekend
 UNION ALL (
     SELECT 'busiest_corridors', corridor_id, count(*)
-    FROM fct_transaction JOIN dim_station ON station_id = tap_in_id
-    WHERE corridor_id <> '-1' AND station_id <> '-1'
+    FROM fct_transaction JOIN silver_by_card USING (card_id)
+    WHERE corridor_id <> '-1'
     GROUP BY corridor_id ORDER BY count(*) DESC, corridor_id LIMIT 10
 )
 UNION ALL (

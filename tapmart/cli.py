@@ -1,4 +1,4 @@
-"""The command line, for schedulers and for a look at a report. A failed rebuild or check exits with 1."""
+"""The command line, for schedulers and for a look at a report. If an error check fails, it exits with 1."""
 
 from __future__ import annotations
 
@@ -6,30 +6,30 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapmart.analytics.monthly import monthly_report
+from tapmart.functions.columns import sql_name
 from tapmart.jobs import JOBS
 from tapmart.plans.bronze import Bronze, ingest_csv
+from tapmart.plans.review import review_rebuild
 from tapmart.plans.runs import rebuild, refresh_dashboards
+from tapmart.plans.silver import Built, publish_silver_view
 from tapmart.quality.checks import parse_checks
+from tapmart.quality.failures import check_all_models
 from tapmart.quality.profile import estimated_profile, profile
-from tapmart.quality.runner import has_error, run_checks, summary
+from tapmart.quality.runner import run_checks, summary
 from tapmart.session import build_session
-from tapmart.sources.catalog import open_table, write_table
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.catalog import write_table
+from tapmart.sources.storage import Warehouse, open_table
 from tapmart.streaming.layers import ingest_new_files
 
 _PREVIEW_ROWS = 40
 
 
-class _Outcome(NamedTuple):
-    result: DataFrame
-    failed: bool = False
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
@@ -38,55 +38,68 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in JOBS.items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    outcome = arguments.action(spark or build_session(f"tapmart {arguments.command}"), arguments)
-    _deliver(outcome.result, arguments)
-    return int(outcome.failed)
+    spark = spark or build_session(f"tapmart {arguments.command}")
+    warehouse = Warehouse(spark, arguments.target, arguments.database, arguments.table_format)
+    _deliver(arguments.action(warehouse, arguments), arguments)
+    return int(bool(warehouse.failed_checks))
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
-    job = JOBS[arguments.job]
+def _run(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    job, data_dir = JOBS[arguments.job], arguments.data_dir
+    if arguments.built:
+        data_dir = Built(data_dir, Warehouse(warehouse.spark, arguments.built, fmt=warehouse.fmt))
     stores_tables = "target" in inspect.signature(job).parameters
-    return _Outcome(job(spark, arguments.data_dir, **({"target": arguments.target} if stores_tables else {})))
+    return job(warehouse.spark, data_dir, **({"target": warehouse} if stores_tables else {}))
 
 
-def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
-    warehouse = _warehouse(spark, arguments)
+def _ingest(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     (ingest_new_files if arguments.new_files else ingest_csv)(arguments.landing, warehouse)
-    return _Outcome(Bronze(warehouse).ledger())
+    return Bronze(warehouse).ledger()
 
 
-def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
-    warehouse = _warehouse(spark, arguments)
-    bronze = Bronze(warehouse)
-    if not arguments.source and not bronze.table.exists():
-        raise SystemExit(f"{warehouse.location} holds no bronze table; ingest one, or name a --source")
-    source = open_table(spark, arguments.source) if arguments.source else bronze.records()
-    run = rebuild(source, warehouse, arguments.grain)
-    return _Outcome(run.report(), run.failed)
+def _rebuild(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.review:
+        return review_rebuild(_bronze(warehouse, arguments), warehouse, arguments.grain)
+    return rebuild(_bronze(warehouse, arguments), warehouse, arguments.grain).report()
+
+
+def _failures(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    return check_all_models(_bronze(warehouse, arguments), warehouse)
+
+
+def _refresh(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    return refresh_dashboards(arguments.landing, warehouse).report()
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
-    run = refresh_dashboards(arguments.landing, _warehouse(spark, arguments))
-    return _Outcome(run.report(), run.failed)
+def _report(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    return monthly_report(warehouse, arguments.month and datetime.strptime(arguments.month, "%Y-%m").date())
 
 
-def _check(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
-    warehouse = _warehouse(spark, arguments)
+def _view(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    publish_silver_view(warehouse.spark, arguments.source, arguments.view, arguments.grain)
+    return warehouse.spark.sql(f"DESCRIBE {arguments.view}")
+
+
+def _check(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     places, checks = parse_checks(arguments.file.read_text(encoding="utf-8"))
-    tables = {}
+    spark, tables = warehouse.spark, {}
     for name, place in places.items():
         own = warehouse.table(name)
         tables[name] = own.read() if place == name and own.exists() else open_table(spark, place)
-    results = run_checks(checks, tables, warehouse.table(f"{arguments.file.stem}_failures"))
-    return _Outcome(summary(spark, results), has_error(results))
+    return summary(spark, run_checks(checks, tables, warehouse, f"{arguments.file.stem}_failures"))
 
 
-def _profile(spark: SparkSession, arguments: argparse.Namespace) -> _Outcome:
-    return _Outcome((estimated_profile if arguments.estimate else profile)(open_table(spark, arguments.table)))
+def _profile(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    table = open_table(warehouse.spark, arguments.table, warehouse.fmt)
+    return (estimated_profile if arguments.estimate else profile)(table)
 
 
-def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, arguments.target, arguments.database)
+def _bronze(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.source:
+        return open_table(warehouse.spark, arguments.source)
+    if not Bronze(warehouse).table.exists():
+        raise SystemExit(f"{warehouse.location} holds no bronze table; ingest one, or name a --source")
+    return Bronze(warehouse).records()
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -95,7 +108,8 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     elif arguments.save_to:
         result.write.save(arguments.save_to, arguments.format)
     else:
-        result.show(_PREVIEW_ROWS, truncate=40)
+        # Results have their keys first. Each task keeps only its top rows for this, so nothing is sorted whole.
+        result.orderBy(*map(sql_name, result.columns)).show(_PREVIEW_ROWS, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,11 +118,17 @@ def _parser() -> argparse.ArgumentParser:
     destination.add_argument("--save-as", metavar="TABLE", help="replace this catalog table with the result")
     destination.add_argument("--save-to", metavar="FOLDER", help="write the result to this new folder")
     output.add_argument("--format", default="parquet", help="the format of the saved result")
+    output.add_argument("--table-format", default="parquet", help="the format of stored tables")
+    output.add_argument("--database", help="give stored tables lasting names in this catalog database")
     warehouse = argparse.ArgumentParser(add_help=False, parents=[output])
     warehouse.add_argument("--target", required=True, help="the folder of the warehouse")
-    warehouse.add_argument("--database", help="also publish its tables as views in this catalog database")
+    source = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    source.add_argument("--source", help="bronze as a catalog table or path, if not the warehouse's own")
+    grain = argparse.ArgumentParser(add_help=False)
+    grain.add_argument("--grain", choices=("card", "transaction"), default="card")
 
     parser = argparse.ArgumentParser(prog="tapmart", description=__doc__)
+    parser.set_defaults(target=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs")
 
@@ -116,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="job")
     command.add_argument("data_dir", help="the folder of the source tables")
     command.add_argument("--target", help="where a job that stores tables keeps them")
+    command.add_argument("--built", metavar="FOLDER", help="read trips from this built trip star instead of bronze")
     command.set_defaults(action=_run)
 
     command = commands.add_parser("ingest", parents=[warehouse], help="load landed CSV files into bronze")
@@ -123,11 +144,22 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--new-files", action="store_true", help="append each file once instead of reloading all")
     command.set_defaults(action=_ingest)
 
-    command = commands.add_parser("rebuild", parents=[warehouse], help="rebuild and check silver and a star schema")
-    command.add_argument("--source", help="bronze as a catalog table or path, if not the warehouse's own")
-    command.add_argument("--grain", choices=("card", "transaction"), default="card")
+    command = commands.add_parser("rebuild", parents=[source, grain], help="rebuild and check silver and a star schema")
+    command.add_argument("--review", action="store_true", help="only list what would change in the marts")
     command.set_defaults(action=_rebuild)
 
+    command = commands.add_parser("failures", parents=[source], help="list what fails the card star's checks")
+    command.set_defaults(action=_failures)
+
+    command = commands.add_parser("report", parents=[warehouse], help="the corridor report from a built trip star")
+    command.add_argument("--month", metavar="YYYY-MM", help="only this month")
+    command.set_defaults(action=_report)
+
+    command = commands.add_parser("view", parents=[output, grain], help="publish silver as a view that follows bronze")
+    command.add_argument("source", help="bronze's name in the catalog")
+    command.add_argument("view", help="the view's name, with its database")
+    command.set_defaults(action=_view)
+
     command = commands.add_parser("refresh", parents=[warehouse], help="go from landed CSV files to the dashboards")
     command.add_argument("landing", help="the folder of the files")
     command.set_defaults(action=_refresh)

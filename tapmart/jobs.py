@@ -6,10 +6,22 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tapmart.analytics import capacity, dashboards, demand, journeys, reach, revenue, ride_times, riders
+from tapmart.analytics import (
+    capacity,
+    dashboards,
+    demand,
+    fare_caps,
+    journeys,
+    monthly,
+    reach,
+    release,
+    revenue,
+    ride_times,
+    riders,
+)
 from tapmart.learning import destinations, durations, forecast, lapse, misuse, segments
 from tapmart.network import flows, identity, routing, zones
-from tapmart.plans import gold, history, incremental, runs, silver
+from tapmart.plans import gold, history, incremental, publishing, runs, silver
 from tapmart.quality import audits, fares, freshness, landing, profile, source_checks, stops, suites
 from tapmart.streaming import layers, monitor, ridership, trips
 
@@ -26,6 +38,7 @@ _JOBS = (
     gold.fct_trip,
     gold.trips_with_stations,
     runs.warehouse_build,
+    publishing.warehouse_catalog_publish,
     incremental.fact_merge_upsert,
     incremental.dim_cards_merge,
     incremental.dim_station_merge,
@@ -65,6 +78,9 @@ _JOBS = (
     dashboards.card_star_dashboards,
     revenue.revenue_trend,
     revenue.revenue_cube,
+    monthly.monthly_report_from_gold,
+    fare_caps.fare_cap_simulation,
+    release.ridership_public_release,
     demand.corridor_peak_hours,
     demand.top_stops_per_corridor,
     demand.ridership_anomalies,

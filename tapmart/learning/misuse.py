@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapmart.analytics.journeys import in_card_order
 from tapmart.analytics.ride_times import MAX_SPEED_KMH
+from tapmart.analytics.shared_cards import mark_shared
 from tapmart.functions.columns import all_of, sum_if
 from tapmart.functions.geo import distance_m, has_fix
 from tapmart.functions.times import seconds_between
@@ -29,6 +30,7 @@ SIGN_WEIGHTS = {
     "foreign_bank_trips": 0.5,
 }
 UNREGISTERED_WEIGHT = 1.0
+_SIGNS_OF_SHARING = ("impossible_moves", "overlapping_trips")
 
 # A fare is usual on a corridor if at least this share of its trips pay it.
 _USUAL_FARE_SHARE = 0.05
@@ -41,7 +43,7 @@ _HALF_SCORE_EVIDENCE = 3.0
 
 
 def warning_signs(trips: DataFrame, register: DataFrame) -> DataFrame:
-    """For each card with a timed trip: its ``trips``, how many show each sign, and whether it ``is_registered``."""
+    """For each card with a timed trip: its ``trips``, how many show each sign, ``is_registered`` and ``is_shared``."""
     position, last_position = ("tap_in_latitude", "tap_in_longitude"), ("last.tap_in_latitude", "last.tap_in_longitude")
     no_tap_out = all_of(F.isnull(f"tap_out_{part}") for part in ("timestamp", "id", "name"))
     columns = ["card_bank_name", "corridor_id", "payment_amount", "tap_out_timestamp", "is_open", *position]
@@ -71,15 +73,20 @@ def warning_signs(trips: DataFrame, register: DataFrame) -> DataFrame:
     )
     registered = distinct_keys(register, "card_id").withColumn("is_registered", F.lit(True))
     cards = cards.join(registered, "card_id", "left").fillna({"is_registered": False})
+    cards = mark_shared(cards, ordered.rows())
     return cards.withColumn("foreign_bank_trips", F.expr("if(is_registered, foreign_bank_trips, 0)"))
 
 
 def score_misuse(trips: DataFrame, register: DataFrame) -> DataFrame:
-    """``warning_signs`` with a ``misuse_score`` from 0 to below 1 and the ``main_sign`` behind it, if any."""
+    """``warning_signs`` with a ``misuse_score`` from 0 to below 1 and the ``main_sign`` behind it, if any.
+
+    A card that many riders share is bound to be in several places at once, so those signs do not count against it.
+    """
     cards = materialize(warning_signs(trips, register))
     # Each card counts once here, so that a card shared by design does not set the standard.
     typical = cards.agg(*[F.avg(F.col(sign) / F.col("trips")).alias(sign) for sign in SIGN_WEIGHTS]).first()
     evidence = {sign: weight * _doublings(sign, typical[sign]) for sign, weight in SIGN_WEIGHTS.items()}
+    evidence |= {sign: F.when(F.col("is_shared"), 0.0).otherwise(evidence[sign]) for sign in _SIGNS_OF_SHARING}
     evidence["unregistered"] = F.when(F.col("is_registered"), 0.0).otherwise(UNREGISTERED_WEIGHT)
 
     total = sum(evidence.values())

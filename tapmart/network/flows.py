@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapmart.analytics.dashboards import station_taps
-from tapmart.analytics.journeys import link_journeys
+from tapmart.analytics.journeys import personal_journeys
 from tapmart.analytics.ride_times import between_known_stops
 from tapmart.functions.columns import most_frequent
 from tapmart.functions.times import is_weekend, seconds_between
@@ -18,7 +18,7 @@ from tapmart.plans.silver import load_records, load_silver, load_trips
 from tapmart.schemas import UNKNOWN_ID
 from tapmart.sources.catalog import read_source
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 PAIR = ("origin_id", "destination_id")
 
@@ -110,7 +110,7 @@ def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop-to-stop demand across changes of bus, to find the pairs that deserve a direct route."""
-    return journey_matrix(link_journeys(load_trips(spark, data_dir)), read_source(spark, data_dir, "route_stops"))
+    return journey_matrix(personal_journeys(load_trips(spark, data_dir)), read_source(spark, data_dir, "route_stops"))
 
 
 def origin_destination_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def stop_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_rank(load_records(spark, data_dir))
 
 
-def station_corridor_bridge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def station_corridor_bridge(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the many-to-many link between stations and corridors."""
     silver = load_silver(spark, data_dir, "transaction", ("corridor_id", "tap_in_id", "tap_out_id"))
-    return Warehouse(spark, target).publish("station_corridor_bridge", corridor_bridge(silver))
+    return Warehouse.at(spark, target).publish("station_corridor_bridge", corridor_bridge(silver))

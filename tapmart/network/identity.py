@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.functions.columns import or_zero
-from tapmart.functions.geo import has_fix
+from tapmart.functions.columns import or_zero, sum_if
+from tapmart.functions.geo import distance_m, has_fix
 from tapmart.functions.names import plain_name, similarity
 from tapmart.operators.dedup import keep_first, require
 from tapmart.operators.graph import connected_components
@@ -18,7 +18,7 @@ from tapmart.plans.silver import load_records, taps_of
 from tapmart.schemas import UNKNOWN_ID
 from tapmart.sources.catalog import read_source
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 # Two sightings are one stop if they lie on the same spot, or close together under similar names.
 SAME_SPOT_M = 20
@@ -103,16 +103,10 @@ def _sightings(records: DataFrame) -> DataFrame:
 
 
 def _sites(sightings: DataFrame, stop_register: DataFrame) -> DataFrame:
-    """One row per id, listed or seen, with the name and position that the list gives, or else most taps do."""
-    position = F.struct(F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude"))
-    listed = stop_register.select(
-        real_stop_id("stop_id").alias("id"),
-        F.col("stop_name").alias("name"),
-        F.when(has_fix(("stop_lat", "stop_lon")), position).alias("position"),
-        F.lit(True).alias("is_listed"),
-    )
-    seen = sightings.selectExpr("id", "seen_name AS name", "position", "false AS is_listed", "taps")
-    evidence = require(union_all([listed, seen]), "id").withColumn("name", F.nullif("name", F.lit("")))
+    """One row per id, listed or seen, with the name and position that its listing gives, or else most taps do."""
+    listed = _nearest_listings(sightings, stop_register).withColumn("is_listed", F.lit(True))
+    seen = sightings.selectExpr("id", "nullif(seen_name, '') AS name", "position", "false AS is_listed", "taps")
+    evidence = require(union_all([listed, seen]), "id")
     votes = evidence.groupingSets([("id", "name"), ("id", "position")], "id", "name", "position").agg(
         F.bool_or("is_listed").alias("is_listed"), or_zero(F.sum("taps")).alias("taps")
     )
@@ -125,6 +119,25 @@ def _sites(sightings: DataFrame, stop_register: DataFrame) -> DataFrame:
     return sites.withColumn("plain", plain_name("name"))
 
 
+def _nearest_listings(sightings: DataFrame, stop_register: DataFrame) -> DataFrame:
+    """One whole row of the list per id: the one nearest the id's taps, then the one whose name most of them show."""
+    position = F.struct(F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude"))
+    listings = stop_register.select(
+        real_stop_id("stop_id").alias("id"),
+        F.nullif("stop_name", F.lit("")).alias("name"),
+        F.when(has_fix(("stop_lat", "stop_lon")), position).alias("position"),
+    )
+    taps = sightings.selectExpr("id", "seen_name", "position AS seen_at", "taps")
+    distance = distance_m(*((f"{column}.latitude", f"{column}.longitude") for column in ("position", "seen_at")))
+    compared = listings.distinct().join(taps, "id", "left").groupBy(*listings.columns).agg(
+        # The logarithm keeps a few taps with wild coordinates from outweighing the rest.
+        F.sum(F.col("taps") * F.log1p(distance)).alias("remoteness"),
+        sum_if(F.col("seen_name") == F.col("name"), "taps").alias("named_taps"),
+    )
+    order = [F.isnull("position"), "remoteness", F.desc("named_taps"), F.desc("name"), "position"]
+    return keep_first(compared, ["id"], order).select(*listings.columns)
+
+
 def _preferred(column: str) -> Column:
     """A group's non-null value of ``column``: a listed one if there is any, then the one with the most taps."""
     return F.max(F.when(F.isnotnull(column), F.struct("is_listed", "taps", column)))[column]
@@ -177,10 +190,10 @@ def station_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(load_records(spark, data_dir))
 
 
-def station_master_matching(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def station_master_matching(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the table of physical stops, and the crosswalk that leads to it from what taps show."""
     matching = StopMatching.of(load_records(spark, data_dir), read_source(spark, data_dir, "stop_register"))
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.at(spark, target)
     warehouse.publish("station_crosswalk", matching.crosswalk())
     return warehouse.publish("station_master", matching.master())
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapmart.functions.columns import ColumnOrName, sql_name
-from tapmart.operators.sizing import dwarfs_broadcast, fits_broadcast, hot_keys
+from tapmart.operators.sizing import dwarfs_broadcast, fits_broadcast, hot_keys, stored_lookup
 from tapmart.sources.scratch import materialize
 
 _PLACE = "_place"
@@ -24,20 +24,41 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOr
     return rows.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
-def keep_first_of_few(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """``keep_first`` for a wide, stored table in which most keys occur once.
+def keep_first_of_few(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """``columns``, or all, of ``keep_first`` for a wide, stored table in which most keys occur once.
 
     If the keys that repeat are few enough to broadcast, only their rows are shuffled and sorted. All others
-    pass straight through, so the caller's filters and choice of columns reach the scan. If not, the table
-    is shuffled once; limiting it beforehand takes a sort, which is worthwhile only if some key is hot.
+    pass straight through, so the caller's filters and choice of columns reach the scan. If not, a few wanted
+    columns are shuffled alone, as long as the keys with a real tie can be expected to fit a broadcast. Failing
+    that, the table is shuffled once; limiting it beforehand takes a sort, which pays only if some key is hot.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash, columns = F.xxhash64(*keys), columns or rows.columns
     repeated = None if dwarfs_broadcast(rows) else _few_repeated(rows, key_hash)
-    if repeated is None:
-        return keep_first(rows if hot_keys(rows, keys) else rows.repartition(*keys), keys, order_by)
-    listed = key_hash == F.col("_hash")
-    winners = keep_first(rows.join(repeated, listed, "left_semi"), keys, order_by)
-    return rows.join(repeated, listed, "left_anti").union(winners)
+    if repeated is not None:
+        listed = key_hash == F.col("_hash")
+        winners = keep_first(rows.join(repeated, listed, "left_semi"), keys, order_by)
+        return rows.join(repeated, listed, "left_anti").union(winners).select(*columns)
+    if 4 * len(columns) <= len(order_by) and not dwarfs_broadcast(rows, times=1000):
+        return _keep_first_narrowly(rows, keys, order_by, columns)
+    return keep_first(rows if hot_keys(rows, keys) else rows.repartition(*keys), keys, order_by).select(*columns)
+
+
+def _keep_first_narrowly(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Settle each key by the first column of the order; only where rows tie in it and disagree is the rest read."""
+    key, wanted = F.struct(*keys), F.struct(*columns).alias("wanted")
+    digest = F.xxhash64(*columns, *map(F.isnull, columns))
+    lowest = F.min(F.struct(order_by[0], digest.alias("digest"), wanted))
+    highest = F.min(F.struct(order_by[0], F.bitwise_not(digest).alias("digest")))
+    agree = lowest["digest"] == F.bitwise_not(highest["digest"])
+    by_key = rows.groupBy(key.alias("_key")).agg(F.when(agree, lowest["wanted"]).alias("wanted"))
+    settled = materialize(by_key.withColumn("_key", F.when(F.isnull("wanted"), F.col("_key"))))
+    tied = stored_lookup(require(settled, "_key").select("_key"))
+    winners = keep_first(rows.join(tied, key == F.col("_key"), "left_semi"), keys, order_by)
+    return require(settled, "wanted").select("wanted.*").union(winners.select(*columns))
 
 
 def _few_repeated(rows: DataFrame, key_hash: Column) -> DataFrame | None:

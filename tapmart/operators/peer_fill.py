@@ -2,20 +2,19 @@
 
 As a SQL window, each fill is a shuffle and a sort of the whole table, with all rows of a busy stop in
 one task. Here the peers are first reduced to one lookup table, in a single pass. While that table is
-small enough to broadcast, the rows to be filled are not shuffled at all.
+small enough to broadcast, the rows to be filled are not shuffled at all; beyond that, only those with a gap are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.functions.columns import sql_name, sql_text
+from tapmart.functions.columns import any_of, sql_name, sql_text
 from tapmart.operators.dedup import require
-from tapmart.operators.reshape import unfold
 from tapmart.operators.sizing import fits_broadcast
 from tapmart.sources.scratch import materialize
 
@@ -35,11 +34,7 @@ class PeerFill:
         Different pairs must have no column in common. With ``match_nulls``, all rows whose partner is null
         are peers of each other; a row that lacks both sides then gets two that need not belong together.
         """
-        roles = [
-            {"_gap": F.expr(_gap_sql(column, partner)), "partner": partner, "value": column}
-            for column, partner in partners.items()
-        ]
-        seen = unfold(_combinations(peers, partners), roles)
+        seen = _combinations(peers, partners).selectExpr(_offers_sql(partners))
         seen = require(seen, "value") if match_nulls else require(seen, "value", "partner")
         lookup = materialize(seen.groupBy("_gap").agg(F.max("value").alias("value")))
         size = lookup.selectExpr("count(*)", "zeroifnull(sum(octet_length(_gap || value)))").first()
@@ -47,6 +42,12 @@ class PeerFill:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps in the paired columns of ``rows``. No fill sees the result of another."""
+        if self.is_small:
+            return self._joined(rows)
+        has_gap = any_of(map(F.isnull, self.partners))
+        return rows.where(~has_gap).unionByName(self._joined(rows.where(has_gap)))
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
         found = {column: f"_peer_{column}" for column in self.partners}
         for column, partner in self.partners.items():
             gap, lookup = _gap_sql(column, partner), self.lookup.withColumnRenamed("value", found[column])
@@ -58,6 +59,34 @@ class PeerFill:
         return rows.withColumns(filled).drop(*found.values())
 
 
+def peer_fill_sql(rows: str, peers: str, columns: Sequence[str], partners: Mapping[str, str]) -> str:
+    """``PeerFill`` with nulls matching, as one statement over two named tables, for a view with no stored part."""
+    pairs = ", ".join(f"({sql_name(one)}, {sql_name(other)})" for one, other in _pairs(partners))
+    combinations = f"SELECT {', '.join(map(sql_name, partners))} FROM {peers} GROUP BY GROUPING SETS ({pairs})"
+    has_gap = " OR ".join(f"{sql_name(column)} IS NULL" for column in partners)
+    filled, joins = {column: sql_name(column) for column in columns}, []
+    for number, (column, partner) in enumerate(partners.items()):
+        filled[column] = f"coalesce({sql_name(column)}, peer{number}.value)"
+        joins.append(f"LEFT JOIN _peers peer{number} ON peer{number}._gap = {_gap_sql(column, partner)}")
+    return f"""
+        WITH _peers AS (
+            SELECT _gap, max(value) AS value FROM (SELECT {_offers_sql(partners)} FROM ({combinations})) GROUP BY _gap
+        )
+        SELECT {", ".join(map(sql_name, columns))} FROM {rows} WHERE NOT ({has_gap})
+        UNION ALL
+        SELECT {", ".join(filled.values())} FROM {rows} {" ".join(joins)} WHERE {has_gap}
+    """
+
+
+def _offers_sql(partners: Mapping[str, str]) -> str:
+    """SQL that turns a row into the ``value`` that it offers for each ``_gap``."""
+    offers = (
+        f"struct({_gap_sql(column, partner)} AS _gap, {sql_name(partner)} AS partner, {sql_name(column)} AS value)"
+        for column, partner in partners.items()
+    )
+    return f"inline(array({', '.join(offers)}))"
+
+
 def _gap_sql(column: str, partner: str) -> str:
     """SQL for one key that names the column to fill and the partner's value, so all fills share one broadcast."""
     return f"concat_ws('=', {sql_text(sql_name(column))}, {sql_name(partner)})"
@@ -68,8 +97,12 @@ def _combinations(rows: DataFrame, partners: Mapping[str, str]) -> DataFrame:
 
     This is a hash aggregation; taking the maximum of a text column at once would sort every row.
     """
+    pairs = _pairs(partners)
+    return rows.groupingSets(pairs, *[column for pair in pairs for column in pair]).count()
+
+
+def _pairs(partners: Mapping[str, str]) -> list[tuple[str, ...]]:
     pairs = sorted({tuple(sorted(pair)) for pair in partners.items()})
-    columns = [column for pair in pairs for column in pair]
-    if len(set(columns)) < len(columns):
+    if len({column for pair in pairs for column in pair}) < 2 * len(pairs):
         raise ValueError(f"a column may belong to one pair only: {pairs}")
-    return rows.groupingSets(pairs, *columns).count()
+    return pairs

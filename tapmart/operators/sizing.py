@@ -28,16 +28,28 @@ def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int = 0) -> bool:
     return rows * _HASH_TABLE_ROW_BYTES + text_bytes <= _limit(spark, "maxBroadcastBytes")
 
 
-def stored_lookup(rows: DataFrame) -> DataFrame:
-    """Store the narrow side of a join and measure it; it is broadcast only if it fits.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure the narrow, stored side of a join, and have it broadcast only if it fits.
 
     If it does not, both sides of the join are plain shuffles, whose skewed partitions Spark splits.
     """
-    stored = materialize(rows)
+    spark = stored.sparkSession
+    if stored_bytes(stored) <= automatic_broadcast_bytes(spark):
+        return stored
     texts = [F.octet_length(name) for name, kind in stored.dtypes if kind == "string"]
     arrays = [8 * F.array_size(name) for name, kind in stored.dtypes if kind.startswith("array")]
     n_rows, *sizes = stored.agg(F.count("*"), *map(F.sum, texts + arrays)).first()
-    return F.broadcast(stored) if fits_broadcast(rows.sparkSession, n_rows, sum(filter(None, sizes))) else stored
+    return F.broadcast(stored) if fits_broadcast(spark, n_rows, sum(filter(None, sizes))) else stored
+
+
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """``broadcast_if_small`` for rows that are not stored yet."""
+    return broadcast_if_small(materialize(rows))
+
+
+def automatic_broadcast_bytes(spark: SparkSession) -> int:
+    """The stored size up to which Spark broadcasts a table of its own accord."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -45,9 +57,10 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def dwarfs_broadcast(rows: DataFrame) -> bool:
-    """Whether even a hundredth of a stored table is too large to broadcast."""
-    return stored_bytes(rows) > 100 * _limit(rows.sparkSession, "maxBroadcastBytes")
+def dwarfs_broadcast(rows: DataFrame, times: int = 100) -> bool:
+    """Whether a stored table is more than so many ``times`` too large to broadcast."""
+    spark = rows.sparkSession
+    return stored_bytes(rows) > times * max(_limit(spark, "maxBroadcastBytes"), automatic_broadcast_bytes(spark))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tapmart.operators.csv_records import parse_lines
 from tapmart.schemas import INT, TEXT, TRIPS, struct_of
+from tapmart.sources.catalog import register_view
 from tapmart.sources.landing import drop_headers, read_landing
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import View, Warehouse
 
 _LOADED, _REJECTED = "outcome = 'loaded'", "outcome = 'rejected'"
+_QUARANTINED = ("file_name", "line", "n_fields", "reason", "bad_column")
 _STORED = struct_of(
     file_name=TEXT,
     line=TEXT,
@@ -30,14 +32,18 @@ class Bronze:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "bronze") -> None:
-        self.warehouse, self.name = warehouse, name
-        self.table = warehouse.table(name, schema=_STORED, partition_by=["outcome"])
+        self.name = name
+        views = [
+            View(name, "The fare system's records as they landed.", TRIPS.names, _LOADED),
+            View(f"{name}_quarantine", "The landed lines that could not be read.", _QUARANTINED, _REJECTED),
+        ]
+        self.table = warehouse.table(name, schema=_STORED, partition_by=["outcome"], views=views)
 
     def replace(self, lines: DataFrame) -> DataFrame:
         """Load ``lines`` in place of all earlier ones, publish both parts by name, and return the records."""
         self.table.replace(_sorted_out(lines))
-        self.warehouse.expose(f"{self.name}_quarantine", self.quarantine(), self.table, _REJECTED)
-        return self.warehouse.expose(self.name, self.records().drop("file_name"), self.table, _LOADED)
+        register_view(self.quarantine(), f"{self.name}_quarantine")
+        return register_view(self.records().drop("file_name"), self.name)
 
     def append(self, lines: DataFrame, batch: str = "") -> None:
         """Load ``lines`` in addition to the earlier ones."""
@@ -49,7 +55,7 @@ class Bronze:
 
     def quarantine(self) -> DataFrame:
         """The rejected lines, with their raw text and what is wrong with them."""
-        return self.table.read().where(_REJECTED).select("file_name", "line", "n_fields", "reason", "bad_column")
+        return self.table.read().where(_REJECTED).select(*_QUARANTINED)
 
     def ledger(self) -> DataFrame:
         """For each file, how many lines were loaded and rejected, and the span of its loaded tap-ins."""

@@ -7,20 +7,20 @@ dimension of its own and stations are purely geographic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapmart.functions.times import date_of, is_weekend
+from tapmart.functions.times import date_of, is_weekend, month_start
 from tapmart.operators.dedup import require
 from tapmart.operators.reshape import conform, conform_repeated, join_dimension, unfold
-from tapmart.plans.silver import load_silver
+from tapmart.plans.silver import Built, load_silver, load_trips
 from tapmart.schemas import TAP_ROLES, UNKNOWN_ID, UNKNOWN_STATION
 from tapmart.session import concurrently
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 Model = Callable[[DataFrame], DataFrame]
 
@@ -109,14 +109,37 @@ TRIP_STAR: Mapping[str, Model] = {
     "dim_date": date_dimension,
     "fct_trip": trip_fact,
 }
+DESCRIPTIONS = {
+    "dim_cards": "One row per card, with its bank and its holder's birth year.",
+    "dim_station": "One row per station, with its position and one of its corridors.",
+    "dim_station_geographic": "One row per station, with its name and position.",
+    "dim_corridor": "One row per corridor, with its name.",
+    "dim_date": "One row per date with a tap, with its weekday and weekend flag.",
+    "fct_transaction": "Each card's first trip, with its fare, date and two stations.",
+    "fct_trip": "One row per trip, with its fare, date, corridor and two stations.",
+}
 
 
-def publish_models(models: Mapping[str, Model], silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def publish_models(models: Collection[str], silver: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace each model's table, side by side, from a stored ``silver``; returns the tables as stored."""
-    writes = [partial(warehouse.publish, name, model(silver)) for name, model in models.items()]
+    writes = [partial(publish_model, name, silver, warehouse) for name in models]
     return dict(zip(models, concurrently(warehouse.spark, writes), strict=True))
 
 
+def publish_model(name: str, silver: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace one table of either star. A fact is partitioned by month."""
+    period = month_start("date_key") if name.startswith("fct_") else None
+    return warehouse.publish(name, (CARD_STAR | TRIP_STAR)[name](silver), period, DESCRIPTIONS[name])
+
+
+def load_fares(spark: SparkSession, data_dir: str, month: int | None = None) -> DataFrame:
+    """Each trip's ``date_key`` and ``payment_amount``; with ``month``, only in that month of any year."""
+    if isinstance(data_dir, Built):
+        return data_dir.warehouse.table("fct_trip").read(month and (lambda period: F.month(period) == month))
+    fares = with_date_key(load_trips(spark, data_dir, ("tap_in_timestamp", "payment_amount")))
+    return fares.where(F.month("date_key") == month) if month else fares
+
+
 def wide_trips(fact: DataFrame, dates: DataFrame, corridors: DataFrame, stations: DataFrame) -> DataFrame:
     """The trip fact with its calendar, its corridor, and the station dimension in both roles."""
     wide = fact.select("transaction_id", "date_key", "payment_amount", "corridor_id", "tap_in_id", "tap_out_id")
@@ -136,46 +159,46 @@ def wide_trips(fact: DataFrame, dates: DataFrame, corridors: DataFrame, stations
     )
 
 
-def dim_cards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_cards(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the card star's card dimension."""
     silver = load_silver(spark, data_dir, "card", CARD_COLUMNS)
-    return Warehouse(spark, target).publish("dim_cards", card_dimension(silver))
+    return publish_model("dim_cards", silver, Warehouse.at(spark, target))
 
 
-def dim_station(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_station(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the card star's station dimension, which names one corridor per station."""
     silver = load_silver(spark, data_dir, "card", STATION_COLUMNS + CORRIDOR_COLUMNS)
-    return Warehouse(spark, target).publish("dim_station", station_dimension_with_corridor(silver))
+    return publish_model("dim_station", silver, Warehouse.at(spark, target))
 
 
-def dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_date(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the card star's calendar dimension."""
     silver = load_silver(spark, data_dir, "card", TIME_COLUMNS)
-    return Warehouse(spark, target).publish("dim_date", date_dimension(silver))
+    return publish_model("dim_date", silver, Warehouse.at(spark, target))
 
 
-def fct_transaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def fct_transaction(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the card star's fact, which holds each card's first trip."""
     silver = load_silver(spark, data_dir, "card", FACT_COLUMNS)
-    return Warehouse(spark, target).publish("fct_transaction", transaction_fact(silver))
+    return publish_model("fct_transaction", silver, Warehouse.at(spark, target))
 
 
-def dim_corridor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_corridor(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the trip star's corridor dimension."""
     silver = load_silver(spark, data_dir, "transaction", CORRIDOR_COLUMNS)
-    return Warehouse(spark, target).publish("dim_corridor", corridor_dimension(silver))
+    return publish_model("dim_corridor", silver, Warehouse.at(spark, target))
 
 
-def dim_station_geographic(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_station_geographic(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the trip star's station dimension."""
     silver = load_silver(spark, data_dir, "transaction", STATION_COLUMNS)
-    return Warehouse(spark, target).publish("dim_station_geographic", station_dimension(silver))
+    return publish_model("dim_station_geographic", silver, Warehouse.at(spark, target))
 
 
-def fct_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def fct_trip(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the trip star's fact, which holds every trip."""
     silver = load_silver(spark, data_dir, "transaction", TRIP_FACT_COLUMNS)
-    return Warehouse(spark, target).publish("fct_trip", trip_fact(silver))
+    return publish_model("fct_trip", silver, Warehouse.at(spark, target))
 
 
 def trips_with_stations(spark: SparkSession, data_dir: str) -> DataFrame:

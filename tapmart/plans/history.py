@@ -14,9 +14,11 @@ from tapmart.operators.dedup import require
 from tapmart.operators.merge import latest
 from tapmart.operators.ordered import OrderedRows, following, previous, sum_before
 from tapmart.plans.silver import load_records, load_trips
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.scratch import materialize
+from tapmart.sources.storage import Target, Warehouse
 
 TRACKED = ("card_bank_name", "customer_gender", "customer_birthdate")
+_MIN_SHARE_OF_WEEK = 0.1
 
 
 def versions(states: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -44,12 +46,28 @@ def card_versions(register: DataFrame) -> DataFrame:
     return versions(entries, "card_id", "updated_at", TRACKED)
 
 
-def corridor_versions(records: DataFrame) -> DataFrame:
-    """Each corridor's periods under one name. A week goes by its commonest name, which outvotes misspellings."""
+def corridor_weeks(records: DataFrame) -> DataFrame:
+    """Each corridor's weeks with their commonest name, its ``taps``, and whether the week ``is_supported``.
+
+    That takes a tenth of the taps of a usual week, both on the corridor and in the whole network. Readers with
+    a wrong clock put a few taps in weeks long past, and those must not pass for a renaming. A usual week is
+    the one that the average tap lies in, which such strays hardly move.
+    """
     named = require(records, "card_id", "corridor_id", "corridor_name", "tap_in_timestamp")
     votes = named.groupBy("corridor_id", week_start("tap_in_timestamp").alias("week"), "corridor_name").count()
-    weeks = votes.groupBy("corridor_id", "week").agg(most_frequent("corridor_name", "count").alias("corridor_name"))
-    return versions(weeks, "corridor_id", "week", ["corridor_name"])
+    winner = [most_frequent("corridor_name", "count").alias("corridor_name"), F.max("count").alias("taps")]
+    weeks = materialize(votes.groupBy("corridor_id", "week").agg(*winner))
+
+    needed = (_MIN_SHARE_OF_WEEK * F.sum(F.pow("taps", 2)) / F.sum("taps")).alias("needed")
+    network = weeks.groupBy("week").agg(F.sum("taps").alias("taps"))
+    in_service = network.select("week", (F.col("taps") >= network.select(needed).scalar()).alias("in_service"))
+    judged = weeks.join(weeks.groupBy("corridor_id").agg(needed), "corridor_id").join(in_service, "week")
+    return judged.select(*weeks.columns, F.expr("in_service AND taps >= needed AS is_supported"))
+
+
+def corridor_versions(weeks: DataFrame) -> DataFrame:
+    """Each corridor's periods under one name, from the supported ones of its ``corridor_weeks``."""
+    return versions(weeks.where("is_supported"), "corridor_id", "week", ["corridor_name"])
 
 
 def settlement(trips: DataFrame, register: DataFrame) -> DataFrame:
@@ -78,15 +96,17 @@ def settlement(trips: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def card_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def card_history(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Rebuild the card dimension with history from the change log."""
     register = load_records(spark, data_dir, "card_register")
-    return Warehouse(spark, target).publish("dim_card_history", card_versions(register))
+    return Warehouse.at(spark, target).publish("dim_card_history", card_versions(register))
 
 
-def corridor_name_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Rebuild the corridor dimension with history, which shows renamings and each corridor's current name."""
-    return Warehouse(spark, target).publish("dim_corridor_history", corridor_versions(load_records(spark, data_dir)))
+def corridor_name_history(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
+    """Rebuild the corridor dimension with history, which shows renamings, and list the weeks too thin to count."""
+    warehouse, weeks = Warehouse.at(spark, target), corridor_weeks(load_records(spark, data_dir))
+    warehouse.publish("corridor_unsupported_weeks", weeks.where("NOT is_supported").drop("is_supported"))
+    return warehouse.publish("dim_corridor_history", corridor_versions(weeks))
 
 
 def bank_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:

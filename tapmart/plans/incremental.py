@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tapmart.analytics.dashboards import daily_revenue
 from tapmart.functions.columns import or_zero
-from tapmart.operators.dedup import require
+from tapmart.operators.dedup import distinct_complete, require
 from tapmart.operators.merge import latest, newer_than_stored, with_stored
 from tapmart.operators.reshape import union_all
+from tapmart.operators.sizing import broadcast_if_small
 from tapmart.plans.gold import Model, card_dimension, station_dimension, with_date_key
 from tapmart.plans.silver import load_records, load_trips, with_whole_fare
 from tapmart.schemas import DATE, INT, LONG, TEXT, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Table, Warehouse
+from tapmart.sources.storage import Table, Target, View, Warehouse
 
 TRIP_KEY = ("transaction_id",)
 # Which of a trip's delivered records holds. Both are null for trips from the export, so any delivery beats them.
@@ -84,14 +85,19 @@ def recorded_stations(records: DataFrame) -> DataFrame:
 def restate_revenue(revenue: Table, published_trips: DataFrame, feed: DataFrame) -> DataFrame:
     """Bring stored daily revenue in line with ``published_trips`` as corrected by ``feed``.
 
-    Only dates whose figures differ are written or removed; they are returned with their old and new
-    figures. The new ones are totals, not differences, so repeating the restatement changes nothing.
+    Only the dates that corrected trips have had are totalled again, so store the trips partitioned by date.
+    Dates whose figures differ are written or removed, and returned with their old and new figures. The new
+    ones are totals, not differences, so repeating the restatement changes nothing.
     """
-    corrections = materialize(latest(delivered_facts(feed), TRIP_KEY, DELIVERY).select(*published_trips.columns))
-    current = published_trips.join(corrections, list(TRIP_KEY), "left_anti").unionByName(corrections)
+    delivered, key = delivered_facts(feed), list(TRIP_KEY)
+    corrections = materialize(latest(delivered, key, DELIVERY).select(*published_trips.columns))
+    corrected = broadcast_if_small(corrections.select(*key))
+    dates = published_trips.join(corrected, key, "left_semi").select("date_key").union(delivered.select("date_key"))
+    touched = F.col("date_key").isin([day for (day,) in distinct_complete(dates, "date_key").collect()])
+    current = published_trips.where(touched).join(corrected, key, "left_anti").unionByName(corrections)
     figures = ("old_trips", "new_trips", "old_revenue", "new_revenue")
     states = [
-        revenue.read().withColumnsRenamed({"trips": "old_trips", "revenue": "old_revenue"}),
+        revenue.read().where(touched).withColumnsRenamed({"trips": "old_trips", "revenue": "old_revenue"}),
         daily_revenue(current).withColumnsRenamed({"trips": "new_trips", "revenue": "new_revenue"}),
     ]
     compared = union_all(states).groupBy("date_key").agg(*[or_zero(F.sum(name)).alias(name) for name in figures])
@@ -101,31 +107,37 @@ def restate_revenue(revenue: Table, published_trips: DataFrame, feed: DataFrame)
     return changed
 
 
-def fact_merge_upsert(spark: SparkSession, data_dir: str, target: str | None = None, batches: int = 2) -> DataFrame:
+def fact_merge_upsert(
+    spark: SparkSession, data_dir: str, target: Target = None, batches: int = 2, name: str = "fct_trip_merged"
+) -> DataFrame:
     """Store the export's trips, then merge the feed's new trips, late trips and corrections batch by batch."""
-    fact = Warehouse(spark, target).table("fct_trip_merged", TRIP_KEY)
+    shown = [column for column in MERGED_FACT.names if column != "received_at"]
+    view = View(name, "One row per trip: the export's, or the feed's latest delivery of it.", shown)
+    fact = Warehouse.at(spark, target).table(name, TRIP_KEY, views=[view])
     fact.replace(exported_facts(load_trips(spark, data_dir)))
     for batch in arrival_batches(load_records(spark, data_dir, "trip_feed"), batches):
         merge_facts(fact, batch)
-    return fact.read().drop("received_at")
+    return fact.read().select(*shown)
 
 
-def dim_cards_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_cards_merge(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Store the export's cards, upsert those of the feed, and say for each card what the merge did."""
-    return _build_and_merge(Warehouse(spark, target).table("dim_cards_merged", ["card_id"]), card_dimension, data_dir)
+    cards = Warehouse.at(spark, target).table("dim_cards_merged", ["card_id"])
+    return _build_and_merge(cards, card_dimension, data_dir)
 
 
-def dim_station_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def dim_station_merge(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Store the export's stations and upsert those of the feed, so that every merged trip finds its stations."""
-    stations = Warehouse(spark, target).table("dim_station_merged", ["station_id"])
+    stations = Warehouse.at(spark, target).table("dim_station_merged", ["station_id"])
     return _build_and_merge(stations, recorded_stations, data_dir)
 
 
-def daily_revenue_restatement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def daily_revenue_restatement(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Publish daily revenue from the export, then restate the dates that the feed changes."""
     trips = exported_facts(load_trips(spark, data_dir)).select("transaction_id", "date_key", "payment_amount")
-    trips = materialize(trips)
-    revenue = Warehouse(spark, target).table("daily_revenue", ["date_key"])
+    warehouse = Warehouse.at(spark, target)
+    trips = warehouse.table("revenue_trips", partition_by=["date_key"]).replace(trips.hint("rebalance", "date_key"))
+    revenue = warehouse.table("daily_revenue", ["date_key"])
     revenue.replace(daily_revenue(trips))
     return restate_revenue(revenue, trips, load_records(spark, data_dir, "trip_feed"))
 

@@ -18,13 +18,13 @@ from tapmart.analytics.dashboards import dashboard_data
 from tapmart.operators.reshape import union_all
 from tapmart.plans.bronze import ingest_csv
 from tapmart.plans.gold import CARD_STAR, TRIP_STAR, Model, publish_models
-from tapmart.plans.silver import Grain, build_silver
+from tapmart.plans.silver import FILLED, SILVER_COLUMNS, Grain, build_silver, publish_silver
 from tapmart.quality.checks import Check
 from tapmart.quality.runner import Result, has_error, run_checks
 from tapmart.quality.suites import CARD_STAR_CHECKS, GOLD_FAILURES, SILVER_CHECKS, SILVER_FAILURES, TRIP_STAR_CHECKS
 from tapmart.schemas import BOOLEAN, INT, LONG, TEXT, struct_of
 from tapmart.sources.catalog import literal_rows, read_source
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -77,15 +77,20 @@ def rebuild(bronze: DataFrame, warehouse: Warehouse, grain: Grain = "card") -> R
     """Rebuild silver and, unless an error check fails there, the star of that grain.
 
     Silver is stored once, so all marts see the same rows. A blocked run leaves the previous marts in
-    place; failures in gold are reported, and the new tables stay.
+    place; failures in gold are reported, and the new tables stay. The trip star comes with ``dashboards``.
     """
     models, gold_checks = _STARS[grain]
-    written = {"silver": warehouse.publish("silver", build_silver(bronze, grain))}
-    results = run_checks(SILVER_CHECKS, written, warehouse.table(SILVER_FAILURES))
+    has_all_trips = grain == "transaction"
+    silver = build_silver(bronze, grain, (*SILVER_COLUMNS, FILLED) if has_all_trips else SILVER_COLUMNS)
+    written = {"silver": publish_silver("silver", silver, grain, warehouse)}
+    results = run_checks(SILVER_CHECKS, written, warehouse, SILVER_FAILURES)
     if not has_error(results):
         written |= publish_models(models, written["silver"], warehouse)
-        results += run_checks(gold_checks, written, warehouse.table(GOLD_FAILURES))
-    run = Run(warehouse, list(models), written, results)
+        results += run_checks(gold_checks, written, warehouse, GOLD_FAILURES)
+        if has_all_trips:
+            data = dashboard_data(written["fct_trip"], written["dim_date"])
+            written["dashboards"] = warehouse.publish("dashboards", data, description="The four dashboards' figures.")
+    run = Run(warehouse, [*models, "dashboards"] if has_all_trips else list(models), written, results)
     if run.failed:
         log.error("the run in %s failed its checks after writing %s", warehouse.location, ", ".join(written))
     return run
@@ -93,17 +98,12 @@ def rebuild(bronze: DataFrame, warehouse: Warehouse, grain: Grain = "card") -> R
 
 def refresh_dashboards(landing: str, warehouse: Warehouse, file_name: Column | None = None) -> Run:
     """From the CSV files under ``landing`` through bronze and the trip star to the table ``dashboards``."""
-    run = rebuild(ingest_csv(landing, warehouse, file_name), warehouse, "transaction")
-    written = dict(run.written)
-    if "fct_trip" in written:
-        data = dashboard_data(written["fct_trip"], written["dim_date"])
-        written["dashboards"] = warehouse.publish("dashboards", data)
-    return Run(warehouse, [*run.marts, "dashboards"], written, run.results)
+    return rebuild(ingest_csv(landing, warehouse, file_name), warehouse, "transaction")
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Build and check silver and the card star in one run, and report on each model."""
-    return rebuild(read_source(spark, data_dir, "trips_raw"), Warehouse(spark, target)).report()
+    return rebuild(read_source(spark, data_dir, "trips_raw"), Warehouse.at(spark, target)).report()
 
 
 def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:

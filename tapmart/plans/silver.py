@@ -16,13 +16,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapmart.functions.columns import sql_text
 from tapmart.functions.fares import whole_fare
+from tapmart.functions.times import month_start
 from tapmart.operators.dedup import keep_first, keep_first_of_few, require
-from tapmart.operators.peer_fill import PeerFill
+from tapmart.operators.peer_fill import PeerFill, peer_fill_sql
 from tapmart.operators.reshape import unfold
 from tapmart.schemas import (
     STAGED_NAMES,
     TAP_ROLES,
+    TRIP_COLUMNS,
     TRIPS,
     UNKNOWN_CORRIDOR,
     UNKNOWN_ID,
@@ -30,7 +33,8 @@ from tapmart.schemas import (
     UNKNOWN_TAP_OUT,
 )
 from tapmart.session import concurrently
-from tapmart.sources.catalog import read_source, register_source, register_view
+from tapmart.sources.catalog import read_source, register_source
+from tapmart.sources.storage import Warehouse
 
 Grain = Literal["card", "transaction"]
 
@@ -41,6 +45,9 @@ SILVER_COLUMNS = (
     "tap_out_sequence", "tap_out_name", "tap_out_id", "tap_in_timestamp", "tap_out_timestamp",
 )
 
+# A further column of the trip star's silver: the names of the row's ids and names that were not recorded.
+FILLED = "filled_columns"
+
 # The things that have both an id column and a name column, with the name to use if it stays unknown.
 NAMED_THINGS = {"corridor": UNKNOWN_CORRIDOR, "tap_in": UNKNOWN_TAP_IN, "tap_out": UNKNOWN_TAP_OUT}
 PARTNERS = {
@@ -54,7 +61,7 @@ _DEFAULTS = {
 
 # Which of a key's records stays: the earliest, then the least by every column, so that only copies tie.
 _RECORD_ORDER = tuple(dict.fromkeys(["tap_in_timestamp", *STAGED_NAMES.values()]))
-_GRAIN_KEYS = {"card": "card_id", "transaction": "transaction_id"}
+GRAIN_KEYS = {"card": "card_id", "transaction": "transaction_id"}
 
 
 def to_records(bronze: DataFrame) -> DataFrame:
@@ -87,9 +94,9 @@ def one_record_per(records: DataFrame, grain: Grain, columns: Sequence[str] = SI
 
     Columns that come after all wanted ones in the order cannot change the result and are not read.
     """
-    key = _GRAIN_KEYS[grain]
+    key = GRAIN_KEYS[grain]
     order = _RECORD_ORDER[: max(map(_RECORD_ORDER.index, columns)) + 1]
-    keep = keep_first_of_few if grain == "transaction" else keep_first
+    keep = partial(keep_first_of_few, columns=columns) if grain == "transaction" else keep_first
     return with_whole_fare(keep(require(records, "card_id", key), [key], order).selectExpr(*columns))
 
 
@@ -110,17 +117,40 @@ def build_silver(
 ) -> DataFrame:
     """Silver at the given grain. Asking for fewer ``columns`` saves their scans and lookups.
 
-    Peers are learned from all records, but only the surviving rows need filling.
+    Peers are learned from all records, but only the surviving rows need filling. Along with the ids and
+    names, ``FILLED`` can be asked for.
     """
     records = to_records(bronze)
     if PARTNERS.keys().isdisjoint(columns):
         return one_record_per(records, grain, columns)
-    needed = list(dict.fromkeys([*columns, *[PARTNERS[column] for column in columns if column in PARTNERS]]))
+    partners = [PARTNERS[column] for column in columns if column in PARTNERS]
+    needed = [column for column in dict.fromkeys([*columns, *partners]) if column != FILLED]
     steps = [partial(one_record_per, records, grain, needed), partial(learn_peers, records, columns, match_nulls)]
     survivors, peers = concurrently(bronze.sparkSession, steps)
+    if FILLED in columns:
+        survivors = survivors.withColumn(FILLED, F.concat_ws(",", *[F.when(F.isnull(name), name) for name in partners]))
     return fill_gaps(survivors, peers).selectExpr(*columns)
 
 
+def as_recorded(silver: DataFrame) -> DataFrame:
+    """Silver with the ids and names that ``FILLED`` lists null again."""
+    return silver.withColumns({name: F.when(~F.col(FILLED).contains(name), F.col(name)) for name in PARTNERS})
+
+
+class Built(str):
+    """The folder of the source tables, with the ``warehouse`` that holds the trip star built from them.
+
+    Given this in place of the folder, a job reads its trips from the warehouse and does not clean bronze again.
+    """
+
+    warehouse: Warehouse
+
+    def __new__(cls, data_dir: str, warehouse: Warehouse) -> Built:
+        built = super().__new__(cls, data_dir)
+        built.warehouse = warehouse
+        return built
+
+
 def load_records(spark: SparkSession, data_dir: str, table: str = "trips_raw") -> DataFrame:
     """A source table under staged column names."""
     return to_records(read_source(spark, data_dir, table))
@@ -128,17 +158,43 @@ def load_records(spark: SparkSession, data_dir: str, table: str = "trips_raw") -
 
 def load_trips(spark: SparkSession, data_dir: str, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """One record per transaction, with ids and names as recorded."""
+    if isinstance(data_dir, Built):
+        return as_recorded(data_dir.warehouse.table("silver").read()).select(*columns)
     return one_record_per(load_records(spark, data_dir), "transaction", columns)
 
 
 def load_silver(spark: SparkSession, data_dir: str, grain: Grain, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
-    """Silver, built from the bronze table in ``data_dir``."""
+    """Silver, made from the bronze table in ``data_dir`` unless it has been ``Built``."""
+    if isinstance(data_dir, Built) and grain == "transaction":
+        return data_dir.warehouse.table("silver").read().select(*columns)
     return build_silver(read_source(spark, data_dir, "trips_raw"), grain, columns)
 
 
+def publish_silver(name: str, silver: DataFrame, grain: Grain, warehouse: Warehouse) -> DataFrame:
+    """Store silver as the table ``name``, partitioned by the month of the tap-in."""
+    description = f"The earliest record of each {grain}, typed and with gaps in ids and names filled."
+    return warehouse.publish(name, silver, month_start("tap_in_timestamp"), description)
+
+
 def publish_silver_view(spark: SparkSession, source: str, view: str, grain: Grain) -> DataFrame:
-    """Publish silver over the bronze table named ``source`` as the view ``view``; repeat it after each load."""
-    return register_view(build_silver(spark.table(source), grain), view)
+    """Publish silver as a view that follows the bronze table named ``source``; in the catalog if ``view`` has a dot.
+
+    The view is SQL text with no stored part, so each reading cleans bronze as it then is. For many readers
+    of a large table, a rebuild's stored silver is cheaper.
+    """
+    key = GRAIN_KEYS[grain]
+    staged = (f"try_cast({raw} AS {kind.simpleString()}) AS {name}" for raw, kind, name in TRIP_COLUMNS)
+    place = f"row_number() OVER (PARTITION BY {key} ORDER BY {', '.join(_RECORD_ORDER)})"
+    cleaned = {column: f"coalesce({column}, {sql_text(default)})" for column, default in _DEFAULTS.items()}
+    cleaned["payment_amount"] = "coalesce(try_cast(payment_amount AS int), 0)"
+    spark.sql(f"""
+        CREATE OR REPLACE {"" if "." in view else "TEMPORARY"} VIEW {view} AS
+        WITH records AS (SELECT * FROM (SELECT {", ".join(staged)} FROM {source}) WHERE card_id IS NOT NULL),
+        kept AS (SELECT * FROM (SELECT *, {place} AS place FROM records WHERE {key} IS NOT NULL) WHERE place = 1)
+        SELECT {", ".join(f"{cleaned.get(column, column)} AS {column}" for column in SILVER_COLUMNS)}
+        FROM ({peer_fill_sql("kept", "records", SILVER_COLUMNS, PARTNERS)})
+    """)
+    return spark.table(view)
 
 
 def silver_by_card(spark: SparkSession, data_dir: str) -> DataFrame:

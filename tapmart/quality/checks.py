@@ -7,6 +7,7 @@ whole table and returns what fails. Register further tests with ``row_test`` and
 
 from __future__ import annotations
 
+import re
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -51,6 +52,11 @@ class Check:
         """The table, name and column under which the check is reported."""
         return self.table, self.label or self.test, self.column
 
+    @property
+    def failure_table(self) -> str:
+        """The name of the table with this check's failures."""
+        return re.sub(r"\W", "_", "_".join(["failed", *self.identity]).lower(), flags=re.ASCII)
+
 
 def parse_checks(text: str) -> tuple[dict[str, str], list[Check]]:
     """Where each table lies and the checks on them, from TOML with ``[tables]`` and one ``[[check]]`` per check."""

@@ -5,31 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapmart.analytics.shared_cards import mark_shared
 from tapmart.functions.columns import most_frequent, sum_if
+from tapmart.functions.times import seconds_between
 from tapmart.operators.dedup import require
+from tapmart.operators.ordered import OrderedRows, greatest_before, previous
 from tapmart.plans.silver import load_records, load_trips
 from tapmart.schemas import UNKNOWN_ID
+from tapmart.sources.scratch import materialize
 
-_RIDE = ("card_id", "tap_in_id", "tap_out_id", "tap_out_timestamp")
+_BOARDING = ("card_id", "corridor_id", "tap_in_id")
 _FARE_KINDS = ("missing", "out_of_range", "negative", "fractional", "free", "whole")
 
 
-def double_charges(trips: DataFrame) -> DataFrame:
+def double_charges(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """The rides that were booked as several transactions, with the earliest one and the ``refund`` for the rest.
 
-    A card cannot leave the same stop twice in one instant, so trips that share their card, both stops and
-    their tap-out time are one ride whose tap-in was read more than once.
+    A tap repeats the card's one before if it comes within ``max_gap_seconds`` on the same corridor and at the
+    same stop, null matching null. On a shared card strangers board like that all day, so there both must also
+    have left the same stop at the same instant. A negative fare is refunded as 0.
     """
-    first = F.min(F.struct("tap_in_timestamp", "transaction_id", "payment_amount"))
-    return (
-        require(trips, *_RIDE, "tap_in_timestamp")
-        .groupBy(*_RIDE)
-        .agg(
-            first["transaction_id"].alias("kept_transaction_id"),
-            F.count("*").alias("charges"),
-            (F.sum("payment_amount") - first["payment_amount"]).alias("refund"),
-        )
-        .where(F.col("charges") > 1)
+    order, leaving = ("tap_in_timestamp", "transaction_id"), ("tap_out_id", "tap_out_timestamp")
+    timed = materialize(require(trips, "tap_in_timestamp").select(*_BOARDING, *order, *leaving, "payment_amount"))
+    provable = mark_shared(timed, timed).where("NOT is_shared OR tap_out_timestamp IS NOT NULL")
+    evidence = F.struct(*_BOARDING, "is_shared", F.when(F.col("is_shared"), F.struct(*leaving)).alias("leaving"))
+    repeats = (seconds_between("tapped_before", "tap_in_timestamp") <= max_gap_seconds).eqNullSafe(True)
+    taps = (
+        OrderedRows.of(provable.select(evidence.alias("evidence"), *order, "payment_amount"), ["evidence"], order)
+        .with_measures(tapped_before=previous("tap_in_timestamp"))
+        .with_measures(kept=greatest_before(F.when(~repeats, F.struct(*order))))
+    )
+    rides = taps.rows().where(repeats).groupBy("evidence", "kept").agg(
+        (F.count("*") + 1).alias("charges"), F.sum(F.greatest("payment_amount", F.lit(0))).alias("refund")
+    )
+    return rides.selectExpr(
+        "evidence.card_id", "evidence.is_shared", "evidence.corridor_id", "evidence.tap_in_id",
+        "kept.tap_in_timestamp", "kept.transaction_id AS kept_transaction_id", "charges", "refund",
     )
 
 

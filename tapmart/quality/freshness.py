@@ -7,24 +7,38 @@ from pyspark.sql import functions as F
 
 from tapmart.functions.times import date_of, minutes
 from tapmart.operators.dedup import require
+from tapmart.operators.sizing import broadcast_if_small
 from tapmart.plans.silver import load_records
+from tapmart.sources.scratch import materialize
 
 _DEADLINE_MINUTES = {"within_15_minutes": 15, "within_1_hour": 60, "within_24_hours": 24 * 60}
 
 
-def delivery_lags(feed: DataFrame) -> DataFrame:
-    """For each tap-in date: its delivered boardings, how many were first heard of in time, and when the last was."""
-    boarding = ("transaction_id", "tap_in_timestamp")
-    arrivals = require(feed, *boarding).groupBy(*boarding).agg(F.min("received_at").alias("known_at"))
+def delivery_lags(feed: DataFrame, exported: DataFrame) -> DataFrame:
+    """For each tap-in date: its new trips, how many were first heard of in time, and when the last was.
+
+    A trip that is already among the ``exported`` records, or that the feed has sent before with another
+    tap-in time, is no late arrival; it is counted apart, as corrected.
+    """
+    key, boarding = "transaction_id", ("transaction_id", "tap_in_timestamp")
+    arrivals = materialize(require(feed, *boarding).groupBy(*boarding).agg(F.min("received_at").alias("known_at")))
+    arrival = F.struct("known_at", "tap_in_timestamp")
+    known = exported.join(broadcast_if_small(arrivals.select(key)), key, "left_semi").select(key).distinct()
+    firsts = arrivals.groupBy(key).agg(F.min(arrival).alias("first")).join(known, key, "left_anti")
+    is_new = arrival.eqNullSafe(F.col("first"))
     in_time = [
-        F.count_if(F.col("known_at") <= F.col("tap_in_timestamp") + minutes(deadline)).alias(name)
+        F.count_if(is_new & (F.col("known_at") <= F.col("tap_in_timestamp") + minutes(deadline))).alias(name)
         for name, deadline in _DEADLINE_MINUTES.items()
     ]
-    return arrivals.groupBy(date_of("tap_in_timestamp").alias("date_key")).agg(
-        F.count("*").alias("boardings"), *in_time, F.max("known_at").alias("complete_at")
+    return arrivals.join(materialize(firsts), key, "left").groupBy(date_of("tap_in_timestamp").alias("date_key")).agg(
+        F.count_if(is_new).alias("new_trips"),
+        *in_time,
+        F.max(F.when(is_new, F.col("known_at"))).alias("complete_at"),
+        F.count_if(~is_new).alias("corrected_trips"),
+        F.max(F.when(~is_new, F.col("known_at"))).alias("corrected_at"),
     )
 
 
 def feed_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How promptly the feed delivered each day's boardings."""
-    return delivery_lags(load_records(spark, data_dir, "trip_feed"))
+    """How promptly the feed delivered each day's new trips, and how many known ones it corrected."""
+    return delivery_lags(load_records(spark, data_dir, "trip_feed"), load_records(spark, data_dir))

@@ -18,7 +18,7 @@ from tapmart.operators.dedup import require
 from tapmart.plans.silver import to_records, with_whole_fare
 from tapmart.schemas import INT, TEXT, TRIPS, struct_of
 from tapmart.sources.catalog import literal_rows, read_source
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 
 def record_lines(landed: DataFrame) -> DataFrame:
@@ -59,11 +59,12 @@ def lenient_records(lines: DataFrame) -> DataFrame:
     return with_whole_fare(require(records, "card_id")).withColumn("date_key", date_of("tap_in_timestamp"))
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def csv_reject_report(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Every landed line that bronze rejects, with its place and the reason; the quarantine keeps its text too."""
     parsed = parse_lines(record_lines(read_source(spark, data_dir, "landing_lines")), TRIPS)
     columns = ("line_id", "file_name", "line_no", "n_fields", "reason", "bad_column", "line")
-    return Warehouse(spark, target).publish("rejected_lines", require(parsed, "reason").select(*columns)).drop("line")
+    rejected = require(parsed, "reason").select(*columns)
+    return Warehouse.at(spark, target).publish("rejected_lines", rejected).drop("line")
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from tapmart.operators.ordered import total
 from tapmart.operators.quantiles import accumulated, median
 from tapmart.operators.reshape import union_all
 from tapmart.schemas import DOUBLE, TEXT, struct_of
-from tapmart.sources.catalog import literal_rows, no_rows, open_table, read_source, source_path
+from tapmart.sources.catalog import literal_rows, no_rows, read_source, source_path
+from tapmart.sources.storage import open_table
 
 # Sketch sizes for a standard error of 0.8% in distinct counts, and a median within 0.2% of the middle.
 _HLL_BITS, _KLL_SIZE = 14, 2000

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tapmart.functions.columns import any_of, sql_text
 from tapmart.operators.reshape import unfold, union_all
 from tapmart.quality.checks import ROW_TESTS, TABLE_TESTS, Check
 from tapmart.schemas import LONG, TEXT, struct_of
-from tapmart.sources.catalog import literal_rows
-from tapmart.sources.storage import Table
+from tapmart.session import concurrently
+from tapmart.sources.catalog import literal_rows, no_rows
+from tapmart.sources.storage import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -34,29 +36,36 @@ class Result:
         """'pass', or else the severity of the check."""
         return self.check.severity if self.failures else "pass"
 
-    def announce(self) -> None:
-        """Log any failures at the level of the severity."""
+    def announce(self, warehouse: Warehouse) -> None:
+        """Log any failures at the level of the severity, and note an error with the warehouse."""
+        if self.status == "error":
+            warehouse.failed_checks.append(self.check.identity)
         if self.failures:
             level = logging.ERROR if self.status == "error" else logging.WARNING
             log.log(level, "%s: %s on %s has %d failures", *self.check.identity, self.failures)
 
 
-def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame], store: Table) -> list[Result]:
-    """Run every check and replace the contents of ``store`` with the failures, each as a JSON ``failure``.
+def run_checks(
+    checks: Sequence[Check], tables: Mapping[str, DataFrame], warehouse: Warehouse, overview: str
+) -> list[Result]:
+    """Run every check, and replace the failures that the last run stored.
 
-    Failures are logged and returned, never raised. The tables are read several times, so store them first.
+    The table ``overview`` lists them all, each as a JSON ``failure``. Each check also has its own
+    ``failure_table`` with typed columns, which is empty if it passes. Failures are logged and returned,
+    never raised. The tables are read several times, so store them first.
     """
-    if not checks or len({check.identity for check in checks}) < len(checks):
+    if not checks or len({check.failure_table for check in checks}) < len(checks):
         raise ValueError("give at least one check, and a label to checks that share table, test and column")
-    found = [_failed_table_test(check, tables) for check in checks if check.test in TABLE_TESTS]
+    found = [_failures(check, tables) for check in checks if check.test in TABLE_TESTS]
     for table, row_checks in _by_table([check for check in checks if check.test in ROW_TESTS]).items():
         found.append(failed_row_tests(tables[table], row_checks))
-    stored = store.replace(union_all(map(_as_json, found)))
+    stored = warehouse.table(overview).replace(union_all(map(_as_json, found)))
 
     counts = {tuple(identity): count for *identity, count in stored.groupBy(*IDENTITY).count().collect()}
     results = [Result(check, counts.get(check.identity, 0)) for check in checks]
+    concurrently(warehouse.spark, [partial(_store_typed, result, tables, warehouse) for result in results])
     for result in results:
-        result.announce()
+        result.announce(warehouse)
     return results
 
 
@@ -87,7 +96,17 @@ def failed_row_tests(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return unfold(failing, verdicts, keep=["*"]).where("_failed").drop("_failed")
 
 
-def _failed_table_test(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _store_typed(result: Result, tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+    """A passing check needs no second scan, and no table either unless a catalog name or an earlier run awaits one."""
+    table = warehouse.table(result.check.failure_table)
+    if result.failures or warehouse.database or table.exists():
+        failures = _failures(result.check, tables).drop("_check")
+        table.replace(failures if result.failures else no_rows(warehouse.spark, failures.schema))
+
+
+def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+    if check.test in ROW_TESTS:
+        return failed_row_tests(tables[check.table], [check])
     parent = {} if check.parent is None else {"parent": tables[check.parent]}
     in_scope = tables[check.table].where(check.where)
     failures = TABLE_TESTS[check.test](in_scope, check.column, **parent, **check.arguments)

@@ -15,7 +15,7 @@ from tapmart.quality.runner import IDENTITY, Result, coverage, failed_row_tests,
 from tapmart.schemas import GENDERS
 from tapmart.sources.catalog import read_source
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 
 @row_test("comes_before")
@@ -64,24 +64,25 @@ def _named_if_it_varies(column: str) -> str:
     return f"if(min({name}) <> max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, {sql_text(column)}, NULL)"
 
 
-def check_unique_transactions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def check_unique_transactions(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Transaction ids that occur more than once, telling harmless copies from conflicting versions."""
     failures = duplicate_versions(read_source(spark, data_dir, "trips_raw"), "transID")
     return _store(Check("trips_raw", "unique", "transID", label="unique_transactions"), failures, target)
 
 
-def check_not_null_bronze(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def check_not_null_bronze(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Each bronze row once for every required value that it lacks."""
     failures = failed_row_tests(read_source(spark, data_dir, "trips_raw"), REQUIRED_VALUES)
     failures = failures.select("_check.column_name", "_check.severity", "transID", "payCardID", "tapInTime")
-    stored = Warehouse(spark, target).publish("required_values_failures", failures)
+    warehouse = Warehouse.at(spark, target)
+    stored = warehouse.publish("required_values_failures", failures)
     counts = dict(stored.groupBy("column_name").count().collect())
     for check in REQUIRED_VALUES:
-        Result(check, counts.get(check.column, 0)).announce()
+        Result(check, counts.get(check.column, 0)).announce(warehouse)
     return stored
 
 
-def check_accepted_gender(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def check_accepted_gender(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """The genders in bronze other than 'M' and 'F', with their records and cards; reported as a warning."""
     cards = F.count_distinct("payCardID").alias("n_cards")
     failures = accepted_values(read_source(spark, data_dir, "trips_raw"), "payCardSex", GENDERS, [cards])
@@ -89,7 +90,7 @@ def check_accepted_gender(spark: SparkSession, data_dir: str, target: str | None
     return _store(check, failures.withColumnRenamed("payCardSex", "bad_value"), target)
 
 
-def check_stop_relationships(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def check_stop_relationships(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """The tap-ins and tap-outs in bronze whose stop is not in the stop list."""
     bronze = read_source(spark, data_dir, "trips_raw")
     taps = bronze.unpivot("transID", ["tapInStops", "tapOutStops"], "column_name", "stop_id")
@@ -98,7 +99,7 @@ def check_stop_relationships(spark: SparkSession, data_dir: str, target: str | N
     return _store(check, failures.select("column_name", "stop_id", "transID"), target)
 
 
-def check_card_relationships(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def check_card_relationships(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """The cards that travel but are not in the card register. Each card is joined once, however busy."""
     cards = (
         require(read_source(spark, data_dir, "trips_raw"), "payCardID")
@@ -113,15 +114,16 @@ def check_card_relationships(spark: SparkSession, data_dir: str, target: str | N
     return _store(Check("trips_raw", "relationships", "payCardID", label="registered_cards"), failures, target)
 
 
-def check_custom_order_rule(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def check_custom_order_rule(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Check that times and stops come in the right order, with a test of our own run like any other."""
     tables = {check.table: read_source(spark, data_dir, check.table) for check in ORDER_RULES}
-    results = run_checks(ORDER_RULES, tables, Warehouse(spark, target).table("order_rule_failures"))
+    results = run_checks(ORDER_RULES, tables, Warehouse.at(spark, target), "order_rule_failures")
     report = summary(spark, results).join(coverage(ORDER_RULES, tables), list(IDENTITY))
     return report.select("check_name", "severity", "rows_checked", "failures", "status")
 
 
-def _store(check: Check, failures: DataFrame, target: str | None) -> DataFrame:
-    stored = Warehouse(failures.sparkSession, target).publish(f"{check.label}_failures", failures)
-    Result(check, stored.count()).announce()
+def _store(check: Check, failures: DataFrame, target: Target) -> DataFrame:
+    warehouse = Warehouse.at(failures.sparkSession, target)
+    stored = warehouse.publish(f"{check.label}_failures", failures)
+    Result(check, stored.count()).announce(warehouse)
     return stored

@@ -10,7 +10,7 @@ from tapmart.quality.checks import Check
 from tapmart.quality.runner import run_checks, summary
 from tapmart.schemas import GENDERS
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 
 SILVER_FAILURES, GOLD_FAILURES = "silver_check_failures", "gold_check_failures"
 
@@ -65,23 +65,23 @@ TRIP_STAR_CHECKS = (
 )
 
 
-def silver_check_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def silver_check_suite(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Check silver at one row per card, and store what fails."""
     columns = list(dict.fromkeys(check.column for check in SILVER_CHECKS))
     tables = {"silver": materialize(load_silver(spark, data_dir, "card", columns))}
-    return summary(spark, run_checks(SILVER_CHECKS, tables, Warehouse(spark, target).table(SILVER_FAILURES)))
+    return summary(spark, run_checks(SILVER_CHECKS, tables, Warehouse.at(spark, target), SILVER_FAILURES))
 
 
-def gold_check_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def gold_check_suite(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Build the card star, whatever the state of silver, check its keys and values, and store what fails."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.at(spark, target)
     tables = publish_models(CARD_STAR, materialize(load_silver(spark, data_dir, "card", STAR_COLUMNS)), warehouse)
-    return summary(spark, run_checks(CARD_STAR_CHECKS, tables, warehouse.table(GOLD_FAILURES)))
+    return summary(spark, run_checks(CARD_STAR_CHECKS, tables, warehouse, GOLD_FAILURES))
 
 
-def trip_star_check_suite(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def trip_star_check_suite(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Build the trip star, check its keys and values, the corridor key among them, and store what fails."""
-    warehouse = Warehouse(spark, target)
+    warehouse = Warehouse.at(spark, target)
     silver = materialize(load_silver(spark, data_dir, "transaction", STAR_COLUMNS))
     tables = publish_models(TRIP_STAR, silver, warehouse)
-    return summary(spark, run_checks(TRIP_STAR_CHECKS, tables, warehouse.table(GOLD_FAILURES)))
+    return summary(spark, run_checks(TRIP_STAR_CHECKS, tables, warehouse, GOLD_FAILURES))

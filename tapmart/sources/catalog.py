@@ -30,13 +30,6 @@ def register_source(spark: SparkSession, data_dir: str, name: str) -> str:
     return view
 
 
-def open_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ``.csv`` files or the Parquet table at a path, or else the view or ``catalog.schema.table`` of that name."""
-    if "/" not in table:
-        return spark.table(table)
-    return read_csv(spark, table) if table.endswith(".csv") else spark.read.parquet(table)
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Any CSV files with headers, read leniently; a line that does not fit ``schema`` is kept in ``_corrupt_record``.
 

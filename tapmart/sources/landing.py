@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,14 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapmart.sources.feed import batch_limit
+from tapmart.sources.files import hadoop_path
 
 
 def read_landing(spark: SparkSession, folder: str, file_name: Column | None = None) -> DataFrame:
     """Every ``line`` of the files under ``folder``, with its ``file_name``; pass it to ``drop_headers`` next.
 
-    ``file_name`` overrides the name, for senders that split one file into parts.
+    The name is the file's path below ``folder``. ``file_name`` overrides it, for senders that split a file into parts.
     """
-    return _lines(spark.read.text(folder, recursiveFileLookup=True), file_name)
+    return _lines(spark.read.text(folder, recursiveFileLookup=True), folder, file_name)
 
 
 def stream_landing(
@@ -25,7 +27,7 @@ def stream_landing(
 ) -> DataFrame:
     """``read_landing`` as a stream that takes up each file once."""
     reader = spark.readStream.options(**batch_limit(files_per_batch))
-    return _lines(reader.text(folder, recursiveFileLookup=True), file_name)
+    return _lines(reader.text(folder, recursiveFileLookup=True), folder, file_name)
 
 
 def drop_headers(lines: DataFrame) -> DataFrame:
@@ -47,9 +49,18 @@ def drop_headers(lines: DataFrame) -> DataFrame:
     return marked.where(~(F.col("opens_piece") & F.col("piece_opens_file"))).select("file_name", "line")
 
 
-def _lines(text: DataFrame, file_name: Column | None) -> DataFrame:
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """A file's path from ``folder``, or from the fixed part of a pattern; its base name if ``folder`` is the file."""
+    fixed = re.sub(r"/[^/]*[*?{\[].*", "", folder)
+    root = hadoop_path(spark, fixed or "/")[1].toUri().getRawPath().rstrip("/") + "/"
+    path, base_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    below = F.when(path.contains(root), F.substr(path, F.instr(path, root) + len(root))).otherwise(base_name)
+    return F.when(below.contains("%"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).otherwise(below)
+
+
+def _lines(text: DataFrame, folder: str, file_name: Column | None) -> DataFrame:
     return text.select(
-        (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
+        (_path_below(text.sparkSession, folder) if file_name is None else file_name).alias("file_name"),
         F.col("value").alias("line"),
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("piece"),
         (F.col("_metadata.file_block_start") == 0).alias("piece_opens_file"),

@@ -1,17 +1,23 @@
 """Intermediate results, kept in the folder that all executors share.
 
-Nothing here lives on an executor, so a job carries on from its last stored step if one is lost. The
-folders are never reused or removed; expire them with the rest of ``spark.checkpoint.dir``.
+Nothing here lives on an executor, so a job carries on from its last stored step if one is lost. A job's
+result may still read its steps, so they stay; expire them with the rest of ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapmart.sources.files import hadoop_path
+
+_passing_steps: ContextVar[list[str]] = ContextVar("passing_steps")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
@@ -39,10 +45,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = fresh_folder(spark, "step")
+    _passing_steps.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that ``materialize`` made within it."""
+    made: list[str] = []
+    token = _passing_steps.set(made)
+    try:
+        yield
+    finally:
+        _passing_steps.reset(token)
+        for folder in made:
+            system, path = hadoop_path(spark, folder)
+            system.delete(path, True)
+
+
 def iterate(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],

@@ -9,23 +9,28 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from tapmart.functions.columns import all_of, sql_name
+from tapmart.functions.columns import all_of, sql_name, sql_text
 from tapmart.operators.dedup import keep_first
-from tapmart.sources.catalog import no_rows, register_view
+from tapmart.operators.sizing import broadcast_if_small
+from tapmart.schemas import BOOLEAN, DATE, TEXT
+from tapmart.sources.catalog import no_rows, read_csv, register_view
+from tapmart.sources.files import glob, qualified
 from tapmart.sources.scratch import fresh_folder
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_WRITE, _DELETED = "_write", "_deleted"
-# A table is rewritten when its upserts reach this share of its rows, or this number.
-_REWRITE_SHARE, _MAX_UPSERTS = 0.1, 1000
+_WRITE, _DELETED, _PERIOD = "_write", "_deleted", "_period"
+# A table is rewritten when its upserts reach this share of its rows.
+_REWRITE_SHARE = 0.1
 
 
 class _Write(NamedTuple):
@@ -33,6 +38,41 @@ class _Write(NamedTuple):
     kind: str
     batch: str
     folder: str
+    # It takes the place of the earlier writes from this number on.
+    since: int
+
+    @classmethod
+    def of(cls, folder: str) -> _Write:
+        number, kind, since, batch = re.search(r"=(\d+)\.([a-z]+)(\d*)\.([\w-]*)\.\w+$", folder).groups()
+        return cls(int(number), kind, batch, folder, 0 if kind == _FULL else int(since or number))
+
+    @property
+    def span(self) -> int:
+        return self.number - self.since + 1
+
+
+Listings = dict[str, list[_Write]]
+_listings: ContextVar[Listings] = ContextVar("listings")
+
+
+@contextmanager
+def sole_writer(listings: Listings) -> Iterator[None]:
+    """In blocks that share ``listings``, a table is listed only once, as nothing else writes to it meanwhile."""
+    token = _listings.set(listings)
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
+@dataclass(frozen=True)
+class View:
+    """A lasting catalog name for those current rows of a table that match ``where``; no ``columns`` means all."""
+
+    name: str
+    description: str = ""
+    columns: Sequence[str] = ()
+    where: str = "true"
 
 
 @dataclass
@@ -41,7 +81,11 @@ class Table:
 
     A change may carry the name of its ``batch``. Only the first completed write of a batch counts, so
     a job can repeat one after a failure without adding anything twice. Upserts need ``keys``. With a
-    ``schema``, a table that was never written reads as empty.
+    ``schema``, a table that was never written reads as empty. ``period`` gives each row a date, such as
+    the first of its month, by which its files are partitioned. The ``views`` follow every write.
+
+    Every ``changes_per_fold`` changes of like size are folded into one, so that even a million batches
+    leave a few dozen folders to read.
     """
 
     spark: SparkSession
@@ -50,7 +94,9 @@ class Table:
     schema: StructType | None = None
     partition_by: Sequence[str] = ()
     fmt: str = "parquet"
-    upserts_per_check: int = 16
+    period: Column | None = None
+    views: Sequence[View] = ()
+    changes_per_fold: int = 16
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -62,14 +108,13 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        self._write(rows, _FULL)
-        return self.read()
+        return self._rows(self._change(rows, _FULL))
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add ``rows`` to a table without keys."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
-        self._write(rows, _APPEND, batch)
+        self._change(rows, _APPEND, batch)
 
     def upsert(self, rows: DataFrame, batch: str = "", delete_where: Column | None = None) -> None:
         """Insert or replace one row per key; rows that match ``delete_where`` remove their key instead.
@@ -79,129 +124,212 @@ class Table:
         if not self.keys:
             raise ValueError(f"{self.path} has no keys; use append")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        self._write(rows.withColumn(_DELETED, deleted), _UPSERT, batch)
-        if self._is_worth_rewriting():
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not affect the DataFrame."""
-        base, upserts = self._layers()
-        if not upserts:
-            return self._load(base).drop(_WRITE, _DELETED)
-        changes = self._load(upserts)
-        same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
-        untouched = self._load(base).alias("base").join(changes.alias("change"), same_key, "left_anti")
-        return untouched.drop(_WRITE, _DELETED).unionByName(self._latest(changes, len(upserts)))
-
-    def lookup(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose values in ``keys``, which are some or all of the table's, occur in ``wanted``.
-
-        The table is only scanned, not shuffled, as long as ``wanted`` is small enough to broadcast.
+        self._change(rows.withColumn(_DELETED, deleted), _UPSERT, batch)
+
+    def read(self, during: Callable[[Column], Column] | None = None) -> DataFrame:
+        """The rows as they are now; later writes do not affect the DataFrame.
+
+        ``during`` is a condition on the period; the files of other periods are not read. It suits tables
+        in which a key never moves to another period.
         """
-        writes = self._current()
-        return self._latest(self._load(writes).join(wanted, list(keys), "left_semi"), len(writes))
+        return self._rows(_current(self._completed()), during)
+
+    def lookup(self, wanted: DataFrame, keys: Sequence[str], periods: Column | None = None) -> DataFrame:
+        """The rows whose values in ``keys``, which are some or all of the table's, occur in the stored ``wanted``.
+
+        The table is not shuffled as long as those values are few enough to broadcast. If it has periods,
+        only rows without one and rows in the wanted rows' own, or in their arrays of ``periods``, are read.
+        """
+        writes = _current(self._completed())
+        versions = self._load(writes)
+        if self.period is not None and writes:
+            touched = wanted.select(F.explode(F.array(self.period) if periods is None else periods)).distinct()
+            versions = versions.where(F.isnull(_PERIOD) | F.col(_PERIOD).isin([day for (day,) in touched.collect()]))
+        matching = versions.join(broadcast_if_small(wanted.select(*keys)), list(keys), "left_semi")
+        return _visible(self._latest(matching, writes))
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        return [write.folder for write in self._current()]
+        return [write.folder for write in _current(self._completed())]
 
     def superseded(self) -> list[str]:
         """Folders that a retention job may expire. Those of the last batch stay, in case it is repeated."""
-        writes, current = self._completed(), set(self._current())
-        last_batch = next((write.batch for write in reversed(writes) if write.batch), None)
-        return [write.folder for write in writes if write not in current and write.batch != last_batch]
-
-    def _layers(self) -> tuple[list[_Write], list[_Write]]:
+        writes = self._completed()
+        return [write.folder for write in sorted(set(writes).difference(_needed(writes)))]
+
+    def _rows(self, writes: list[_Write], during: Callable[[Column], Column] | None = None) -> DataFrame:
+        base, upserts = self._layers(writes)
+        rows = self._load(base, during)
+        if upserts:
+            changes = self._load(upserts, during)
+            changed = broadcast_if_small(changes.select(*self.keys)).alias("change")
+            same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
+            rows = rows.alias("base").join(changed, same_key, "left_anti").unionByName(self._latest(changes, upserts))
+        return _visible(rows) if upserts else rows.drop(_WRITE, _DELETED, _PERIOD)
+
+    def _layers(self, writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
         """The writes of whole rows, and the upserts that lie over them."""
-        writes = self._current()
         upserts = [write for write in writes if write.kind == _UPSERT]
         if upserts and not self.keys:
-            raise ValueError(f"{self.path} holds upserts; open it with its keys")
+            raise ValueError(f"{self.path} holds upserts; open it with its keys, or by its name in the catalog")
         return [write for write in writes if write.kind != _UPSERT], upserts
 
-    def _latest(self, versions: DataFrame, n_writes: int) -> DataFrame:
-        latest = keep_first(versions, self.keys, [F.desc(_WRITE)]) if n_writes > 1 else versions
-        return latest.where(f"{_DELETED} IS NOT TRUE").drop(_WRITE, _DELETED)
+    def _latest(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
+        return keep_first(versions, self.keys, [F.desc(_WRITE)]) if self.keys and len(writes) > 1 else versions
 
-    def _is_worth_rewriting(self) -> bool:
-        """Waiting for a share of the rows to change keeps the cost of rewrites in proportion to the changes."""
-        base, upserts = self._layers()
-        if not upserts or len(upserts) % self.upserts_per_check:
-            return False
-        return len(upserts) >= _MAX_UPSERTS or self._load(upserts).count() >= _REWRITE_SHARE * self._load(base).count()
-
-    def _load(self, writes: list[_Write]) -> DataFrame:
+    def _load(self, writes: list[_Write], during: Callable[[Column], Column] | None = None) -> DataFrame:
         if self.schema is None:
-            if not self.exists():
+            if not (folders := self.folders()):
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            self.schema = self.spark.read.load(self.folders()[-1], self.fmt).drop(_DELETED).schema
-        schema = StructType(list(self.schema)).add(_DELETED, BooleanType()).add(_WRITE, StringType())
+            self.schema = self.spark.read.load(folders[-1], self.fmt).drop(_DELETED, _PERIOD).schema
+        schema = StructType(list(self.schema)).add(_DELETED, BOOLEAN).add(_WRITE, TEXT).add(_PERIOD, DATE)
         if not writes:
             return no_rows(self.spark, schema)
-        return self.spark.read.load([write.folder for write in writes], self.fmt, schema, basePath=self.path)
+        rows = self.spark.read.load([write.folder for write in writes], self.fmt, schema, basePath=self.path)
+        return rows.where(during(F.col(_PERIOD))) if during else rows
 
-    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> None:
+    def _change(self, rows: DataFrame, kind: str, batch: str = "") -> list[_Write]:
+        """Write ``rows``, fold what has piled up, and point the views at the writes that are then current."""
         if not re.fullmatch(r"[\w-]*", batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_' and '-', unlike {batch!r}")
-        number = max((write.number for write in self._completed()), default=0) + 1
+        with sole_writer(_listings.get({})):
+            writes = self._write(rows, kind, batch)
+            while run := self._foldable(writes):
+                base, upserts = self._layers(writes)
+                if upserts and self._load(upserts).count() >= _REWRITE_SHARE * self._load(base).count():
+                    writes = self._write(self._rows(writes), _FULL)
+                else:
+                    folded = self._latest(self._load(run), run).drop(_WRITE, _PERIOD)
+                    writes = self._write(folded, f"{kind}{run[0].since}")
+        for view in self.views:
+            self._define(view, writes)
+        return writes
+
+    def _foldable(self, writes: list[_Write]) -> list[_Write]:
+        run = [write for write in writes if write.kind != _FULL][-self.changes_per_fold :]
+        return run if len(run) == self.changes_per_fold > 1 and run[0].span < 2 * run[-1].span else []
+
+    def _write(self, rows: DataFrame, kind: str, batch: str = "") -> list[_Write]:
+        earlier = self._completed()
+        number = max((write.number for write in earlier), default=0) + 1
         folder = f"{self.path}/{_WRITE}={number:010d}.{kind}.{batch}.{uuid.uuid4().hex[:12]}"
+        self.schema, partitions = rows.drop(_DELETED).schema, list(self.partition_by)
+        if self.period is not None:
+            rows, partitions = rows.withColumn(_PERIOD, self.period), [*partitions, _PERIOD]
+            # A batch of upserts is small, and would otherwise leave a file for each task and period.
+            rows = rows.hint("rebalance", _PERIOD) if self.keys else rows
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.fmt, partitionBy=list(self.partition_by))
-        self.schema = rows.drop(_DELETED).schema
-
-    def _current(self) -> list[_Write]:
-        """The last full write and the changes after it, without repeated batches."""
-        first_of_batch: dict[str, _Write] = {}
-        for write in self._completed():
-            first_of_batch.setdefault(write.batch or write.folder, write)
-        start = max((write.number for write in first_of_batch.values() if write.kind == _FULL), default=0)
-        return [write for write in first_of_batch.values() if write.number >= start]
+        writer.save(folder, self.fmt, partitionBy=partitions)
+        if partitions and not glob(self.spark, f"{folder}/*=*"):
+            # Without rows Spark writes no partition, and readers would find no schema.
+            null_partition = "/".join(f"{name}=__HIVE_DEFAULT_PARTITION__" for name in partitions)
+            no_rows(self.spark, rows.drop(*partitions).schema).write.save(f"{folder}/{null_partition}", self.fmt)
+        _listings.get()[self.path] = _needed([*earlier, _Write.of(folder)])
+        return _current(self._completed())
+
+    def _define(self, view: View, writes: list[_Write]) -> None:
+        """State ``read`` in SQL, which is the only form of a view that a catalog can keep."""
+
+        def union_of(some: list[_Write], columns: str) -> str:
+            selects = (f"SELECT {columns}, {each.number} AS {_WRITE} FROM {self.fmt}.`{each.folder}`" for each in some)
+            return " UNION ALL ".join(selects)
+
+        base, upserts = self._layers(writes)
+        columns, keys = ", ".join(map(sql_name, self.schema.names)), list(map(sql_name, self.keys))
+        rows = union_of(base, columns)
+        if upserts:
+            changes = union_of(upserts, f"{columns}, {_DELETED}")
+            place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {_WRITE} DESC) AS _place"
+            same_key = " AND ".join(f"base.{key} <=> change.{key}" for key in keys)
+            untouched = f"SELECT * FROM ({rows}) base ANTI JOIN ({changes}) change ON {same_key} UNION ALL "
+            newest = f"SELECT {columns}, {_WRITE} FROM (SELECT *, {place} FROM ({changes}))"
+            rows = f"{untouched if base else ''}{newest} WHERE _place = 1 AND NOT {_DELETED}"
+        query = f"SELECT {', '.join(map(sql_name, view.columns)) or columns} FROM ({rows}) WHERE {view.where}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view.name} COMMENT {sql_text(view.description)} AS {query}")
 
     def _completed(self) -> list[_Write]:
-        writes = []
-        for marker in _glob(self.spark, f"{self.path}/{_WRITE}=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, batch, _ = folder.rpartition("=")[2].split(".")
-            writes.append(_Write(int(number), kind, batch, folder))
-        return sorted(writes)
+        known = _listings.get({})
+        if self.path not in known:
+            markers = glob(self.spark, f"{self.path}/{_WRITE}=*/_SUCCESS")
+            known[self.path] = sorted(_Write.of(f"{self.path}/{marker.split('/')[-2]}") for marker in markers)
+        return known[self.path]
+
+
+def _visible(latest: DataFrame) -> DataFrame:
+    return latest.where(f"{_DELETED} IS NOT TRUE").drop(_WRITE, _DELETED, _PERIOD)
+
 
+def _current(writes: list[_Write]) -> list[_Write]:
+    """The writes whose place no later one has taken, without repeated batches."""
+    first_of_batch = {write.batch or write.folder: write for write in reversed(writes)}
+    current: list[_Write] = []
+    for write in sorted(first_of_batch.values(), reverse=True):
+        if not current or write.number < current[-1].since:
+            current.append(write)
+    return current[::-1]
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching paths on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [status.getPath().toString() for status in found]
+
+def _needed(writes: list[_Write]) -> list[_Write]:
+    last_batch = next((write.batch for write in reversed(writes) if write.batch), None)
+    return sorted({*_current(writes), *[write for write in writes if write.batch == last_batch]})
 
 
 class Warehouse:
     """The tables under one location; without one, under a new folder in ``spark.checkpoint.dir``.
 
-    Published tables get a view in the session and, with a ``database``, a lasting one in the catalog.
+    With a ``database``, every table gets a lasting name in the catalog, which follows its writes. Published
+    tables also get a view in the session. ``failed_checks`` gathers the error checks that failed on it.
     """
 
     def __init__(
         self, spark: SparkSession, location: str | None = None, database: str | None = None, fmt: str = "parquet"
     ) -> None:
         self.spark, self.database, self.fmt = spark, database, fmt
-        self.location = (location or fresh_folder(spark, "warehouse")).rstrip("/")
+        self.location = qualified(spark, location) if location else fresh_folder(spark, "warehouse")
+        self.failed_checks: list[tuple[str, str, str]] = []
+        if database is not None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+    @classmethod
+    def at(cls, spark: SparkSession, target: Target) -> Warehouse:
+        """``target`` itself, or the warehouse at that location."""
+        return target if isinstance(target, cls) else cls(spark, target)
+
+    def named(self) -> Warehouse:
+        """This warehouse, which first gets a new catalog database if it has none."""
+        if self.database is None:
+            self.database = f"tapmart_{uuid.uuid5(uuid.NAMESPACE_URL, self.location).hex[:12]}"
+            folder = sql_text(f"{self.location}/managed")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {folder}")
+        return self
 
     def table(
-        self, name: str, keys: Sequence[str] = (), schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+        period: Column | None = None,
+        views: Sequence[View] = (),
     ) -> Table:
-        """The table ``name``, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.location}/{name}", keys, schema, partition_by, self.fmt)
-
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table ``name`` with ``rows``, point its view at them, and return them as stored."""
-        table = self.table(name)
-        return self.expose(name, table.replace(rows), table)
-
-    def expose(self, name: str, stored: DataFrame, table: Table, where: str = "true") -> DataFrame:
-        """Name ``stored``, which is some columns of the rows that match ``where`` in a just replaced ``table``."""
-        if self.database is not None:
-            (folder,) = table.folders()
-            columns = ", ".join(map(sql_name, stored.columns))
-            query = f"SELECT {columns} FROM {self.fmt}.`{folder}` WHERE {where}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
-        return register_view(stored, name)
+        """The table ``name``, written or not. The catalog knows it by that name, unless other ``views`` are given."""
+        named = [replace(view, name=f"{self.database}.{view.name}") for view in views or [View(name)] if self.database]
+        return Table(self.spark, f"{self.location}/{name}", keys, schema, partition_by, self.fmt, period, named)
+
+    def publish(self, name: str, rows: DataFrame, period: Column | None = None, description: str = "") -> DataFrame:
+        """Replace the table ``name`` with ``rows``, point its views at them, and return them as stored."""
+        return register_view(self.table(name, period=period, views=[View(name, description)]).replace(rows), name)
+
+
+# Where a job keeps its tables: in a warehouse, at a location, or in a new folder.
+Target = Warehouse | str | None
+
+
+def open_table(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
+    """The view or catalog table of that name; or at a path, ``.csv`` files, a stored table, or other files."""
+    if "/" not in table:
+        return spark.table(table)
+    if table.endswith(".csv"):
+        return read_csv(spark, table)
+    stored = Table(spark, table.rstrip("/"), fmt=fmt)
+    return stored.read() if stored.exists() else spark.read.load(table, fmt)

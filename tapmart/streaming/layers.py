@@ -10,7 +10,7 @@ from tapmart.plans.bronze import Bronze
 from tapmart.plans.silver import PARTNERS, fill_gaps, learn_peers, load_records, with_whole_fare
 from tapmart.sources.landing import drop_headers, stream_landing
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 from tapmart.streaming.live import LiveTable, load_live_records
 from tapmart.streaming.repeats import tally, with_new_ids
 
@@ -48,9 +48,9 @@ def live_silver(feed: DataFrame, known: DataFrame, warehouse: Warehouse) -> Live
     return LiveTable(silver, with_new_ids(feed, "feed_id"), write, "update")
 
 
-def stream_silver_cleaning(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_silver_cleaning(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Clean feed records as they arrive, filling ids and names from what bronze already knows."""
-    silver = live_silver(load_live_records(spark, data_dir), load_records(spark, data_dir), Warehouse(spark, target))
+    silver = live_silver(load_live_records(spark, data_dir), load_records(spark, data_dir), Warehouse.at(spark, target))
     return silver.catch_up().select(
         "feed_id", "transaction_id", "card_id", "payment_amount", *PARTNERS, "tap_in_timestamp", "tap_out_timestamp"
     )

@@ -2,7 +2,8 @@
 
 The feed promises no bound on lateness, so these streams set no watermark and drop nothing. Their state
 lives in RocksDB, on disk, and each micro-batch writes only the rows that it changes. A repeated batch
-is harmless because it writes under the same batch name; see ``storage.Table``.
+is harmless because it writes under the same batch name; see ``storage.Table``. A running stream lists
+its tables once, and each batch removes its own intermediate results.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tapmart.plans.silver import to_records
 from tapmart.sources.catalog import source_path
 from tapmart.sources.feed import stream_feed
-from tapmart.sources.storage import Table
+from tapmart.sources.scratch import passing_steps
+from tapmart.sources.storage import Listings, Table, sole_writer
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,10 +40,16 @@ class LiveTable:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the last checkpoint. Runs a batch ``every`` so often, or else until nothing is left."""
+        listings: Listings = {}
+
+        def write_batch(rows: DataFrame, number: int) -> None:
+            with sole_writer(listings), passing_steps(rows.sparkSession):
+                self.write(rows, f"stream-{number}")
+
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.table.path}/_checkpoint")
-            .foreachBatch(lambda rows, number: self.write(rows, f"stream-{number}"))
+            .foreachBatch(write_batch)
         )
         with _defaults(self.changes.sparkSession, _STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -12,7 +12,7 @@ from tapmart.operators.merge import added_to_stored
 from tapmart.schemas import GENDERS, LONG, TAP_ROLES, TEXT, TIME, struct_of
 from tapmart.sources.catalog import read_source
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, Warehouse
 from tapmart.streaming.live import LiveTable, load_live_records
 from tapmart.streaming.repeats import tally, with_new_ids
 
@@ -70,7 +70,7 @@ def _with_status(hours: DataFrame) -> DataFrame:
     return hours.withColumn("status", F.when(has_error, "error").when(has_warning, "warn").otherwise("pass"))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Report the feed's failures, redeliveries and late records for each hour of arrival."""
-    stop_register = read_source(spark, data_dir, "stop_register")
-    return live_quality_report(load_live_records(spark, data_dir), stop_register, Warehouse(spark, target)).catch_up()
+    feed, stop_register = load_live_records(spark, data_dir), read_source(spark, data_dir, "stop_register")
+    return live_quality_report(feed, stop_register, Warehouse.at(spark, target)).catch_up()

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapmart.functions.times import floor_to_minutes, minutes
+from tapmart.functions.times import date_of, floor_to_minutes, minutes
 from tapmart.operators.merge import added_to_stored
 from tapmart.operators.reshape import unfold, union_all
 from tapmart.schemas import LONG, TEXT, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Table, Warehouse
+from tapmart.sources.storage import Table, Target, Warehouse
 from tapmart.streaming.live import LiveTable, load_live_records
 from tapmart.streaming.repeats import first_seen
 
@@ -22,7 +22,8 @@ def live_crowding(
     feed: DataFrame, warehouse: Warehouse, span: str = "15 minutes", step: str = "5 minutes"
 ) -> LiveTable:
     """Boardings per known stop in sliding windows; a trip's repeated, early and full records count once."""
-    counts = warehouse.table("stop_crowding_live", ["station_id", "window_start"], _CROWDING)
+    keys = ["station_id", "window_start"]
+    counts = warehouse.table("stop_crowding_live", keys, _CROWDING, period=date_of("window_start"))
 
     def write(boardings: DataFrame, batch: str) -> None:
         windows = boardings.select("tap_in_id", F.window("tap_in_timestamp", span, step))
@@ -39,7 +40,9 @@ def live_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = 60)
     Spark's session windows appear only once a watermark has closed them, so these are merged with the
     stored ones instead: they show at once, and a tap can bridge two of them however late it comes.
     """
-    sessions = warehouse.table("card_sessions_live", ["card_id", "first_tap"], _SESSIONS)
+    # The rare session that lasts beyond the next day is filed under no date, so that every batch finds it.
+    filed_under = F.when(F.datediff(date_of("last_tap"), date_of("first_tap")) <= 1, date_of("first_tap"))
+    sessions = warehouse.table("card_sessions_live", ["card_id", "first_tap"], _SESSIONS, period=filed_under)
 
     def write(taps: DataFrame, batch: str) -> None:
         sessions.upsert(session_changes(taps, sessions, gap_minutes), batch, delete_where=F.col("taps") == 0)
@@ -58,7 +61,8 @@ def session_changes(taps: DataFrame, sessions: Table, gap_minutes: int) -> DataF
         F.min(time).alias("first_tap"), F.max(time).alias("last_tap"), F.count("*").alias("taps")
     )
     arrived = materialize(slots.drop("slot"))
-    stored = sessions.lookup(arrived, ["card_id"])
+    earliest, latest = F.col("first_tap") - minutes(gap_minutes), F.col("last_tap") + minutes(gap_minutes)
+    stored = sessions.lookup(arrived, ["card_id"], F.sequence(F.date_sub(date_of(earliest), 1), date_of(latest)))
     pieces = union_all([arrived.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
 
     in_order = Window.partitionBy("card_id").orderBy("first_tap")
@@ -81,11 +85,11 @@ def session_changes(taps: DataFrame, sessions: Table, gap_minutes: int) -> DataF
     )
 
 
-def stream_stop_crowding(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_stop_crowding(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Count boardings per stop live, over sliding quarter hours, so that staff can react to crowds."""
-    return live_crowding(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_crowding(load_live_records(spark, data_dir), Warehouse.at(spark, target)).catch_up()
 
 
-def stream_card_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_card_sessions(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Group each card's live tap-ins into travel sessions, joining sessions when a late tap bridges them."""
-    return live_sessions(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_sessions(load_live_records(spark, data_dir), Warehouse.at(spark, target)).catch_up()

@@ -15,7 +15,7 @@ from tapmart.plans.incremental import DELIVERY, TRIP_KEY, delivered_facts
 from tapmart.plans.silver import with_whole_fare
 from tapmart.schemas import DATE, LONG, TEXT, struct_of
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.storage import Target, View, Warehouse
 from tapmart.streaming.live import LiveTable, load_live_records
 
 _TRIP_STATE = ("card_id", "tap_in_id", "tap_out_id", "tap_in_timestamp", "tap_out_timestamp", "payment_amount")
@@ -51,14 +51,15 @@ def live_unclosed_trips(feed: DataFrame, warehouse: Warehouse, grace_minutes: in
     return LiveTable(table, trips, partial(table.upsert, delete_where=F.col("status").isNull()), "update")
 
 
-def live_revenue(feed: DataFrame, warehouse: Warehouse) -> LiveTable:
+def live_revenue(feed: DataFrame, warehouse: Warehouse, name: str = "revenue_live") -> LiveTable:
     """Trips and revenue per date and corridor, where a trip's newer record withdraws what its older one added.
 
     A second table remembers which record each trip is counted by.
     """
     facts = delivered_facts(feed).select(*TRIP_KEY, *_REVENUE_KEY, "payment_amount", *DELIVERY)
-    counted = warehouse.table("revenue_live_trips", TRIP_KEY, facts.schema)
-    revenue = warehouse.table("revenue_live", _REVENUE_KEY, _REVENUE)
+    counted = warehouse.table(f"{name}_trips", TRIP_KEY, facts.schema)
+    view = View(name, "The feed's trips and revenue per date and corridor, kept current by a stream.")
+    revenue = warehouse.table(name, _REVENUE_KEY, _REVENUE, views=[view])
     bookings = [
         {
             **{key: f"{record}{key}" for key in _REVENUE_KEY},
@@ -78,16 +79,16 @@ def live_revenue(feed: DataFrame, warehouse: Warehouse) -> LiveTable:
     return LiveTable(revenue, facts, write)
 
 
-def stream_trip_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_trip_upsert(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Keep a live table of trips, in which a delayed early record never overwrites the completed trip."""
-    return live_trips(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_trips(load_live_records(spark, data_dir), Warehouse.at(spark, target)).catch_up()
 
 
-def stream_unclosed_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_unclosed_trips(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Report trips whose tap-out does not arrive within two hours of their first open record."""
-    return live_unclosed_trips(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_unclosed_trips(load_live_records(spark, data_dir), Warehouse.at(spark, target)).catch_up()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, target: Target = None) -> DataFrame:
     """Keep daily revenue per corridor live, counting each trip once and following its corrections."""
-    return live_revenue(load_live_records(spark, data_dir), Warehouse(spark, target)).catch_up()
+    return live_revenue(load_live_records(spark, data_dir), Warehouse.at(spark, target)).catch_up()

@@ -91,6 +91,16 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Compute ``result``, and count the rows that its scans read from files."""
+    with settings(result.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        fresh = result.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(at) for at in range(leaves.size()) if leaves.apply(at).nodeName().startswith("Scan")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the source tables as views."""
     connection = duckdb.connect()

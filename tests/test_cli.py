@@ -8,7 +8,7 @@ import pytest
 from tapmart.cli import main
 from tapmart.jobs import JOBS
 from tests.odd_tables import HEADER, csv_line
-from tests.support import frame, rows_of, trip
+from tests.support import at, frame, rows_of, trip
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -60,3 +60,24 @@ def test_checks_can_be_declared_in_a_file(spark, warehouse, sources, tmp_path, s
     (tmp_path / "nightly.toml").write_text(declared, encoding="utf-8")
     assert main(["check", str(tmp_path / "nightly.toml"), "--target", warehouse.location], spark) == exit_status
     assert rows_of(warehouse.table("nightly_failures").read(), "severity") == [(severity,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "exit_status"),
+    [("warehouse_build", 1), ("silver_check_suite", 1), ("check_not_null_bronze", 1), ("check_accepted_gender", 0)],
+)
+def test_a_job_exits_with_1_on_an_error_but_not_on_a_warning(spark, sources, job, exit_status):
+    assert main(["run", job, sources(trips_raw=[trip(None, customer_gender="X")])], spark) == exit_status
+
+
+def test_a_trip_star_is_built_in_any_format_and_reported_from_in_order(spark, sources, tmp_path, capsys):
+    days = ["2025-04-09", "2025-04-02", "2025-04-30", "2025-04-11"]
+    data_dir = sources(trips_raw=[trip(day, tap_in_timestamp=at(day)) for day in days])
+    star = [str(tmp_path / "star"), "--table-format", "orc"]
+    source = ["--source", f"{data_dir}/trips_raw.parquet", "--grain", "transaction"]
+    assert main(["rebuild", *source, "--target", *star], spark) == 0
+    assert "dashboards" in capsys.readouterr().out and list(tmp_path.glob("star/fct_trip/*/*/*.orc"))
+    assert main(["run", "daily_revenue_april", "/no/such/folder", "--built", *star], spark) == 0
+    assert re.findall(r"2025-\d+-\d+", capsys.readouterr().out) == sorted(days)
+    assert main(["report", "--month", "2025-04", "--target", *star], spark) == 0
+    assert "16000" in capsys.readouterr().out

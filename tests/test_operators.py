@@ -166,3 +166,11 @@ def test_parsing_names_the_first_unreadable_field_and_counts_them_all(spark):
         (2, "T1", None, None, 3, 2, "bad_value", "n"),
         (3, "T1", 2, None, 2, 0, "field_count", None),
     ]
+
+
+def test_when_peers_are_too_many_to_broadcast_complete_rows_pass_no_join(spark):
+    rows = frame(spark, "id string, name string", [("R1", "One"), ("R1", None)]).toDF(*PAIRED)
+    with settings(spark, {"spark.tapmart.maxBroadcastBytes": 0}):
+        peers = PeerFill.learn(rows, PAIRED)
+    assert rows_of(peers.apply(rows)) == [("R1", "One")] * 2
+    assert "Join" in plan_of(peers.apply(rows)) and "Join" not in plan_of(peers.apply(rows.dropna()))

@@ -42,7 +42,7 @@ def test_each_check_finds_and_stores_exactly_its_faults(tables, warehouse):
         "at_most_per_value": (Check("parent", "at_most_per_value", "id", arguments={"limit": 2}), []),
     }
     store = warehouse.table("failures")
-    results = run_checks([check for check, _ in failures.values()], tables, store)
+    results = run_checks([check for check, _ in failures.values()], tables, warehouse, "failures")
     stored = rows_of(store.read(), "check_name", "failure")
     for result, (name, (_, expected)) in zip(results, failures.items(), strict=True):
         assert [json.loads(failure) for check, failure in stored if check == name] == expected
@@ -50,13 +50,14 @@ def test_each_check_finds_and_stores_exactly_its_faults(tables, warehouse):
 
 
 def test_a_warning_is_logged_but_is_no_error_and_a_clean_run_clears_the_store(tables, warehouse, caplog):
-    store = warehouse.table("failures")
+    store, typed = warehouse.table("failures"), warehouse.table("failed_child_not_null_stop")
     with caplog.at_level(logging.WARNING, "tapmart"):
-        results = run_checks([Check("child", "not_null", "stop", "warn")], tables, store)
+        results = run_checks([Check("child", "not_null", "stop", "warn")], tables, warehouse, "failures")
+    assert rows_of(typed.read()) == [(None, None), (None, "")]
     assert not has_error(results)
     assert caplog.messages == ["child: not_null on stop has 2 failures"]
-    run_checks([Check("child", "not_null", "stop", where="gender = 'M'")], tables, store)
-    assert rows_of(store.read()) == []
+    run_checks([Check("child", "not_null", "stop", where="gender = 'M'")], tables, warehouse, "failures")
+    assert rows_of(store.read()) == rows_of(typed.read()) == []
 
 
 def test_coverage_counts_the_rows_that_a_check_can_judge(tables):
@@ -72,7 +73,7 @@ def test_mistakes_in_declarations_are_refused(tables, warehouse):
     with pytest.raises(ValueError, match="already registered"):
         table_test("unique")(at_most_per_value)
     with pytest.raises(ValueError, match="label"):
-        run_checks([Check("child", "unique", "stop")] * 2, tables, warehouse.table("failures"))
+        run_checks([Check("child", "unique", "stop")] * 2, tables, warehouse, "failures")
 
 
 def test_the_trip_star_fails_only_where_its_trips_are_faulty(spark, sources):

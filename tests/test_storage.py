@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tapmart.sources.catalog import open_table, write_table
+from tapmart.sources.catalog import write_table
 from tapmart.sources.scratch import materialize
-from tapmart.sources.storage import Table, Warehouse
-from tests.support import frame, rows_of
+from tapmart.sources.storage import Table, Warehouse, open_table
+from tests.support import frame, plan_of, rows_of, rows_scanned, settings
 
 
 def pairs(spark, *rows):
@@ -42,7 +42,7 @@ def test_a_repeated_batch_is_appended_once(spark, warehouse):
 
 @pytest.mark.parametrize("interval", [2, 16])
 def test_upserts_insert_replace_and_delete_whether_or_not_the_table_is_rewritten(spark, tmp_path, interval):
-    table = Table(spark, str(tmp_path), keys=["key"], upserts_per_check=interval)
+    table = Table(spark, str(tmp_path), keys=["key"], changes_per_fold=interval)
     table.replace(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     table.upsert(pairs(spark, ("b", 2), ("c", 2), (None, 2)), "one")
     table.upsert(pairs(spark, ("a", 0), ("c", 3)), "two", delete_where=F.col("value") == 0)
@@ -53,11 +53,55 @@ def test_upserts_insert_replace_and_delete_whether_or_not_the_table_is_rewritten
 
 
 def test_a_few_changes_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path), keys=["key"], upserts_per_check=1)
+    table = Table(spark, str(tmp_path), keys=["key"], changes_per_fold=2)
     table.replace(pairs(spark, *[(str(number), 0) for number in range(100)]))
     (base,) = table.folders()
-    table.upsert(pairs(spark, ("7", 1)))
-    assert table.folders()[0] == base
+    table.upsert(pairs(spark, ("7", 1), ("8", 1)))
+    table.upsert(pairs(spark, ("7", 2), ("9", 0)), delete_where=F.col("value") == 0)
+    assert table.folders()[:-1] == [base]
+    assert rows_of(table.read().where("key IN ('6', '7', '8', '9')")) == [("6", 0), ("7", 2), ("8", 1)]
+
+
+def test_many_appends_are_folded_into_few_folders_and_a_batch_repeated_after_a_fold_counts_once(spark, tmp_path):
+    table, n_folders = Table(spark, str(tmp_path), changes_per_fold=3), []
+    for batch in sorted([*range(27), 8, 26]):
+        table.append(pairs(spark, ("a", batch)), f"batch-{batch}")
+        n_folders.append(len(table.folders()))
+    assert max(n_folders) <= 6
+    assert rows_of(table.read(), "value") == [(batch,) for batch in range(27)]
+
+
+def test_a_small_batch_neither_shuffles_a_large_table_nor_reads_its_other_dates(spark, warehouse):
+    rows = spark.range(30_000).selectExpr("id AS key", "date_add(DATE '2025-04-01', int(id % 30)) AS day")
+    table = warehouse.table("days", ["key", "day"], period=F.col("day"))
+    table.replace(rows)
+    batch = materialize(rows.where("key IN (3, 33, 4)"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = table.lookup(batch, table.keys)
+        assert rows_of(found) == rows_of(batch) and rows_scanned(found) == 2000 + 3
+        assert ") Exchange" not in plan_of(found)
+        table.upsert(batch)
+        assert ") Exchange" not in plan_of(table.read())
+
+
+def test_a_table_opened_by_path_has_only_its_current_rows_or_is_refused(spark, warehouse):
+    table = warehouse.table("numbers", ["key"])
+    for value in (1, 2):
+        table.replace(pairs(spark, ("a", value)))
+    assert rows_of(open_table(spark, f"{table.path}/")) == [("a", 2)]
+    table.upsert(pairs(spark, ("a", 3)))
+    with pytest.raises(ValueError, match="holds upserts"):
+        open_table(spark, table.path)
+
+
+def test_a_merged_tables_name_follows_every_batch(spark, tmp_path):
+    table, other = Warehouse(spark, str(tmp_path), "merging").table("numbers", ["key"]), spark.newSession()
+    table.upsert(pairs(spark, ("z", 9)))
+    assert rows_of(other.table("merging.numbers")) == [("z", 9)]
+    table.replace(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
+    for batch in ([("b", 2), (None, 2)], [("a", 0), ("b", 3)]):
+        table.upsert(pairs(spark, *batch), delete_where=F.col("value") == 0)
+        assert rows_of(other.table("merging.numbers")) == rows_of(table.read())
 
 
 def test_a_table_that_was_never_written_is_missing_unless_its_schema_is_known(spark, warehouse):

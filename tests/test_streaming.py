@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,12 +12,23 @@ from tapmart.jobs import JOBS
 from tapmart.plans.bronze import ingest_csv
 from tapmart.plans.silver import load_records
 from tapmart.sources.catalog import read_source
+from tapmart.sources.files import glob
 from tapmart.sources.storage import Table, Warehouse
 from tapmart.specs import spec_sql
 from tapmart.streaming import layers, monitor, ridership, trips
 from tapmart.streaming.live import load_live_records
 from tests.odd_tables import HEADER, csv_line, odd_tables
-from tests.support import assert_matches_sql, at, distinct_rows, rows_of, source_table, sql_over, trip, write_sources
+from tests.support import (
+    assert_matches_sql,
+    at,
+    distinct_rows,
+    records_of,
+    rows_of,
+    source_table,
+    sql_over,
+    trip,
+    write_sources,
+)
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -123,6 +135,33 @@ def test_a_late_tap_joins_two_stored_sessions(spark, warehouse, tmp_path):
     assert rows_of(sessions.catch_up()) == [(1, at("08:00"), at("10:00"), 3), (1, at("11:00:01"), at("11:00:01"), 1)]
 
 
+def test_a_session_is_extended_across_midnight_and_after_lasting_for_days(spark, warehouse, tmp_path):
+    hours = [at("23:30") + timedelta(hours=n) for n in range(75)]
+    for number, times in enumerate([hours[1:2], hours[2:74], hours[74:], hours[:1]]):
+        deliver(tmp_path, number, [trip(str(time), tap_in_timestamp=time) for time in times])
+        sessions = ridership.live_sessions(load_live_records(spark, str(tmp_path)), warehouse).catch_up()
+    assert rows_of(sessions) == [(1, hours[0], hours[-1], 75)]
+
+
+def test_folders_and_listings_do_not_grow_with_the_batches_of_a_stream(spark, warehouse, tmp_path, monkeypatch):
+    def counted_glob(session, pattern):
+        listed.append(pattern)
+        return glob(session, pattern)
+
+    listed, scratch = [], tmp_path / "scratch"
+    monkeypatch.setattr("tapmart.sources.storage.glob", counted_glob)
+    monkeypatch.setattr("tapmart.sources.scratch.shared_root", lambda _: str(scratch))
+    for number in range(18):
+        deliver(tmp_path, number, [trip(f"T{number}", feed_id=number)])
+    feed = load_live_records(spark, str(tmp_path), files_per_batch=1)
+    live = layers.live_silver(feed, records_of(spark, [trip("T0")]), warehouse)
+    steps_before = set(scratch.glob("*/*"))
+    live.start().awaitTermination()
+    assert len(listed) == 2 and set(scratch.glob("*/*")) == steps_before
+    assert len(live.table.folders()) == 3
+    assert rows_of(live.table.read(), "feed_id") == [(number,) for number in range(18)]
+
+
 def test_each_landed_file_is_loaded_once_across_a_failure(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

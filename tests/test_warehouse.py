@@ -11,8 +11,8 @@ from tapmart.plans.bronze import Bronze, ingest_csv
 from tapmart.plans.runs import rebuild, refresh_dashboards
 from tapmart.plans.silver import build_silver, load_silver, load_trips, silver_by_card
 from tapmart.schemas import INT, TEXT, struct_of
-from tapmart.sources.catalog import open_table, read_csv, read_source
-from tapmart.sources.storage import Warehouse
+from tapmart.sources.catalog import read_csv, read_source
+from tapmart.sources.storage import Warehouse, open_table
 from tests.odd_tables import HEADER, csv_line
 from tests.support import at, bronze_of, plan_of, records_of, rows_of, settings, trip
 
@@ -40,6 +40,18 @@ def test_bronze_accounts_for_every_line_even_if_files_are_read_in_pieces(spark,
     assert ledger == [("a.csv", 60, 4), ("b.csv.gz", 1, 0)]
 
 
+@pytest.mark.parametrize(
+    ("below", "names"),
+    [("", ["a/w1.csv", "b c+d/w1.csv"]), ("/*/*.csv", ["a/w1.csv", "b c+d/w1.csv"]), ("/a/w1.csv", ["w1.csv"])],
+)
+def test_files_of_one_name_in_two_folders_are_accounted_for_apart(warehouse, tmp_path, below, names):
+    for garage in ("a", "b c+d"):
+        (tmp_path / "landed files" / garage).mkdir(parents=True)
+        (tmp_path / "landed files" / garage / "w1.csv").write_text(f"{HEADER}\n{csv_line(trip('T1'))}", "utf-8")
+    ingest_csv(f"{tmp_path}/landed files{below}", warehouse)
+    assert rows_of(Bronze(warehouse).ledger(), "file_name", "loaded_rows") == [(name, 1) for name in names]
+
+
 def test_silver_casts_a_bronze_table_that_was_loaded_with_inferred_types(spark, tmp_path):
     rows = [trip("R1", tap_in_name='The "Gate"', payment_amount=2500.9), trip("R2", corridor_id=None)]
     path = tmp_path / "export.csv"
@@ -166,3 +178,11 @@ def test_a_restatement_removes_an_emptied_date_and_can_be_repeated(spark, wareho
     assert rows_of(changed) == [(date(2025, 4, 6), 0, 1, 0, 4000), (date(2025, 4, 7), 1, 0, 4000, 0)]
     assert rows_of(incremental.restate_revenue(revenue, trips, feed)) == []
     assert rows_of(revenue.read()) == [(date(2025, 4, 1), 1, 4000), (date(2025, 4, 6), 1, 4000)]
+
+
+def test_a_restatement_does_not_total_dates_that_the_feed_does_not_touch(spark, warehouse, sources):
+    data_dir = sources(trips_raw=[trip("T1"), trip("T2", tap_in_timestamp=at("2025-04-01 08:00"))])
+    trips = incremental.exported_facts(load_trips(spark, data_dir))
+    never_published = warehouse.table("revenue", ["date_key"], daily_revenue(trips).schema)
+    feed = records_of(spark, [trip("T3", feed_id=1, received_at=at("23:00"))], "trip_feed")
+    assert rows_of(incremental.restate_revenue(never_published, trips, feed)) == [(date(2025, 4, 7), 0, 2, 0, 8000)]
