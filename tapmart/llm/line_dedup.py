@@ -46,8 +46,9 @@ def widespread_lines(occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_
 
     certain = F.col("estimate") > min_sites + margin
     doubtful = stored_lookup(likely.where(~certain).drop("estimate"))
-    sites = occurrences.join(doubtful, "line_hash").select(*doubtful.columns, "site").distinct()
-    confirmed = sites.groupBy(*doubtful.columns).count().where(F.col("count") >= min_sites)
+    # Grouping by a struct does not tie the join to one task per line, so Spark is free to split a hot one.
+    sites = occurrences.join(doubtful, "line_hash").select(F.struct(*doubtful.columns, "site").alias("seen")).distinct()
+    confirmed = sites.select("seen.*").groupBy(*doubtful.columns).count().where(F.col("count") >= min_sites)
     return likely.where(certain).drop("estimate").unionByName(confirmed.drop("count"))
 
 

@@ -84,8 +84,8 @@ def candidate_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _file_by_rarest_token(rules: DataFrame, by_token: DataFrame) -> DataFrame:
     choices = rules.withColumn("token", F.explode_outer("tokens")).drop("tokens")
-    in_rules = stored_lookup(choices.select("token").distinct())
-    counts = stored_lookup(by_token.join(in_rules, "token", "left_semi").groupBy("token").count())
+    # Tokens are counted before any join, as some are in nearly every URL.
+    counts = stored_lookup(by_token.groupBy("token").count().join(choices.select("token").distinct(), "token"))
     rarest = F.min(F.struct(or_zero("count"), -F.length("token"), "token"))["token"]
     per_rule = choices.join(counts, "token", "left").groupBy("rule", "rule_kind", "verdict", "regex")
     return per_rule.agg(F.coalesce(rarest, F.lit(_ANY_TOKEN)).alias("token"))
