@@ -26,6 +26,8 @@ from tapmart.operators.sizing import stored_lookup
 from tapmart.session import shuffle_partitions
 from tapmart.sources.scratch import materialize
 
+CONFIDENCE = 0.98
+
 _LEAF_SIZE = 128
 # Added to squared distances on the unit sphere, so that rounding cannot hide an exact copy.
 _ROUNDING = 1e-9
@@ -33,7 +35,7 @@ _FOUND = "query_id long, vector array<double>, shard long, ids array<long>, scor
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = 0.98, block_queries: int = 1024
+    index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE, block_queries: int = 1024
 ) -> DataFrame:
     """Each query's ``k`` best found, as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
@@ -47,6 +49,13 @@ def nearest_neighbours(
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def measured_recall(index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE) -> float:
+    """The share of the queries' true neighbours, as found by scoring every row, that the search finds; 1 if none."""
+    exact, found = (nearest_neighbours(index, queries, k, wanted) for wanted in (1.0, confidence))
+    hits = exact.select("query_id", "vec_id").join(found, ["query_id", "vec_id"], "left")
+    return hits.agg(F.coalesce(F.avg(F.isnotnull("rank").cast("int")), F.lit(1.0))).first()[0]
+
+
 def search_shards(index: VectorIndex, queries: DataFrame, k: int, confidence: float, block_queries: int) -> DataFrame:
     """A row per query and ``shard`` searched: the best ``ids`` and ``scores`` there, and how many were ``verified``."""
     stretch = chi_square_quantile(confidence, degrees=index.projection.matrix.shape[1])
@@ -63,8 +72,10 @@ def search_shards(index: VectorIndex, queries: DataFrame, k: int, confidence: fl
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with this probability."""
-    if not 0 < probability < 1:
-        raise ValueError("the probability must lie strictly between 0 and 1")
+    if not 0 < probability <= 1:
+        raise ValueError("the probability must be above 0 and at most 1")
+    if probability == 1:
+        return math.inf
 
     def distribution(value: float) -> float:
         powers = (degrees / 2 + term for term in range(int(value) + 100))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapmart.llm.jobs import projected_neighbours
 from tapmart.llm.kdtree import KdTree, leaf_of
-from tapmart.llm.neighbours import chi_square_quantile, nearest_neighbours, search_shards
+from tapmart.llm.neighbours import chi_square_quantile, measured_recall, nearest_neighbours, search_shards
 from tapmart.llm.vector_index import build_index
 from tests.llm.support import AS_IF_HUGE, stored_rows, table, with_clashes
 from tests.support import rows_of, settings
@@ -47,6 +47,14 @@ def test_recall_on_the_sample(spark, sample):
     assert recall(projected_neighbours(spark, sample), rows, 20) > 0.95
 
 
+def test_a_lower_confidence_stops_sooner_and_the_loss_of_recall_can_be_measured(spark, sample):
+    rows = stored_rows(sample, "embeddings", "vec_id", "embedding")
+    embeddings = table(spark, "embeddings", rows)
+    index, queries = build_index(embeddings), embeddings.where("vec_id % 20 = 0")
+    hasty = recall(nearest_neighbours(index, queries, confidence=0.5), rows, 20)
+    assert 0.5 < hasty < 0.9 and measured_recall(index, queries, confidence=0.5) == pytest.approx(hasty)
+
+
 def test_on_clustered_vectors_of_mixed_length_most_shards_and_rows_are_skipped(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(30, 32))
