@@ -7,6 +7,7 @@ with nulls in any column, repeated rows and an empty input.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from tapmart.llm.quality_crf import keep_good
 from tapmart.llm.quality_rules import judge_documents, keep_passing
 from tapmart.llm.simhash import keep_first_of_groups, near_duplicate_groups
 from tapmart.llm.tables import read_documents, tokenizer_file
-from tapmart.sources.scratch import materialize
+from tapmart.session import build_session
+from tapmart.sources.storage import Target, Warehouse
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +64,31 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet to the shared folder and reading it back."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: Target = None) -> DataFrame:
+    """Apply all stages to ``documents``, writing each result as Parquet and reading it back for the next.
+
+    Each stage's table is named after it, under ``target`` or else in a new shared folder. Given the ``target``
+    of a run that broke off, the stages that it finished are not run again.
+    """
+    warehouse, docs, resuming = Warehouse.at(spark, target), read_documents(spark, sf_dir), True
+    for name, stage in STAGES:
+        table = warehouse.table(name)
+        resuming = resuming and table.exists()
+        docs = table.read() if resuming else table.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="the folder for the stages' tables; give the same one to resume a run")
+    arguments = parser.parse_args()
+    warehouse = Warehouse(build_session("corpus pipeline"), arguments.target)
+    run(warehouse.spark, arguments.data_dir, warehouse)
+    for name, _ in STAGES:
+        print(f"{name:20} {warehouse.table(name).read().count():>15,} rows in {warehouse.table(name).folders()[-1]}")
+
+
+if __name__ == "__main__":
+    main()
