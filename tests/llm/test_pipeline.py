@@ -52,3 +52,15 @@ def test_a_stage_copes_with_odd_rows_and_clashing_columns(spark, labelled, name,
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_a_run_that_broke_off_resumes_after_its_last_finished_stage(spark, labelled, warehouse, monkeypatch):
+    def broken(*_):
+        raise OSError("connection lost")
+
+    halve, pack = ("halve", lambda _, docs, __: docs.where("doc_id % 2 = 0")), corpus_pipeline.STAGES[-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [halve, ("packing", broken)])
+    with pytest.raises(OSError, match="connection lost"):
+        corpus_pipeline.run(spark, labelled, warehouse)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("halve", broken), pack])
+    assert corpus_pipeline.run(spark, labelled, warehouse).select("doc_id").distinct().count() == 45
