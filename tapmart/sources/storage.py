@@ -159,13 +159,14 @@ class Table:
 
     def _rows(self, writes: list[_Write], during: Callable[[Column], Column] | None = None) -> DataFrame:
         base, upserts = self._layers(writes)
-        rows = self._load(base, during)
-        if upserts:
-            changes = self._load(upserts, during)
-            changed = broadcast_if_small(changes.select(*self.keys)).alias("change")
-            same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
-            rows = rows.alias("base").join(changed, same_key, "left_anti").unionByName(self._latest(changes, upserts))
-        return _visible(rows) if upserts else rows.drop(_WRITE, _DELETED, _PERIOD)
+        rows = self._load(base, during).drop(_WRITE, _DELETED, _PERIOD)
+        if not upserts:
+            return rows
+        changes = self._load(upserts, during)
+        changed = broadcast_if_small(changes.select(*self.keys)).alias("change")
+        same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
+        untouched = rows.alias("base").join(changed, same_key, "left_anti")
+        return untouched.unionByName(_visible(self._latest(changes, upserts)))
 
     def _layers(self, writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
         """The writes of whole rows, and the upserts that lie over them."""
