@@ -28,6 +28,8 @@ class Shape(IntEnum):
 # The marks that end a sentence, and the others that running prose uses.
 _STOPS = ".!?…。！？।؟"
 _PUNCTUATION = ",;:'\"()-–—‘’“”„«»¿¡，、；：،"
+# No script has characters beyond Unicode's first four planes.
+_WRITTEN = 0x40000
 
 
 class Characters:
@@ -58,7 +60,8 @@ class Characters:
 
 @cache
 def _shape_table() -> np.ndarray:
-    categories = np.array([unicodedata.category(chr(point)) for point in range(sys.maxunicode + 1)], "S2")
+    categories = np.full(sys.maxunicode + 1, b"Cn")
+    categories[:_WRITTEN] = list(map(unicodedata.category, map(chr, range(_WRITTEN))))
     major = categories.astype("S1")
     table = np.full(len(categories), Shape.SYMBOL, np.uint8)
     table[(major == b"L") | (major == b"M")] = Shape.LETTER
