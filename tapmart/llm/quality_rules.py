@@ -8,7 +8,7 @@ that rejects nothing from a group without outliers. Texts are read once; only co
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -148,25 +148,32 @@ def _key() -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts have no window twice, which a hash set shows; only the others have their windows sorted."""
-    n_windows = F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0))
+    """Sort the windows as numbers, a hash above and the start below; only those that share a hash are spelled out."""
 
-    def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS))
+    def packed(first: Column, start: Column) -> Column:
+        window_hash = F.hash(first, *[F.get(words, start + shift) for shift in range(1, _WINDOW_WORDS)])
+        return F.shiftleft(window_hash.cast("long"), 32).bitwiseOR(start)
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start")))
-        starts = F.sort_array(let(F.sort_array(placed), _starts_of_repeats))
-        return F.when(F.size(F.array_distinct(windows)) == n_windows, 0).otherwise(let(starts, _words_covered))
+    def spelled_out(window: Column) -> Column:
+        start = window.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS)).alias("text"), start.alias("start"))
 
-    return let(F.transform(F.slice(words, 1, n_windows), window), covered)
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
+    suspects = _sharing(F.transform(first_words, packed), lambda window: F.shiftright(window, 32))
+    repeats = _sharing(F.transform(suspects, spelled_out), lambda window: window["text"])
+    return let(F.sort_array(repeats["start"]), _words_covered)
 
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    def repeats(window: Column, at: Column) -> Column:
-        return (window["text"] == F.get(ordered, at - 1)["text"]) | (window["text"] == F.get(ordered, at + 1)["text"])
+def _sharing(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that have the same ``key`` as another one. Sorting them must bring equal keys together."""
 
-    return F.filter(ordered, repeats)["start"]
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), keep)
 
 
 def _words_covered(starts: Column) -> Column:
