@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tapmart.llm.content_parts import PartVisitor, TokenCounter, content_part, is_text
 from tapmart.llm.expressions import let, or_empty
+from tapmart.operators.sizing import stored_lookup
 
 _OPEN, _AFTER_ROLE, _CLOSE = "<turn><role>", "</role>", "</turn>\n"
 _ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
@@ -75,23 +76,26 @@ def read_back(segments: DataFrame) -> DataFrame:
 def digest_conversations(segments: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what ``read_back`` finds, to compare with the source.
 
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. SHA-256 cannot be
-    computed in parts, so unlike formatting, this audit needs each conversation to fit in a task.
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. A conversation with only
+    segment 0 is digested where it lies. The others are gathered first, as SHA-256 cannot be computed in parts;
+    so unlike formatting, this audit needs each conversation to fit in a task.
     """
     as_lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("segment", F.array_join(as_lines, "").alias("transcript"), "loss_text")
-    conversations = read_back(segments).groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+    texts, counts = ("transcript", "loss_text"), ("n_turns", "formatted_chars")
+    parts = read_back(segments).withColumns({"n_turns": F.size("turns"), "transcript": F.array_join(as_lines, "")})
+
+    long_ids = stored_lookup(segments.where("NOT segment <=> 0").select(F.struct("conv_id").alias("key")).distinct())
+    is_long = F.struct("conv_id") == F.col("key")
+    in_order = F.sort_array(F.collect_list(F.struct("segment", *texts)))
+    gathered = parts.join(long_ids, is_long, "left_semi").groupBy("conv_id").agg(
+        *[F.array_join(in_order[name], "").alias(name) for name in texts], *[F.sum(name).alias(name) for name in counts]
     )
-    transcript, loss_text = (F.array_join(F.col("parts")[field], "") for field in ("transcript", "loss_text"))
-    return conversations.select(
+    return gathered.union(parts.join(long_ids, is_long, "left_anti").select(*gathered.columns)).select(
         "conv_id",
         "n_turns",
-        F.sha2(transcript, 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -165,14 +169,14 @@ def _assemble(fragments: Column) -> Column:
     def span(fragment: Column) -> Column:
         return F.struct(fragment["start"].alias("start"), F.length(fragment["text"]).alias("length"))
 
-    def reference(fragment: Column) -> Column:
+    def attachment(fragment: Column) -> Column:
         return F.struct(*[fragment[name].alias(name) for name in ("start", "turn", "kind", "uri", "tokens")])
 
     attached = F.filter(fragments, lambda fragment: fragment["kind"].isNotNull())
     return F.struct(
         F.array_join(fragments["text"], "").alias("text"),
         F.transform(F.filter(fragments, lambda fragment: fragment["trained"]), span).alias("loss_spans"),
-        F.transform(attached, reference).alias("attachments"),
+        F.transform(attached, attachment).alias("attachments"),
         tokens_of(attached).alias("attachment_tokens"),
         (tokens_of(fragments) - tokens_of(attached)).alias("text_tokens"),
     )
