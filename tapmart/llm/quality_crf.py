@@ -17,6 +17,9 @@ from tapmart.llm.batches import as_lists, list_offsets, map_texts, owners
 from tapmart.llm.line_features import FEATURES, Lines, describe_lines
 from tapmart.llm.training import labelled_sample, minimize, sigmoid
 
+# Each step of the fit takes as long as the longest chain, so a long text is learned from as several chains.
+_TRAINING_CHAIN_LINES = 128
+
 
 @dataclass(frozen=True)
 class LineCrf:
@@ -77,7 +80,7 @@ def fit_line_crf(
 
     centre = features.sum(axis=0, dtype=float) / max(len(features), 1)
     scale = np.sqrt(((features - centre) ** 2).sum(axis=0) / max(len(features), 1)) + 0.05
-    chains = np.append(offsets[:-1:2], offsets[-1])
+    chains = np.unique([*offsets[::2], *range(0, len(good), _TRAINING_CHAIN_LINES), len(good)])
     inputs = _with_neighbours((features - centre) / scale, chains)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -72,6 +72,12 @@ def test_odd_rows_get_a_score_and_the_filter_keeps_every_column(spark, model):
     assert [doc_id for doc_id, _, score in scores if score >= 0.5 and doc_id in (1, 951)] == [951] * 3
 
 
+def test_odd_rows_can_be_learned_from(spark):
+    documents = table(spark, "documents", odd_documents())
+    fitted = fit_line_crf(documents, documents.selectExpr("doc_id", "nullif(doc_id % 3, 2) AS label"))
+    assert np.isfinite(fitted.weights).all() and fitted.weights.any()
+
+
 def test_without_labels_nothing_with_a_word_is_rejected(spark):
     documents = table(spark, "documents", [document(1, junk(1))])
     assert rows_of(documents.select(fit_line_crf(documents, frame(spark, LABELS, [])).score("text"))) == [(0.5,)]
