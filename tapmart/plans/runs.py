@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tapmart.quality.checks import Check
 from tapmart.quality.runner import Result, has_error, run_checks
 from tapmart.quality.suites import CARD_STAR_CHECKS, GOLD_FAILURES, SILVER_CHECKS, SILVER_FAILURES, TRIP_STAR_CHECKS
 from tapmart.schemas import BOOLEAN, INT, LONG, TEXT, struct_of
+from tapmart.session import concurrently
 from tapmart.sources.catalog import literal_rows, read_source
 from tapmart.sources.storage import Target, Warehouse
 
@@ -86,10 +88,9 @@ def rebuild(bronze: DataFrame, warehouse: Warehouse, grain: Grain = "card") -> R
     results = run_checks(SILVER_CHECKS, written, warehouse, SILVER_FAILURES)
     if not has_error(results):
         written |= publish_models(models, written["silver"], warehouse)
-        results += run_checks(gold_checks, written, warehouse, GOLD_FAILURES)
-        if has_all_trips:
-            data = dashboard_data(written["fct_trip"], written["dim_date"])
-            written["dashboards"] = warehouse.publish("dashboards", data, description="The four dashboards' figures.")
+        check_gold = partial(run_checks, gold_checks, written, warehouse, GOLD_FAILURES)
+        gold_results, reports = concurrently(warehouse.spark, [check_gold, partial(_reports, written, warehouse)])
+        results, written = results + gold_results, written | reports
     run = Run(warehouse, [*models, "dashboards"] if has_all_trips else list(models), written, results)
     if run.failed:
         log.error("the run in %s failed its checks after writing %s", warehouse.location, ", ".join(written))
@@ -106,6 +107,14 @@ def warehouse_build(spark: SparkSession, data_dir: str, target: Target = None) -
     return rebuild(read_source(spark, data_dir, "trips_raw"), Warehouse.at(spark, target)).report()
 
 
+def _reports(star: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the dashboards, if the star holds every trip."""
+    if "fct_trip" not in star:
+        return {}
+    data = dashboard_data(star["fct_trip"], star["dim_date"])
+    return {"dashboards": warehouse.publish("dashboards", data, description="The four dashboards' figures.")}
+
+
 def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The rows of each table, from a single job."""
     if not tables:

@@ -140,12 +140,15 @@ def as_recorded(silver: DataFrame) -> DataFrame:
 class Built(str):
     """The folder of the source tables, with the ``warehouse`` that holds the trip star built from them.
 
-    Given this in place of the folder, a job reads its trips from the warehouse and does not clean bronze again.
+    Given this in place of the folder, a job on trips or silver reads them from the warehouse and does not clean
+    bronze again. Jobs that count raw records, which need no cleaning, still read the folder.
     """
 
     warehouse: Warehouse
 
     def __new__(cls, data_dir: str, warehouse: Warehouse) -> Built:
+        if not warehouse.table("fct_trip").exists():
+            raise FileNotFoundError(f"{warehouse.location} holds no trip star")
         built = super().__new__(cls, data_dir)
         built.warehouse = warehouse
         return built

@@ -28,7 +28,8 @@ from tapmart.sources.files import glob, qualified
 from tapmart.sources.scratch import fresh_folder
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_WRITE, _DELETED, _PERIOD = "_write", "_deleted", "_period"
+# Names that a table needs for its own bookkeeping, and that its rows must not have.
+RESERVED_COLUMNS = _WRITE, _DELETED, _PERIOD = "_write", "_deleted", "_period"
 # A table is rewritten when its upserts reach this share of its rows.
 _REWRITE_SHARE = 0.1
 
@@ -159,7 +160,7 @@ class Table:
 
     def _rows(self, writes: list[_Write], during: Callable[[Column], Column] | None = None) -> DataFrame:
         base, upserts = self._layers(writes)
-        rows = self._load(base, during).drop(_WRITE, _DELETED, _PERIOD)
+        rows = self._load(base, during).drop(*RESERVED_COLUMNS)
         if not upserts:
             return rows
         changes = self._load(upserts, during)
@@ -257,7 +258,7 @@ class Table:
 
 
 def _visible(latest: DataFrame) -> DataFrame:
-    return latest.where(f"{_DELETED} IS NOT TRUE").drop(_WRITE, _DELETED, _PERIOD)
+    return latest.where(f"{_DELETED} IS NOT TRUE").drop(*RESERVED_COLUMNS)
 
 
 def _current(writes: list[_Write]) -> list[_Write]:

@@ -36,6 +36,11 @@ def test_a_report_from_a_built_warehouse_is_the_same_and_does_not_read_bronze(sp
     assert_matches_sql(report, spec_sql(name), built)
 
 
+def test_a_warehouse_without_the_trip_star_is_refused(warehouse):
+    with pytest.raises(FileNotFoundError, match="no trip star"):
+        Built("/no/such/folder", warehouse)
+
+
 def test_stored_silver_still_knows_the_trips_as_recorded(spark, built):
     assert repr(rows_of(load_trips(spark, built))) == repr(rows_of(load_trips(spark, str(built))))
 
