@@ -21,7 +21,7 @@ from tapmart.llm.quality_rules import judge_documents, keep_passing
 from tapmart.llm.simhash import keep_first_of_groups, near_duplicate_groups
 from tapmart.llm.tables import read_documents, tokenizer_file
 from tapmart.session import build_session
-from tapmart.sources.storage import Target, Warehouse
+from tapmart.sources.storage import RESERVED_COLUMNS, Target, Warehouse
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str, target: Target = None) -> DataFrame:
     Each stage's table is named after it, under ``target`` or else in a new shared folder. Given the ``target``
     of a run that broke off, the stages that it finished are not run again.
     """
-    warehouse, docs, resuming = Warehouse.at(spark, target), read_documents(spark, sf_dir), True
+    warehouse, resuming = Warehouse.at(spark, target), True
+    docs = read_documents(spark, sf_dir).drop(*RESERVED_COLUMNS)
     for name, stage in STAGES:
         table = warehouse.table(name)
         resuming = resuming and table.exists()
