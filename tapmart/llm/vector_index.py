@@ -29,6 +29,15 @@ class Projection:
     matrix: np.ndarray
     max_norm: float
 
+    @classmethod
+    def drawn(cls, width: int, dimensions: int, max_norm: float, seed: int) -> Projection:
+        """A random projection of vectors with ``width`` components."""
+        matrix = np.random.default_rng(seed).standard_normal((width + 1, dimensions))
+        # Where norms differ widely, the added coordinate is part of every distance. Its row gets the expected
+        # length, as an unlucky draw would cut all searches short at once.
+        matrix[-1] *= np.sqrt(dimensions) / np.linalg.norm(matrix[-1])
+        return cls(matrix, max_norm)
+
     def as_matrix(self, vectors: pa.ListArray) -> np.ndarray:
         """Vectors as rows, padded with zeros or cut to the width of the stored ones; no inner product changes."""
         offsets, width = list_offsets(vectors), len(self.matrix) - 1
@@ -98,7 +107,7 @@ def build_index(
     vectors = materialize(usable_vectors(embeddings))
     norm = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component * component, F.sqrt)
     n_rows, width, max_norm = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-    projection = Projection(np.random.default_rng(seed).standard_normal(((width or 0) + 1, dimensions)), max_norm or 1)
+    projection = Projection.drawn(width or 0, dimensions, max_norm or 1, seed)
 
     def points_of(stored: pa.Array) -> np.ndarray:
         return projection.of_stored(projection.as_matrix(stored))

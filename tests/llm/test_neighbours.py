@@ -69,6 +69,13 @@ def test_on_clustered_vectors_of_mixed_length_most_shards_and_rows_are_skipped(s
     assert visits < 0.6 * 150 * index.cells.offsets[-1] and verified < 0.2 * 150 * 3000
 
 
+def test_recall_holds_when_norms_differ_by_orders_of_magnitude(spark):
+    draw = np.random.default_rng(4)
+    rows = list(enumerate((draw.normal(size=(2000, 24)) * draw.lognormal(0, 2, (2000, 1))).tolist()))
+    embeddings = table(spark, "embeddings", rows)
+    assert recall(nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 20 = 0")), rows, 20) > 0.95
+
+
 def test_a_crowd_of_copies_is_split_over_shards_and_ties_go_to_smaller_ids(spark):
     others = np.random.default_rng(2).uniform(-1, 1, size=(300, 5)).tolist()
     embeddings = table(spark, "embeddings", [(n, [3.1] * 5 if n % 2 else others[n // 2]) for n in range(600)])
