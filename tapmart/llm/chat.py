@@ -46,7 +46,8 @@ def format_conversations(
     * ``attachment_tokens`` and ``text_tokens``: what the parts expand to according to ``counter``.
 
     Null texts, roles and parts are empty. Rows without ``conv_id`` form one conversation, and those without
-    a turn come first. Rows that share a turn, even identical ones, all appear, ordered by role and content.
+    a turn come first. Rows that share a turn, even identical ones, all appear in its segment, ordered by role
+    and content.
     """
     message = F.struct("turn", "role", _fragments(trained_roles, counter or TokenCounter()).alias("fragments"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")

@@ -12,7 +12,7 @@ Splits = list[tuple[np.ndarray, np.ndarray]]
 
 
 class KdTree:
-    """Halves at least one point along the axis of greatest variance until no leaf has more than ``leaf_size``."""
+    """Cuts one or more points at medians, along the widest axis, until no leaf has more than ``leaf_size``."""
 
     def __init__(self, points: np.ndarray, leaf_size: int):
         self._points = points
