@@ -154,9 +154,9 @@ class Table:
         return [write.folder for write in _current(self._completed())]
 
     def superseded(self) -> list[str]:
-        """Folders that a retention job may expire. Those of the last batch stay, in case it is repeated."""
+        """Folders that a retention job may expire, in this order. The last batch's stay, in case it is repeated."""
         writes = self._completed()
-        return [write.folder for write in sorted(set(writes).difference(_needed(writes)))]
+        return [write.folder for write in sorted(set(writes).difference(_needed(writes)), reverse=True)]
 
     def _rows(self, writes: list[_Write], during: Callable[[Column], Column] | None = None) -> DataFrame:
         base, upserts = self._layers(writes)
