@@ -16,15 +16,23 @@ from pyspark.sql import functions as F
 import tapmart
 from tapmart.llm.expressions import or_empty
 
-# Arrays with an entry per character take some fifty times the text's bytes, so Spark's batches are too large.
+# Arrays with an entry per character take some fifty times the text's bytes, so texts are worked on in slices.
 SLICE_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def expose_package() -> None:
-    """Let Python workers import this package from where the session found it, should it not be installed."""
-    environment = SparkSession.active().sparkContext.environment
+def prepare_workers() -> None:
+    """Let Python workers import this package from where the session found it, and send them small batches.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default of 64 MB gains nothing over
+    a few slices. A limit that the session sets itself is left alone.
+    """
+    spark = SparkSession.active()
+    environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(tapmart.__file__).parents[1])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 4 * SLICE_BYTES)
 
 
 def map_arrays(column: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
@@ -33,7 +41,7 @@ def map_arrays(column: Column | str, compute: Callable[[pa.Array], pa.Array], re
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(compute, batches)
 
-    expose_package()
+    prepare_workers()
     return F.arrow_udf(apply, returns)(column)
 
 
@@ -48,7 +56,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
             for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield compute(texts[rows].cast(pa.string()))
 
-    expose_package()
+    prepare_workers()
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(or_empty(text)))
 
 

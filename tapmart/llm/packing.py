@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapmart.llm.batches import SLICE_BYTES, expose_package, slices
+from tapmart.llm.batches import SLICE_BYTES, prepare_workers, slices
 from tapmart.llm.expressions import or_empty
 from tapmart.llm.tokenizing import load_tokenizer
 
@@ -87,7 +87,7 @@ def pack_documents(
         while rows := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 
-    expose_package()
+    prepare_workers()
     texts = documents.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("partition", F.spark_partition_id())
     return ordered.mapInArrow(pack_partition, from_arrow_schema(_SEQUENCES))

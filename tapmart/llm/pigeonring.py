@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapmart.llm.batches import expose_package, list_offsets, owners, slices
+from tapmart.llm.batches import list_offsets, owners, prepare_workers, slices
 from tapmart.operators.reshape import union_all
 from tapmart.operators.sizing import stored_lookup
 
@@ -73,7 +73,7 @@ def hamming_links(fingerprints: DataFrame, max_distance: int = 2, max_bucket: in
             for rows in slices(batch["members"].value_lengths().to_numpy(), _MEMBERS_PER_SLICE):
                 yield pa.record_batch(_stars(*_close_pairs(batch[rows], chains)), names=["source", "target"])
 
-    expose_package()
+    prepare_workers()
     buckets = union_all(settled).groupBy(_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
     return buckets.where(F.size("members") > 1).mapInArrow(link, "source long, target long")
 

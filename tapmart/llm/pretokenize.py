@@ -62,7 +62,7 @@ class PieceCache:
     It starts afresh once it takes about ``max_bytes`` of memory. Results never depend on what it holds.
     """
 
-    def __init__(self, encode_pieces: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = 96 << 20):
+    def __init__(self, encode_pieces: Callable[[pa.BinaryArray], pa.ListArray], max_bytes: int = 64 << 20):
         self._encode_pieces, self._max_bytes = encode_pieces, max_bytes
         self._packed_ids: dict[bytes, bytes] = {}
         self._bytes = 0
