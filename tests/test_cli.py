@@ -81,3 +81,18 @@ def test_a_trip_star_is_built_in_any_format_and_reported_from_in_order(spark, so
     assert re.findall(r"2025-\d+-\d+", capsys.readouterr().out) == sorted(days)
     assert main(["report", "--month", "2025-04", "--target", *star], spark) == 0
     assert "16000" in capsys.readouterr().out
+
+
+def test_a_new_file_shows_in_the_view_the_review_and_the_failures_before_any_rebuild(spark, tmp_path, capsys):
+    def land(name, record):
+        (tmp_path / "landing" / name).write_text(f"{HEADER}\n{csv_line(record)}", encoding="utf-8")
+        assert main(["ingest", str(tmp_path / "landing"), "--new-files", *warehouse], spark) == 0
+
+    (tmp_path / "landing").mkdir()
+    warehouse = ["--target", str(tmp_path / "warehouse"), "--database", "daily"]
+    land("monday.csv", trip("T1"))
+    assert main(["rebuild", *warehouse[:2]], spark) == main(["view", "daily.bronze", "daily.silver_now"], spark) == 0
+    land("tuesday.csv", trip("T1", card_id=2))
+    assert rows_of(spark.table("daily.silver_now"), "card_id") == [(1,), (2,)]
+    assert main(["rebuild", "--review", *warehouse], spark) == 0 and "inserted" in capsys.readouterr().out
+    assert main(["failures", *warehouse], spark) == 1 and "unique" in capsys.readouterr().out
