@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
-_MAX_BATCH = 2048
 # For each level of a tree, the axis and the value at which each of its nodes is cut.
 Splits = list[tuple[np.ndarray, np.ndarray]]
 
@@ -25,28 +24,24 @@ class KdTree:
         self._low = np.array([points[leaf].min(axis=0) for leaf in self.leaves])
         self._high = np.array([points[leaf].max(axis=0) for leaf in self.leaves])
 
-    def outward(self, centre: np.ndarray, first_batch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All points by rising distance from ``centre``, as growing batches of row numbers and squared distances.
+    def outward(
+        self, centres: np.ndarray, squared_radii: Callable[[], np.ndarray]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The points around many centres at once: some centres, some rows, and which of those pairs are in reach.
 
-        Leaves are opened, nearest box first, only as far as the caller reads. A point is handed out once
-        no closed leaf can hold a nearer one.
+        Each centre opens its leaves nearest first, in waves of growing size. Its radius may shrink, and is
+        asked for again before each wave. It stops at the first leaf beyond that radius.
         """
-        bounds = box_distances(centre, self._low, self._high)
-        order = bounds.argsort()
-        horizons = np.append(bounds[order], np.inf)
-        rows, distances = np.zeros(0, np.intp), np.zeros(0)
-        opened, batch = 0, first_batch
-        while opened < len(order):
-            leaves = order[opened : 4 * opened + 4]
-            opened += len(leaves)
-            fresh = np.concatenate([self.leaves[leaf] for leaf in leaves])
-            offsets = self._points.take(fresh, axis=0) - centre
-            distances = np.concatenate([distances, np.einsum("ij,ij->i", offsets, offsets)])
-            by_distance = distances.argsort()
-            rows, distances = np.concatenate([rows, fresh])[by_distance], distances[by_distance]
-            while len(rows) and distances[:batch][-1] <= horizons[opened]:
-                yield rows[:batch], distances[:batch]
-                rows, distances, batch = rows[batch:], distances[batch:], min(2 * batch, _MAX_BATCH)
+        bounds = np.array([box_distances(centre, self._low, self._high) for centre in centres])
+        turns, opened = bounds.argsort(axis=1).argsort(axis=1), 0
+        while (waiting := (turns >= opened) & (bounds <= (reach := squared_radii()[:, None]))).any():
+            opened = 4 * opened + 1
+            due = waiting & (turns < opened)
+            for leaf in np.flatnonzero(due.any(axis=0)):
+                asking, rows = np.flatnonzero(due[:, leaf]), self.leaves[leaf]
+                in_reach = _squared_distances(centres[asking], self._points[rows]) <= reach[asking]
+                served, wanted = in_reach.any(axis=1), in_reach.any(axis=0)
+                yield asking[served], rows[wanted], in_reach[served].compress(wanted, axis=1)
 
     def _halve(self, rows: np.ndarray) -> tuple[int, float, list[np.ndarray]]:
         axis, middle = self._points[rows].var(axis=0).argmax(), len(rows) // 2
@@ -66,3 +61,7 @@ def box_distances(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
     """The squared distance from a point to each box with these corners."""
     outside = np.maximum(np.maximum(low - point, point - high), 0)
     return np.einsum("ij,ij->i", outside, outside)
+
+
+def _squared_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return ones @ (-2 * others.T) + (ones**2).sum(axis=1, keepdims=True) + (others**2).sum(axis=1)

@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product, verified in projected order until a chi-square test says stop.
 
 This is the search of SRS (Sun et al., "Solving c-Approximate Nearest Neighbor Queries in High Dimensional
-Euclidean Space with a Tiny Index", 2014). A kd-tree hands out points by rising projected distance, and
-each gets its exact score. The search stops once a vector that beats the k-th best so far would, with
-the wanted confidence, have been handed out already.
+Euclidean Space with a Tiny Index", 2014). A kd-tree hands out a query's projected neighbours, nearest leaf
+first, and each gets its exact score. The search stops at the radius within which a vector that beats the
+k-th best so far would lie with the wanted confidence. Queries that want the same leaf are scored together.
 
 A query first searches the shard nearest to it. The k-th score found there fixes a radius, and only shards
 within it are searched next. A task holds one shard and one block of queries, so both are bounded.
@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapmart.llm.batches import map_arrays
+from tapmart.llm.batches import as_lists, map_arrays
 from tapmart.llm.kdtree import KdTree
 from tapmart.llm.vector_index import Cells, Projection, VectorIndex, usable_vectors
 from tapmart.operators.sizing import stored_lookup
@@ -29,6 +30,8 @@ from tapmart.sources.scratch import materialize
 CONFIDENCE = 0.98
 
 _LEAF_SIZE = 128
+# How many scored pairs a task gathers before it sorts out the best.
+_MAX_UNSETTLED = 1 << 18
 # Added to squared distances on the unit sphere, so that rounding cannot hide an exact copy.
 _ROUNDING = 1e-9
 _FOUND = "query_id long, vector array<double>, shard long, ids array<long>, scores array<double>, verified long"
@@ -126,35 +129,49 @@ class _Search:
         ids, vectors = shard["vec_id"].to_numpy(), self.projection.as_matrix(shard["vector"].combine_chunks())
         tree = KdTree(shard["point"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1), _LEAF_SIZE)
         asked = self.projection.as_matrix(queries["vector"].combine_chunks())
-        found = [
-            self._nearest(tree, ids, vectors, *query)
-            for query in zip(queries["query_id"].to_pylist(), asked, queries["bar"].to_pylist(), strict=True)
-        ]
-        fields = pa.struct({"ids": pa.list_(pa.int64()), "scores": pa.list_(pa.float64()), "verified": pa.int64()})
-        columns = dict(zip(fields.names, pa.array(found, fields).flatten(), strict=True))
-        return pa.table({name: queries[name] for name in ("query_id", "vector", "shard")} | columns)
-
-    def _nearest(
-        self, tree: KdTree, ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, bar: float
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        point, ceiling = self.projection.of_query(query)
-        best_ids, best_scores, verified = ids[:0], np.zeros(0), 0
-        for rows, distances in tree.outward(point, 4 * self.k):
-            rows = rows[distances <= self._squared_radius(bar, ceiling)]
-            # Unlike a matrix product, this sums every row in the same order, so that copies tie exactly.
-            scores = np.einsum("ij,j->i", vectors.take(rows, axis=0), query)
-            verified += len(rows)
-            contending = (scores >= bar) & (ids[rows] != query_id)
-            best_ids = np.append(best_ids, ids[rows[contending]])
-            best_scores = np.append(best_scores, scores[contending])
-            order = np.lexsort([best_ids, -best_scores])[: self.k]
-            best_ids, best_scores = best_ids[order], best_scores[order]
-            if len(order) == self.k:
-                bar = best_scores[-1]
-            if distances[-1] > self._squared_radius(bar, ceiling):
-                break
-        return best_ids, best_scores, verified
-
-    def _squared_radius(self, bar: float, ceiling: float) -> float:
+        points, ceilings = map(np.array, zip(*map(self.projection.of_query, asked), strict=True))
+        own_ids, verified = queries["query_id"].to_numpy(), np.zeros(len(asked), np.int64)
+        best = _Best(self.k, queries["bar"].to_numpy())
+        for asking, rows, in_reach in tree.outward(points, lambda: self._squared_radius(best.settle(), ceilings)):
+            # Unlike a matrix product, this sums every pair in the same order, so that copies tie exactly.
+            scores = np.einsum("qj,rj->qr", asked[asking], vectors[rows])
+            verified[asking] += in_reach.sum(axis=1)
+            contending = (scores >= best.bars[asking, None]) & (ids[rows] != own_ids[asking, None])
+            query, row = np.nonzero(in_reach & contending)
+            best.offer(asking[query], ids[rows[row]], scores[query, row])
+        given = {name: queries[name] for name in ("query_id", "vector", "shard")}
+        return pa.table(given | best.as_columns() | {"verified": verified})
+
+    def _squared_radius(self, bar: ArrayLike, ceiling: ArrayLike) -> ArrayLike:
         """How far from the query's point, with the wanted confidence, that of a vector scoring ``bar`` or more lies."""
         return self.stretch * (2 - 2 * bar / ceiling + _ROUNDING)
+
+
+class _Best:
+    """The ``k`` best rows of each query in a block, and the ``bars`` that a further row has to reach."""
+
+    def __init__(self, k: int, bars: np.ndarray):
+        self._k, self.bars = k, bars.copy()
+        self._offers, self._n_unsettled = [(np.zeros(0, np.intp), np.zeros(0, np.int64), np.zeros(0))], 0
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        self._offers.append((queries, ids, scores))
+        self._n_unsettled += len(ids)
+        if self._n_unsettled > _MAX_UNSETTLED:
+            self.settle()
+
+    def settle(self) -> np.ndarray:
+        """Forget the offers that are not among the best, and return the new bars."""
+        queries, ids, scores = map(np.concatenate, zip(*self._offers, strict=True))
+        order = np.lexsort([ids, -scores, queries])
+        places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+        kept, last = order[places < self._k], order[places == self._k - 1]
+        self._offers, self._n_unsettled = [(queries[kept], ids[kept], scores[kept])], 0
+        self.bars[queries[last]] = scores[last]
+        return self.bars
+
+    def as_columns(self) -> dict[str, pa.Array]:
+        self.settle()
+        ((queries, ids, scores),) = self._offers
+        offsets = np.searchsorted(queries, np.arange(len(self.bars) + 1))
+        return {"ids": as_lists(offsets, ids), "scores": as_lists(offsets, scores)}

@@ -34,11 +34,13 @@ def test_chi_square_quantiles_are_those_of_the_tables():
 
 
 @pytest.mark.parametrize("n_points", [1, 7, 1000])
-def test_the_tree_hands_out_every_point_by_rising_distance(n_points):
+def test_the_tree_hands_out_each_point_in_reach_once_and_the_nearest_leaf_first(n_points):
     points = np.random.default_rng(0).normal(size=(n_points, 3))
-    tree, centre = KdTree(points, leaf_size=6), np.array([0.3, -1.0, 2.0])
-    rows = np.concatenate([rows for rows, _ in tree.outward(centre, first_batch=4)])
-    assert rows.tolist() == ((points - centre) ** 2).sum(axis=1).argsort().tolist()
+    tree, centres, radii = KdTree(points, leaf_size=6), points[[0, -1, 0]], np.array([0.5, 2.0, np.inf])
+    steps = tree.outward(centres, lambda: radii)
+    pairs = [(asking[one], rows[other]) for asking, rows, in_reach in steps for one, other in np.argwhere(in_reach)]
+    assert np.array_equal(sorted(pairs), np.argwhere(((centres[:, None] - points) ** 2).sum(axis=2) <= radii[:, None]))
+    assert 0 in [row for centre, row in pairs if centre == 2][:6]
     assert all((leaf_of(points[leaf], tree.splits) == at).all() for at, leaf in enumerate(tree.leaves))
 
 
