@@ -30,15 +30,17 @@ from tapmart.sources.scratch import materialize
 CONFIDENCE = 0.98
 
 _LEAF_SIZE = 128
+# How many queries of a block walk the tree together.
+_WALKERS = 1024
 # How many scored pairs a task gathers before it sorts out the best.
 _MAX_UNSETTLED = 1 << 18
 # Added to squared distances on the unit sphere, so that rounding cannot hide an exact copy.
 _ROUNDING = 1e-9
-_FOUND = "query_id long, vector array<double>, shard long, ids array<long>, scores array<double>, verified long"
+_FOUND = "query_id long, shard long, ids array<long>, scores array<double>, verified long"
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE, block_queries: int = 1024
+    index: VectorIndex, queries: DataFrame, k: int = 20, confidence: float = CONFIDENCE, block_queries: int = 16_384
 ) -> DataFrame:
     """Each query's ``k`` best found, as ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
@@ -63,14 +65,15 @@ def search_shards(index: VectorIndex, queries: DataFrame, k: int, confidence: fl
     """A row per query and ``shard`` searched: the best ``ids`` and ``scores`` there, and how many were ``verified``."""
     stretch = chi_square_quantile(confidence, degrees=index.projection.matrix.shape[1])
     search = _Search(index.projection, index.cells, k, stretch)
-    asked = usable_vectors(queries).select(F.col("vec_id").alias("query_id"), "vector", F.lit(-math.inf).alias("bar"))
-    at_home = asked.withColumn("shards", F.array(map_arrays("vector", search.home_shards, "long")))
-    first = materialize(_visit(index, at_home, search, block_queries))
+    home = map_arrays("vector", search.home_shards, "long").alias("shard")
+    asked = materialize(usable_vectors(queries).select(F.col("vec_id").alias("query_id"), "vector", home))
+    first = materialize(_visit(index, asked.withColumn("bar", F.lit(-math.inf)), search, block_queries))
 
-    barred = first.withColumn("bar", F.coalesce(F.get("scores", k - 1), F.lit(-math.inf)))
+    bars = first.select("query_id", F.coalesce(F.get("scores", k - 1), F.lit(-math.inf)).alias("bar"))
     in_reach = map_arrays(F.struct("vector", "bar"), search.shards_in_reach, "array<long>")
-    further = barred.withColumn("shards", F.array_except(in_reach, F.array("shard")))
-    return first.union(_visit(index, further, search, block_queries)).drop("vector")
+    routed = materialize(asked.join(bars, "query_id").withColumn("further", F.array_remove(in_reach, F.col("shard"))))
+    visits = routed.select("query_id", "vector", F.explode("further").alias("shard"), "bar")
+    return first.union(_visit(index, visits, search, block_queries))
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -91,19 +94,26 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
-def _visit(index: VectorIndex, queries: DataFrame, search: _Search, block_queries: int) -> DataFrame:
-    """Search each query's ``shards`` for scores of ``bar`` or more; a shard is copied once per block of visitors."""
-    stored = materialize(queries.select("query_id", "vector", "bar", "shards"))
-    visits = stored.withColumn("shard", F.explode("shards")).drop("shards")
+def _visit(index: VectorIndex, visits: DataFrame, search: _Search, block_queries: int) -> DataFrame:
+    """Search each visit's ``shard`` for scores of ``bar`` or more; a shard is copied once per block of visitors."""
     blocks = stored_lookup(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("n_blocks")))
     visitors = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("query_id"), F.col("n_blocks")))
     copies = index.rows.join(blocks, "shard").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
     # The work is far greater than the bytes suggest, so Spark must not merge the partitions.
-    tasks, task = shuffle_partitions(queries.sparkSession), ("shard", "block")
+    tasks, task = shuffle_partitions(visits.sparkSession), ("shard", "block")
     left, right = (side.drop("n_blocks").repartition(tasks, *task).groupBy(*task) for side in (visitors, copies))
     return left.cogroup(right).applyInArrow(lambda block, shard: search.in_shard(block, shard), _FOUND)
 
 
+def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The numbers of the rows that have fewer than ``count`` identical rows before them."""
+    whole = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    order = whole.argsort(kind="stable")
+    is_surplus = np.zeros(len(order), bool)
+    is_surplus[order[count:]] = whole[order[count:]] == whole[order[:-count]]
+    return np.flatnonzero(~is_surplus)
+
+
 @dataclass(frozen=True)
 class _Search:
     """What tasks do for queries; ``stretch`` is the chi-square quantile of the stopping test."""
@@ -126,8 +136,16 @@ class _Search:
         return pa.array(shards, pa.list_(pa.int64()))
 
     def in_shard(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), self.projection.as_matrix(shard["vector"].combine_chunks())
-        tree = KdTree(shard["point"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1), _LEAF_SIZE)
+        # Ties go to the smaller id, so no later copy of a vector can win; one of these may be the query itself.
+        rows = _first_copies(vectors, self.k + 1)
+        ids, vectors = ids[rows], vectors[rows]
+        tree = KdTree(self.projection.of_stored(vectors), _LEAF_SIZE)
+        parties = (queries.slice(start, _WALKERS) for start in range(0, len(queries), _WALKERS))
+        return pa.concat_tables(self._walk(party, tree, ids, vectors) for party in parties)
+
+    def _walk(self, queries: pa.Table, tree: KdTree, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
         asked = self.projection.as_matrix(queries["vector"].combine_chunks())
         points, ceilings = map(np.array, zip(*map(self.projection.of_query, asked), strict=True))
         own_ids, verified = queries["query_id"].to_numpy(), np.zeros(len(asked), np.int64)
@@ -139,7 +157,7 @@ class _Search:
             contending = (scores >= best.bars[asking, None]) & (ids[rows] != own_ids[asking, None])
             query, row = np.nonzero(in_reach & contending)
             best.offer(asking[query], ids[rows[row]], scores[query, row])
-        given = {name: queries[name] for name in ("query_id", "vector", "shard")}
+        given = {name: queries[name] for name in ("query_id", "shard")}
         return pa.table(given | best.as_columns() | {"verified": verified})
 
     def _squared_radius(self, bar: ArrayLike, ceiling: ArrayLike) -> ArrayLike:

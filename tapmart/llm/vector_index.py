@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tapmart.llm.batches import as_lists, list_offsets, map_arrays, owners, to_offsets
 from tapmart.llm.kdtree import KdTree, box_distances, leaf_of
+from tapmart.operators.sizing import stored_lookup
 from tapmart.sources.scratch import materialize
 
 _MIN_SAMPLE_PER_CELL = 16
@@ -78,7 +79,7 @@ class Cells:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector as ``vec_id``, ``vector``, ``point`` and ``shard``, and what routes queries to shards."""
+    """Every usable vector as ``vec_id``, ``vector`` and ``shard``, and what routes queries to shards."""
 
     rows: DataFrame
     projection: Projection
@@ -86,14 +87,19 @@ class VectorIndex:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and, as doubles, the ``vector`` of rows with an id and an ``embedding`` that is finite and not zero.
+    """``vec_id`` and ``vector`` of the rows with an id and an ``embedding`` that is finite and not zero.
 
-    Of several vectors under one id, the greatest counts.
+    Floats stay floats until a task computes with them, and other numbers become doubles. Of several vectors
+    under one id the greatest counts; only those are shuffled.
     """
-    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    as_stored = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
+    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(as_stored).alias("vector"))
+    repeated = stored_lookup(vectors.groupBy("vec_id").count().where("count > 1").select("vec_id"))
+
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda component: component != 0))
-    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    greatest = usable.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.max("vector"))
+    return usable.join(repeated, "vec_id", "left_anti").union(greatest)
 
 
 def build_index(
@@ -103,9 +109,10 @@ def build_index(
 
     The top of the kd-tree is fitted to a sample of about ``sample_size`` points, which also bounds its
     cells. A cell with more rows than a shard takes, such as one full of copies, is split by a hash of the id.
+    ``embeddings`` is read several times, so it should be stored.
     """
-    vectors = materialize(usable_vectors(embeddings))
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, component: total + component * component, F.sqrt)
+    vectors = usable_vectors(embeddings)
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2), F.sqrt)
     n_rows, width, max_norm = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     projection = Projection.drawn(width or 0, dimensions, max_norm or 1, seed)
 
@@ -142,7 +149,7 @@ def _shard(placed: DataFrame, projection: Projection, shard_rows: int) -> Vector
     shard = F.col("first_shard") + F.pmod(F.hash("vec_id"), F.col("n_shards"))
     rows = placed.join(F.broadcast(placed.sparkSession.createDataFrame(numbering)), "cell")
     boxes = Cells(_coordinates(cells["low"], dimensions), _coordinates(cells["high"], dimensions), offsets)
-    return VectorIndex(rows.select("vec_id", "vector", "point", shard.alias("shard")), projection, boxes)
+    return VectorIndex(rows.select("vec_id", "vector", shard.alias("shard")), projection, boxes)
 
 
 def _coordinates(points: pa.ChunkedArray, dimensions: int) -> np.ndarray:

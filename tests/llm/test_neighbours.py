@@ -11,7 +11,7 @@ from tapmart.llm.kdtree import KdTree, leaf_of
 from tapmart.llm.neighbours import chi_square_quantile, measured_recall, nearest_neighbours, search_shards
 from tapmart.llm.vector_index import build_index
 from tests.llm.support import AS_IF_HUGE, stored_rows, table, with_clashes
-from tests.support import rows_of, settings
+from tests.support import frame, rows_of, settings
 
 
 def recall(result, rows, k):
@@ -88,6 +88,21 @@ def test_a_crowd_of_copies_is_split_over_shards_and_ties_go_to_smaller_ids(spark
     assert index.rows.groupBy("shard").count().agg(F.max("count")).first()[0] < 100
 
 
+def test_thousands_of_copies_that_all_ask_score_only_those_that_can_win(spark):
+    embeddings = table(spark, "embeddings", [(n, [0.3, -1.7, 2.0]) for n in range(2500)])
+    index = build_index(embeddings)
+    expected = [(n, other) for n in range(2500) for other in [other for other in range(4) if other != n][:3]]
+    assert rows_of(nearest_neighbours(index, embeddings, k=3), "query_id", "vec_id") == expected
+    assert search_shards(index, embeddings, 3, 0.98, 4096).agg(F.max("verified")).first()[0] == 4
+
+
+@pytest.mark.parametrize(("kind", "one", "other"), [("double", 1 + 2**-40, 1 + 2**-41), ("float", 2.0**100, 2.0**99)])
+def test_scores_have_double_precision_and_range_whatever_the_stored_type(spark, kind, one, other):
+    embeddings = frame(spark, f"vec_id int, embedding array<{kind}>", [(0, [one]), (1, [other]), (2, [one])])
+    found = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id = 0"))
+    assert rows_of(found) == [(0, 1, 2, one * one), (0, 2, 1, one * other)]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(0, [1.0, 2.0]), (1, [-4.0]), (1, [-4.0]), (2, [0.5, 1.0, 9.0]), (None, [1.0, 1.0])]
