@@ -4,8 +4,8 @@ Abuse often names its target, so a plain classifier learns that naming a group i
 labelled sentence with an identity term is paired with copies that name other groups, and the squared
 change of the score's log-odds is added to the loss (counterfactual logit pairing; Garg et al., 2019).
 
-The model is a logistic regression on which words and word stems a text has. Presence, unlike frequency,
-does not let a long text dilute an insult. Scoring shuffles nothing.
+The model is a logistic regression on which words and word stems a text has, and which stems it has in several
+forms. Presence, unlike frequency, does not let a long text dilute an insult. Scoring shuffles nothing.
 """
 
 from __future__ import annotations
@@ -38,7 +38,10 @@ IDENTITY_TERMS = (
     "they he she",
 )
 _SWAPS_PER_SENTENCE = 3
-_STEM_LENGTH = 5
+# Without a stemmer for every language, each beginning of a word with one of these lengths counts as a stem.
+_STEM_LENGTHS = range(3, 9)
+_SEVERAL_FORMS = "+"
+_LOW_HALF = 0xFFFFFFFF
 # The likelihood-ratio statistic that a term unrelated to the label exceeds once in a hundred times.
 _MIN_EVIDENCE = 6.63
 
@@ -137,19 +140,34 @@ class IdentitySwapper:
         return np.searchsorted(paired, list_offsets(per_text)), sentences.take(paired), pa.array(swapped, pa.string())
 
 
-def terms_of(texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct lower-case words, and the stems of its longer ones with a hyphen after them."""
+def terms_of(texts: pa.Array, among: pa.Array | None = None) -> pa.ListArray:
+    """Each text's distinct lower-case words and stems, or only those ``among`` some.
+
+    A stem is written like ``fool-``. If it begins several different words of a text, ``fool-+`` is a term as well.
+    """
     characters = Characters(pc.utf8_lower(texts))
     starts, _, words = characters.runs(characters.shapes() <= Shape.DIGIT)
     words = words.view(pa.string()).dictionary_encode()
-    hyphenated = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, _STEM_LENGTH), "", "-")
-    stems = pc.if_else(pc.greater(pc.utf8_length(words.dictionary), _STEM_LENGTH), hyphenated, words.dictionary)
-    terms = pa.concat_arrays([words.dictionary, stems]).dictionary_encode()
+    terms = pa.concat_arrays([words.dictionary, *[_stems(words.dictionary, length) for length in _STEM_LENGTHS]])
+    names = terms.drop_null().unique() if among is None else among
+    codes = pc.index_in(terms, names).fill_null(-1).to_numpy().reshape(1 + len(_STEM_LENGTHS), -1)
+
+    # A text's number goes in the high half of an integer, and that of a word or term in the low half.
+    used = np.sort(owners(np.searchsorted(starts, characters.bounds)) << 32 | words.indices.to_numpy())
+    used = used[np.diff(used, prepend=-1) != 0]
+    codes = codes[:, used & _LOW_HALF]
+    found = np.sort((used & ~_LOW_HALF | codes)[codes >= 0])
+    is_first = np.diff(found, prepend=-1) != 0
+    listed = is_first | np.roll(is_first, 1)
+    marks = pc.if_else(is_first[listed], "", _SEVERAL_FORMS)
+    spelled = pc.binary_join_element_wise(names.take(found[listed] & _LOW_HALF), marks, "")
+    return as_lists(np.searchsorted(found[listed], np.arange(len(texts) + 1) << 32), spelled)
+
 
-    codes = terms.indices.to_numpy().reshape(2, -1)[:, words.indices.to_numpy()]
-    pairs = np.sort(owners(np.searchsorted(starts, characters.bounds)) << 32 | codes, axis=None)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return as_lists(np.searchsorted(pairs, np.arange(len(texts) + 1) << 32), terms.dictionary.take(pairs & 0xFFFFFFFF))
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """The stem of this length of each word; null if the word is no longer."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "", "-")
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
 
 
 class _Incidence:
@@ -167,7 +185,7 @@ class _Incidence:
 
 def _known_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.ListArray:
     """For each text, the places in ``vocabulary`` of the terms that it has."""
-    terms = terms_of(texts)
+    terms = terms_of(texts, among=pc.utf8_rtrim(vocabulary, _SEVERAL_FORMS))
     places = pc.index_in(terms.flatten(), vocabulary)
     return as_lists(np.searchsorted(np.flatnonzero(places.is_valid()), list_offsets(terms)), places.drop_null())
 

@@ -1,10 +1,13 @@
 """The toxicity classifier on documents that it has not seen. The abusive sentences are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tapmart.llm.jobs import counterfactual_toxicity
@@ -32,8 +35,26 @@ def scores(spark, model, *texts):
 
 
 def test_terms_are_distinct_words_and_stems():
-    terms = terms_of(pa.array(["Fools, FOOLISH fools!", "", "Ärgerlich x2"])).to_pylist()
-    assert list(map(sorted, terms)) == [["fooli-", "foolish", "fools"], [], ["x2", "ärger-", "ärgerlich"]]
+    terms = terms_of(pa.array(["Fools, FOOLED fools!", "", "Ärger x2 ärger"])).to_pylist()
+    assert list(map(sorted, terms)) == [
+        ["foo-", "foo-+", "fool-", "fool-+", "foole-", "fooled", "fools"],
+        [],
+        ["x2", "ärg-", "ärge-", "ärger"],
+    ]
+
+
+@given(st.lists(st.text("abÄ ", max_size=60), max_size=5))
+@settings(deadline=None)
+def test_terms_agree_with_counting_word_by_word(texts):
+    def counted(text):
+        words = set(text.lower().split())
+        forms = Counter(word[:length] + "-" for word in words for length in range(3, min(9, len(word))))
+        return sorted([*words, *forms, *[stem + "+" for stem, count in forms.items() if count > 1]])
+
+    expected, texts, among = list(map(counted, texts)), pa.array(texts, pa.string()), ["aaa-", "ab", "aaa-", "äab-"]
+    assert list(map(sorted, terms_of(texts).to_pylist())) == expected
+    chosen = [[term for term in terms if term.rstrip("+") in among] for terms in expected]
+    assert list(map(sorted, terms_of(texts, pa.array(among)).to_pylist())) == chosen
 
 
 def test_only_sentences_that_name_a_group_get_counterfactuals():
