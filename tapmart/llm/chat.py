@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from tapmart.llm.content_parts import PartVisitor, TokenCounter, content_part, is_text
 from tapmart.llm.expressions import let, or_empty
+from tapmart.operators.ordered import OrderedRows, sum_before
 from tapmart.operators.sizing import stored_lookup
 
 _OPEN, _AFTER_ROLE, _CLOSE = "<turn><role>", "</role>", "</turn>\n"
 _ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
+_PLACE = ("conv_id", "segment", "piece")
 
 
 def as_messages(rows: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def format_conversations(
     """Format messages with ``conv_id``, ``turn``, ``role`` and an array of ``parts``; other columns are ignored.
 
     A conversation is cut into a ``segment`` per ``segment_turns`` turn numbers, so that a huge one spreads
-    over tasks and rows stay small. Each segment has:
+    over tasks and rows stay small. Where turn numbers repeat or are missing, a segment can have more messages
+    than that, and is cut again after every ``segment_turns`` of them; ``piece`` numbers these from 0. Each row has:
 
     * ``text``: its turns in order.
     * ``loss_spans``: the ``start``, in code points from 0, and ``length`` of each text of a trained role.
@@ -52,8 +55,9 @@ def format_conversations(
     message = F.struct("turn", "role", _fragments(trained_roles, counter or TokenCounter()).alias("fragments"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")
     in_order = F.flatten(F.sort_array(F.collect_list("message"))["fragments"]).alias("fragments")
-    segments = messages.select("conv_id", segment, message.alias("message")).groupBy("conv_id", "segment").agg(in_order)
-    return segments.select("conv_id", "segment", F.inline(F.array(let(_with_starts(F.col("fragments")), _assemble))))
+    placed = _with_pieces(messages.select("conv_id", segment, message.alias("message")), segment_turns)
+    segments = placed.groupBy(*_PLACE).agg(in_order)
+    return segments.select(*_PLACE, F.inline(F.array(let(_with_starts(F.col("fragments")), _assemble))))
 
 
 def read_back(segments: DataFrame) -> DataFrame:
@@ -71,23 +75,24 @@ def read_back(segments: DataFrame) -> DataFrame:
     masked = F.transform("loss_spans", lambda span: F.substring("text", span["start"] + 1, span["length"]))
     loss_text = _unescape(F.array_join(masked, "")).alias("loss_text")
     n_chars = F.length("text").cast("long").alias("formatted_chars")
-    return segments.select("conv_id", "segment", turns.alias("turns"), loss_text, n_chars)
+    return segments.select(*_PLACE, turns.alias("turns"), loss_text, n_chars)
 
 
 def digest_conversations(segments: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what ``read_back`` finds, to compare with the source.
 
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. A conversation with only
-    segment 0 is digested where it lies. The others are gathered first, as SHA-256 cannot be computed in parts;
-    so unlike formatting, this audit needs each conversation to fit in a task.
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. A conversation that is one
+    piece of segment 0 is digested where it lies. The others are gathered first, as SHA-256 cannot be computed in
+    parts; so unlike formatting, this audit needs each conversation to fit in a task.
     """
     as_lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     texts, counts = ("transcript", "loss_text"), ("n_turns", "formatted_chars")
     parts = read_back(segments).withColumns({"n_turns": F.size("turns"), "transcript": F.array_join(as_lines, "")})
 
-    long_ids = stored_lookup(segments.where("NOT segment <=> 0").select(F.struct("conv_id").alias("key")).distinct())
+    further = segments.where("NOT segment <=> 0 OR piece > 0")
+    long_ids = stored_lookup(further.select(F.struct("conv_id").alias("key")).distinct())
     is_long = F.struct("conv_id") == F.col("key")
-    in_order = F.sort_array(F.collect_list(F.struct("segment", *texts)))
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "piece", *texts)))
     gathered = parts.join(long_ids, is_long, "left_semi").groupBy("conv_id").agg(
         *[F.array_join(in_order[name], "").alias(name) for name in texts], *[F.sum(name).alias(name) for name in counts]
     )
@@ -153,6 +158,20 @@ def _fragments(trained_roles: Sequence[str], counter: PartVisitor) -> Column:
     return F.concat(opening, F.coalesce(F.transform("parts", flatten), F.array()), F.array(_fragment(F.lit(_CLOSE))))
 
 
+def _with_pieces(messages: DataFrame, size: int) -> DataFrame:
+    """Add the ``piece`` of each message. Only segments with more than ``size`` messages are sorted for that."""
+    key, first = F.struct("conv_id", "segment"), F.lit(0).cast("long")
+    sizes = messages.groupBy("conv_id", "segment").count()
+    crowded = stored_lookup(sizes.where(F.col("count") > size).select(key.alias("key")))
+    if crowded.isEmpty():
+        return messages.withColumn("piece", first)
+    # Numbering the rows lets even a flood of identical messages be divided among tasks.
+    tied = messages.join(crowded, key == F.col("key")).withColumn("row", F.monotonically_increasing_id())
+    ordered = OrderedRows.of(tied, ["key"], ["message", "row"]).with_measures(before=sum_before(F.lit(1))).rows()
+    cut = ordered.select(*messages.columns, F.floor(F.col("before") / size))
+    return messages.join(crowded, key == F.col("key"), "left_anti").withColumn("piece", first).union(cut)
+
+
 def _with_starts(fragments: Column) -> Column:
     def extend(starts: Column, fragment: Column) -> Column:
         return F.concat(starts, F.array(F.element_at(starts, -1) + F.length(fragment["text"])))

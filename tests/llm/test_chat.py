@@ -3,13 +3,15 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapmart.llm.chat import as_messages, digest_conversations, format_conversations, read_back
 from tapmart.llm.content_parts import content_part
 from tapmart.llm.jobs import formatted_conversations
-from tests.llm.support import ODD_TEXTS, runs_python, stored_rows, table, with_clashes
-from tests.support import rows_of
+from tapmart.sources.scratch import materialize
+from tests.llm.support import AS_IF_HUGE, ODD_TEXTS, runs_python, stored_rows, table, with_clashes
+from tests.support import rows_of, settings
 
 
 def digests(turns):
@@ -72,6 +74,21 @@ def test_nulls_ties_and_repeated_rows_have_one_order(spark):
     assert found[:5] == (None, *digests([turn[1:] for turn in turns]))
 
 
+@pytest.mark.parametrize("limits", [{}, AS_IF_HUGE | {"spark.tapmart.minHotRows": 10}], ids=["small", "huge"])
+def test_floods_of_messages_under_one_turn_number_or_none_are_cut_into_bounded_pieces(spark, limits):
+    flood = [("assistant", "same")] * 700 + [("user", f"no. {n:03}") for n in range(305)]
+    rows = [(conv_id, turn, *message) for conv_id, turn in ((1, 3), (None, None)) for message in flood]
+    rows += [(1, 0, "user", "first"), (1, 200, "user", "last"), (2, 0, "user", "alone")]
+    messages = as_messages(table(spark, "conversations", random.Random(0).sample(rows, len(rows))))
+    with settings(spark, limits):
+        segments = materialize(format_conversations(messages, segment_turns=100))
+        found = rows_of(digest_conversations(segments).drop("formatted_chars"))
+    sizes = read_back(segments).where("conv_id IS NULL").select("piece", F.size("turns"))
+    assert rows_of(sizes) == [*[(piece, 100) for piece in range(10)], (10, 5)]
+    expected = {None: flood, 1: [("user", "first"), *flood, ("user", "last")], 2: [("user", "alone")]}
+    assert found == [(conv_id, *digests(turns)) for conv_id, turns in expected.items()]
+
+
 def test_the_sample_is_read_back_exactly(spark, sample):
     conversations = {}
     for conv_id, _, *message in sorted(stored_rows(sample, "conversations", "conv_id", "turn", "role", "text")):
