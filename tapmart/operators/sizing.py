@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tapmart.functions.columns import or_zero
 from tapmart.session import shuffle_partitions
 from tapmart.sources.scratch import materialize
 
@@ -18,7 +20,7 @@ LIMITS = {
     "minHotRows": 20_000,
 }
 
-_HASH_TABLE_ROW_BYTES = 64
+_HASH_TABLE_ROW_BYTES, _SLOT_BYTES = 64, 8
 # How many rows of a key that is just hot are looked at to estimate its size.
 _PROBES = 100
 
@@ -29,17 +31,15 @@ def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int = 0) -> bool:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure the narrow, stored side of a join, and have it broadcast only if it fits.
+    """Measure the stored side of a join, nested values included, and have it broadcast only if it fits.
 
     If it does not, both sides of the join are plain shuffles, whose skewed partitions Spark splits.
     """
     spark = stored.sparkSession
     if stored_bytes(stored) <= automatic_broadcast_bytes(spark):
         return stored
-    texts = [F.octet_length(name) for name, kind in stored.dtypes if kind == "string"]
-    arrays = [8 * F.array_size(name) for name, kind in stored.dtypes if kind.startswith("array")]
-    n_rows, *sizes = stored.agg(F.count("*"), *map(F.sum, texts + arrays)).first()
-    return F.broadcast(stored) if fits_broadcast(spark, n_rows, sum(filter(None, sizes))) else stored
+    n_rows, size = stored.agg(F.count("*"), or_zero(F.sum(_memory_bytes(F.struct("*"), stored.schema)))).first()
+    return F.broadcast(stored) if fits_broadcast(spark, n_rows, size) else stored
 
 
 def stored_lookup(rows: DataFrame) -> DataFrame:
@@ -78,5 +78,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(sizes.where(F.col("size") >= 1).collect())
 
 
+def _memory_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes: a slot for itself and for each of its parts, and its text."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + or_zero(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_memory_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        with_items = F.aggregate(value, slot, lambda total, item: total + _memory_bytes(item, kind.elementType))
+        return F.coalesce(with_items, slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _memory_bytes(F.map_entries(value), ArrayType(entry))
+    return slot
+
+
 def _limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.tapmart.{name}", str(LIMITS[name])))
