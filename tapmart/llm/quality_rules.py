@@ -76,13 +76,9 @@ def text_counts(text: Column | str) -> Column:
 
 
 def sketch_signals(counted: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """A quantile sketch of each signal per ``lang`` and ``source``, over rows with ``COUNTS``.
-
-    Documents that agree in every count are taken once, so a flood of copies cannot pass for the norm.
-    """
-    distinct = counted.select("lang", "source", *COUNTS).distinct()
+    """A quantile sketch of each signal per ``lang`` and ``source``, over rows with ``COUNTS``."""
     sketches = [F.kll_sketch_agg_double(F.expr(s.formula).cast("double"), _SKETCH_SIZE).alias(s.name) for s in signals]
-    return distinct.groupBy("lang", "source").agg(*sketches)
+    return counted.groupBy("lang", "source").agg(*sketches)
 
 
 def derive_limits(sketches: DataFrame, signals: Sequence[Signal] = SIGNALS, width: float = 3.0) -> DataFrame:
@@ -115,15 +111,17 @@ def judge_documents(
     """One row per input row: ``doc_id``, ``COUNTS``, ``base_failed``, ``kept``, the signals ``broken``, and ``key``.
 
     A text with too few words, null included, or too much repetition fails in any group (``base_failed``)
-    and has no say in the limits. A null ``lang`` or ``source`` is a group like any other, and a value
-    exactly on a limit passes. Other columns are ignored.
+    and has no say in the limits. Copies of a text have one say per group, so that a flood of them cannot
+    pass for the norm. A null ``lang`` or ``source`` is a group like any other, and a value exactly on a
+    limit passes. Other columns are ignored.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     counts = F.inline(F.array(text_counts("text")))
     counted = materialize(documents.select(_key().alias("key"), "lang", "source", counts))
     counted = counted.withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
 
-    sketches = materialize(sketch_signals(counted.where("NOT base_failed"), signals))
+    distinct = counted.where("NOT base_failed").select("key.content", "lang", "source", *COUNTS).distinct()
+    sketches = materialize(sketch_signals(distinct, signals))
     group = F.struct("lang", "source")
     limits = stored_lookup(derive_limits(sketches, signals, width))
     limits = limits.select(group.alias("group"), F.struct(*[signal.name for signal in signals]).alias("limits"))

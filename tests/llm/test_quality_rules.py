@@ -82,3 +82,13 @@ def test_the_filter_tells_apart_rows_with_one_id_and_keeps_every_column(spark):
     with settings(spark, AS_IF_HUGE):
         kept = rows_of(keep_passing(documents, judge_documents(documents)))
     assert kept == rows_of(with_clashes(table(spark, "documents", good)))
+
+
+def test_different_texts_with_equal_counts_each_have_a_say_in_the_limits(spark):
+    def text(number, symbols):
+        return " ".join(f"w{number:03}{place:02}" for place in range(20)) + "#" * symbols
+
+    usual = [document(n, text(n, symbols=0)) for n in range(300)]
+    outliers = [document(300 + n, text(300 + n, symbols=10 + n)) for n in range(20)]
+    verdicts = judge_documents(table(spark, "documents", usual + outliers))
+    assert rows_of(verdicts.where("NOT kept"), "doc_id") == [row[:1] for row in outliers]
