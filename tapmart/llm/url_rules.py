@@ -44,12 +44,14 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
 
     A pattern may match anywhere in host, path and query, in any case, and ``*`` stands for any run of
     characters. It never starts or ends inside a token: ``bet`` does not fit ``alphabet``, but ``*bet`` does.
-    A pattern whose every token touches a ``*`` has to be tried on all URLs.
+    A pattern whose every token touches a ``*`` has to be tried on all URLs. Matching takes time linear in a
+    URL's length, however many ``*`` a pattern has.
     """
     pattern, boundary = F.col("pattern"), f"(?!(?<={_TOKEN}){_TOKEN})"
-    body = F.array_join(F.transform(F.split(F.btrim(pattern, F.lit("*")), r"\*+"), _literal), ".*?")
+    literals = F.transform(F.split(F.btrim(pattern, F.lit("*")), r"\*+"), _literal)
     start, end = (F.when(loose, "").otherwise(boundary) for loose in (pattern.startswith("*"), pattern.endswith("*")))
-    regex = F.concat(F.lit("(?is)"), start, body, end)
+    # A literal's first fit leaves the most room for the rest, so atomic groups lose no match by never going back.
+    regex = F.concat(F.lit("(?is)^(?>.*?"), start, F.array_join(literals, ")(?>.*?"), end, F.lit(")"))
     return _compiled(rules.where(pattern != ""), "pattern", pattern, regex, pattern)
 
 

@@ -62,6 +62,13 @@ def test_the_index_loses_no_match(spark, seed):
     assert rows_of(judged, "page_id", "rule") == list(enumerate(map(winner, addresses)))
 
 
+def test_a_long_url_that_nearly_fits_many_wildcards_does_not_stall_a_task(spark):
+    trap = "/a/b" * 20_000
+    pages = table(spark, "pages", [(1, f"http://end.com{trap}/ending"), (2, f"http://end.com{trap}/ending/end")])
+    rules = pattern_rules(frame(spark, PATTERNS, [("/a/*/b/*/a/*/b/*/end", "block")]))
+    assert rows_of(judge_urls(pages, rules), "page_id", "verdict") == [(1, "allow"), (2, "block")]
+
+
 def test_a_rule_is_tried_only_on_urls_with_its_rarest_token(spark):
     pages = table(spark, "pages", [(n, f"http://www.example.com/shop{n}/item") for n in range(200)])
     rules = site_rules(frame(spark, SITES, [("www.example.com", f"/shop{n}/", "block") for n in range(100, 300)]))
