@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from tapmart.llm.expressions import or_empty
 SLICE_BYTES = 1 << 20
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batch = TypeVar("Batch")
+
 
 def prepare_workers() -> None:
     """Let Python workers import this package from where the session found it, and send them small batches.
@@ -52,7 +55,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
                 yield compute(texts[rows].cast(pa.string()))
 
@@ -60,6 +63,13 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(or_empty(text)))
 
 
+def releasing(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """The batches; after each, Arrow gives back the memory that it has freed, which a worker would keep for good."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes, not counting each run's last row, add up to less than ``limit``."""
     firsts = np.flatnonzero(np.diff(to_offsets(sizes)[:-1] // limit, prepend=-1))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapmart.llm.batches import SLICE_BYTES, prepare_workers, slices
+from tapmart.llm.batches import SLICE_BYTES, prepare_workers, releasing, slices
 from tapmart.llm.expressions import or_empty
 from tapmart.llm.tokenizing import load_tokenizer
 
@@ -72,7 +72,7 @@ def pack_documents(
     specification = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def tokenised(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        for batch in batches:
+        for batch in releasing(batches):
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
                 encoded = load_tokenizer(specification).encode(batch["text"][rows].cast(pa.string()))
                 for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoded, strict=True):
