Stop stream_card_sessions from writing a file per task and date

Symptom: stream_card_sessions spent most of its CPU writing and reopening tiny Parquet files.
Evidence: A stateful stream turns adaptive execution off, so the table's rebalance hint was ignored. On 260,000 feed rows, writing the sessions and reading them back took 53 of 66 JVM CPU seconds, with 241 tasks per read.
Fix: A batch of sessions is written with the adaptive setting of the caller's session, so rows are gathered by date and a large date is still split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 750 -> 286 s, shuffle 0.16 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1022 -> 578 s, shuffle 0.94 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.70 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 141 -> 302 MB; with hot keys, at 1 GB of input CPU 827 -> 289 s, shuffle 0.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -27,6 +27,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,22 @@ def load_live_records(spark: SparkSession, data_dir: str, files_per_batch: int |
     return to_records(stream_feed(spark, source_path(data_dir, "trip_feed"), files_per_batch))
 
 
+@contextmanager
+def adaptive_plans(batch: DataFrame, spark: SparkSession) -> Iterator[None]:
+    """Let the jobs that write a micro-``batch`` use adaptive execution, if the stream's own ``spark`` does.
+
+    A stateful stream runs in a copy of the session with that turned off, where Spark ignores rebalance hints.
+    The stateful steps of a batch are planned before it is handed over, so they are not affected.
+    """
+    conf = batch.sparkSession.conf
+    before = conf.get(_ADAPTIVE)
+    conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        conf.set(_ADAPTIVE, before)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those ``settings`` that the session leaves open; a stream copies them as it starts."""

@@ -11,7 +11,7 @@ from tapmart.operators.reshape import unfold, union_all
 from tapmart.schemas import LONG, TEXT, TIME, UNKNOWN_ID, struct_of
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Table, Target, Warehouse
-from tapmart.streaming.live import LiveTable, load_live_records
+from tapmart.streaming.live import LiveTable, adaptive_plans, load_live_records
 from tapmart.streaming.repeats import first_seen
 
 _CROWDING = struct_of(station_id=TEXT, window_start=TIME, boardings=LONG)
@@ -45,7 +45,8 @@ def live_sessions(feed: DataFrame, warehouse: Warehouse, gap_minutes: int = 60)
     sessions = warehouse.table("card_sessions_live", ["card_id", "first_tap"], _SESSIONS, period=filed_under)
 
     def write(taps: DataFrame, batch: str) -> None:
-        sessions.upsert(session_changes(taps, sessions, gap_minutes), batch, delete_where=F.col("taps") == 0)
+        with adaptive_plans(taps, feed.sparkSession):
+            sessions.upsert(session_changes(taps, sessions, gap_minutes), batch, delete_where=F.col("taps") == 0)
 
     return LiveTable(sessions, first_seen(feed, "card_id", "transaction_id", "tap_in_timestamp"), write, "update")
 

@@ -143,6 +143,22 @@ def test_a_session_is_extended_across_midnight_and_after_lasting_for_days(spark,
     assert rows_of(sessions) == [(1, hours[0], hours[-1], 75)]
 
 
+def test_a_batch_of_sessions_leaves_one_file_per_date(spark, warehouse, tmp_path):
+    days = [at("08:00") + timedelta(days=n) for n in range(2)]
+    deliver(tmp_path, "all", [trip("T", card_id=card, tap_in_timestamp=day) for card in range(30) for day in days])
+    sessions = ridership.stream_card_sessions(spark, str(tmp_path), warehouse)
+    assert rows_of(sessions) == [(card, day, day, 1) for card in range(30) for day in days]
+    assert len(sessions.inputFiles()) == len(days)
+
+
+def test_sessions_ignore_incomplete_taps_copies_and_empty_batches(spark, warehouse, tmp_path):
+    incomplete = [trip(None), trip("T3", card_id=None), trip("T4", tap_in_timestamp=None)]
+    for number, rows in enumerate([[], [trip("T1"), trip("T1"), trip("T2")], [trip("T1"), *incomplete]]):
+        deliver(tmp_path, number, rows)
+    sessions = ridership.live_sessions(load_live_records(spark, str(tmp_path), files_per_batch=1), warehouse)
+    assert rows_of(sessions.catch_up()) == [(1, at("08:00"), at("08:00"), 2)]
+
+
 def test_folders_and_listings_do_not_grow_with_the_batches_of_a_stream(spark, warehouse, tmp_path, monkeypatch):
     def counted_glob(session, pattern):
         listed.append(pattern)
