@@ -60,21 +60,37 @@ class PeerFill:
 
 
 def peer_fill_sql(rows: str, peers: str, columns: Sequence[str], partners: Mapping[str, str]) -> str:
-    """``PeerFill`` with nulls matching, as one statement over two named tables, for a view with no stored part."""
+    """``PeerFill`` with nulls matching, as one statement over two named tables, for a view with no stored part.
+
+    A view cannot measure its lookup, so any join may be a shuffle. There is one per pair, on the pair's first
+    gap; for rows that lack both sides, the same lookup row also holds the value for the second.
+    """
     pairs = ", ".join(f"({sql_name(one)}, {sql_name(other)})" for one, other in _pairs(partners))
     combinations = f"SELECT {', '.join(map(sql_name, partners))} FROM {peers} GROUP BY GROUPING SETS ({pairs})"
     has_gap = " OR ".join(f"{sql_name(column)} IS NULL" for column in partners)
-    filled, joins = {column: sql_name(column) for column in columns}, []
-    for number, (column, partner) in enumerate(partners.items()):
-        filled[column] = f"coalesce({sql_name(column)}, peer{number}.value)"
-        joins.append(f"LEFT JOIN _peers peer{number} ON peer{number}._gap = {_gap_sql(column, partner)}")
+    filled, joins, second_gaps = {column: sql_name(column) for column in columns}, [], []
+    for number, (one, other) in enumerate(_pairs(partners)):
+        peer, lacks_one = f"peer{number}", f"{sql_name(one)} IS NULL"
+        first_gap = f"if({lacks_one}, {_gap_sql(one, other)}, {_gap_sql(other, one)})"
+        joins.append(f"LEFT JOIN _peers {peer} ON {peer}._first_gap = {first_gap}")
+        filled[one] = f"coalesce({sql_name(one)}, {peer}._first)"
+        filled[other] = f"coalesce({sql_name(other)}, if({lacks_one}, {peer}._second, {peer}._first))"
+        # Without a partner, a gap's key is just the name of its column.
+        second_gaps.append(f"WHEN {sql_text(sql_name(other))} THEN {sql_text(sql_name(one))}")
     return f"""
-        WITH _peers AS (
-            SELECT _gap, max(value) AS value FROM (SELECT {_offers_sql(partners)} FROM ({combinations})) GROUP BY _gap
+        WITH _offers AS (
+            SELECT *, CASE _gap {" ".join(second_gaps)} ELSE _gap END AS _first_gap
+            FROM (SELECT {_offers_sql(partners)} FROM ({combinations}))
+        ),
+        _peers AS (
+            SELECT _first_gap,
+                   max(value) FILTER (WHERE _gap = _first_gap) AS _first,
+                   max(value) FILTER (WHERE _gap <> _first_gap) AS _second
+            FROM _offers GROUP BY _first_gap
         )
         SELECT {", ".join(map(sql_name, columns))} FROM {rows} WHERE NOT ({has_gap})
         UNION ALL
-        SELECT {", ".join(filled.values())} FROM {rows} {" ".join(joins)} WHERE {has_gap}
+        SELECT {", ".join(filled[column] for column in columns)} FROM {rows} {" ".join(joins)} WHERE {has_gap}
     """
 
 

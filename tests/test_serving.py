@@ -81,6 +81,29 @@ def test_a_silver_view_follows_bronze_and_keeps_its_key(spark, data_dirs, wareho
         assert repr(rows_of(spark.table(view))) == expected
 
 
+@pytest.mark.parametrize("grain", ["card", "transaction"])
+def test_a_silver_view_fills_either_or_both_sides_of_a_pair_with_one_join(spark, warehouse, grain):
+    bronze, view = (f"{warehouse.named().database}.{name}" for name in ("bronze", "silver"))
+    filled_as = {
+        ("R1", "One"): ("R1", "One"),
+        ("R2", "Two"): ("R2", "Two"),
+        ("", "Blank"): ("", "Blank"),
+        ("R1", None): ("R1", "One"),
+        ("", None): ("", "Blank"),
+        ("R0", None): ("R0", "Unknown Route"),
+        (None, "Two"): ("R2", "Two"),
+        (None, ""): ("-1", ""),
+        (None, None): ("R1", "Two"),
+    }
+    rows = [trip(f"T{n}", card_id=n, corridor_id=key, corridor_name=name) for n, (key, name) in enumerate(filled_as)]
+    write_table(bronze_of(spark, [*rows, *rows, trip(None, card_id=None, corridor_id="R9")]), bronze)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        silver = publish_silver_view(spark, bronze, view, grain)
+        assert re.findall(r"^\(\d+\) (\w+Join)", plan_of(silver), re.MULTILINE) == ["SortMergeJoin"] * 3
+        corridors = rows_of(silver, "card_id", "corridor_id", "corridor_name")
+    assert corridors == [(n, *pair) for n, pair in enumerate(filled_as.values())]
+
+
 def test_another_session_reads_gold_and_a_checks_typed_failures_by_name(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), "served")
     rebuild(bronze_of(spark, [trip("T1", customer_gender="X")]), warehouse)
