Stop rescanning the export per merge batch in warehouse_catalog_publish

Symptom: Publishing the warehouse read the whole merged fact again for every batch of the feed.
Evidence: On 1.6 million trips, the two lookups read 3.1 million exported rows, though any delivery beats an exported trip. The live table also sized its first batch for a join to an empty table.
Fix: Merge lookups leave out the export's folder, and a lookup with no folder left to read returns at once. Earlier deliveries are still compared.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 827 -> 748 s, shuffle 1.75 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 4.70 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3080 -> 2467 s, shuffle 18.91 -> 10.51 GB, spill 0.00 -> 0.00 GB, read 32.85 -> 28.50 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 810 -> 688 s, shuffle 1.71 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 4.65 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -12,10 +12,14 @@ from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Table
 
 
-def with_stored(incoming: DataFrame, table: Table) -> DataFrame:
-    """``incoming``, which has one row per non-null key of ``table``, with that key's ``stored`` row or null."""
+def with_stored(incoming: DataFrame, table: Table, skip: Sequence[str] = ()) -> DataFrame:
+    """``incoming``, which has one row per non-null key of ``table``, with that key's ``stored`` row or null.
+
+    Rows in the folders to ``skip`` count as not stored.
+    """
     incoming, keys = materialize(incoming), list(table.keys)
-    return incoming.join(table.lookup(incoming, keys).selectExpr(*keys, "struct(*) AS stored"), keys, "left")
+    stored = table.lookup(incoming, keys, skip=skip)
+    return incoming.join(stored.selectExpr(*keys, "struct(*) AS stored"), keys, "left")
 
 
 def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -23,13 +27,14 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return keep_first(rows, keys, [F.desc(column) for column in version])
 
 
-def newer_than_stored(incoming: DataFrame, table: Table, version: Sequence[str]) -> DataFrame:
+def newer_than_stored(incoming: DataFrame, table: Table, version: Sequence[str], skip: Sequence[str] = ()) -> DataFrame:
     """Each key's latest incoming row, if it is new or beats the stored one, with that one as ``stored``.
 
-    Upserting these rows gives the same table however the batches are cut, ordered or repeated.
+    Upserting these rows gives the same table however the batches are cut, ordered or repeated. A caller
+    that does not use ``stored`` can ``skip`` the table's oldest folders if every incoming row beats all of theirs.
     """
     stored_version = F.struct(*[f"stored.{column}" for column in version])
-    paired = with_stored(latest(incoming, table.keys, version), table)
+    paired = with_stored(latest(incoming, table.keys, version), table, skip)
     return paired.where(F.col("stored").isNull() | (F.struct(*version) > stored_version))
 
 

@@ -49,9 +49,13 @@ def _facts(trips: DataFrame) -> DataFrame:
     return with_date_key(trips).withColumns(keys).select(*MERGED_FACT.names)
 
 
-def merge_facts(fact: Table, feed: DataFrame) -> None:
-    """Merge one batch of feed records into the stored fact. Batches may come in any order, or twice."""
-    fact.upsert(newer_than_stored(delivered_facts(feed), fact, DELIVERY).drop("stored"))
+def merge_facts(fact: Table, feed: DataFrame, exported: Sequence[str] = ()) -> None:
+    """Merge one batch of feed records into the stored fact. Batches may come in any order, or twice.
+
+    A record with an arrival time beats any trip from the export, so a batch of those need not read the
+    folders that hold only ``exported`` trips.
+    """
+    fact.upsert(newer_than_stored(delivered_facts(feed), fact, DELIVERY, skip=exported).drop("stored"))
 
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -115,8 +119,9 @@ def fact_merge_upsert(
     view = View(name, "One row per trip: the export's, or the feed's latest delivery of it.", shown)
     fact = Warehouse.at(spark, target).table(name, TRIP_KEY, views=[view])
     fact.replace(exported_facts(load_trips(spark, data_dir)))
+    exported = fact.folders()
     for batch in arrival_batches(load_records(spark, data_dir, "trip_feed"), batches):
-        merge_facts(fact, batch)
+        merge_facts(fact, batch, exported)
     return fact.read().select(*shown)
 
 

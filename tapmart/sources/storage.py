@@ -135,15 +135,20 @@ class Table:
         """
         return self._rows(_current(self._completed()), during)
 
-    def lookup(self, wanted: DataFrame, keys: Sequence[str], periods: Column | None = None) -> DataFrame:
+    def lookup(
+        self, wanted: DataFrame, keys: Sequence[str], periods: Column | None = None, skip: Sequence[str] = ()
+    ) -> DataFrame:
         """The rows whose values in ``keys``, which are some or all of the table's, occur in the stored ``wanted``.
 
         The table is not shuffled as long as those values are few enough to broadcast. If it has periods,
         only rows without one and rows in the wanted rows' own, or in their arrays of ``periods``, are read.
+        ``skip`` takes the ``folders()`` of an earlier moment, to find only rows that were written since.
         """
-        writes = _current(self._completed())
+        writes = [write for write in _current(self._completed()) if write.folder not in skip]
         versions = self._load(writes)
-        if self.period is not None and writes:
+        if not writes:
+            return _visible(versions)
+        if self.period is not None:
             touched = wanted.select(F.explode(F.array(self.period) if periods is None else periods)).distinct()
             versions = versions.where(F.isnull(_PERIOD) | F.col(_PERIOD).isin([day for (day,) in touched.collect()]))
         matching = versions.join(broadcast_if_small(wanted.select(*keys)), list(keys), "left_semi")

@@ -9,10 +9,10 @@ from tapmart.analytics.dashboards import daily_revenue
 from tapmart.plans import gold, incremental
 from tapmart.plans.bronze import Bronze, ingest_csv
 from tapmart.plans.runs import rebuild, refresh_dashboards
-from tapmart.plans.silver import build_silver, load_silver, load_trips, silver_by_card
+from tapmart.plans.silver import build_silver, load_silver, load_trips, silver_by_card, with_whole_fare
 from tapmart.schemas import INT, TEXT, struct_of
 from tapmart.sources.catalog import read_csv, read_source
-from tapmart.sources.storage import Warehouse, open_table
+from tapmart.sources.storage import Table, Warehouse, open_table
 from tests.odd_tables import HEADER, csv_line
 from tests.support import at, bronze_of, plan_of, records_of, rows_of, settings, trip
 
@@ -157,6 +157,40 @@ def test_merging_does_not_depend_on_the_order_of_batches_or_their_repeats(spark,
     assert rows_of(fact.read(), "transaction_id", "payment_amount", "feed_id") == [("T1", 0, 2), ("T2", 0, 2)]
 
 
+def test_merging_the_feed_does_not_read_the_exported_trips_again(spark, warehouse, sources, monkeypatch):
+    def watched(table, rows):
+        files_read.extend(rows.inputFiles())
+        upsert(table, rows)
+
+    files_read, upsert = [], Table.upsert
+    monkeypatch.setattr(Table, "upsert", watched)
+    feed = [
+        trip("T1", feed_id=1, received_at=at("09:00"), payment_amount=1.0),
+        trip("T1", feed_id=2, received_at=at("12:00"), payment_amount=None),
+        trip("T2", feed_id=None, received_at=at("09:00"), payment_amount=2.0),
+        trip("T3", feed_id=3, received_at=None),
+        trip("T3", feed_id=4, received_at=at("12:00"), card_id=None),
+        trip("T4", feed_id=5, received_at=at("12:00")),
+        trip(None, feed_id=6, received_at=at("12:00")),
+    ]
+    data_dir = sources(trips_raw=map(trip, ["T1", "T1", "T2", "T3", None]), trip_feed=feed * 2)
+    fact = incremental.fact_merge_upsert(spark, data_dir, warehouse)
+    merged = rows_of(fact, "transaction_id", "payment_amount", "feed_id")
+    assert merged == [("T1", 0, 2), ("T2", 2, None), ("T3", 4000, None), ("T4", 4000, 5)]
+    assert files_read and not [file for file in files_read if ".full." in file]
+
+
+@pytest.mark.parametrize("changes_per_fold", [2, 16])
+def test_an_older_delivery_still_loses_when_the_export_is_skipped(spark, tmp_path, changes_per_fold):
+    fact = Table(spark, str(tmp_path), incremental.TRIP_KEY, changes_per_fold=changes_per_fold)
+    fact.replace(incremental.exported_facts(with_whole_fare(records_of(spark, [trip("T1")]))))
+    exported = fact.folders()
+    for feed_id in (2, 3, 1):
+        batch = records_of(spark, [trip("T1", feed_id=feed_id, received_at=at("09:00"))], "trip_feed")
+        incremental.merge_facts(fact, batch, exported)
+    assert rows_of(fact.read(), "transaction_id", "feed_id") == [("T1", 3)]
+
+
 def test_merging_cards_again_changes_nothing(spark, warehouse):
     cards = warehouse.table("cards", ["card_id"])
     cards.replace(gold.card_dimension(records_of(spark, [{"card_id": 1, "card_bank_name": "north"}])))
