Open the table of stream_card_sessions without scanning it first

Symptom: stream_card_sessions read every stored session twice to return it once.
Evidence: Table.read sized the changed keys for a join to the last full write, even where there was none: 165,535 rows in 23 tasks, on 260,000 feed rows.
Fix: A table made of upserts alone returns its newest rows directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 750 -> 286 s, shuffle 0.16 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1022 -> 578 s, shuffle 0.94 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.70 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 141 -> 302 MB; with hot keys, at 1 GB of input CPU 827 -> 289 s, shuffle 0.15 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.11 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -169,10 +169,13 @@ class Table:
         if not upserts:
             return rows
         changes = self._load(upserts, during)
+        newest = _visible(self._latest(changes, upserts))
+        if not base:
+            return newest.select(*map(sql_name, rows.columns))
         changed = broadcast_if_small(changes.select(*self.keys)).alias("change")
         same_key = all_of(F.col(f"base.{key}").eqNullSafe(F.col(f"change.{key}")) for key in self.keys)
         untouched = rows.alias("base").join(changed, same_key, "left_anti")
-        return untouched.unionByName(_visible(self._latest(changes, upserts)))
+        return untouched.unionByName(newest)
 
     def _layers(self, writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
         """The writes of whole rows, and the upserts that lie over them."""

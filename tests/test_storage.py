@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tapmart.session import concurrently
 from tapmart.sources.catalog import write_table
 from tapmart.sources.scratch import materialize
 from tapmart.sources.storage import Table, Warehouse, open_table
@@ -84,6 +85,22 @@ def test_a_small_batch_neither_shuffles_a_large_table_nor_reads_its_other_dates(
         assert ") Exchange" not in plan_of(table.read())
 
 
+def test_a_table_of_upserts_alone_is_not_scanned_before_it_is_used(spark, warehouse):
+    table, tracker = warehouse.table("numbers", ["key"]), spark.sparkContext.statusTracker()
+    table.upsert(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
+    table.upsert(pairs(spark, ("a", 0), (None, 2)), delete_where=F.col("value") == 0)
+    table.upsert(pairs(spark))
+
+    def read():
+        spark.sparkContext.setJobGroup("opening", "Open a table of upserts")
+        return table.read()
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        (rows,) = concurrently(spark, [read])
+    assert rows_of(rows) == [(None, 2), ("b", 1)]
+    assert not tracker.getJobIdsForGroup("opening")
+
+
 def test_a_table_opened_by_path_has_only_its_current_rows_or_is_refused(spark, warehouse):
     table = warehouse.table("numbers", ["key"])
     for value in (1, 2):
